@@ -12,7 +12,7 @@ from tillroll.functions import measures as M
 from tillroll.operators.quality import row_counts
 from tillroll.session import in_parallel
 from tillroll.sources.landing import Landing, feeds, records
-from tillroll.sources.records import accepted, parse_records, rejected
+from tillroll.sources.records import accepted, rejected
 from tillroll.sources.schemas import BASE_TABLES, Layout
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import Workspace
@@ -23,13 +23,9 @@ def quarantine(workspace: Workspace) -> Table:
     return workspace.table("load_rejects", partition_by="table_name")
 
 
-def _parsed(landing: Landing, layout: Layout) -> DataFrame:
-    return parse_records(records(landing.lines(layout)), layout)
-
-
 def find_rejects(landing: Landing, layouts: Sequence[Layout] = BASE_TABLES) -> DataFrame:
     """Every landed record that a load would pass over, with its table, file and reason."""
-    rejects = in_parallel(landing.spark, lambda layout: rejected(_parsed(landing, layout), layout), layouts)
+    rejects = in_parallel(landing.spark, lambda layout: rejected(records(landing.lines(layout)), layout), layouts)
     return reduce(DataFrame.union, rejects)
 
 
@@ -37,17 +33,12 @@ def load_tables(landing: Landing, workspace: Workspace, layouts: Sequence[Layout
     """Create or replace the tables from their files, continuing past bad records, which go to the quarantine."""
 
     def load(layout: Layout) -> DataFrame:
-        parsed = _parsed(landing, layout).persist()
-        workspace.table(layout.name, layout.partition_by).replace(accepted(parsed, layout))
-        return parsed
-
-    parsed = in_parallel(landing.spark, load, layouts)
-    try:
-        rejects = reduce(DataFrame.union, map(rejected, parsed, layouts))
-        quarantine(workspace).replace_partitions(rejects, {layout.name for layout in layouts})
-    finally:
-        for rows in parsed:
-            rows.unpersist()
+        delivered = records(landing.lines(layout))
+        workspace.table(layout.name, layout.partition_by).replace(accepted(delivered, layout))
+        return rejected(delivered, layout)
+
+    rejects = reduce(DataFrame.union, in_parallel(landing.spark, load, layouts))
+    quarantine(workspace).replace_partitions(rejects, {layout.name for layout in layouts})
 
 
 def load_report(landing: Landing, workspace: Workspace, layouts: Sequence[Layout] = BASE_TABLES) -> DataFrame:

@@ -14,11 +14,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import fits_broadcast
 from tillroll.sources.files import Folder, draft_name
 from tillroll.sources.mart import read_table
 from tillroll.sources.schemas import BASE_TABLES, STAGED_LINES, Layout
-from tillroll.sources.workspace import Workspace, checkpoint
+from tillroll.sources.workspace import Workspace
 
 LINES_PER_PART = 1_000_000
 
@@ -109,10 +108,11 @@ def open_landing(
 def records(lines: DataFrame) -> DataFrame:
     """``(file_name, line_text)`` without blank lines and without the first line of each file.
 
-    Text files carry no line numbers. A first pass, which parses nothing, finds the row at which each file opens.
+    Text files carry no line numbers. A first pass, which parses nothing, finds the row at which each file opens. That
+    is one number per file, less than the file listing that Spark holds anyway.
     """
-    numbered = lines.withColumn("row", F.monotonically_increasing_id())
-    opening_row = F.min(F.when(F.col("opens_path").isNotNull(), F.col("row")))
-    headers = checkpoint(numbered.groupBy("opens_path").agg(opening_row.alias("row")).select("row"))
-    body = numbered.join(F.broadcast(headers) if fits_broadcast(headers) else headers, "row", "left_anti")
-    return body.where(F.trim("line_text") != "").select("file_name", "line_text")
+    numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
+    openings = numbered.groupBy("opens_path").agg(F.min("row_id")).collect()
+    if headers := ", ".join(str(row_id) for path, row_id in openings if path is not None):
+        numbered = numbered.where(f"row_id NOT IN ({headers})")
+    return numbered.where(F.trim("line_text") != "").select("file_name", "line_text")

@@ -1,86 +1,95 @@
-"""Parsing and validating the CSV records of a delivery.
+"""Validating and parsing the CSV records of a delivery.
 
 A record is one line of comma-separated fields, bound to the table's columns by position. A field may stand in double
 quotes with inner quotes doubled; nothing is trimmed; an empty field or ``NULL`` is null. Spark's CSV reader is more
-lenient than that and cannot say why a record is bad, so lines are read as text and taken apart with expressions.
+lenient than that and cannot say why a record is bad, so each table's declared layout is turned into regular
+expressions. A good record is matched once; only a bad one is examined further.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import Field, Layout
 
-# One field and its comma, starting where the previous one ended.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",][^,]*+|),'
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_NULL_FIELD = r'(?:"NULL"|NULL|""|)'
+
+_MONTH_AND_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
 
-# Per kind of column: the form that its text must have, and the SQL that converts such a text.
+# The text that fits each kind of column; SIZE is the column's declared number of digits.
 _FORMS = {
-    "number": ("-?[0-9]{{1,{size}}}", "cast({text} AS bigint)"),
-    "tenths": ("-?[0-9]{{1,{size}}}([.][0-9])?", "cast({text} AS decimal(5,1))"),
-    "date": ("(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}", "try_cast({text} AS date)"),
-    "time": (
-        "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
-        "int(substr({text}, 1, 2)) * 3600 + int(substr({text}, 4, 2)) * 60 + int(substr({text}, 7, 2))",
-    ),
-    "flag": ("(?i:true|false)", "cast({text} AS boolean)"),
+    "number": r"-?\d{1,SIZE}",
+    "tenths": r"-?\d{1,SIZE}(?:\.\d)?",
+    "date": rf"(?!0000)(?:\d\d\d\d-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29)",
+    "time": r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+    "flag": r"(?i:true|false)",
 }
 
 
-def _text(field: Field) -> str:
-    return f"text_of_{field.name}"
+def _of_its_type(field: Field) -> str:
+    if field.kind == "text":
+        return _ANY_FIELD
+    form = _FORMS[field.kind].replace("SIZE", str(field.size))
+    return f'(?:{form}|"{form}"|{_NULL_FIELD})'
 
 
-def _unquoted(position: int) -> str:
-    raw = f"get(fields, {position})"
-    inner = f"""replace(substr({raw}, 2, length({raw}) - 2), '""', '"')"""
-    return f"""CASE WHEN {raw} IN ('', '""', 'NULL', '"NULL"') THEN NULL
-                    WHEN startswith({raw}, '"') THEN {inner} ELSE {raw} END"""
+def _short_enough(field: Field) -> str:
+    if field.kind != "text" or field.size is None:
+        return _ANY_FIELD
+    return f'(?:[^",][^,]{{0,{field.size - 1}}}+|"(?:[^"]|""){{0,{field.size}}}+"|{_NULL_FIELD})'
 
 
-def _typed(field: Field) -> str:
-    """The field's value, or null if its text does not fit the type."""
-    if field.kind == "text":
-        return _text(field)
-    form, conversion = (part.format(size=field.size, text=_text(field)) for part in _FORMS[field.kind])
-    return rf"CASE WHEN {_text(field)} RLIKE r'^{form}\z' THEN {conversion} END"
-
-
-def _reason(layout: Layout) -> str:
-    """The first fault that applies anywhere in the record."""
-    fields = layout.fields
-    faults = {
-        "field_count": [f"size(fields) != {len(fields)}", "concat_ws(',', fields) != line_text"],
-        "bad_value": [f"{_text(f)} IS NOT NULL AND {f.name} IS NULL" for f in fields if f.kind != "text"],
-        "missing_required": [f"{f.name} IS NULL" for f in fields if f.required],
-        "too_long": [f"length({f.name}) > {f.size}" for f in fields if f.kind == "text" and f.size],
-    }
-    cases = [f"WHEN {' OR '.join(checks)} THEN '{reason}'" for reason, checks in faults.items() if checks]
-    return f"CASE {' '.join(cases)} END"
-
-
-def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
-    """Turn ``(file_name, line_text)`` into the table's typed columns and a ``reason``, which is null if all is well.
-
-    Persist the result before filtering on ``reason``; otherwise Spark repeats the parsing inside the filter.
-    """
-    line = F.col("line_text")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return (
-        records.withColumn("fields", F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")))
-        .selectExpr("*", *(f"{_unquoted(index)} AS {_text(field)}" for index, field in enumerate(layout.fields)))
-        .selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in layout.fields))
-        .selectExpr("*", f"{_reason(layout)} AS reason")
-        .selectExpr("file_name", "nvl2(reason, line_text, NULL) AS line_text", "reason", *layout.columns)
-    )
+def _present(field: Field, then: str = _ANY_FIELD) -> str:
+    return f"(?!{_NULL_FIELD},){then}" if field.required else then
 
 
-def accepted(parsed: DataFrame, layout: Layout) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(layout.columns)
+def _flawless(field: Field) -> str:
+    return _present(field, _short_enough(field) if field.kind == "text" else _of_its_type(field))
 
 
-def rejected(parsed: DataFrame, layout: Layout) -> DataFrame:
-    """The rows for the quarantine: ``(table_name, file_name, line_text, reason)``."""
-    bad = parsed.where(F.col("reason").isNotNull())
-    return bad.select(F.lit(layout.name).alias("table_name"), "file_name", "line_text", "reason")
+def _closed_line() -> Column:
+    """The line with a comma after its last field too."""
+    return F.concat("line_text", F.lit(","))
+
+
+def _every_field(layout: Layout, pattern: Callable[[Field], str]) -> Column:
+    """Whether each field fits its ``pattern``. A matched field is never reconsidered, so the time is linear."""
+    return _closed_line().rlike("^" + "".join(f"(?>{pattern(field)},)" for field in layout.fields) + r"\z")
+
+
+def rejected(records: DataFrame, layout: Layout) -> DataFrame:
+    """``(table_name, file_name, line_text, reason)`` for the bad ``records``, with the first reason that applies."""
+    reason = (
+        F.when(~_every_field(layout, lambda _: _ANY_FIELD), "field_count")
+        .when(~_every_field(layout, _of_its_type), "bad_value")
+        .when(~_every_field(layout, _present), "missing_required")
+        .otherwise("too_long")
+    )
+    bad = records.where(~_every_field(layout, _flawless))
+    return bad.select(F.lit(layout.name).alias("table_name"), "file_name", "line_text", reason.alias("reason"))
+
+
+def accepted(records: DataFrame, layout: Layout) -> DataFrame:
+    """The good ``records`` as typed rows of the table."""
+    quoted = F.regexp_extract_all(_closed_line(), F.lit(f"({_ANY_FIELD}),"), 1)
+    fields = F.when(F.col("line_text").contains('"'), quoted).otherwise(F.split("line_text", ","))
+    good = records.where(_every_field(layout, _flawless)).select(fields.alias("fields"))
+    return good.selectExpr(*(f"{_value(f'fields[{i}]', field)} AS {field.name}" for i, field in enumerate(layout.fields)))
+
+
+def _value(raw: str, field: Field) -> str:
+    """SQL for the value of a valid field. In other columns than text, both spellings of null fail the cast."""
+    bare = f"""btrim({raw}, '"')"""
+    if field.kind == "time":
+        hours, minutes, seconds = (f"try_cast(substr({bare}, {start}, 2) AS int)" for start in (1, 4, 7))
+        return f"{hours} * 3600 + {minutes} * 60 + {seconds}"
+    if field.kind != "text":
+        return f"try_cast({bare} AS {field.data_type.simpleString()})"
+    return f"""CASE WHEN {raw} IN ('', '""', 'NULL', '"NULL"') THEN NULL
+                    WHEN startswith({raw}, '"') THEN replace(substr({raw}, 2, length({raw}) - 2), '""', '"')
+                    ELSE {raw} END"""

@@ -120,18 +120,18 @@ class Table:
             )
         )
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Table:
-        """Replace the stored rows that share a key with ``rows``, rewriting only the partitions concerned."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str], changed: DataFrame | None = None) -> Table:
+        """Put ``rows`` in the place of the stored rows with their keys, rewriting only the partitions concerned.
+
+        ``changed`` lists the keys to replace, if some of them have no rows any more. It is read more than once.
+        """
         if not self.exists():
             return self.replace(rows)
-        rows = rows.persist()
-        try:
-            touched = self.partitions_of(rows)
-            replaced = rows.select(F.struct(*keys).alias("replaced_key"))
-            kept = self.read(touched).join(replaced, F.struct(*keys) == F.col("replaced_key"), "left_anti")
-            return self.replace_partitions(kept.unionByName(rows), touched)
-        finally:
-            rows.unpersist()
+        changed = rows if changed is None else changed
+        touched = self.partitions_of(changed)
+        replaced = changed.select(F.struct(*keys).alias("replaced_key"))
+        kept = self.read(touched).join(replaced, F.struct(*keys) == F.col("replaced_key"), "left_anti")
+        return self.replace_partitions(kept.unionByName(rows), touched)
 
     def compact(self) -> Table:
         """Rewrite the table as one folder per partition, after many small appends."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.loading import quarantine
 from tillroll.sources.landing import Landing, records
-from tillroll.sources.records import accepted, parse_records, rejected
+from tillroll.sources.records import accepted, rejected
 from tillroll.sources.schemas import Layout
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming import runner
@@ -34,16 +34,17 @@ def ingest_files(
     loaded_files = workspace.table(LOADED_FILES)
 
     def load(lines: DataFrame, run: str) -> None:
-        parsed = parse_records(records(lines), layout).persist()
+        delivered = records(lines)
+        good = accepted(delivered, layout).persist()
         files = lines.select(F.lit(layout.name).alias("table_name"), "file_name", F.lit(run).alias("run")).distinct()
         try:
             if before_append is not None:
-                before_append(accepted(parsed, layout), run)
-            target.append_once(accepted(parsed, layout), run)
-            rejects.append_once(rejected(parsed, layout), run)
+                before_append(good, run)
+            target.append_once(good, run)
+            rejects.append_once(rejected(delivered, layout), run)
             loaded_files.append_once(files, run)
         finally:
-            parsed.unpersist()
+            good.unpersist()
 
     checkpoint_dir = workspace.path("checkpoints", f"ingest_{layout.name}")
     return runner.start(landing.line_stream(layout, files_per_batch), load, checkpoint_dir, freshness)

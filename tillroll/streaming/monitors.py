@@ -5,7 +5,7 @@ Both hold one small state row per day window and use no watermark, so a row is c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,23 +19,17 @@ FRESHNESS = "24 hours"
 MONITOR_PARTITION = "trunc(metric_date, 'month')"
 
 
-def _keep_current(
-    windows: DataFrame, table: Table, keys: Sequence[str], checkpoint_dir: str, freshness: str | None
-) -> StreamingQuery:
-    # A changed window carries its full totals, so writing a repeated batch again does no harm.
-    return runner.start(windows, lambda changed, _: table.upsert(changed, keys), checkpoint_dir, freshness, "update")
-
-
 def stream_performance(
     log: DataFrame, table: Table, checkpoint_dir: str, freshness: str | None = None
 ) -> StreamingQuery:
     """Keep ``table`` at the forecast errors per logged day and category."""
-    return _keep_current(error_windows(log), table, ["metric_date", "category_medium"], checkpoint_dir, freshness)
+    upsert = partial(table.upsert, keys=["metric_date", "category_medium"])
+    return runner.follow_changes(error_windows(log), upsert, checkpoint_dir, freshness)
 
 
 def stream_drift(
     log: DataFrame, bins: DataFrame, table: Table, checkpoint_dir: str, freshness: str | None = None
 ) -> StreamingQuery:
     """Keep ``table`` at the daily drift against ``bins``, which must stay the same for the life of the checkpoint."""
-    drift = drift_by_day(log, bins, metric_date())
-    return _keep_current(drift, table, ["metric_date", "column_name"], checkpoint_dir, freshness)
+    upsert = partial(table.upsert, keys=["metric_date", "column_name"])
+    return runner.follow_changes(drift_by_day(log, bins, metric_date()), upsert, checkpoint_dir, freshness)

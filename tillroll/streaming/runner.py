@@ -32,3 +32,22 @@ def start(
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def follow_changes(
+    aggregate: DataFrame, apply: Callable[[DataFrame], object], checkpoint_dir: str, freshness: str | None = None
+) -> StreamingQuery:
+    """Run ``apply`` on the groups of a streaming ``aggregate`` that each batch changed.
+
+    A changed group carries its full totals, so applying a repeated batch again does no harm.
+    """
+
+    def write(batch: DataFrame, _run: str) -> None:
+        # Cached so that the state is updated once; reshuffled because Spark cannot cache the state's own layout.
+        changed = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism).persist()
+        try:
+            apply(changed)
+        finally:
+            changed.unpersist()
+
+    return start(aggregate, write, checkpoint_dir, freshness, "update")

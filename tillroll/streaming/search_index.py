@@ -25,14 +25,8 @@ def stream_search_index(
     if not index.exists():
         index.replace(description_index(products))
 
-    def reindex(changed: DataFrame, _run: str) -> None:
-        changed = changed.persist()
-        try:
-            touched = index.partitions_of(changed)
-            kept = index.read(touched).join(changed, "product_id", "left_anti")
-            index.replace_partitions(kept.unionByName(description_index(changed)), touched)
-        finally:
-            changed.unpersist()
+    def reindex(changed: DataFrame) -> None:
+        index.upsert(description_index(changed), ["product_id"], changed)
 
     current = newest_updates(updates.join(products, "product_id", "left_semi"))
-    return runner.start(current, reindex, checkpoint_dir, freshness, "update")
+    return runner.follow_changes(current, reindex, checkpoint_dir, freshness)
