@@ -1,9 +1,12 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tillroll import Table
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -11,6 +14,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -26,7 +30,7 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def settings(spark):
+def session_settings(spark):
     """Changes session settings for the length of one test."""
     before = {}
 
@@ -38,3 +42,20 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Makes a job fail once, just before a change to the named table would become visible."""
+
+    def arrange(table_name: str, after: int = 0) -> None:
+        publish, attempts = Table._publish, count()
+
+        def failing(table, commit):
+            if table.path.endswith(table_name) and next(attempts) == after:
+                raise OSError("stopped on purpose")
+            return publish(table, commit)
+
+        monkeypatch.setattr(Table, "_publish", failing)
+
+    return arrange

@@ -77,30 +77,40 @@ def customer_profile(mart: Mart) -> DataFrame:
 def customer_segments(
     mart: Mart, scope: Scope = EVERYTHING, segmentations: Sequence[str] = tuple(SEGMENTATIONS)
 ) -> DataFrame:
-    """Buyers, visits and spend per segment, for several segmentations in one pass over the lines.
+    """Buyers, visits and spend per segment, for several segmentations at once.
 
-    Lines are first reduced to visits, one row per customer and basket, and only those are fanned out.
+    Lines are never repeated per segmentation. Buyers and spend come from one row per customer. A basket can span
+    customers, so visits come from one row per basket that lists the segments it touches.
     """
     check_names("segmentations", segmentations, SEGMENTATIONS)
     attributes = list(dict.fromkeys(column for name in segmentations for column in SEGMENTATIONS[name]))
-    visits = (
-        scope.lines(mart)
-        .join(scope.products(mart), "product_id", "left_semi")
-        .groupBy("customer_id", "basket_id")
-        .agg(M.sales().alias("sales_amount"), M.units().alias("quantity"))
-    )
+    customers = scope.customers(mart).select("customer_id", *attributes)
+    lines = scope.lines(mart).join(scope.products(mart), "product_id", "left_semi")
+    keys = ["segmentation", "segment", "subsegment"]
 
     def membership(name: str) -> Column:
         segment, subsegment, *_ = *map(F.col, SEGMENTATIONS[name]), F.lit(None).cast("string")
         return F.struct(F.lit(name).alias("segmentation"), segment.alias("segment"), subsegment.alias("subsegment"))
 
+    memberships = [membership(name) for name in segmentations]
+    buyers = (
+        lines.groupBy("customer_id")
+        .agg(M.sales().alias("sales_amount"), M.units().alias("quantity"))
+        .join(customers, "customer_id")
+        .select(F.inline(F.array(*memberships)), "customer_id", "sales_amount", "quantity")
+    )
+    visits = (
+        lookup(lines.select("customer_id", "basket_id").distinct(), customers, "customer_id")
+        .groupBy("basket_id")
+        .agg(F.concat(*map(F.collect_set, memberships)).alias("touched"))
+        .select(F.inline("touched"), "basket_id")
+    )
     return (
-        lookup(visits, scope.customers(mart).select("customer_id", *attributes), "customer_id")
-        .select("*", F.inline(F.array(*map(membership, segmentations))))
-        .groupBy("segmentation", "segment", "subsegment")
+        buyers.unionByName(visits, allowMissingColumns=True)
+        .groupBy(keys)
         .agg(
-            M.buyers().alias("customer_count"),
-            M.baskets().alias("purchase_count"),
+            F.count("customer_id").alias("customer_count"),
+            F.count("basket_id").alias("purchase_count"),
             M.sales().alias("total_sales"),
             M.units().alias("units"),
         )

@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.functions.errors import PREDICTED
 from tillroll.operators.features import SERIES_KEY, TARGET, category_code, fit_categories
@@ -17,8 +18,10 @@ from tillroll.sources.files import Folder
 from tillroll.sources.workspace import Workspace, checkpoint
 
 SPLIT_CANDIDATES = 64  # per input; MLlib's 32 are too coarse for heavy-tailed sales
-ROWS_PER_TASK = 250_000
-MIN_TASKS = 4
+TREES_PER_CHECKPOINT = 4  # every task carries the trees grown since the last one
+ROWS_PER_TASK = 100_000
+MIN_TASKS = 2
+UNNAMED_ONE_IN = 20
 
 _VECTOR = "input_vector"
 
@@ -47,6 +50,7 @@ class Boosting:
             featureSubsetStrategy=str(float(self.colsample)),
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=SPLIT_CANDIDATES,
+            checkpointInterval=TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
 
@@ -85,6 +89,9 @@ class TrainingSet:
 
     Boosting makes one pass per tree level, so the rows are checkpointed in as few partitions as their number calls
     for, and in a fixed order that makes the seeded sampling repeatable.
+
+    A few rows are shown without their category. Otherwise the code for an unseen category would never be learned,
+    and a new category would be forecast like whichever one has the neighbouring code.
     """
 
     def __init__(self, rows: DataFrame, inputs: Sequence[str]):
@@ -96,6 +103,8 @@ class TrainingSet:
         self.categories = fit_categories(rows)
         tasks = max(MIN_TASKS, self.size // ROWS_PER_TASK)
         ordered = rows.repartition(tasks, *SERIES_KEY).sortWithinPartitions(SERIES_KEY)
+        named = F.hash(*SERIES_KEY) % UNNAMED_ONE_IN != 0
+        ordered = ordered.withColumn("category_medium", F.when(named, F.col("category_medium")))
         self._vectors = checkpoint(_vectorized(ordered, inputs, self.categories).select(_VECTOR, TARGET))
 
     def fit(self, settings: Boosting) -> Forecaster:

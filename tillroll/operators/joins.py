@@ -26,7 +26,9 @@ def fits_broadcast(rows: DataFrame, size: Column | None = None, limit: int | Non
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows over all cores ahead of a step that multiplies them, which Spark cannot foresee from their size."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
 
 
 def lookup(facts: DataFrame, master: DataFrame, key: str, how: str = "inner") -> DataFrame:

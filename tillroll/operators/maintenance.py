@@ -46,6 +46,7 @@ def replayed_lines(lines: DataFrame, run_times: Iterable[datetime]) -> DataFrame
         .select("*", F.inline(F.array(*runs)))
         .where(F.col("transaction_date") == F.col("source_date"))
         .where((F.col("run_second") - F.col("transaction_time")).between(0, HOUR))
+        .withColumn("copy_id", F.monotonically_increasing_id())  # lets the sort split up any number of equal rows
     )
 
     numbered = lines.where(F.col("transaction_id").rlike(r"^T[0-9]+\z"))
@@ -54,7 +55,7 @@ def replayed_lines(lines: DataFrame, run_times: Iterable[datetime]) -> DataFrame
     if count and last_number + count >= 10**ID_DIGITS:
         raise OverflowError(f"{count} more lines after number {last_number} do not fit ids of {ID_DIGITS} digits")
 
-    in_order = with_position(copies, ["run_date", "run_second", "transaction_time", "transaction_id"])
+    in_order = with_position(copies, ["run_date", "run_second", "transaction_time", "transaction_id", "copy_id"])
     return in_order.withColumns(
         {
             "transaction_id": F.format_string(f"T%0{ID_DIGITS}d", F.col("position") + (last_number if count else 0)),

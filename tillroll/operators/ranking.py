@@ -17,32 +17,36 @@ def with_position(
 ) -> DataFrame:
     """Add ``position``, each row's number from 1 within its ``by`` group, and ``group_size``.
 
-    With ``weight`` a row stands for that many rows and gets the position of the last of them. ``order`` must tell
-    apart any two rows that differ.
+    This is for a handful of large groups, such as one per measure. With ``weight`` a row stands for that many rows
+    and gets the position of the last of them. ``order`` must tell all rows of a group apart.
 
     A window over the group would sort it in one task. Here the rows are cut into consecutive ranges, each range is
-    numbered on its own, and the sizes of the ranges before it are added. Range bounds are sampled, so the ranges are
-    checkpointed to keep them fixed.
+    numbered on its own, and the sizes of the ranges before it, one row per range and group, are broadcast and added.
+    Range bounds are sampled, so the ranges are checkpointed to keep them fixed.
     """
-    ranged = checkpoint(rows.repartitionByRange(*by, *order).withColumn("range_id", F.spark_partition_id()))
-    size = F.sum(weight or F.lit(1))
+    ranged = checkpoint(
+        rows.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*by, *order)
+        .withColumns({"range_id": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()})
+    )
     keys = [*by, "range_id"]
     earlier_ranges = Window.partitionBy(*by).orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    ranges = (
         ranged.groupBy(keys)
-        .agg(size.alias("range_size"))
+        .agg(F.sum(weight or F.lit(1)).alias("range_size"), F.min("row_id").alias("first_row_id"))
         .select(
             *keys,
+            "first_row_id",
             or_zero(F.sum("range_size").over(earlier_ranges)).alias("range_start"),
             F.sum("range_size").over(Window.partitionBy(*by)).alias("group_size"),
         )
     )
-    so_far = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.join(offsets, keys)
-        .withColumn("position", F.col("range_start") + size.over(so_far))
-        .drop("range_id", "range_start")
-    )
+    if weight is None:
+        within_range = F.col("row_id") - F.col("first_row_id") + 1
+    else:
+        within_range = F.sum(weight).over(Window.partitionBy(keys).orderBy("row_id"))
+    position = (F.col("range_start") + within_range).alias("position")
+    return ranged.join(F.broadcast(ranges), keys).select(*rows.columns, position, "group_size")
 
 
 def tile(tiles: int) -> Column:

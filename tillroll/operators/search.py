@@ -39,7 +39,7 @@ KEYWORD_FIELDS = ("product_name", "brand_name", "product_description")
 K1 = 1.2
 B = 0.75
 
-BROADCAST_CHARACTERS = 5_000_000  # of catalogue text; an index has at most two short entries per character
+BROADCAST_CHARACTERS = 2_000_000  # of catalogue text; an index has at most two short entries per character
 
 Placement = Callable[[DataFrame], DataFrame]
 
@@ -58,25 +58,33 @@ def with_filters(requests: DataFrame, **columns: Column) -> DataFrame:
     return requests.select("request_id", *(value.alias(name) for name, value in columns.items()), wanted)
 
 
-def join_wanted_products(candidates: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach each candidate's product and keep those that pass the filters in use; a null attribute fails."""
+def within_filters(candidates: DataFrame) -> DataFrame:
+    """The candidates whose product attributes pass the filters in ``wanted``; a null attribute fails."""
     wanted = F.col("wanted")
     checks = [
         wanted[name].isNull()
         | (F.col("unit_price") <= wanted[name] if name == "max_price" else F.col(name) == wanted[name])
         for name in candidates.schema["wanted"].dataType.names
     ]
-    return candidates.join(products, "product_id").where(reduce(and_, checks))
+    return candidates.where(reduce(and_, checks))
+
+
+def _asked(requests: DataFrame) -> list[str]:
+    return [name for name in requests.columns if name != "request_id"]
 
 
 def distinct_searches(requests: DataFrame) -> DataFrame:
     """Requests that ask the same, answered once under the ``search_id`` of the first of them."""
-    return requests.groupBy(requests.columns[1:]).agg(F.min("request_id").alias("search_id"))
+    return requests.groupBy(_asked(requests)).agg(F.min("request_id").alias("search_id"))
 
 
 def answer_each(requests: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
-    """Hand the ``answers`` to `distinct_searches` back to every request."""
-    asked = requests.join(distinct_searches(requests), requests.columns[1:]).select("request_id", "search_id")
+    """Hand the ``answers`` to `distinct_searches` back to every request.
+
+    A popular search is a hot key here. Nothing after these joins needs their partitioning, which leaves adaptive
+    execution free to split it.
+    """
+    asked = requests.join(distinct_searches(requests), _asked(requests)).select("request_id", "search_id")
     return asked.join(answers, "search_id", how).drop("search_id")
 
 
@@ -117,7 +125,7 @@ def _keyword_matches(searches: DataFrame, key: str, products: DataFrame) -> Data
     found = [
         F.when(pattern.isNull(), text.contains(F.col("keyword"))).otherwise(F.rlike(text, pattern)) for text in texts
     ]
-    return join_wanted_products(candidates, place(lowered)).where(reduce(or_, found))
+    return within_filters(candidates.join(place(lowered), "product_id")).where(reduce(or_, found))
 
 
 def keyword_search(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -155,6 +163,7 @@ def term_index(documents: DataFrame, terms: Column) -> DataFrame:
     return (
         documents.select("product_id", terms.alias("terms"))
         .select("product_id", "terms", F.size("terms").cast("long").alias("description_tokens"))
+        # A plain explode makes Spark add a filter on the array's size, which would tokenize every text again.
         .select("product_id", "description_tokens", F.explode_outer("terms").alias("token"))
         .dropna(subset="token")
         .groupBy("token", "product_id")
@@ -195,8 +204,8 @@ def ranked_search(requests: DataFrame, products: DataFrame, k: int = 10, index:
     scores = (
         spread(distinct_searches(asked), "search_id")
         .withColumn("token", F.explode("terms"))
-        .join(place(weights), "token")
-        .transform(join_wanted_products, place(products))
+        .join(place(weights.join(products, "product_id")), "token")
+        .transform(within_filters)
         .groupBy("search_id", "product_id")
         .agg(F.sum("weight").alias("score"))
     )

@@ -73,7 +73,7 @@ def _added_terms(own_terms: DataFrame, weights: DataFrame) -> DataFrame:
 def semantic_search(requests: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products that best fit each request within its filters; ``shares_word`` marks the literal matches."""
     place = search.catalog_placement(products)
-    weights = place(checkpoint(_product_weights(products)))
+    weights = checkpoint(_product_weights(products))
     asked = search.with_filters(requests, query_text=F.col("query_text"))
     searches = checkpoint(
         search.distinct_searches(asked)
@@ -82,12 +82,12 @@ def semantic_search(requests: DataFrame, products: DataFrame, k: int = 10) -> Da
     )
     own_terms = spread(searches, "search_id").select("search_id", F.explode("terms").alias("token"))
     widened = own_terms.withColumns({"emphasis": F.lit(1.0), "is_own": F.lit(True)}).unionByName(
-        _added_terms(own_terms, weights).withColumn("is_own", F.lit(False))
+        _added_terms(own_terms, place(weights)).withColumn("is_own", F.lit(False))
     )
     scores = (
         spread(widened.join(searches.drop("terms"), "search_id"), "search_id")
-        .join(weights, "token")
-        .transform(search.join_wanted_products, place(products))
+        .join(place(weights.join(products, "product_id")), "token")
+        .transform(search.within_filters)
         .groupBy("search_id", "product_id")
         .agg(F.sum(F.col("emphasis") * F.col("weight")).alias("score"), F.bool_or("is_own").alias("shares_word"))
     )

@@ -1,6 +1,9 @@
 -- The three-level co-purchase tree of every known product.
-WITH pairs AS $_shared_baskets,
-level1 AS (
+-- No tree holds more than 51 products, so no parent ever looks beyond its best 51 companions.
+WITH pairs AS (
+    SELECT * FROM $_shared_baskets
+    QUALIFY row_number() OVER (PARTITION BY item ORDER BY shared DESC, companion) <= 51
+), level1 AS (
     SELECT item AS root_id, item AS parent_id, companion AS child_id, shared,
            row_number() OVER (PARTITION BY item ORDER BY shared DESC, companion) AS place
     FROM pairs

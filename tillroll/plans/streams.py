@@ -7,6 +7,7 @@ stream in several batches. It takes in what has arrived, stops, and returns the
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tillroll.operators.accuracy import logged_before, logged_between
 from tillroll.operators.feature_tables import feature_table
 from tillroll.plans.calendar import MONITORING_START
 from tillroll.sources.landing import open_landing
+from tillroll.sources.mart import table_path
 from tillroll.sources.schemas import DESCRIPTION_UPDATES, LINES, PREDICTION_LOG, Layout
 from tillroll.streaming import daily_sales, monitors, search_index
 from tillroll.streaming.daily_sales import DAILY_PARTITION, LEDGER_PARTITION, DailyTotals
@@ -27,10 +29,14 @@ BACKFILL_BATCHES = 3
 
 
 def _arrivals(mart: Mart, workspace: Workspace, layout: Layout, inbox_dir: str | None) -> DataFrame:
+    """The stream of ``inbox_dir``, or else of the stored table, which is copied only if it has too few files."""
     if inbox_dir is not None:
         return Inbox(mart.spark, inbox_dir, layout).stream()
+    history, source = mart.table(layout), table_path(mart.spark, mart.data_dir, layout)
+    if source and (files := len(history.inputFiles())) >= BACKFILL_BATCHES:
+        return Inbox(mart.spark, source, layout).stream(math.ceil(files / BACKFILL_BATCHES))
     inbox = Inbox(mart.spark, workspace.path("inbox", layout.name), layout)
-    return inbox.stream(files_per_batch=max(inbox.backfill(mart.table(layout), BACKFILL_BATCHES)))
+    return inbox.stream(max(inbox.backfill(history, BACKFILL_BATCHES)))
 
 
 def stream_daily_category_sales(
