@@ -1,7 +1,7 @@
 """A small made-up chain whose tables are as awkward as their declared types allow.
 
-It has many nulls, ties, zero and huge amounts, copied rows, unknown ids, hot keys, labels whose code point order differs
-from their UTF-16 order, and CSV lines that are corrupted on purpose.
+It has many nulls, ties, zero and huge amounts, copied rows, unknown ids, hot keys, labels whose code point order
+differs from their UTF-16 order, and CSV lines that are corrupted on purpose.
 """
 
 import random
@@ -133,6 +133,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         }
         for number in range(700)
     ]
+    run_times = [datetime(2026, 9, 4), datetime(2026, 9, 3, 23, 59, 59), *(moment(days_ago(50)) for _ in range(9))]
     forecasts = [
         {
             "forecast_date": created.date() + timedelta(ahead),
@@ -140,7 +141,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             "predicted_sales": pick(-2.5, 0.5, 100.25),
             "created_at": created,
         }
-        for created in [datetime(2026, 9, 4), datetime(2026, 9, 3, 23, 59, 59), *(moment(days_ago(50)) for _ in range(9))]
+        for created in run_times
         for category in rng.sample([*LABELS, "never sold"], 4)
         for ahead in range(1, 8)
     ]
@@ -176,7 +177,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     for name, rows in tables.items():
         records = [_csv_line(name, rng.choice(rows), rng) for _ in range(240)]
         header = ",".join(LAYOUTS[name].columns)
-        delivery += staged(f"{name}.csv", "\N{BYTE ORDER MARK}" + header, *records[:120], "", "   ", "\t", header, records[0])
+        clutter = ["", "   ", "\t", header, records[0]]
+        delivery += staged(f"{name}.csv", "\N{BYTE ORDER MARK}" + header, *records[:120], *clutter)
         delivery += staged(f"_再送 {name}*[1]+%20.csv.gz", *records[100:200])
         delivery += staged(f"{name}_blank_header.csv", "", *records[200:])
         delivery += staged(f"{name}_empty.csv", header) + staged(f"{name}.CSV", header, records[0])

@@ -89,7 +89,8 @@ def frame(spark, name: str, rows: list[dict]) -> DataFrame:
 
 def mart_of(spark, lines: list[dict] = (), **tables: list[dict]) -> Mart:
     tables = with_masters(pos_transactions=list(lines), **tables)
-    return Mart(spark, **{layout.name: frame(spark, layout.name, tables[layout.name]) for layout in schemas.BASE_TABLES})
+    names = [layout.name for layout in schemas.BASE_TABLES]
+    return Mart(spark, **{name: frame(spark, name, tables[name]) for name in names})
 
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from tests.rows import basket, customer, frame, mart_of, product, unordered, values
 from tillroll import Scope
 from tillroll.operators import baskets, trees
-from tillroll.operators.cooccurrence import Baskets
+from tillroll.operators.cooccurrence import Baskets, basket_sets, hot_baskets
 
 
 def mart_with(spark, *contents: str, **tables):
-    return mart_of(spark, [row for number, items in enumerate(contents) for row in basket(f"B{number}", items)], **tables)
+    lines = [row for number, items in enumerate(contents) for row in basket(f"B{number}", items)]
+    return mart_of(spark, lines, **tables)
 
 
 def random_lines(seed: int) -> list[dict]:
@@ -63,6 +64,16 @@ def test_top_companions_are_exact_wherever_wide_baskets_begin(spark, wide_above,
     assert sorted(values(gathered.top_companions(4), "item", "companion", "shared", "rank")) == sorted(expected)
 
 
+def test_a_hot_basket_is_found_and_gathered_in_slices_to_the_same_sets(spark):
+    basket_id = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
+    lines = spark.range(600_000).select(basket_id.alias("basket_id"), (F.col("id") % 2000).alias("item"))
+    sets = {"items": F.col("item"), "kinds": F.when(F.col("item") > 9, F.col("item") % 7)}
+    assert values(lines.where(hot_baskets(lines)).select("basket_id").distinct(), "basket_id") == [-1]
+    sliced = basket_sets(lines, sets, "item", hot_baskets(lines))
+    assert unordered(sliced) == unordered(basket_sets(lines, sets, "item"))
+    assert hot_baskets(lines.where("basket_id >= 0")) is None
+
+
 def test_a_basket_with_a_whole_range_is_not_paired_item_by_item(spark):
     """Its 200,000 items would make forty billion pairs."""
     whole_range = spark.range(200_000).select(F.lit("default").alias("basket_id"), F.col("id").alias("item"))
@@ -76,7 +87,11 @@ def test_a_basket_with_a_whole_range_is_not_paired_item_by_item(spark):
 def test_confidence_and_lift(spark):
     pairs = baskets.pair_lift(mart_with(spark, "AB", "ABC", "AC", "B", "AAB"), min_count=1)
     shown = ["product_a_id", "product_b_id", "co_purchase_count", "confidence_a_to_b", "confidence_b_to_a", "lift"]
-    assert values(pairs, *shown) == [("A", "B", 3, 75, 75, 0.94), ("A", "C", 2, 50, 100, 1.25), ("B", "C", 1, 25, 50, 0.63)]
+    assert values(pairs, *shown) == [
+        ("A", "B", 3, 75, 75, 0.94),
+        ("A", "C", 2, 50, 100, 1.25),
+        ("B", "C", 1, 25, 50, 0.63),
+    ]
     assert values(baskets.pair_summary(pairs)) == [(3, 3, pytest.approx(0.94), 3)]
 
 
@@ -116,7 +131,10 @@ def test_trees_of_other_shapes_equal_a_plain_expansion(spark, depth, children):
         placed, parents = {root}, [root]
         for level in range(1, depth + 1):
             width = children if level < 3 else max(2, children // 2)
-            edges = [(p, c) for p in parents for c in [c for c in ranked_companions(counts, p) if c not in placed][:width]]
+            edges = []
+            for parent in parents:
+                unplaced = [child for child in ranked_companions(counts, parent) if child not in placed]
+                edges += [(parent, child) for child in unplaced[:width]]
             expected += [(root, level, parent, child, counts[parent, child]) for parent, child in edges]
             placed |= {child for _, child in edges}
             parents = list(dict.fromkeys(child for _, child in edges))[: 2 * children]

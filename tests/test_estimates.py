@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import run_sql
 from tests.rows import TODAY, frame, line, mart_of, product, unordered, values
 from tillroll.operators import drift, potential, reach, rfm
-from tillroll.plans import customers, monitoring, sales, sql
+from tillroll.plans import customers, launches, monitoring, sales, sql
 
 
 def test_reach_is_within_five_percent(spark, data_root):
@@ -40,7 +40,9 @@ def test_a_buyer_seen_on_several_days_counts_once(spark):
 def test_approximate_scores_are_close_fair_and_monotonic(spark):
     spend = F.when(F.col("id") % 3 == 0, 500).when(F.col("id") % 11 != 0, F.hash("id") % 100_000).cast("long")
     measures = spark.range(60_000, numPartitions=8).select(
-        (F.col("id") % 7).cast("int").alias("recency"), F.lit(1).cast("long").alias("frequency"), spend.alias("monetary")
+        (F.col("id") % 7).cast("int").alias("recency"),
+        F.lit(1).cast("long").alias("frequency"),
+        spend.alias("monetary"),
     )
     scored = rfm.approx_rfm_scores(measures).toArrow().to_pylist()
     for measure, score, sign in [("recency", "r_score", -1), ("frequency", "f_score", 1), ("monetary", "m_score", 1)]:
@@ -117,6 +119,17 @@ def test_potential_predicts_launches_it_has_not_seen(spark, launch_history):
     assert dict(values(blind, "product_id", "expected_sales"))[latest.product_id] == latest.expected_sales
 
 
+def test_potential_beats_the_category_average_on_the_sample_chain(spark, data_root):
+    estimates = launches.new_product_potential(spark, str(data_root / "sf0.1"))
+    judged = estimates.where("actual_sales > 0 AND earlier_launches >= 5").collect()
+
+    def squared_miss(column: str) -> float:
+        return statistics.mean(math.log(row[column] / row.actual_sales) ** 2 for row in judged)
+
+    assert squared_miss("expected_sales") < squared_miss("category_typical_sales")
+    assert statistics.mean(row.low_sales <= row.actual_sales <= row.high_sales for row in judged) >= 0.7
+
+
 def test_potential_of_products_that_are_not_listed_yet(spark, launch_history):
     products, lines = launch_history
     offers = [product("offer", category_medium="fast"), product("stranger", category_large="toys")]

@@ -83,7 +83,7 @@ def test_a_large_staged_file_is_laid_out_in_parts_and_only_once(spark, tmp_path,
     lines = frame(spark, "staged_lines", staged("pos_transactions.csv", "header", *map(sale, range(10))))
     landing = Landing(spark, tmp_path / "landing").stage(lines).stage(lines)
     assert len(list(tmp_path.rglob("part-*.txt"))) == 3
-    assert values(landing.files(), "file_name") == ["pos_transactions.csv"]
+    assert values(landing.files(), "file_name") == ["pos_transactions.csv"] * 3
     assert sorted(values(records(landing.lines(LINES)), "line_text")) == sorted(map(sale, range(10)))
 
 
@@ -118,3 +118,21 @@ def test_each_till_file_is_appended_once(spark, tmp_path, stop_before_publishing
     assert unordered(workspace.table("pos_transactions").read(), "transaction_id") == ["T0", "T1", "T1", "T3"]
     assert workspace.table("load_rejects").read().count() == 1
     assert workspace.table("loaded_files").read().count() == 2
+
+
+def test_an_incremental_load_passes_over_the_files_of_a_full_load(spark, tmp_path):
+    landing, options = tmp_path / "landing", {"landing_dir": str(tmp_path / "landing"), "work_dir": str(tmp_path)}
+    landing.mkdir()
+    (landing / "pos_transactions_1.csv").write_text(f"header\n{sale(1)}\n", encoding="utf-8")
+    warehouse.load_staged_files(spark, str(tmp_path), **options)
+    (landing / "pos_transactions_2.csv").write_text(f"header\n{sale(2)}\n", encoding="utf-8")
+    assert values(warehouse.load_sales_files(spark, str(tmp_path), **options), "transaction_id") == ["T2"]
+
+
+def test_columns_that_are_left_out_get_their_defaults_but_nulls_stay(spark):
+    lines = frame(spark, LINES.name, [line(quantity=None)])
+    conformed = LINES.conform(lines.drop("discount_amount", "day_of_week"))
+    assert values(conformed, "quantity", "discount_amount", "day_of_week") == [(None, 0, None)]
+    assert conformed.dtypes == lines.dtypes
+    with pytest.raises(ValueError, match="basket_id"):
+        LINES.conform(lines.drop("basket_id"))

@@ -101,7 +101,8 @@ def test_an_older_description_loses_even_in_a_later_merge(spark):
         return frame(spark, "description_updates", [{**row, "product_description": text}])
 
     products = frame(spark, "product_master", [product("P1", unit_price=5), product("P2", product_description=" old ")])
-    merged = descriptions.merge_updates(descriptions.merge_updates(products, update(1, 9, " new\n ")), update(2, 8, "x"))
+    merged = descriptions.merge_updates(products, update(1, 9, " new\n "))
+    merged = descriptions.merge_updates(merged, update(2, 8, "older"))
     assert unordered(merged, "product_id", "unit_price", "product_description", "update_id") == [
         ("P1", 5, "new\n", 1),
         ("P2", None, " old ", None),

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import TODAY, line, logged, product, unordered, values, write_tables
+from tests.rows import TODAY, line, logged, product, unordered, values, write_table, write_tables
 from tillroll import Mart, Workspace
 from tillroll.operators import features, training
 from tillroll.operators.forecaster import Boosting, ModelStore
@@ -32,7 +32,8 @@ def planted_lines() -> list[dict]:
                 amount = round(level * rng.uniform(0.95, 1.05))
                 lines.append(line(product_id=category, transaction_date=day, sales_amount=amount))
         if 0 < back < 20:
-            lines.append(line(product_id="late", transaction_date=day, quantity=None, sales_amount={2: None, 3: 0}.get(back, 900)))
+            amount = {2: None, 3: 0}.get(back, 900)
+            lines.append(line(product_id="late", transaction_date=day, quantity=None, sales_amount=amount))
     return lines
 
 
@@ -42,13 +43,13 @@ PRODUCTS = [product(name, category_medium=name) for name in [*LEVELS, "late"]]
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     steady = [logged(prediction_timestamp=datetime(2026, 8, 1), sales_lag_1=float(n)) for n in range(20)]
-    earlier_run = {"forecast_date": TODAY, "category_medium": "tea", "predicted_sales": 1.0, "created_at": datetime(2026, 9, 1)}
+    earlier_run = {"forecast_date": TODAY, "category_medium": "tea", "predicted_sales": 1.0}
     return write_tables(
         tmp_path_factory.mktemp("planted"),
         pos_transactions=planted_lines(),
         product_master=PRODUCTS,
         prediction_log=[*steady, logged(sales_lag_1=999.0)],
-        forecast_results=[earlier_run],
+        forecast_results=[{**earlier_run, "created_at": datetime(2026, 9, 1)}],
     )
 
 
@@ -57,7 +58,7 @@ def rmse(pairs) -> float:
 
 
 def test_presets_reach_the_estimator(spark):
-    names = ["maxIter", "maxDepth", "stepSize", "minInstancesPerNode", "subsamplingRate", "featureSubsetStrategy", "seed"]
+    names = "maxIter maxDepth stepSize minInstancesPerNode subsamplingRate featureSubsetStrategy seed".split()
     assert [training.STANDARD.estimator().getOrDefault(name) for name in names] == [200, 4, 0.15, 1, 0.8, "0.8", 42]
     assert [training.EXTENDED.estimator().getOrDefault(name) for name in names] == [500, 8, 0.05, 20, 0.8, "0.8", 42]
     assert len(features.STANDARD_INPUTS) == 13
@@ -79,6 +80,11 @@ def test_the_standard_model_beats_a_constant_and_scores_every_test_row(spark, da
     assert workspace.table(f"evaluations/{models.STANDARD_MODEL}/v1").read().count() == 4
     assert workspace.table("inference_log").read().where("inference_timestamp = sales_date").count() == len(scored)
 
+    everything = models.score_feature_table(spark, data_dir, work_dir=tmp_path)
+    predictions = values(everything, "sales_date", "category_medium", "predicted_sales")
+    assert len(predictions) == saved.metrics["train_rows"] + len(scored)
+    assert {(row.sales_date, row.category_medium, row.predicted_sales) for row in scored} <= set(predictions)
+
 
 def test_the_extended_model_replaces_its_version_and_explains_itself(spark, data_dir, tmp_path):
     models.feature_importance(spark, data_dir, settings=Boosting(1, 1, 0.1), work_dir=tmp_path)
@@ -109,7 +115,8 @@ def test_the_next_day_model_beats_yesterday_without_seeing_today(spark, data_dir
     assert rmse(values(scored, "daily_sales", "predicted_sales")) < rmse(values(scored, "daily_sales", "lag_1")) / 2
 
     changed = [
-        {**row, "sales_amount": 1, "quantity": 50} if row["transaction_date"] == TODAY else row for row in planted_lines()
+        {**row, "sales_amount": 1, "quantity": 50} if row["transaction_date"] == TODAY else row
+        for row in planted_lines()
     ]
     changed_mart = Mart(spark, write_tables(tmp_path / "changed", pos_transactions=changed, product_master=PRODUCTS))
     inputs = features.lag_features(features.with_previous_volumes(features.daily_category_sales(changed_mart)))
@@ -147,6 +154,13 @@ def test_recent_predictions_are_logged_once_under_stable_ids(spark, data_dir, tm
     assert (log.read().columns, log.read().count()) == (PREDICTION_LOG.columns, 21 + 3 * 31)
 
 
+def test_a_new_installation_needs_no_results_or_log_yet(spark, tmp_path):
+    write_table(tmp_path / "pos_transactions.parquet", "pos_transactions", planted_lines())
+    write_table(tmp_path / "product_master.parquet", "product_master", PRODUCTS)
+    week = forecasts.daily_forecast_from_features(spark, str(tmp_path), settings=SMALL, every_category=True)
+    assert week.count() == 7 * len(PRODUCTS)
+
+
 def test_too_little_history_is_reported(spark, tmp_path):
     with pytest.raises(ValueError, match="not enough sales history"):
         models.leak_free_forecaster(spark, write_tables(tmp_path, pos_transactions=[line()]))

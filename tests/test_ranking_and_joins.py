@@ -24,7 +24,8 @@ def test_positions_and_tiles_equal_the_global_window(spark, session_settings):
 def test_weighted_positions_are_running_totals(spark, session_settings):
     session_settings(NO_COALESCING)
     ranked = with_position(spark.range(1, 101).withColumn("copies", F.col("id")), ["id"], weight="copies")
-    assert sorted(values(ranked, "id", "position", "group_size")) == [(n, n * (n + 1) // 2, 5050) for n in range(1, 101)]
+    expected = [(n, n * (n + 1) // 2, 5050) for n in range(1, 101)]
+    assert sorted(values(ranked, "id", "position", "group_size")) == expected
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -194,7 +194,8 @@ def test_pick_lists_are_stored_in_order(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
     assert values(workspace.table("product_list").read(), "product_id") == ["P0", "P2", "P1"]
     assert values(workspace.table("store_list").read(), "store_id") == ["S1", "S2"]
-    assert values(workspace.table("category_tree").read()) == [("a", "bread", None), ("a", None, None), ("b", "bread", None)]
+    tree = values(workspace.table("category_tree").read())
+    assert tree == [("a", "bread", None), ("a", None, None), ("b", "bread", None)]
 
 
 def test_the_attention_list_is_stored_by_urgency_then_name(spark, tmp_path):

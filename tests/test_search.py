@@ -16,7 +16,8 @@ def requests_for(spark, *texts, **filters):
 @pytest.fixture(scope="module")
 def products(spark):
     def item(key: str, name: str, shelf: str, text: str | None, **columns) -> dict:
-        return product(key, product_name=name, category_large=shelf, category_medium=None, product_description=text, **columns)
+        described = {"product_name": name, "product_description": text}
+        return product(key, category_large=shelf, category_medium=None, **described, **columns)
 
     rows = [
         item("P1", "ラガービール", "酒", "麦芽100% crisp lager", brand_name="North", unit_price=200),
@@ -75,14 +76,25 @@ def test_when_a_filter_rules_out_the_match_its_relatives_are_offered(spark, prod
     assert values(hits, "product_id", "shares_word") == [("P1", False)]
 
 
+def test_the_kind_of_product_asked_for_outweighs_the_occasion(spark, data_root):
+    products = Mart(spark, str(data_root / "sf0.001")).products
+    kinds = values(products.groupBy("category_small").count().dropna().where("count >= 20"), "category_small")
+    requests = requests_for(spark, *(f"健康を気づかう方の週末のまとめ買いに合う{kind}" for kind in kinds))
+    hits = values(semantic.semantic_search(requests, products), "request_id", "category_small")
+    assert len(hits) == 10 * len(kinds)
+    assert sum(kind == kinds[request] for request, kind in hits) / len(hits) > 0.9
+
+
 def test_held_out_kinds_of_product_lead_to_their_own_shelf(spark, data_root):
     """Asks for each kind of product by name, but only among products of other kinds, which never mention it."""
     products = Mart(spark, str(data_root / "sf0.001")).products.dropna(subset=["category_small", "category_medium"])
-    kinds = products.groupBy("category_medium").agg(F.mode("category_small", True).alias("kind"), F.count("*").alias("n"))
+    commonest = F.mode("category_small", deterministic=True)
+    kinds = products.groupBy("category_medium").agg(commonest.alias("kind"), F.count("*").alias("n"))
     shelves = values(kinds.where("n >= 50"), "kind", "category_medium")
     others = products.withColumn("is_new_product", ~F.col("category_small").isin([kind for kind, _ in shelves]))
 
     requests = requests_for(spark, *(f"{kind}を探しています" for kind, _ in shelves), is_new_product=True)
-    hits = values(semantic.semantic_search(requests, others).join(products, "product_id"), "request_id", "category_medium")
+    found = semantic.semantic_search(requests, others).join(products, "product_id")
+    hits = values(found, "request_id", "category_medium")
     assert len(hits) == 10 * len(shelves) > 300
     assert sum(shelf == shelves[request][1] for request, shelf in hits) / len(hits) > 0.7

@@ -32,12 +32,15 @@ def folders(tmp_path) -> dict[str, str]:
 
 
 @pytest.mark.parametrize("stopped_table", ["work/daily_category_sales", "ledgers/daily_category_sales"])
-def test_late_and_repeated_lines_survive_a_stop(spark, tmp_path, deliver, folders, stop_before_publishing, stopped_table):
+def test_late_and_repeated_lines_survive_a_stop(
+    spark, tmp_path, deliver, folders, stop_before_publishing, stopped_table
+):
     first = [line(transaction_date=JANUARY), line(sales_amount=None), line(transaction_date=date(2026, 5, 1))]
     second = [first[0], first[1], line(transaction_date=JANUARY, quantity=None)]
     data_dir = write_tables(tmp_path / "data", pos_transactions=first)
     deliver(LINES.name, first)
-    may_files = {path for path in streams.stream_daily_category_sales(spark, data_dir, **folders).inputFiles() if "05-01" in path}
+    daily = streams.stream_daily_category_sales(spark, data_dir, **folders)
+    may_files = {path for path in daily.inputFiles() if "2026-05-01" in path}
 
     deliver(LINES.name, second)
     stop_before_publishing(stopped_table)
@@ -84,7 +87,8 @@ def test_a_stopped_backfill_resumes(spark, tmp_path, stop_before_publishing):
 def test_till_files_correct_the_history_once(spark, tmp_path, stop_before_publishing):
     # Made-up till records: a copy of a stored line, the same id on another day, and a corrupted record.
     resent, reused = (f"T1,B1,{day},,C1,S1,P1,1,,,100," for day in (JANUARY, "2026-10-01"))
-    delivery = staged("pos_transactions_1.csv", "header", resent, "broken") + staged("pos_transactions_2.csv", "header", reused)
+    delivery = staged("pos_transactions_1.csv", "header", resent, "broken")
+    delivery += staged("pos_transactions_2.csv", "header", reused)
     history = [line(transaction_id="T1", transaction_date=JANUARY)]
     data_dir = write_tables(tmp_path / "data", pos_transactions=history, staged_lines=delivery)
     stop_before_publishing("work/pos_transactions", after=2)
@@ -116,7 +120,8 @@ def test_monitors_take_in_late_rows_across_a_stop(spark, tmp_path, deliver, fold
 
     performance, drift = (job(spark, data_dir, **folders) for job in jobs.values())
     assert unordered(performance) == unordered(accuracy.error_windows(frame(spark, "prediction_log", first + late)))
-    assert unordered(drift) == unordered(monitoring.monitor_drift(spark, data_dir, columns=["sales_lag_1"]), *drift.columns)
+    batch_drift = monitoring.monitor_drift(spark, data_dir, columns=["sales_lag_1"])
+    assert unordered(drift) == unordered(batch_drift, *drift.columns)
 
 
 def test_the_index_follows_only_the_newest_description(spark, tmp_path, deliver, folders):

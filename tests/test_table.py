@@ -54,6 +54,13 @@ def test_a_run_is_appended_once_even_after_compaction(spark, table):
     assert len(table.read().inputFiles()) == 2
 
 
+def test_only_the_latest_step_of_a_series_is_remembered(spark, table):
+    for run in ["stream/0", "nightly", "stream/1", "stream/1"]:
+        table.append_once(snapshot(spark, MONDAY, 5), run)
+    assert table.runs() == {"nightly", "stream/1"}
+    assert quantities(table.read()) == [1, 2, 3, 5, 5, 5]
+
+
 def test_a_failed_write_leaves_the_old_rows_readable(spark, table):
     with pytest.raises(Exception, match="stopped on purpose"):
         table.replace(table.read().withColumn("store_id", F.raise_error("stopped on purpose").cast("string")))

@@ -36,6 +36,11 @@ def logged_before(log: DataFrame, day: date) -> DataFrame:
     return logged_between(log, end=day - timedelta(1))
 
 
+def with_errors(scored: DataFrame, actual: str = ACTUAL) -> DataFrame:
+    """Add each prediction's ``error``, the actual minus the prediction, and its ``abs_pct_error``."""
+    return scored.withColumns({"error": errors.error(actual), "abs_pct_error": errors.percent_error(actual)})
+
+
 def _accuracy(actual: str) -> list[Column]:
     return [
         M.rows().alias("sample_count"),

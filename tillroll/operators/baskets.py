@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
 from tillroll.functions.ratios import rounded_percent, rounded_ratio, widened
-from tillroll.operators.cooccurrence import Baskets
+from tillroll.operators.cooccurrence import Baskets, basket_sets, hot_baskets
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.sales import check_category_level
 from tillroll.operators.scope import EVERYTHING, Scope, customer_lines, marked_lines, product_lines
@@ -35,10 +35,12 @@ def _with_both_products(pairs: DataFrame, baskets: Baskets, products: DataFrame)
 def basket_pairs(mart: Mart, min_count: int = 5, lazy: bool = False) -> DataFrame:
     """Every pair of products that shares ``min_count`` baskets, with the confidence in both directions.
 
-    With ``lazy`` no intermediate result is stored, as a view requires.
+    With ``lazy``, as a view requires, nothing is read or stored beforehand, and any basket is taken to be hot.
     """
-    baskets = Baskets.of(product_lines(mart), "product_id")
-    baskets = baskets if lazy else baskets.stored()
+    if lazy:
+        baskets = Baskets.of(product_lines(mart), "product_id", is_hot=F.lit(True))
+    else:
+        baskets = Baskets.of(product_lines(mart), "product_id", is_hot=hot_baskets(mart.lines)).stored()
     return _with_both_products(baskets.frequent_pairs(min_count), baskets, mart.products).select(
         F.col("item").alias("product_a_id"),
         F.col("name_a").alias("product_a_name"),
@@ -54,7 +56,7 @@ def basket_pairs(mart: Mart, min_count: int = 5, lazy: bool = False) -> DataFram
 
 def pair_lift(mart: Mart, scope: Scope = EVERYTHING, min_count: int = 50, limit: int = 50) -> DataFrame:
     """The most frequent product pairs with confidence and lift. The scope also narrows the baskets counted."""
-    baskets = Baskets.of(customer_lines(mart, scope), "product_id").stored()
+    baskets = Baskets.of(customer_lines(mart, scope), "product_id", is_hot=hot_baskets(scope.lines(mart))).stored()
     pairs = _with_both_products(_strongest(baskets.frequent_pairs(min_count), limit), baskets, mart.products)
     lift = rounded_ratio(widened("shared") * F.col("all_baskets"), widened("baskets_a") * F.col("baskets_b"), 2)
     return _strongest(pairs.withColumn("all_baskets", baskets.total()), limit).select(
@@ -113,7 +115,8 @@ def related_products(
     if product_ids:
         target_baskets = mart.lines.where(F.col("product_id").isin(list(product_ids))).select("basket_id").distinct()
         lines = lines.join(target_baskets, "basket_id", "left_semi")
-    ranked = Baskets.of(lines, "product_id", companion=F.col("in_scope")).stored().top_companions(limit)
+    baskets = Baskets.of(lines, "product_id", companion=F.col("in_scope"), is_hot=hot_baskets(mart.lines))
+    ranked = baskets.stored().top_companions(limit)
     if product_ids:
         ranked = ranked.where(F.col("item").isin(list(product_ids)))
     return ranked.join(mart.products, F.col("companion") == F.col("product_id")).select(
@@ -136,10 +139,9 @@ def category_attach(
     """
     check_category_level(level)
     anchor = F.col(level) if category is None else F.when(F.col(level) == category, F.col(level))
+    sets = {"anchors": anchor, "items": F.col("product_id")}
     shared = (
-        product_lines(mart)
-        .groupBy("basket_id")
-        .agg(F.collect_set(anchor).alias("anchors"), F.collect_set("product_id").alias("items"))
+        basket_sets(product_lines(mart), sets, "product_id", hot_baskets(mart.lines))
         .select("anchors", F.explode("items").alias("product_id"))
         .select(F.explode("anchors").alias("anchor"), "product_id")
         .groupBy("anchor", "product_id")

@@ -11,19 +11,41 @@ only for the pairs that can reach the result, so nothing is capped or dropped.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
-from tillroll.operators.joins import spread
+from tillroll.operators.joins import HOT_KEY_SPLITS, hot_keys, spread
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.workspace import checkpoint
 
 WIDE_BASKET = 500  # different items; well above the largest trade orders
 
 
+def basket_sets(lines: DataFrame, sets: Mapping[str, Column], item: str, is_hot: Column | None = None) -> DataFrame:
+    """One row per basket, with a sorted array of the distinct values of each of ``sets``.
+
+    Every task that reads lines of a hot basket holds a large part of its set, and merging them all would fall to one
+    task. So baskets for which ``is_hot`` holds are merged in slices by ``item`` first.
+    """
+    collected = [F.sort_array(F.collect_set(value)).alias(name) for name, value in sets.items()]
+    if is_hot is None:
+        return lines.groupBy("basket_id").agg(*collected)
+    slice_number = F.when(is_hot, F.pmod(F.hash(item), F.lit(HOT_KEY_SPLITS)))
+    slices = lines.groupBy("basket_id", slice_number.alias("slice")).agg(*collected)
+    merged = [F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in sets]
+    return slices.groupBy("basket_id").agg(*merged)
+
+
+def hot_baskets(lines: DataFrame) -> Column | None:
+    """The ``is_hot`` condition for `basket_sets`, from a probe of the lines; none if no basket is hot."""
+    hot = hot_keys(lines, "basket_id")
+    return F.col("basket_id").isin(hot) if hot else None
+
+
 @dataclass(frozen=True)
 class Baskets:
     """One row per basket with its sorted ``items`` and, if only some of them count as such, its ``companions``."""
@@ -33,12 +55,19 @@ class Baskets:
     may_be_wide: bool = True
 
     @classmethod
-    def of(cls, lines: DataFrame, item: str, companion: Column | None = None, wide_above: int = WIDE_BASKET) -> Baskets:
+    def of(
+        cls,
+        lines: DataFrame,
+        item: str,
+        companion: Column | None = None,
+        wide_above: int = WIDE_BASKET,
+        is_hot: Column | None = None,
+    ) -> Baskets:
         """Gather the column ``item`` per basket. ``companion`` marks the lines that can accompany another item."""
-        sets = [F.sort_array(F.collect_set(item)).alias("items")]
+        sets = {"items": F.col(item)}
         if companion is not None:
-            sets.append(F.collect_set(F.when(companion, F.col(item))).alias("companions"))
-        return cls(lines.groupBy("basket_id").agg(*sets), wide_above)
+            sets["companions"] = F.when(companion, F.col(item))
+        return cls(basket_sets(lines, sets, item, is_hot), wide_above)
 
     def stored(self) -> Baskets:
         """The same baskets computed once, so that each count taken from them skips the shuffle of the lines."""

@@ -100,7 +100,7 @@ def customer_segments(
         .select(F.inline(F.array(*memberships)), "customer_id", "sales_amount", "quantity")
     )
     visits = (
-        lookup(lines.select("customer_id", "basket_id").distinct(), customers, "customer_id")
+        lookup(lines.select("customer_id", "basket_id").distinct(), customers, "customer_id", probe=lines)
         .groupBy("basket_id")
         .agg(F.concat(*map(F.collect_set, memberships)).alias("touched"))
         .select(F.inline("touched"), "basket_id")

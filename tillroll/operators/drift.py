@@ -6,7 +6,7 @@ form two more bins. The handful of edges then become literals, so any amount of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import pairwise
@@ -25,7 +25,7 @@ BINS = 10
 MIN_SHARE = 0.0001  # keeps the logarithm of an empty bin finite
 MILD_PSI = 0.1
 CRITICAL_PSI = 0.25
-EDGE_ACCURACY = 10_000  # the rank of an approximate edge is off by at most one value in this many
+EDGE_ACCURACY = 2_000  # the rank of an approximate edge is off by at most one value in this many
 
 _DRIFT = "struct<column_name string, row_count bigint, psi double, kl_divergence double>"
 
@@ -126,12 +126,13 @@ def drift_by_day(rows: DataFrame, bins: DataFrame, day: Column) -> DataFrame:
 
 def _drift(bins: Bins) -> Column:
     running, expected = F.col(bins.column_name), F.lit(bins.expected_shares())
-    observed = F.transform(
-        expected, lambda _, index: F.greatest((running[index + 1] - running[index]) / F.col("row_count"), F.lit(MIN_SHARE))
-    )
 
-    def summed(term) -> Column:
-        return F.aggregate(F.zip_with(observed, expected, term), F.lit(0.0), lambda so_far, value: so_far + value)
+    def observed(index: Column) -> Column:
+        return F.greatest((running[index + 1] - running[index]) / F.col("row_count"), F.lit(MIN_SHARE))
+
+    def summed(term: Callable[[Column, Column], Column]) -> Column:
+        terms = F.transform(expected, lambda share, index: term(observed(index), share))
+        return F.aggregate(terms, F.lit(0.0), lambda so_far, value: so_far + value)
 
     psi = summed(lambda a, e: (a - e) * F.log(a / e))
     kl_divergence = summed(lambda a, e: a * F.log(a / e))
@@ -141,9 +142,9 @@ def _drift(bins: Bins) -> Column:
 def drift_alert(log: DataFrame, bins: DataFrame, today: date, days: int = 7) -> DataFrame:
     """One row: ``ALERT`` if the log drifted critically on any of the ``days`` before ``today``, else ``OK``."""
     week = logged_between(log, today - timedelta(days), today - timedelta(1))
+    critical_days = F.collect_set(F.when(F.col("psi") >= CRITICAL_PSI, F.col("metric_date")))
     worst = drift_by_day(week, bins, metric_date()).agg(
-        F.size(F.collect_set(F.when(F.col("psi") >= CRITICAL_PSI, F.col("metric_date")))).cast("long").alias("drift_days"),
-        M.or_zero(F.max("psi")).alias("max_psi"),
+        F.size(critical_days).cast("long").alias("drift_days"), M.or_zero(F.max("psi")).alias("max_psi")
     )
     status = F.when(F.col("drift_days") > 0, "ALERT").otherwise("OK")
     message = F.format_string(

@@ -29,12 +29,7 @@ def forecast_horizon(newest: DataFrame, forecaster: Forecaster, now: datetime, d
     """
     dates = F.sequence(F.lit(now.date() + timedelta(1)), F.lit(now.date() + timedelta(days)))
     ahead = newest.withColumn("forecast_date", F.explode(dates)).withColumns(calendar_columns("forecast_date"))
-    return forecaster.predict(ahead).withColumn("created_at", local_timestamp(now)).select(FORECASTS.columns)
-
-
-def with_errors(scored: DataFrame) -> DataFrame:
-    """Add each prediction's ``error`` and ``abs_pct_error`` against the day's sales."""
-    return scored.withColumns({"error": errors.error(TARGET), "abs_pct_error": errors.percent_error(TARGET)})
+    return FORECASTS.conform(forecaster.predict(ahead).withColumn("created_at", local_timestamp(now)))
 
 
 def inference_log(scored: DataFrame) -> DataFrame:
@@ -71,7 +66,7 @@ def recent_predictions(
             ACTUAL: F.col(TARGET),
         }
     )
-    return logged.to(PREDICTION_LOG.schema)
+    return PREDICTION_LOG.conform(logged)
 
 
 def category_totals(results: DataFrame) -> DataFrame:

@@ -86,9 +86,25 @@ def status_counts(current: DataFrame, labels: StockLabels = STOCK_LABELS) -> Dat
     return counts.orderBy(listed_order("stock_status", labels))
 
 
-def _stock_and_pace(mart: Mart, as_of: date) -> DataFrame:
-    stock = latest(mart.inventory, "inventory_date").select(*_POSITION, "stock_quantity").distinct()
-    return stock.join(sales_velocity(mart.lines, as_of), _POSITION, "left")
+def _stock_and_pace(mart: Mart, as_of: date, how: str = "left") -> DataFrame:
+    stock = latest(mart.inventory, "inventory_date").select(*_POSITION, "inventory_date", "stock_quantity").distinct()
+    return stock.join(sales_velocity(mart.lines, as_of), _POSITION, how)
+
+
+def stock_sales_gaps(mart: Mart, as_of: date) -> DataFrame:
+    """Positions where the newest snapshot and recent sales disagree.
+
+    ``gap`` is ``idle`` for stock that is not selling, ``sold_out`` for demand without stock, and ``untracked`` for
+    demand that the snapshot does not list.
+    """
+    stock, selling = F.col("stock_quantity"), M.or_zero("last_30d_sales") > 0
+    gap = (
+        F.when(~selling & (stock > 0), "idle")
+        .when(selling & (stock <= 0), "sold_out")
+        .when(selling & F.col("inventory_date").isNull(), "untracked")
+    )
+    positions = _stock_and_pace(mart, as_of, "full")
+    return positions.select(*_POSITION, "stock_quantity", "last_30d_sales", gap.alias("gap")).dropna(subset="gap")
 
 
 def days_to_stockout(mart: Mart, as_of: date) -> DataFrame:

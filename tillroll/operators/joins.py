@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000  # of an id and a few short attributes: on the order of 100 MB in memory
+BROADCAST_ROWS = 500_000  # of an id and a few short attributes: under 100 MB in memory
 
 HOT_KEY_ROWS = 100_000
 HOT_KEY_SPLITS = 512
@@ -31,14 +31,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def lookup(facts: DataFrame, master: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, master: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to a narrow ``master`` without sending a hot key, such as the house card, to one task.
 
-    A master that is counted and found small is broadcast; a larger one is joined with its hot keys split.
+    A master that is counted and found small is broadcast; a larger one is joined with its hot keys split. They are
+    looked for in ``probe``, if that is cheaper to read than ``facts``.
     """
     if fits_broadcast(master):
         return facts.join(F.broadcast(master), key, how)
-    return salted_join(facts, master, key, hot_keys(facts, key), how)
+    return salted_join(facts, master, key, hot_keys(facts if probe is None else probe, key), how)
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:

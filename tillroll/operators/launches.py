@@ -16,6 +16,8 @@ from tillroll.sources.workspace import checkpoint
 
 LAUNCH_DAYS = 28
 
+_PAIR = ["new_product_id", "incumbent_id"]
+
 
 def new_products(mart: Mart) -> DataFrame:
     return mart.products.where(F.col("is_new_product"))
@@ -29,6 +31,11 @@ def days_after_launch() -> Column:
     return F.datediff("transaction_date", "launch_date")
 
 
+def _since_first_launch(launches: DataFrame, days_before: int = 0) -> Column:
+    """A date bound that reaches the scan, so that the years before any of these launches are not read."""
+    return F.col("transaction_date") >= launches.agg(F.date_sub(F.min("launch_date"), days_before)).scalar()
+
+
 def _new_product_lines(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:
     return product_lines(mart, scope).where(F.col("is_new_product"))
 
@@ -77,7 +84,7 @@ def launch_penetration(mart: Mart) -> DataFrame:
     """First-time buyers of each new product per week since launch, and their running share of all customers."""
     first_purchases = (
         _new_product_lines(mart)
-        .where(days_after_launch() >= 0)
+        .where(_since_first_launch(new_products(mart)) & (days_after_launch() >= 0))
         .groupBy("product_id", "customer_id")
         .agg(F.floor(F.min(days_after_launch()) / 7).cast("int").alias("launch_week"))
         .join(mart.customers, "customer_id", "left_semi")
@@ -100,7 +107,8 @@ def brand_extensions(mart: Mart) -> DataFrame:
 
 
 def _lines_of(mart: Mart, pairs: DataFrame) -> DataFrame:
-    involved = pairs.select(F.explode(F.array("new_product_id", "incumbent_id")).alias("product_id"))
+    """The lines of the products in ``pairs``. Going through the master tells Spark how few products that can be."""
+    involved = pairs.select(F.explode(F.array(*_PAIR)).alias("product_id"))
     return mart.lines.join(mart.products.join(involved, "product_id", "left_semi"), "product_id", "left_semi")
 
 
@@ -109,28 +117,37 @@ def cannibalization(mart: Mart, pairs: DataFrame | None = None, days: int = LAUN
 
     ``pairs`` defaults to `brand_extensions`.
     """
-    pairs = brand_extensions(mart) if pairs is None else pairs
     launches = mart.products.select(F.col("product_id").alias("new_product_id"), "launch_date").dropna()
-    keys = ["new_product_id", "incumbent_id", "launch_date"]
-    sides = pairs.join(launches, "new_product_id").select(
-        *keys, F.explode(F.array("new_product_id", "incumbent_id")).alias("product_id")
+    pairs = checkpoint((brand_extensions(mart) if pairs is None else pairs).join(launches, "new_product_id"))
+    daily = (
+        _lines_of(mart, pairs)
+        .where(_since_first_launch(pairs, days))
+        .groupBy("product_id", "transaction_date")
+        .agg(M.sales().alias("sales"))
     )
-    daily = _lines_of(mart, pairs).groupBy("product_id", "transaction_date").agg(M.sales().alias("sales"))
+    watched = pairs.select(F.explode(F.array(*_PAIR)).alias("product_id"), "launch_date").distinct()
 
-    def sales_of(side: str, first_day: int) -> Column:
-        in_window = days_after_launch().between(first_day, first_day + days - 1)
-        return M.or_zero(F.sum(F.when((F.col("product_id") == F.col(side)) & in_window, F.col("sales"))))
+    def sales_from(first_day: int) -> Column:
+        return F.sum(F.when(days_after_launch().between(first_day, first_day + days - 1), F.col("sales")))
 
-    before, after = sales_of("incumbent_id", -days), sales_of("incumbent_id", 0)
+    around_launch = checkpoint(
+        daily.join(watched, "product_id").groupBy(watched.columns).agg(sales_from(-days), sales_from(0))
+    )
+    incumbents = around_launch.toDF("incumbent_id", "launch_date", "sales_before", "sales_after")
+    newcomers = around_launch.toDF("new_product_id", "launch_date", "early_sales", "new_product_sales")
+    change = F.col("sales_after") - F.col("sales_before")
     return (
-        sides.join(daily, "product_id", "left")
-        .groupBy(keys)
-        .agg(
-            before.alias("sales_before"),
-            after.alias("sales_after"),
-            (after - before).alias("sales_change"),
-            percent(after - before, before).alias("change_pct"),
-            sales_of("new_product_id", 0).alias("new_product_sales"),
+        pairs.join(incumbents, ["incumbent_id", "launch_date"], "left")
+        .join(newcomers, ["new_product_id", "launch_date"], "left")
+        .fillna(0)
+        .select(
+            *_PAIR,
+            "launch_date",
+            "sales_before",
+            "sales_after",
+            change.alias("sales_change"),
+            percent(change, "sales_before").alias("change_pct"),
+            "new_product_sales",
         )
     )
 
@@ -138,34 +155,40 @@ def cannibalization(mart: Mart, pairs: DataFrame | None = None, days: int = LAUN
 def buyer_overlap(mart: Mart, pairs: DataFrame | None = None) -> DataFrame:
     """How many known customers bought only the new product of a pair, only the incumbent, or both.
 
-    ``pairs`` defaults to `brand_extensions`.
+    ``pairs`` defaults to `brand_extensions`. Buyers are counted per product, and a customer adds a row to a pair only
+    after buying both of its sides.
     """
     pairs = brand_extensions(mart) if pairs is None else pairs
-    keys = ["new_product_id", "incumbent_id"]
-    buyers = (
+    customers = checkpoint(
         _lines_of(mart, pairs)
-        .select("product_id", "customer_id")
+        .select("customer_id", "product_id")
         .distinct()
+        .groupBy("customer_id")
+        .agg(F.collect_list("product_id").alias("bought"))
         .join(mart.customers, "customer_id", "left_semi")
     )
-    sides = pairs.select(*keys, F.explode(F.array(*keys)).alias("product_id"))
-    new, old = F.col("bought_new"), F.col("bought_incumbent")
-    overlap = (
-        buyers.join(sides, "product_id")
-        .groupBy(*keys, "customer_id")
-        .agg(
-            F.bool_or(F.col("product_id") == F.col("new_product_id")).alias("bought_new"),
-            F.bool_or(F.col("product_id") == F.col("incumbent_id")).alias("bought_incumbent"),
-        )
-        .groupBy(keys)
-        .agg(
-            F.count_if(new & ~old).alias("new_only"),
-            F.count_if(old & ~new).alias("incumbent_only"),
-            F.count_if(new & old).alias("both_buyers"),
+    buyers = customers.select(F.explode("bought").alias("product_id")).groupBy("product_id").count()
+    shared = (
+        customers.withColumn("new_product_id", F.explode("bought"))
+        .join(pairs.groupBy("new_product_id").agg(F.collect_set("incumbent_id").alias("rivals")), "new_product_id")
+        .withColumn("incumbent_id", F.explode(F.array_intersect("bought", "rivals")))
+        .groupBy(_PAIR)
+        .agg(M.rows().alias("both_buyers"))
+    )
+    new_only = F.col("new_buyers") - F.col("both_buyers")
+    return (
+        pairs.join(buyers.toDF("new_product_id", "new_buyers"), "new_product_id", "left")
+        .join(buyers.toDF("incumbent_id", "incumbent_buyers"), "incumbent_id", "left")
+        .join(shared, _PAIR, "left")
+        .fillna(0)
+        .select(
+            *_PAIR,
+            new_only.alias("new_only"),
+            (F.col("incumbent_buyers") - F.col("both_buyers")).alias("incumbent_only"),
+            "both_buyers",
+            percent(new_only, "new_buyers").alias("new_only_pct"),
         )
     )
-    counts = pairs.select(keys).join(overlap, keys, "left").fillna(0)
-    return counts.withColumn("new_only_pct", percent("new_only", F.col("new_only") + F.col("both_buyers")))
 
 
 def launch_scorecard(mart: Mart, as_of: date, days: int = LAUNCH_DAYS) -> DataFrame:
@@ -173,7 +196,8 @@ def launch_scorecard(mart: Mart, as_of: date, days: int = LAUNCH_DAYS) -> DataFr
 
     A product is kept if it reaches the median of all launches on two of sales, repeat rate and selling stores.
     """
-    lines = _new_product_lines(mart).where(days_after_launch().between(0, days - 1))
+    in_launch_period = _since_first_launch(new_products(mart)) & days_after_launch().between(0, days - 1)
+    lines = _new_product_lines(mart).where(in_launch_period)
     reach = lines.groupBy("product_id").agg(M.sales().alias("launch_sales"), M.stores().alias("selling_stores"))
     loyalty = (
         lines.groupBy("product_id", "customer_id")

@@ -23,6 +23,16 @@ def quarantine(workspace: Workspace) -> Table:
     return workspace.table("load_rejects", partition_by="table_name")
 
 
+def loaded_files(workspace: Workspace) -> Table:
+    """``(table_name, file_name, path, run)``: the files whose records each table holds."""
+    return workspace.table("loaded_files", partition_by="table_name")
+
+
+def as_loaded(files: DataFrame, layout: Layout, run: str) -> DataFrame:
+    """Rows for `loaded_files`."""
+    return files.select(F.lit(layout.name).alias("table_name"), "file_name", "path", F.lit(run).alias("run"))
+
+
 def find_rejects(landing: Landing, layouts: Sequence[Layout] = BASE_TABLES) -> DataFrame:
     """Every landed record that a load would pass over, with its table, file and reason."""
     rejects = in_parallel(landing.spark, lambda layout: rejected(records(landing.lines(layout)), layout), layouts)
@@ -30,21 +40,28 @@ def find_rejects(landing: Landing, layouts: Sequence[Layout] = BASE_TABLES) -> D
 
 
 def load_tables(landing: Landing, workspace: Workspace, layouts: Sequence[Layout] = BASE_TABLES) -> None:
-    """Create or replace the tables from their files, continuing past bad records, which go to the quarantine."""
+    """Create or replace the tables from their files, continuing past bad records, which go to the quarantine.
+
+    No files may land while this runs; deliveries that keep arriving belong to the incremental load.
+    """
 
     def load(layout: Layout) -> DataFrame:
         delivered = records(landing.lines(layout))
         workspace.table(layout.name, layout.partition_by).replace(accepted(delivered, layout))
         return rejected(delivered, layout)
 
+    landed, names = landing.files(), {layout.name for layout in layouts}
+    files = reduce(DataFrame.union, (as_loaded(landed.where(feeds(layout)), layout, "full load") for layout in layouts))
     rejects = reduce(DataFrame.union, in_parallel(landing.spark, load, layouts))
-    quarantine(workspace).replace_partitions(rejects, {layout.name for layout in layouts})
+    quarantine(workspace).replace_partitions(rejects, names)
+    loaded_files(workspace).replace_partitions(files, names)
 
 
 def load_report(landing: Landing, workspace: Workspace, layouts: Sequence[Layout] = BASE_TABLES) -> DataFrame:
     """Files, stored rows and quarantined records per table, counted from what `load_tables` wrote."""
     names = [layout.name for layout in layouts]
-    files = landing.files().agg(*(F.count_if(feeds(layout)).alias(layout.name) for layout in layouts))
+    delivered = landing.files().select("file_name").distinct()
+    files = delivered.agg(*(F.count_if(feeds(layout)).alias(layout.name) for layout in layouts))
     rejects = quarantine(workspace).read().groupBy("table_name").agg(M.rows().alias("rejected_count"))
     return (
         files.unpivot([], names, "table_name", "file_count")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
-from tillroll.functions.calendar import HOUR, WEEKDAY_LABELS, local_timestamp
+from tillroll.functions.calendar import HOUR, WEEKDAY_LABELS, hour_of_day, local_timestamp
 from tillroll.operators.ranking import latest, with_position
 from tillroll.operators.scope import Scope, product_lines
+from tillroll.session import small_table
 from tillroll.sources.mart import Mart
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import checkpoint
@@ -23,6 +24,12 @@ def _year_before(day: date) -> date:
     return day.replace(year=day.year - 1, day=min(day.day, 28) if day.month == 2 else day.day)
 
 
+def _hours_covered(moment: datetime) -> list[dict]:
+    """The two clock hours, a year earlier, that a run's window can touch."""
+    run = {"run_date": moment.date(), "run_second": moment.hour * HOUR + moment.minute * 60 + moment.second}
+    return [{**run, "transaction_date": _year_before(moment.date()), "hour": moment.hour - back} for back in (0, 1)]
+
+
 def replayed_lines(lines: DataFrame, run_times: Iterable[datetime]) -> DataFrame:
     """For each run, the lines of the hour up to the same time a year earlier, as new lines of the run's day.
 
@@ -32,19 +39,12 @@ def replayed_lines(lines: DataFrame, run_times: Iterable[datetime]) -> DataFrame
     run_times = sorted(set(run_times))
     if _year_before(run_times[-1].date()) >= run_times[0].date():
         raise ValueError("catch up on less than a year at a time: later runs would replay the earlier ones")
-    runs = [
-        F.struct(
-            F.lit(_year_before(moment.date())).alias("source_date"),
-            F.lit(moment.date()).alias("run_date"),
-            F.lit(moment.hour * HOUR + moment.minute * 60 + moment.second).alias("run_second"),
-        )
-        for moment in run_times
-    ]
-    source_dates = sorted({_year_before(moment.date()) for moment in run_times})
+    hours = [hour for moment in run_times for hour in _hours_covered(moment)]
+    schedule = small_table(lines.sparkSession, hours, "transaction_date date, hour int, run_date date, run_second int")
     copies = checkpoint(
-        lines.where(F.col("transaction_date").isin(source_dates))
-        .select("*", F.inline(F.array(*runs)))
-        .where(F.col("transaction_date") == F.col("source_date"))
+        lines.where(F.col("transaction_date").isin(sorted({hour["transaction_date"] for hour in hours})))
+        .withColumn("hour", hour_of_day())
+        .join(schedule, ["transaction_date", "hour"])
         .where((F.col("run_second") - F.col("transaction_time")).between(0, HOUR))
         .withColumn("copy_id", F.monotonically_increasing_id())  # lets the sort split up any number of equal rows
     )

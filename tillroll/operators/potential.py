@@ -1,9 +1,10 @@
 """What a new product is likely to sell in its first four weeks, judged only from what was known before its launch.
 
-The estimate starts from the recent pace of the established products in its large category and moves towards those
-of its medium category, its small category and its own brand there, the further the more of them there are. It is
-then scaled by how earlier launches did against the same estimate. Sales per product are heavy-tailed, so all of this
-happens on a logarithmic scale.
+The *base* is what an established product of its large category recently sold in units, valued at the new product's own
+price. The *edge* is how much better or worse its closer neighbours sell: its medium category, its small category and
+its own brand there, each weighing more the more products it has. Earlier launches then show how much of such an edge
+carries over to a new product, how far launches lie above the base, and how wide the range has to be. Sales per product
+are heavy-tailed, so all of this happens on a logarithmic scale.
 """
 
 from __future__ import annotations
@@ -37,9 +38,9 @@ CIRCLES = {
 def new_product_potential(mart: Mart, as_of: date, candidates: DataFrame | None = None) -> DataFrame:
     """Expected launch sales and profit, a likely range, and advice, for each new product or each of ``candidates``.
 
-    The advice is ``stock`` if the product should at least match a typical product of its large category, ``trial``
-    if it plausibly could or has no comparables, and otherwise ``pass``. ``actual_sales`` is given once the launch
-    period is over.
+    The advice is ``stock`` if the product should at least match a typical launch in its large category, ``trial`` if
+    it plausibly could or has no comparables, and otherwise ``pass``. ``actual_sales`` is given once the launch period
+    is over.
     """
     launch_period = F.when(days_after_launch().between(0, LAUNCH_DAYS - 1), F.col("sales_amount"))
     history = checkpoint(
@@ -50,32 +51,33 @@ def new_product_potential(mart: Mart, as_of: date, candidates: DataFrame | None
     launches = checkpoint(_from_comparables(mart, new_products(mart), history, as_of))
     estimates = launches if candidates is None else _from_comparables(mart, candidates, history, as_of)
 
-    centre, reach = F.col("centre"), RANGE_Z * F.col("spread")
-    advice = (
-        F.when(centre >= F.col("typical"), "stock").when(centre + reach < F.col("typical"), "pass").otherwise("trial")
-    )
-    return _scaled_by_earlier_launches(estimates, launches).select(
+    centre = F.col("base") + F.col("carry_over") * F.col("edge") + F.col("uplift")
+    typical, reach = F.col("typical") + F.col("uplift"), RANGE_Z * F.col("spread")
+    advice = F.when(centre >= typical, "stock").when(centre + reach < typical, "pass").otherwise("trial")
+    return _with_lessons_of_earlier_launches(estimates, launches).select(
         "product_id",
         "product_name",
         "launch_date",
         "basis",
         "comparable_count",
+        "earlier_launches",
         _yen(centre).alias("expected_sales"),
         _yen(centre - reach).alias("low_sales"),
         _yen(centre + reach).alias("high_sales"),
-        F.round(_yen(centre) * F.col("margin_pct") / 100).cast("long").alias("expected_profit"),
-        _yen(F.col("typical")).alias("category_typical_sales"),
+        F.round(_yen(centre) * F.col("margin_pct") / 100).try_cast("long").alias("expected_profit"),
+        _yen(typical).alias("category_typical_sales"),
         advice.alias("advice"),
         "actual_sales",
     )
 
 
-def _log_scale(sales: Column) -> Column:
-    return F.log1p(F.greatest(sales, F.lit(0)))
+def _log_scale(amount: Column | str) -> Column:
+    """The logarithm, with one added so that nothing sold still has one."""
+    return F.log1p(F.greatest(amount, F.lit(0)))
 
 
 def _yen(log_sales: Column) -> Column:
-    return F.round(F.expm1(F.when(log_sales < 0, 0.0).otherwise(log_sales))).cast("long")
+    return F.round(F.exp(log_sales)).try_cast("long")
 
 
 def _in_circles(products: DataFrame) -> DataFrame:
@@ -87,8 +89,11 @@ def _in_circles(products: DataFrame) -> DataFrame:
     return placed.where(F.forall("circle", lambda label: label.isNotNull()))
 
 
-def _circle_paces(mart: Mart, wanted: DataFrame, history: DataFrame) -> DataFrame:
-    """Mean and spread of the four-week pace in each wanted circle, over the months before its ``decision_month``."""
+def _circle_figures(mart: Mart, wanted: DataFrame, history: DataFrame) -> DataFrame:
+    """Four-week units and price of the established products in each wanted circle, before its ``decision_month``.
+
+    Units are sales over list price, which also holds for goods sold by weight or at a discount.
+    """
     months_ahead = F.explode(F.lit(list(range(1, HISTORY_MONTHS + 1))))
     recent = (
         history.withColumn("ahead", months_ahead)
@@ -99,14 +104,19 @@ def _circle_paces(mart: Mart, wanted: DataFrame, history: DataFrame) -> DataFram
     window_start = F.greatest(F.add_months("decision_month", -HISTORY_MONTHS), first_month)
     days = F.datediff("decision_month", "window_start")
     return (
-        _in_circles(established_products(mart))
+        _in_circles(established_products(mart).where(F.col("unit_price") > 0))
         .join(wanted, ["closeness", "circle"])
         .withColumn("window_start", window_start)
         .where((days > 0) & (F.col("launch_date").isNull() | (F.col("launch_date") <= F.col("window_start"))))
         .join(recent, ["product_id", "decision_month"], "left")
-        .withColumn("pace", _log_scale(F.col("sales") * LAUNCH_DAYS / days))
+        .withColumn("pace", _log_scale(F.col("sales") / F.col("unit_price")) + F.log(LAUNCH_DAYS / days))
         .groupBy(wanted.columns)
-        .agg(M.rows().alias("comparables"), F.avg("pace").alias("pace"), M.or_zero(F.stddev("pace")).alias("spread"))
+        .agg(
+            M.rows().alias("comparables"),
+            F.avg("pace").alias("pace"),
+            M.or_zero(F.stddev("pace")).alias("spread"),
+            F.avg(F.log("unit_price")).alias("price"),
+        )
     )
 
 
@@ -114,17 +124,19 @@ def _from_comparables(mart: Mart, candidates: DataFrame, history: DataFrame, as_
     candidates = candidates.withColumn("decision_date", F.least("launch_date", F.lit(as_of)))
     placed = _in_circles(candidates.withColumn("decision_month", F.trunc("decision_date", "month")))
     keys = ["closeness", "circle", "decision_month"]
+    circle = F.struct("closeness", "basis", "comparables", "pace", "spread", "price")
     circles = (
-        placed.join(_circle_paces(mart, placed.select(keys).distinct(), history), keys)
+        placed.join(_circle_figures(mart, placed.select(keys).distinct(), history), keys)
         .groupBy("product_id")
-        .agg(F.sort_array(F.collect_list(F.struct("closeness", "basis", "comparables", "pace", "spread"))).alias("all"))
+        .agg(F.sort_array(F.collect_list(circle)).alias("circles"))
     )
 
-    def move_towards(estimate: Column, circle: Column) -> Column:
-        count = circle["comparables"]
-        return (count * circle["pace"] + PRIOR_WEIGHT * estimate) / (count + PRIOR_WEIGHT)
+    def move_towards(pace: Column, closer: Column) -> Column:
+        count = closer["comparables"]
+        return (count * closer["pace"] + PRIOR_WEIGHT * pace) / (count + PRIOR_WEIGHT)
 
-    widest, closest = F.element_at("all", 1), F.element_at("all", -1)
+    widest, closest = F.element_at("circles", 1), F.element_at("circles", -1)
+    price = F.coalesce(F.log("unit_price"), closest["price"])
     launched = history.groupBy("product_id").agg(F.sum("launch_sales").alias("launch_sales"))
     launch_is_over = F.datediff(F.lit(as_of), "launch_date") >= LAUNCH_DAYS - 1
     return (
@@ -138,34 +150,43 @@ def _from_comparables(mart: Mart, candidates: DataFrame, history: DataFrame, as_
             list_margin().alias("margin_pct"),
             closest["basis"].alias("basis"),
             M.or_zero(closest["comparables"]).alias("comparable_count"),
-            F.aggregate("all", widest["pace"], move_towards).alias("estimate"),
-            widest["pace"].alias("typical"),
+            (widest["pace"] + price).alias("base"),
+            (F.aggregate("circles", widest["pace"], move_towards) - widest["pace"]).alias("edge"),
+            (widest["pace"] + widest["price"]).alias("typical"),
             widest["spread"].alias("spread"),
             F.when(launch_is_over, M.or_zero("launch_sales")).alias("actual_sales"),
         )
     )
 
 
-def _scaled_by_earlier_launches(estimates: DataFrame, launches: DataFrame) -> DataFrame:
-    """Add ``centre`` and correct ``spread`` from the launches that were over by each product's decision date."""
-    miss = _log_scale(F.col("actual_sales")) - F.col("estimate")
+def _with_lessons_of_earlier_launches(estimates: DataFrame, launches: DataFrame) -> DataFrame:
+    """Add ``carry_over`` and ``uplift`` and correct ``spread``, from the launches that were over by each decision date.
+
+    They are slope, intercept and scatter of a line through each launch's edge and its sales above the base. With few
+    launches the line stays close to a slope of 1 and an intercept of 0.
+    """
+    x, y = F.col("edge"), _log_scale("actual_sales") - F.col("base")
+    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
     by_launch_date = (
-        launches.dropna(subset=["actual_sales", "estimate"])
+        launches.dropna(subset=["actual_sales", "base"])
         .groupBy("launch_date")
-        .agg(M.rows().alias("count"), F.sum(miss).alias("misses"), F.sum(miss * miss).alias("squares"))
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     )
-    record = by_launch_date.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
     earlier = F.filter("record", lambda day: F.datediff("decision_date", day["launch_date"]) >= LAUNCH_DAYS)
+    sums = {name: F.aggregate(earlier[name], F.lit(0.0), lambda so_far, value: so_far + value) for name in terms}
 
-    def total(field: str) -> Column:
-        return F.aggregate(F.col("earlier")[field], F.lit(0.0), lambda so_far, value: so_far + value)
-
-    count, misses, squares = total("count"), total("misses"), total("squares")
-    uplift = misses / (count + 1)
-    unexplained = F.greatest(squares - 2 * uplift * misses + count * uplift * uplift, F.lit(0.0))
-    spread = F.sqrt((unexplained + PRIOR_WEIGHT * F.col("spread") ** 2) / (count + PRIOR_WEIGHT))
+    n, sum_x, sum_y, slope = F.col("n"), F.col("x"), F.col("y"), F.col("carry_over")
+    xx, xy, yy = (F.col(a + b) - F.col(a) * F.col(b) / F.greatest(n, F.lit(1)) for a, b in ("xx", "xy", "yy"))
+    scatter = F.greatest(yy - 2 * slope * xy + slope * slope * xx, F.lit(0.0))
     return (
-        estimates.withColumn("record", record)
-        .withColumn("earlier", earlier)
-        .withColumns({"centre": F.col("estimate") + uplift, "spread": spread})
+        estimates.withColumn("record", by_launch_date.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar())
+        .withColumns(sums)
+        .withColumn("carry_over", F.greatest(F.least((xy + 1) / (xx + 1), F.lit(1.0)), F.lit(0.0)))
+        .withColumns(
+            {
+                "uplift": (sum_y - slope * sum_x) / (n + 1),
+                "spread": F.sqrt((scatter + PRIOR_WEIGHT * F.col("spread") ** 2) / (n + PRIOR_WEIGHT)),
+                "earlier_launches": n.cast("long"),
+            }
+        )
     )

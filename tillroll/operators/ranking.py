@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import or_zero
 from tillroll.functions.ratios import quotient
+from tillroll.session import small_table
 from tillroll.sources.workspace import checkpoint
 
 
@@ -21,8 +23,8 @@ def with_position(
     and gets the position of the last of them. ``order`` must tell all rows of a group apart.
 
     A window over the group would sort it in one task. Here the rows are cut into consecutive ranges, each range is
-    numbered on its own, and the sizes of the ranges before it, one row per range and group, are broadcast and added.
-    Range bounds are sampled, so the ranges are checkpointed to keep them fixed.
+    numbered on its own, and the sizes of the ranges before it are added. Range bounds are sampled, so the ranges are
+    checkpointed to keep them fixed.
     """
     ranged = checkpoint(
         rows.repartitionByRange(*by, *order)
@@ -30,23 +32,25 @@ def with_position(
         .withColumns({"range_id": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()})
     )
     keys = [*by, "range_id"]
-    earlier_ranges = Window.partitionBy(*by).orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (
-        ranged.groupBy(keys)
-        .agg(F.sum(weight or F.lit(1)).alias("range_size"), F.min("row_id").alias("first_row_id"))
-        .select(
-            *keys,
-            "first_row_id",
-            or_zero(F.sum("range_size").over(earlier_ranges)).alias("range_start"),
-            F.sum("range_size").over(Window.partitionBy(*by)).alias("group_size"),
-        )
-    )
+    sizes = ranged.groupBy(keys).agg(F.sum(weight or F.lit(1)).alias("size"), F.min("row_id").alias("first_row_id"))
     if weight is None:
         within_range = F.col("row_id") - F.col("first_row_id") + 1
     else:
         within_range = F.sum(weight).over(Window.partitionBy(keys).orderBy("row_id"))
     position = (F.col("range_start") + within_range).alias("position")
-    return ranged.join(F.broadcast(ranges), keys).select(*rows.columns, position, "group_size")
+    return ranged.join(_with_offsets(sizes, by), keys).select(*rows.columns, position, "group_size")
+
+
+def _with_offsets(sizes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add where each range starts within its group, and the group's size. There is one row per task and group."""
+    groups = defaultdict(list)
+    for row in sorted(sizes.collect(), key=lambda row: row["range_id"]):
+        groups[tuple(row[name] for name in by)].append(row.asDict())
+    ranges = []
+    for members in groups.values():
+        *starts, total = accumulate((member["size"] for member in members), initial=0)
+        ranges += [{**member, "range_start": start, "group_size": total} for member, start in zip(members, starts)]
+    return small_table(sizes.sparkSession, ranges, f"{sizes.schema.toDDL()}, range_start bigint, group_size bigint")
 
 
 def tile(tiles: int) -> Column:

@@ -16,7 +16,7 @@ from tillroll.sources.mart import Mart
 from tillroll.sources.workspace import checkpoint
 
 TILES = 5
-QUANTILE_ACCURACY = 10_000  # the rank of an approximate cut is off by at most one customer in this many
+QUANTILE_ACCURACY = 2_000  # the rank of an approximate cut is off by at most one customer in this many
 
 
 def rfm_values(mart: Mart, as_of: date, scope: Scope = EVERYTHING) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from operator import and_
 
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.operators.ranking import highest
 from tillroll.sources.mart import Mart
 
 
@@ -63,9 +62,11 @@ class Scope:
             condition &= day >= self.start
         if self.end is not None:
             condition &= day <= self.end
-        if self.days_back is not None:
-            last_day = highest(mart.lines, "transaction_date") if self.end is None else F.lit(self.end)
-            condition &= day >= F.date_sub(last_day, self.days_back)
+        if self.days_back is not None and self.end is not None:
+            condition &= day >= self.end - timedelta(self.days_back)
+        elif self.days_back is not None:
+            # The subtraction stays inside the subquery; only a bare subquery is pushed into the scan.
+            condition &= day >= mart.lines.agg(F.date_sub(F.max(day), self.days_back)).scalar()
         return condition
 
     def product_condition(self) -> Column:

@@ -1,9 +1,10 @@
 """Search by meaning, learned from the catalogue itself, so that no language model is needed.
 
 A request is first matched against everything known about each product, with differences of width, case and kana
-script removed. Its best matches show what it is about. The terms and shelf categories that they have in common join
-the request, and the widened request is searched again (relevance feedback; Rocchio, 1971). That finds products which
-share no word with the request. A request none of whose words occurs anywhere in the catalogue finds nothing.
+script removed; what a product *is* counts more than what its description says about it. The best matches show what
+the request is about. The terms and shelf categories that they have in common join the request, and the widened request
+is searched again (relevance feedback; Rocchio, 1971). That finds products which share no word with the request. A
+request with nothing in common with the whole catalogue finds nothing.
 """
 
 from __future__ import annotations
@@ -19,33 +20,59 @@ from tillroll.operators.ranking import top_per_group
 from tillroll.operators.sales import CATEGORY_LEVELS
 from tillroll.sources.workspace import checkpoint
 
+TITLE_WEIGHT = 4  # of a term in the name, brand or category, against one found only in the description
 FEEDBACK_PRODUCTS = 10
 ADDED_TERMS = 10
-ADDED_INFLUENCE = 0.5  # of the request's own best match
+ADDED_INFLUENCE = 0.5  # against the request's own best match
 
-_HIRAGANA = "".join(map(chr, range(ord("ぁ"), ord("ゖ") + 1)))
-_KATAKANA = "".join(map(chr, range(ord("ァ"), ord("ヶ") + 1)))
 _CATEGORY_MARK = "#"  # never part of a word
 
 
 def _folded(text: Column) -> Column:
+    """The text in Unicode's compatibility form, with katakana written as hiragana."""
+
     @F.pandas_udf("string")
-    def compatibility_form(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFKC")
+    def fold(texts: pd.Series) -> pd.Series:
+        to_hiragana = {code: code - ord("ァ") + ord("ぁ") for code in range(ord("ァ"), ord("ヶ") + 1)}
+        return texts.fillna("").str.normalize("NFKC").str.translate(to_hiragana)
 
-    return F.translate(compatibility_form(F.coalesce(text, F.lit(""))), _KATAKANA, _HIRAGANA)
+    return fold(text)
 
 
-def _words(text: str) -> Column:
-    """Search tokens, and each kanji alone, since one kanji already carries meaning."""
-    return F.concat(tokens(text), F.regexp_extract_all(text, F.lit(r"\p{IsHan}"), 0))
+def _kanji(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\p{IsHan}"), 0)
 
 
 def _product_weights(products: DataFrame) -> DataFrame:
-    described = F.concat_ws(" ", *search.KEYWORD_FIELDS, *CATEGORY_LEVELS)
-    categories = F.array(*(F.concat(F.lit(f"{_CATEGORY_MARK}{level} "), level) for level in CATEGORY_LEVELS))
-    documents = spread(products.withColumn("text", _folded(described)), "product_id")
-    return search.bm25_weights(search.term_index(documents, F.concat(_words("text"), F.array_compact(categories))))
+    """``(token, product_id, weight)`` over words, single kanji and one marker per category."""
+    texts = {"title": F.concat_ws(" ", "product_name", "brand_name", *CATEGORY_LEVELS), "body": "product_description"}
+    markers = F.array(*(F.concat(F.lit(f"{_CATEGORY_MARK}{level} "), level) for level in CATEGORY_LEVELS))
+    documents = checkpoint(
+        spread(products, "product_id")
+        .withColumns({name: _folded(text) for name, text in texts.items()})
+        .select(
+            "product_id",
+            F.concat(tokens("title"), _kanji("title"), F.array_compact(markers)).alias("title_terms"),
+            F.concat(tokens("body"), _kanji("body")).alias("body_terms"),
+        )
+    )
+    weights = search.bm25_weights(search.term_index(documents, F.concat("title_terms", "body_terms")))
+    prominence = F.when(F.array_contains("title_terms", F.col("token")), TITLE_WEIGHT).otherwise(1)
+    weighted = weights.join(documents, "product_id").withColumn("weight", F.col("weight") * prominence)
+    return weighted.select("token", "product_id", "weight")
+
+
+def _own_terms(searches: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The words of each search that the catalogue knows or, if there are none, its single kanji."""
+    return (
+        searches.withColumn("text", _folded(F.col("query_text")))
+        .select("search_id", "wanted", F.posexplode(F.array(tokens("text"), _kanji("text"))).alias("choice", "terms"))
+        .withColumn("token", F.explode(F.array_distinct("terms")))
+        .join(vocabulary, "token", "left_semi")
+        .withColumn("first_choice", F.min("choice").over(Window.partitionBy("search_id")))
+        .where(F.col("choice") == F.col("first_choice"))
+        .select("search_id", "wanted", "token")
+    )
 
 
 def _added_terms(own_terms: DataFrame, weights: DataFrame) -> DataFrame:
@@ -61,13 +88,17 @@ def _added_terms(own_terms: DataFrame, weights: DataFrame) -> DataFrame:
     terms = (
         feedback.join(weights, "product_id")
         .groupBy("search_id", "token")
-        .agg(F.sum("say").alias("agreement"), F.avg("weight").alias("weight"), F.max("best_score").alias("best_score"))
-        .withColumn("strength", F.round(F.col("agreement") ** 2 * F.col("weight"), 9))
+        .agg(
+            (F.sum("say") ** 2).alias("agreement"),
+            F.avg("weight").alias("weight"),
+            F.max("best_score").alias("best_score"),
+        )
+        .withColumn("strength", F.round(F.col("agreement") * F.col("weight"), 9))
         .withColumn("is_category", F.col("token").startswith(_CATEGORY_MARK))
     )
     chosen = top_per_group(terms, ["search_id", "is_category"], [F.desc("strength"), "token"], ADDED_TERMS, "rank")
     scale = ADDED_INFLUENCE * F.try_divide("best_score", F.sum("strength").over(per_search))
-    return chosen.select("search_id", "token", (F.col("agreement") ** 2 * scale).alias("emphasis"))
+    return chosen.select("search_id", "token", (F.col("agreement") * scale).alias("emphasis"))
 
 
 def semantic_search(requests: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -75,17 +106,14 @@ def semantic_search(requests: DataFrame, products: DataFrame, k: int = 10) -> Da
     place = search.catalog_placement(products)
     weights = checkpoint(_product_weights(products))
     asked = search.with_filters(requests, query_text=F.col("query_text"))
-    searches = checkpoint(
-        search.distinct_searches(asked)
-        .withColumn("text", _folded(F.col("query_text")))
-        .select("search_id", "wanted", F.array_distinct(_words("text")).alias("terms"))
-    )
-    own_terms = spread(searches, "search_id").select("search_id", F.explode("terms").alias("token"))
+    known = _own_terms(search.distinct_searches(asked), place(weights.select("token").distinct()))
+    own_terms = spread(checkpoint(known), "search_id")
+    added_terms = _added_terms(own_terms, place(weights)).join(own_terms.drop("token").distinct(), "search_id")
     widened = own_terms.withColumns({"emphasis": F.lit(1.0), "is_own": F.lit(True)}).unionByName(
-        _added_terms(own_terms, place(weights)).withColumn("is_own", F.lit(False))
+        added_terms.withColumn("is_own", F.lit(False))
     )
     scores = (
-        spread(widened.join(searches.drop("terms"), "search_id"), "search_id")
+        spread(widened, "search_id")
         .join(place(weights.join(products, "product_id")), "token")
         .transform(search.within_filters)
         .groupBy("search_id", "product_id")

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.cooccurrence import Baskets
+from tillroll.operators.cooccurrence import Baskets, hot_baskets
 from tillroll.operators.scope import EVERYTHING, Scope, product_lines
 from tillroll.sources.mart import Mart
 from tillroll.sources.workspace import checkpoint
@@ -51,7 +51,8 @@ def tree_edges(
 
 
 def _companion_lists(mart: Mart, scope: Scope, length: int) -> DataFrame:
-    ranked = Baskets.of(product_lines(mart, scope), "product_id").stored().top_companions(length)
+    baskets = Baskets.of(product_lines(mart, scope), "product_id", is_hot=hot_baskets(scope.lines(mart)))
+    ranked = baskets.stored().top_companions(length)
     entry = F.struct("rank", F.col("companion").alias("child_id"), F.col("shared").alias("co_purchase_count"))
     lists = ranked.groupBy(F.col("item").alias("parent_id")).agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
     return checkpoint(lists)

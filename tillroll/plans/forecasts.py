@@ -78,11 +78,11 @@ def _publish_forecast(
 ) -> DataFrame:
     """Append the run's forecasts and then its drift status, each once, and return the appended forecasts."""
     run = f"forecast {now.isoformat()}"
-    results = workspace.working_copy(mart.data_dir, FORECASTS)
+    results = workspace.working_copy(mart.data_dir, FORECASTS, missing_ok=True)
     before = results.revision()
     results.append_once(week, run)
 
-    log = workspace.working_copy(mart.data_dir, PREDICTION_LOG).read()
+    log = workspace.working_copy(mart.data_dir, PREDICTION_LOG, missing_ok=True).read()
     bins = drift.baseline_bins(logged_before(log, baseline_before), [drift.ALERT_COLUMN])
     status = drift.drift_alert(log, bins, now.date()).withColumn("run", F.lit(run))
     reported = workspace.table("drift_status").append_once(status, run).read().where(F.col("run") == run).first()
@@ -109,7 +109,7 @@ def log_recent_predictions(
     )
 
     run = f"{EXTENDED_MODEL} {version} {now.isoformat()}"
-    log = workspace.working_copy(data_dir, PREDICTION_LOG)
+    log = workspace.working_copy(data_dir, PREDICTION_LOG, missing_ok=True)
     before = log.revision()
     log.append_once(forecasts.recent_predictions(extended, forecaster, now, run), run)
     return log.read(since=before).drop(

@@ -38,6 +38,11 @@ def inventory_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.status_counts(inventory.latest_inventory(Mart(spark, data_dir)))
 
 
+def stock_sales_gaps(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
+    """Stock that is not selling, and demand that has no stock or is not tracked."""
+    return inventory.stock_sales_gaps(Mart(spark, data_dir), as_of)
+
+
 def days_to_stockout(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
     """When each position will run out at its current pace."""
     return inventory.days_to_stockout(Mart(spark, data_dir), as_of)

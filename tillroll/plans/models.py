@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import Mart, Workspace
 from tillroll.functions.errors import PREDICTED
 from tillroll.operators import features, forecasts, training
-from tillroll.operators.accuracy import category_accuracy
+from tillroll.operators.accuracy import category_accuracy, with_errors
 from tillroll.operators.features import EXTENDED_INPUTS, SERIES_KEY, STANDARD_INPUTS, TARGET
 from tillroll.operators.forecaster import Boosting, Forecaster, ModelStore, TrainingSet
 from tillroll.plans.features import stored_extended_features, stored_lag_features
@@ -37,7 +37,7 @@ def train_forecaster(
 
     log = workspace.store("inference_log", forecasts.inference_log(store.load(version).predict(test)))
     workspace.table(f"evaluations/{STANDARD_MODEL}/{version}").replace(category_accuracy(log))
-    return forecasts.with_errors(log.select(*SERIES_KEY, TARGET, PREDICTED))
+    return with_errors(log.select(*SERIES_KEY, TARGET, PREDICTED), TARGET)
 
 
 def train_extended_forecaster(
@@ -87,6 +87,23 @@ def leak_free_forecaster(
     return forecaster.predict(test).select(*SERIES_KEY, TARGET, "lag_1", PREDICTED)
 
 
+def score_feature_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    version: str = "v1",
+    settings: Boosting = training.QUICK,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Score all stored feature rows with a saved standard model, which is first trained if it is missing."""
+    workspace = Workspace(spark, work_dir)
+    stored = stored_lag_features(Mart(spark, data_dir), workspace)
+    forecaster = ModelStore(workspace, STANDARD_MODEL).load_or_train(
+        version, lambda: TrainingSet(features.time_split(stored)[0], STANDARD_INPUTS).fit(settings)
+    )
+    return forecasts.inference_log(forecaster.predict(stored))
+
+
 def feature_importance(
     spark: SparkSession,
     data_dir: str,

@@ -25,6 +25,12 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PREDICTION_LOG)
 
 
+def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of every logged prediction, for tracing a bad day back to its rows."""
+    log = _log(spark, data_dir).select("prediction_id", "sales_date", "category_medium", ACTUAL, PREDICTED)
+    return accuracy.with_errors(log)
+
+
 def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the logged predictions per category, overall, and averaged over categories."""
     return accuracy.metrics_by_category(_log(spark, data_dir))

@@ -17,7 +17,8 @@ WITH layouts(table_name, columns) AS (
 ), cells AS (
     SELECT *, regexp_extract(kinds[place], '[a-z]+') AS kind,
            try_cast(regexp_extract(kinds[place], '[0-9]+') AS INT) AS size,
-           nullif(nullif(if(raw[place] LIKE '"%', replace(raw[place][2:-2], '""', '"'), raw[place]), ''), 'NULL') AS cell
+           nullif(nullif(if(raw[place] LIKE '"%', replace(raw[place][2:-2], '""', '"'), raw[place]), ''), 'NULL')
+               AS cell
     FROM (SELECT *, generate_subscripts(kinds, 1) AS place FROM lines)
 )
 SELECT table_name, file_name, line_text, list(cell ORDER BY place) AS v,

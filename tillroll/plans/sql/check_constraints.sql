@@ -31,7 +31,8 @@ WITH counts AS (
     FROM pos_transactions
     UNION ALL
     SELECT 'inventory', count(*),
-           MAP {'primary_key inventory_date,store_id,product_id': count(DISTINCT (inventory_date, store_id, product_id)),
+           MAP {'primary_key inventory_date,store_id,product_id':
+                    count(DISTINCT (inventory_date, store_id, product_id)),
                 'foreign_key store_id': count(*) FILTER (store_id IN (SELECT store_id FROM store_master)),
                 'foreign_key product_id': count(*) FILTER (product_id IN (SELECT product_id FROM product_master)),
                 'not_null inventory_date': count(inventory_date),

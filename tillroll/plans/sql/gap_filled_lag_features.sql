@@ -1,7 +1,8 @@
 WITH daily AS $daily_category_sales,
 calendar AS (
     SELECT category_medium,
-           unnest(generate_series(min(sales_date), (SELECT max(sales_date) FROM daily), INTERVAL 1 DAY))::DATE AS sales_date
+           unnest(generate_series(min(sales_date), (SELECT max(sales_date) FROM daily), INTERVAL 1 DAY))::DATE
+               AS sales_date
     FROM daily
     GROUP BY 1
 ), filled AS (

@@ -101,7 +101,8 @@ def stream_staged_sales(
     sales = workspace.working_copy(data_dir, LINES)
     daily = workspace.table("loaded_daily_sales", DAILY_PARTITION)
     if not daily.exists():
-        daily.replace(features.daily_category_sales(Mart(spark, pos_transactions=sales.read(), product_master=products)))
+        history = Mart(spark, pos_transactions=sales.read(), product_master=products)
+        daily.replace(features.daily_category_sales(history))
     ingest_files(
         open_landing(workspace, data_dir, landing_dir, [LINES]),
         workspace,

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.sources.files import Folder, draft_name
 from tillroll.sources.mart import read_table
@@ -32,10 +33,13 @@ def _folder_name(file_name: str) -> Column:
     return F.replace(F.translate(F.url_encode(file_name), "%", "~"), F.lit("*"), F.lit("~2A"))
 
 
-def _delivered_name(path: Column) -> Column:
+def _origin() -> list[Column]:
+    """The name that a row's file was delivered under, and its path."""
+    path = F.col("_metadata.file_path")
     staged = F.regexp_extract(path, "/name=([^/]+)/part=[^/]+/[^/]+$", 1)
     plain = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.when(staged != "", F.translate(staged, "~", "%")).otherwise(plain))
+    name = F.url_decode(F.when(staged != "", F.translate(staged, "~", "%")).otherwise(plain))
+    return [name.alias("file_name"), path.alias("path")]
 
 
 class Landing:
@@ -73,9 +77,9 @@ class Landing:
         return self
 
     def files(self) -> DataFrame:
-        """The ``file_name`` of every delivered file; their contents are not read."""
+        """``(file_name, path)`` of every delivered file or part; their contents are not read."""
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
-        return listed.select(_delivered_name(F.col("_metadata.file_path")).alias("file_name")).distinct()
+        return listed.select(_origin())
 
     def lines(self, layout: Layout) -> DataFrame:
         """The raw lines of the files that feed a table, for `records`."""
@@ -86,11 +90,11 @@ class Landing:
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         return self._lines(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader, layout)
 
-    def _lines(self, reader, layout: Layout) -> DataFrame:
+    def _lines(self, reader: DataFrameReader | DataStreamReader, layout: Layout) -> DataFrame:
         text = reader.text(self.path, lineSep="\n", recursiveFileLookup=True)
         return text.select(
-            _delivered_name(F.col("_metadata.file_path")).alias("file_name"),
-            F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("opens_path"),
+            *_origin(),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
             F.regexp_replace("value", r"\r\z", "").alias("line_text"),
         ).where(feeds(layout))
 
@@ -106,13 +110,13 @@ def open_landing(
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """``(file_name, line_text)`` without blank lines and without the first line of each file.
+    """``(file_name, path, line_text)`` without blank lines and without the first line of each file.
 
     Text files carry no line numbers. A first pass, which parses nothing, finds the row at which each file opens. That
     is one number per file, less than the file listing that Spark holds anyway.
     """
     numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
-    openings = numbered.groupBy("opens_path").agg(F.min("row_id")).collect()
-    if headers := ", ".join(str(row_id) for path, row_id in openings if path is not None):
+    openings = numbered.groupBy("path").agg(F.min(F.when(F.col("in_first_block"), F.col("row_id"))).alias("row_id"))
+    if headers := ", ".join(str(row.row_id) for row in openings.select("row_id").collect()):
         numbered = numbered.where(f"row_id NOT IN ({headers})")
-    return numbered.where(F.trim("line_text") != "").select("file_name", "line_text")
+    return numbered.where(F.trim("line_text") != "").select("file_name", "path", "line_text")

@@ -79,7 +79,8 @@ def accepted(records: DataFrame, layout: Layout) -> DataFrame:
     quoted = F.regexp_extract_all(_closed_line(), F.lit(f"({_ANY_FIELD}),"), 1)
     fields = F.when(F.col("line_text").contains('"'), quoted).otherwise(F.split("line_text", ","))
     good = records.where(_every_field(layout, _flawless)).select(fields.alias("fields"))
-    return good.selectExpr(*(f"{_value(f'fields[{i}]', field)} AS {field.name}" for i, field in enumerate(layout.fields)))
+    values = [_value(f"fields[{position}]", field) for position, field in enumerate(layout.fields)]
+    return good.selectExpr(*values).toDF(*layout.columns)
 
 
 def _value(raw: str, field: Field) -> str:

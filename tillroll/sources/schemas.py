@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SPARK_TYPES = {
@@ -27,6 +29,7 @@ class Field:
     kind: str
     size: int | None = None
     required: bool = False
+    default: int | bool | None = None
 
     @property
     def data_type(self) -> T.DataType:
@@ -51,6 +54,13 @@ class Layout:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.data_type) for field in self.fields])
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly this table's columns. An optional column that is left out gets its default."""
+        absent = [field for field in self.fields if field.name not in rows.columns]
+        if required := [field.name for field in absent if field.required]:
+            raise ValueError(f"rows for {self.name} lack {required}")
+        return rows.withColumns({field.name: F.lit(field.default) for field in absent}).to(self.schema)
+
 
 PRODUCTS = Layout(
     "product_master",
@@ -69,7 +79,7 @@ PRODUCTS = Layout(
         Field("unit_measure", "text", 10),
         Field("launch_date", "date"),
         Field("product_description", "text", 2000),
-        Field("is_new_product", "flag"),
+        Field("is_new_product", "flag", default=False),
     ),
     primary_key=("product_id",),
 )
@@ -116,9 +126,9 @@ LINES = Layout(
         Field("customer_id", "text", 10, required=True),
         Field("store_id", "text", 5, required=True),
         Field("product_id", "text", 10, required=True),
-        Field("quantity", "number", 5),
+        Field("quantity", "number", 5, default=1),
         Field("unit_selling_price", "number", 10),
-        Field("discount_amount", "number", 10),
+        Field("discount_amount", "number", 10, default=0),
         Field("sales_amount", "number", 10),
         Field("day_of_week", "text", 3),
     ),

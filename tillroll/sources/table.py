@@ -36,7 +36,8 @@ class _Commit:
 class Table:
     """A stored table. ``partition_by`` is a column name or SQL expression that is never null, fixed at creation.
 
-    A write can record ``runs``, names for the work it holds, so that a job can tell when it is being repeated.
+    A write can record ``runs``, names for the work it holds, so that a job can tell when it is being repeated. Of
+    the runs named ``series/step``, such as the batches of a stream, only the latest of each series is kept.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -85,9 +86,10 @@ class Table:
             inherited = inherited.where(self.partition().isin(list(partitions)))
         return rows.unionByName(inherited)
 
-    def start_from(self, source: str, schema: StructType) -> Table:
-        """Begin as a copy of existing Parquet data without copying it. The source is only ever read."""
-        return self._publish(_Commit(self.revision(), schema.jsonValue(), source=Folder(self.spark, source).absolute()))
+    def start_from(self, source: str | None, schema: StructType) -> Table:
+        """Begin empty, or as a copy of existing Parquet data without copying it. The source is only ever read."""
+        source = source and Folder(self.spark, source).absolute()
+        return self._publish(_Commit(self.revision(), schema.jsonValue(), source=source))
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> Table:
         """Create or replace the whole table. ``verify`` sees the written rows first and may raise to stop that."""
@@ -108,16 +110,11 @@ class Table:
         commit = self._commit()
         schema = StructType.fromJson(commit.schema) if commit.revision else rows.schema
         kept = [folder for folder in commit.folders if _partition_of(folder) not in partitions]
-        written = self._write(rows.select([F.col(field.name).cast(field.dataType) for field in schema]))
+        written = self._write(rows.select(schema.names).to(schema.toNullable()))
         superseded = sorted({*commit.superseded, *partitions}) if commit.source else ()
+        runs = list({run.partition("/")[0]: run for run in (*commit.runs, *runs)}.values())
         return self._publish(
-            replace(
-                commit,
-                schema=schema.jsonValue(),
-                folders=kept + written,
-                runs=[*commit.runs, *runs],
-                superseded=superseded,
-            )
+            replace(commit, schema=schema.jsonValue(), folders=kept + written, runs=runs, superseded=superseded)
         )
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], changed: DataFrame | None = None) -> Table:

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.mart import read_table, table_path
+from tillroll.sources.mart import table_path
 from tillroll.sources.schemas import Layout
 from tillroll.sources.table import Table
 
@@ -52,14 +52,17 @@ class Workspace:
         """Create or replace a table and return its stored rows."""
         return self.table(name).replace(rows).read()
 
-    def working_copy(self, data_dir: str, layout: Layout) -> Table:
-        """This workspace's own copy of an input table, made on first use.
+    def working_copy(self, data_dir: str, layout: Layout, missing_ok: bool = False) -> Table:
+        """This workspace's own copy of an input table, made on first use; with ``missing_ok`` it may start empty.
 
-        The copy shares the input's files until their rows change, so making it costs nothing however large they are.
+        A copy of plain Parquet shares its files until their rows change, so it costs nothing however large they are.
         """
         table = self.table(layout.name, layout.partition_by)
         if table.exists():
             return table
         if source := table_path(self.spark, data_dir, layout):
             return table.start_from(source, layout.schema)
-        return table.replace(read_table(self.spark, data_dir, layout))
+        stored = Table(self.spark, f"{data_dir}/{layout.name}")
+        if missing_ok and not stored.exists():
+            return table.start_from(None, layout.schema)
+        return table.replace(stored.read())

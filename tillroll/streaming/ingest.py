@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.loading import quarantine
+from tillroll.operators.loading import as_loaded, loaded_files, quarantine
 from tillroll.sources.landing import Landing, records
 from tillroll.sources.records import accepted, rejected
 from tillroll.sources.schemas import Layout
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming import runner
 
-LOADED_FILES = "loaded_files"
-
 
 def ingest_files(
     landing: Landing,
@@ -26,23 +24,25 @@ def ingest_files(
 ) -> StreamingQuery:
     """Append the good records of newly landed files to the workspace's table, and quarantine the bad ones.
 
-    The stream's checkpoint remembers which files were taken, and the table ``loaded_files`` lists them for people.
-    ``before_append`` gets each batch of good records first, to carry them into derived tables.
+    The stream's checkpoint fixes which files make up a batch, so a stopped batch is repeated exactly. Files that
+    another run has loaded, such as a full load, are passed over. ``before_append`` gets each batch of good records
+    first, to carry them into derived tables.
     """
     target = workspace.table(layout.name, layout.partition_by)
-    rejects = quarantine(workspace)
-    loaded_files = workspace.table(LOADED_FILES)
+    rejects, loaded = quarantine(workspace), loaded_files(workspace)
 
     def load(lines: DataFrame, run: str) -> None:
-        delivered = records(lines)
+        delivered, files = records(lines), lines.select("file_name", "path").distinct()
+        if loaded.exists():
+            earlier = loaded.read({layout.name}).where(F.col("run") != run)
+            delivered, files = (rows.join(earlier, "path", "left_anti") for rows in (delivered, files))
         good = accepted(delivered, layout).persist()
-        files = lines.select(F.lit(layout.name).alias("table_name"), "file_name", F.lit(run).alias("run")).distinct()
         try:
             if before_append is not None:
                 before_append(good, run)
             target.append_once(good, run)
             rejects.append_once(rejected(delivered, layout), run)
-            loaded_files.append_once(files, run)
+            loaded.append_once(as_loaded(files, layout, run), run)
         finally:
             good.unpersist()
 
