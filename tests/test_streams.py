@@ -84,6 +84,15 @@ def test_a_stopped_backfill_resumes(spark, tmp_path, stop_before_publishing):
     assert unordered(streams.stream_calendar_features(spark, data_dir, work_dir=tmp_path)) == unordered(batch)
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+    mart = mart_of(spark, [line(transaction_date=date(2026, month, 1)) for month in (1, 2, 3, 4)] * 2)
+    mart.lines.write.partitionBy("transaction_date").parquet(str(tmp_path / "pos_transactions.parquet"))
+    mart.products.write.parquet(str(tmp_path / "product_master.parquet"))
+    daily = streams.stream_daily_category_sales(spark, str(tmp_path), work_dir=tmp_path / "work")
+    assert unordered(daily) == unordered(features.daily_category_sales(mart))
+    assert not (tmp_path / "work" / "inbox").exists()
+
+
 def test_till_files_correct_the_history_once(spark, tmp_path, stop_before_publishing):
     # Made-up till records: a copy of a stored line, the same id on another day, and a corrupted record.
     resent, reused = (f"T1,B1,{day},,C1,S1,P1,1,,,100," for day in (JANUARY, "2026-10-01"))

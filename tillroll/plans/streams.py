@@ -96,7 +96,10 @@ def stream_staged_sales(
     continuous: bool = False,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Load till files as they land, and carry them into a daily table that was built once from the history."""
+    """Load till files as they land, and carry them into a daily table that was built once from the history.
+
+    From then on this job has to be the only one that adds to the workspace's sales.
+    """
     workspace, products = Workspace(spark, work_dir), Mart(spark, data_dir).products
     sales = workspace.working_copy(data_dir, LINES)
     daily = workspace.table("loaded_daily_sales", DAILY_PARTITION)

@@ -47,6 +47,7 @@ class DailyTotals:
         """
         if run not in self.daily.runs():
             self._add_to_totals(lines, run)
+        # An existing ledger, which may be the sales table itself, picks its own columns; a new one needs only keys.
         self.ledger.append_once(lines if self.ledger.exists() else lines.select(_LINE_KEY), run)
 
     def _add_to_totals(self, lines: DataFrame, run: str) -> None:
