@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.plans import physical_plan
 from tillroll import Table
 
 
@@ -62,23 +61,3 @@ def stop_before_publishing(monkeypatch):
         monkeypatch.setattr(Table, "_publish", failing)
 
     return arrange
-
-
-@pytest.fixture
-def executed_plans(spark, monkeypatch) -> list[str]:
-    """Gathers the plan of everything that the test checkpoints, stores in a table or fetches as Arrow."""
-    plans = []
-
-    def record(owner, method: str, position: int) -> None:
-        original = getattr(owner, method)
-
-        def recording(*arguments):
-            plans.append(physical_plan(arguments[position]))
-            return original(*arguments)
-
-        monkeypatch.setattr(owner, method, recording)
-
-    record(type(spark.range(0)), "checkpoint", 0)
-    record(type(spark.range(0)), "toArrow", 0)
-    record(Table, "_write", 1)
-    return plans

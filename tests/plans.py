@@ -1,8 +1,12 @@
 """Reading Spark's physical plans."""
 
 import re
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
+
+from tillroll import Table
 
 _UNSCALABLE = {
     "a cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
@@ -20,6 +24,24 @@ def assert_scalable(plan: str) -> None:
         assert not re.search(pattern, plan), f"the plan has {fault}:\n{plan}"
 
 
+@contextmanager
+def only_scalable_plans():
+    """Checks the plan of everything that is checkpointed, stored in a table or fetched as Arrow."""
+
+    def checked(method, position: int):
+        def call(*arguments):
+            assert_scalable(physical_plan(arguments[position]))
+            return method(*arguments)
+
+        return call
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint, 0))
+        patch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow, 0))
+        patch.setattr(Table, "_write", checked(Table._write, 1))
+        yield
+
+
 def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 

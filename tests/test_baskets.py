@@ -64,13 +64,12 @@ def test_top_companions_are_exact_wherever_wide_baskets_begin(spark, wide_above,
     assert sorted(values(gathered.top_companions(4), "item", "companion", "shared", "rank")) == sorted(expected)
 
 
-def test_a_hot_basket_is_found_and_gathered_in_slices_to_the_same_sets(spark):
+def test_a_hot_basket_is_found_and_gathered_apart_to_the_same_sets(spark):
     basket_id = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
     lines = spark.range(600_000).select(basket_id.alias("basket_id"), (F.col("id") % 2000).alias("item"))
     sets = {"items": F.col("item"), "kinds": F.when(F.col("item") > 9, F.col("item") % 7)}
     assert values(lines.where(hot_baskets(lines)).select("basket_id").distinct(), "basket_id") == [-1]
-    sliced = basket_sets(lines, sets, "item", hot_baskets(lines))
-    assert unordered(sliced) == unordered(basket_sets(lines, sets, "item"))
+    assert unordered(basket_sets(lines, sets, hot_baskets(lines))) == unordered(basket_sets(lines, sets))
     assert hot_baskets(lines.where("basket_id >= 0")) is None
 
 

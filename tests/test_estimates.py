@@ -121,13 +121,13 @@ def test_potential_predicts_launches_it_has_not_seen(spark, launch_history):
 
 def test_potential_beats_the_category_average_on_the_sample_chain(spark, data_root):
     estimates = launches.new_product_potential(spark, str(data_root / "sf0.1"))
-    judged = estimates.where("actual_sales > 0 AND earlier_launches >= 5").collect()
+    finished = estimates.where("actual_sales > 0 AND earlier_launches >= 5").collect()
 
     def squared_miss(column: str) -> float:
-        return statistics.mean(math.log(row[column] / row.actual_sales) ** 2 for row in judged)
+        return statistics.mean(math.log(row[column] / row.actual_sales) ** 2 for row in finished)
 
     assert squared_miss("expected_sales") < squared_miss("category_typical_sales")
-    assert statistics.mean(row.low_sales <= row.actual_sales <= row.high_sales for row in judged) >= 0.7
+    assert statistics.mean(row.low_sales <= row.actual_sales <= row.high_sales for row in finished) >= 0.7
 
 
 def test_potential_of_products_that_are_not_listed_yet(spark, launch_history):

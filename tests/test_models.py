@@ -1,4 +1,4 @@
-"""Models are judged on held-out days of a made-up chain with a planted pattern.
+"""Models are measured on held-out days of a made-up chain with a planted pattern.
 
 The jobs run with a few trees here; the preset settings are checked without training on them.
 """

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.plans import assert_scalable, columns_read, physical_plan, scans
+from tests.plans import columns_read, only_scalable_plans, physical_plan, scans
 from tillroll.operators import joins
 from tillroll.plans import baskets, catalog, customers, inventory, launches, monitoring, sales, search
 
@@ -16,17 +16,16 @@ def plan_of(spark, data_root, session_settings):
 def test_the_plan_check_notices_what_it_looks_for(spark):
     rows = spark.range(10)
     for bad in (rows.join(rows.toDF("other")), rows.withColumn("n", F.row_number().over(Window.orderBy(-F.col("id"))))):
-        with pytest.raises(AssertionError):
-            assert_scalable(physical_plan(bad))
+        with pytest.raises(AssertionError), only_scalable_plans():
+            bad.toArrow()
 
 
 @pytest.mark.parametrize(
     "job", [launches.new_product_potential, search.semantic_product_search, search.describe_products]
 )
-def test_jobs_without_a_statement_scale_too(spark, data_root, executed_plans, job):
-    job(spark, str(data_root / "sf0.001")).toArrow()
-    for plan in executed_plans:
-        assert_scalable(plan)
+def test_jobs_without_a_statement_scale_too(spark, data_root, job):
+    with only_scalable_plans():
+        assert job(spark, str(data_root / "sf0.001")).toArrow().num_rows > 0
 
 
 @pytest.mark.parametrize(

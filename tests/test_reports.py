@@ -120,6 +120,11 @@ def test_metrics_can_be_filtered_by_dimensions_and_facts(sales_and_stock):
     assert values(in_stock) == [(1, 5)]
 
 
+def test_a_customer_filter_applies_to_sales_and_to_the_customers_on_file(two_of_everything):
+    filtered = metric_query(two_of_everything, ["total_sales", "customer_count"], filters={"gender": ["b"]})
+    assert values(filtered) == [(10, 1)]
+
+
 def test_sales_reach_every_dimension_but_those_of_stock(sales_and_stock):
     reachable = [name for name, term in metrics.DIMENSIONS.items() if term.table is not INVENTORY]
     assert sum(values(metric_query(sales_and_stock, ["total_sales"], reachable), "total_sales")) == 231

@@ -9,6 +9,7 @@ from tests.rows import frame, line, logged, mart_of, product, staged, unordered,
 from tillroll import Workspace
 from tillroll.operators import accuracy, features
 from tillroll.plans import monitoring, streams
+from tillroll.plans.features import refresh_feature_table
 from tillroll.sources.schemas import LINES
 from tillroll.streaming import daily_sales
 from tillroll.streaming.inbox import Inbox
@@ -93,6 +94,17 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     assert not (tmp_path / "work" / "inbox").exists()
 
 
+def test_features_can_be_refreshed_from_the_streamed_table_alone(spark, tmp_path, deliver, folders):
+    lines = [line(transaction_date=date(2026, 1, day), sales_amount=day) for day in range(1, 20)]
+    data_dir = write_tables(tmp_path / "data", pos_transactions=lines)
+    deliver(LINES.name, lines)
+    streams.stream_daily_category_sales(spark, data_dir, **folders)
+    options = {"daily_table": "daily_category_sales", "work_dir": folders["work_dir"]}
+    from_daily = unordered(refresh_feature_table(spark, "no lines are read", **options))
+    assert len(from_daily) == 5
+    assert from_daily == unordered(refresh_feature_table(spark, data_dir))
+
+
 def test_till_files_correct_the_history_once(spark, tmp_path, stop_before_publishing):
     # Made-up till records: a copy of a stored line, the same id on another day, and a corrupted record.
     resent, reused = (f"T1,B1,{day},,C1,S1,P1,1,,,100," for day in (JANUARY, "2026-10-01"))

@@ -14,7 +14,8 @@ MONDAY, TUESDAY = date(2026, 9, 28), date(2026, 9, 29)
 
 
 def snapshot(spark, day: date, *quantities: int):
-    return frame(spark, "inventory", [stock(inventory_date=day, stock_quantity=n, product_id=f"P{n}") for n in quantities])
+    rows = [stock(inventory_date=day, stock_quantity=n, product_id=f"P{n}") for n in quantities]
+    return frame(spark, "inventory", rows)
 
 
 def quantities(rows) -> list[int]:

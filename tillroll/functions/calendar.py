@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime, time
 
 from pyspark.sql import Column
@@ -20,6 +21,12 @@ def local_timestamp(moment: date | datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
+def on_days(column: str, days: Collection[date]) -> Column:
+    """Like ``isin``, but built in one call to the JVM instead of several per day."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"`{column}` IN ({listed})") if days else F.lit(False)
+
+
 def day_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 

@@ -141,7 +141,7 @@ def category_attach(
     anchor = F.col(level) if category is None else F.when(F.col(level) == category, F.col(level))
     sets = {"anchors": anchor, "items": F.col("product_id")}
     shared = (
-        basket_sets(product_lines(mart), sets, "product_id", hot_baskets(mart.lines))
+        basket_sets(product_lines(mart), sets, hot_baskets(mart.lines))
         .select("anchors", F.explode("items").alias("product_id"))
         .select(F.explode("anchors").alias("anchor"), "product_id")
         .groupBy("anchor", "product_id")

@@ -5,8 +5,9 @@ An ordinary basket then adds its few pairs to counts that are summed before the
 
 A wide basket, such as a default receipt id that has gathered most of the range, is not paired item by item. Items
 that lie in exactly the same wide baskets are interchangeable there, so they form one *cohort*, and wide baskets are
-counted between cohorts. A basket holding the whole range is then a single count. Cohorts are expanded back to items
-only for the pairs that can reach the result, so nothing is capped or dropped.
+counted between cohorts: one such basket is a single count, and three make at most seven cohorts. Many unlike ones make
+small cohorts, and their counting is shared over the cluster. Cohorts are expanded back to items only for the pairs
+that can reach the result, so nothing is capped or dropped.
 """
 
 from __future__ import annotations
@@ -18,26 +19,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
-from tillroll.operators.joins import HOT_KEY_SPLITS, hot_keys, spread
+from tillroll.operators.joins import hot_keys, spread
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.workspace import checkpoint
 
 WIDE_BASKET = 500  # different items; well above the largest trade orders
 
 
-def basket_sets(lines: DataFrame, sets: Mapping[str, Column], item: str, is_hot: Column | None = None) -> DataFrame:
+def basket_sets(lines: DataFrame, sets: Mapping[str, Column], is_hot: Column | None = None) -> DataFrame:
     """One row per basket, with a sorted array of the distinct values of each of ``sets``.
 
-    Every task that reads lines of a hot basket holds a large part of its set, and merging them all would fall to one
-    task. So baskets for which ``is_hot`` holds are merged in slices by ``item`` first.
+    Every task that reads lines of a hot basket sees most of its items, and merging all those sets would fall to one
+    task. So the lines for which ``is_hot`` holds are first reduced to their distinct values across the cluster.
     """
-    collected = [F.sort_array(F.collect_set(value)).alias(name) for name, value in sets.items()]
-    if is_hot is None:
-        return lines.groupBy("basket_id").agg(*collected)
-    slice_number = F.when(is_hot, F.pmod(F.hash(item), F.lit(HOT_KEY_SPLITS)))
-    slices = lines.groupBy("basket_id", slice_number.alias("slice")).agg(*collected)
-    merged = [F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in sets]
-    return slices.groupBy("basket_id").agg(*merged)
+    entries = lines.where(F.col("basket_id").isNotNull()).withColumns(dict(sets)).select("basket_id", *sets)
+    if is_hot is not None:
+        entries = entries.where(~is_hot).union(entries.where(is_hot).distinct())
+    return entries.groupBy("basket_id").agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in sets))
 
 
 def hot_baskets(lines: DataFrame) -> Column | None:
@@ -67,7 +65,7 @@ class Baskets:
         sets = {"items": F.col(item)}
         if companion is not None:
             sets["companions"] = F.when(companion, F.col(item))
-        return cls(basket_sets(lines, sets, item, is_hot), wide_above)
+        return cls(basket_sets(lines, sets, is_hot), wide_above)
 
     def stored(self) -> Baskets:
         """The same baskets computed once, so that each count taken from them skips the shuffle of the lines."""

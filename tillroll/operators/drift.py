@@ -140,14 +140,18 @@ def _drift(bins: Bins) -> Column:
 
 
 def drift_alert(log: DataFrame, bins: DataFrame, today: date, days: int = 7) -> DataFrame:
-    """One row: ``ALERT`` if the log drifted critically on any of the ``days`` before ``today``, else ``OK``."""
+    """One row: ``ALERT`` if the log drifted critically on any of the ``days`` before ``today``, else ``OK``.
+
+    The message says how many days could be measured, so that an empty log is not mistaken for a stable one.
+    """
     week = logged_between(log, today - timedelta(days), today - timedelta(1))
-    critical_days = F.collect_set(F.when(F.col("psi") >= CRITICAL_PSI, F.col("metric_date")))
-    worst = drift_by_day(week, bins, metric_date()).agg(
-        F.size(critical_days).cast("long").alias("drift_days"), M.or_zero(F.max("psi")).alias("max_psi")
+    daily = drift_by_day(week, bins, metric_date()).groupBy("metric_date").agg(F.max("psi").alias("psi"))
+    worst = daily.agg(
+        M.rows().alias("measured_days"),
+        F.count_if(F.col("psi") >= CRITICAL_PSI).alias("drift_days"),
+        M.or_zero(F.max("psi")).alias("max_psi"),
     )
     status = F.when(F.col("drift_days") > 0, "ALERT").otherwise("OK")
-    message = F.format_string(
-        f"%s: critical drift on %d of the {days} days before {today}; highest PSI %.4f", status, "drift_days", "max_psi"
-    )
+    wording = f"%s: critical drift on %d of %d measured days before {today}; highest PSI %.4f"
+    message = F.format_string(wording, status, "drift_days", "measured_days", "max_psi")
     return worst.select(status.alias("status"), "drift_days", "max_psi", message.alias("message"))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000  # of an id and a few short attributes: under 100 MB in memory
 
 HOT_KEY_ROWS = 100_000
-HOT_KEY_SPLITS = 512
 MAX_HOT_KEYS = 1000
 PROBE_FRACTION = 0.01
+SPLITS_PER_TASK = 4
 
 
 def fits_broadcast(rows: DataFrame, size: Column | None = None, limit: int | None = None) -> bool:
@@ -24,11 +24,13 @@ def fits_broadcast(rows: DataFrame, size: Column | None = None, limit: int | Non
     return measured <= (BROADCAST_ROWS if limit is None else limit)
 
 
+def _tasks(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows over all cores ahead of a step that multiplies them, which Spark cannot foresee from their size."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(_tasks(rows.sparkSession), *keys)
 
 
 def lookup(
@@ -45,7 +47,7 @@ def lookup(
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:
-    """The most frequent keys, judged from a probe of the key column. They steer the plan, never the result."""
+    """The most frequent keys, estimated from a probe of the key column. They steer the plan, never the result."""
     counts = facts.select(key).dropna().sample(PROBE_FRACTION, seed=0).groupBy(key).count()
     frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
     return [row[key] for row in frequent.orderBy(F.desc("count")).head(MAX_HOT_KEYS)]
@@ -58,7 +60,7 @@ def salted_join(facts: DataFrame, master: DataFrame, key: str, hot: list, how: s
     """
     if not hot:
         return facts.join(master, key, how)
-    splits = F.when(F.col(key).isin(hot), HOT_KEY_SPLITS).otherwise(1)
+    splits = F.when(F.col(key).isin(hot), SPLITS_PER_TASK * _tasks(facts.sparkSession)).otherwise(1)
     dealt = facts.withColumn("split", F.spark_partition_id() % splits)
     repeated = master.withColumn("split", F.explode(F.sequence(F.lit(0), splits - 1)))
     return dealt.join(repeated, [key, "split"], how).drop("split")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
-from tillroll.functions.calendar import HOUR, WEEKDAY_LABELS, hour_of_day, local_timestamp
+from tillroll.functions.calendar import HOUR, WEEKDAY_LABELS, hour_of_day, local_timestamp, on_days
 from tillroll.operators.ranking import latest, with_position
 from tillroll.operators.scope import Scope, product_lines
 from tillroll.session import small_table
@@ -42,7 +42,7 @@ def replayed_lines(lines: DataFrame, run_times: Iterable[datetime]) -> DataFrame
     hours = [hour for moment in run_times for hour in _hours_covered(moment)]
     schedule = small_table(lines.sparkSession, hours, "transaction_date date, hour int, run_date date, run_second int")
     copies = checkpoint(
-        lines.where(F.col("transaction_date").isin(sorted({hour["transaction_date"] for hour in hours})))
+        lines.where(on_days("transaction_date", {hour["transaction_date"] for hour in hours}))
         .withColumn("hour", hour_of_day())
         .join(schedule, ["transaction_date", "hour"])
         .where((F.col("run_second") - F.col("transaction_time")).between(0, HOUR))
@@ -99,7 +99,7 @@ def backfill_actuals(log: Table, mart: Mart) -> DataFrame:
     actuals = checkpoint(
         product_lines(mart, Scope(start=min(days, default=None), end=max(days, default=None)))
         .withColumnRenamed("transaction_date", "sales_date")
-        .where(F.col("sales_date").isin(days) & F.col("sales_amount").isNotNull())
+        .where(on_days("sales_date", days) & F.col("sales_amount").isNotNull())
         .groupBy("sales_date", "category_medium")
         .agg(M.sales().alias("known_sales"))
         .select(series.alias("series"), "known_sales")

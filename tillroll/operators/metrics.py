@@ -7,7 +7,7 @@ rows. Every fact row counts; one with an unknown id gets null attributes.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +32,7 @@ class Term:
     table: Layout
     value: Callable[[], Column]
     also_reads: Layout | None = None
-    is_count: bool = field(default=False, kw_only=True)
+    is_count: bool = False
 
 
 # Customers and stores both have an address, so the model tells the two apart.
@@ -127,17 +127,17 @@ def _aggregate(
 
     terms = [_ATTRIBUTES[name] for name in attributes] + [METRICS[name] for name in metrics]
     masters = {source for term in terms for source in (term.table, term.also_reads)} - {table}
+    on_customers = [name for name in attributes if _ATTRIBUTES[name].table is CUSTOMERS]
     rows = _model_table(mart, table)
-    if CUSTOMERS in masters:
-        wanted = [name for name in attributes if _ATTRIBUTES[name].table is CUSTOMERS]
-        rows = lookup(rows, _model_table(mart, CUSTOMERS).select("customer_id", *wanted), "customer_id", "left")
     for master in (PRODUCTS, STORES):
         if master in masters:
             rows = rows.join(_model_table(mart, master), list(master.primary_key), "left")
+    # Customers come last: theirs is the one join that may shuffle the lines, so it should see as few as possible.
+    rows = _filtered(rows, {name: allowed for name, allowed in filters.items() if name not in on_customers})
+    if CUSTOMERS in masters:
+        rows = lookup(rows, _model_table(mart, CUSTOMERS).select("customer_id", *on_customers), "customer_id", "left")
+    rows = _filtered(rows, {name: allowed for name, allowed in filters.items() if name in on_customers})
 
-    for name, allowed in filters.items():
-        value = _ATTRIBUTES[name].value()
-        rows = rows.where(allowed(value) if callable(allowed) else value.isin(_as_list(allowed)))
     groups = [_ATTRIBUTES[name].value().alias(name) for name in dimensions]
     return rows.groupBy(*groups).agg(*(METRICS[name].value().alias(name) for name in metrics))
 
@@ -146,5 +146,11 @@ def _model_table(mart: Mart, table: Layout) -> DataFrame:
     return mart.table(table).withColumnsRenamed(_RENAMED.get(table.name, {}))
 
 
-def _as_list(values: Collection) -> list:
-    return [values] if isinstance(values, str) else list(values)
+def _filtered(rows: DataFrame, filters: Mapping[str, Filter]) -> DataFrame:
+    for name, allowed in filters.items():
+        value = _ATTRIBUTES[name].value()
+        if callable(allowed):
+            rows = rows.where(allowed(value))
+        else:
+            rows = rows.where(value.isin([allowed] if isinstance(allowed, str) else list(allowed)))
+    return rows

@@ -1,4 +1,4 @@
-"""What a new product is likely to sell in its first four weeks, judged only from what was known before its launch.
+"""What a new product is likely to sell in its first four weeks, estimated only from what was known before its launch.
 
 The *base* is what an established product of its large category recently sold in units, valued at the new product's own
 price. The *edge* is how much better or worse its closer neighbours sell: its medium category, its small category and

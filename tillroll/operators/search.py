@@ -39,7 +39,7 @@ KEYWORD_FIELDS = ("product_name", "brand_name", "product_description")
 K1 = 1.2
 B = 0.75
 
-BROADCAST_CHARACTERS = 2_000_000  # of catalogue text; an index has at most two short entries per character
+BROADCAST_CHARACTERS = 4_000_000  # of catalogue text; an index has at most two short entries per character
 
 Placement = Callable[[DataFrame], DataFrame]
 

@@ -18,10 +18,12 @@ from tillroll.sources.workspace import checkpoint
 DETAIL_TABLE = "daily_category_detail"
 
 
-def stored_lag_features(mart: Mart, workspace: Workspace, version: str = "v1", refresh: bool = False) -> DataFrame:
-    """The standard feature table, built from the lines if it is missing or a refresh is asked for."""
-    table = feature_table(workspace, "category_lags", version)
-    return publish_features(table, features.lag_features(features.daily_category_sales(mart)), refresh)
+def stored_lag_features(
+    mart: Mart, workspace: Workspace, version: str = "v1", refresh: bool = False, daily_table: str | None = None
+) -> DataFrame:
+    """The standard feature table, which is built if it is missing or a refresh is asked for."""
+    daily = workspace.table(daily_table).read() if daily_table else features.daily_category_sales(mart)
+    return publish_features(feature_table(workspace, "category_lags", version), features.lag_features(daily), refresh)
 
 
 def stored_extended_features(mart: Mart, workspace: Workspace, version: str = "v1") -> DataFrame:
@@ -47,10 +49,19 @@ def daily_category_detail(spark: SparkSession, data_dir: str, *, work_dir: str |
 
 
 def refresh_feature_table(
-    spark: SparkSession, data_dir: str, *, version: str = "v1", refresh: bool = True, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    version: str = "v1",
+    refresh: bool = True,
+    daily_table: str | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Build or refresh a version of the standard feature table; without ``refresh`` an existing one is reused."""
-    return stored_lag_features(Mart(spark, data_dir), Workspace(spark, work_dir), version, refresh)
+    """Build or refresh a version of the standard feature table; without ``refresh`` an existing one is reused.
+
+    ``daily_table`` names a daily table that a stream keeps in the workspace. With it, no lines are read at all.
+    """
+    return stored_lag_features(Mart(spark, data_dir), Workspace(spark, work_dir), version, refresh, daily_table)
 
 
 def feature_profile(

@@ -79,10 +79,11 @@ def monitor_drift(
     columns: Sequence[str] = DRIFT_COLUMNS,
     start: date = MONITORING_START,
     end: date | None = None,
+    category: str | None = None,
     exact_edges: bool = True,
 ) -> DataFrame:
-    """Daily drift of logged columns from ``start`` on, against everything logged before."""
-    log = _log(spark, data_dir)
+    """Daily drift of logged columns from ``start`` on against what was logged before, overall or for one category."""
+    log = logged_between(_log(spark, data_dir), category=category)
     baseline = logged_before(log, start)
     if exact_edges:
         bins = drift.baseline_bins(baseline, columns)

@@ -22,10 +22,16 @@ from tillroll.sources.workspace import Workspace
 
 LINES_PER_PART = 1_000_000
 
+_PART = "/part=[^/]+/[^/]+"
+
+
+def _name_pattern(layout: Layout) -> str:
+    return rf"{re.escape(layout.name)}[^/]*\.csv"
+
 
 def feeds(layout: Layout) -> Column:
     """Whether ``file_name`` holds the table's name and, later, ``.csv``."""
-    return F.col("file_name").rlike(rf"(?s){re.escape(layout.name)}.*\.csv")
+    return F.col("file_name").rlike(_name_pattern(layout))
 
 
 def _folder_name(file_name: str) -> Column:
@@ -36,7 +42,7 @@ def _folder_name(file_name: str) -> Column:
 def _origin() -> list[Column]:
     """The name that a row's file was delivered under, and its path."""
     path = F.col("_metadata.file_path")
-    staged = F.regexp_extract(path, "/name=([^/]+)/part=[^/]+/[^/]+$", 1)
+    staged = F.regexp_extract(path, f"/name=([^/]+){_PART}$", 1)
     plain = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
     name = F.url_decode(F.when(staged != "", F.translate(staged, "~", "%")).otherwise(plain))
     return [name.alias("file_name"), path.alias("path")]
@@ -91,12 +97,14 @@ class Landing:
         return self._lines(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader, layout)
 
     def _lines(self, reader: DataFrameReader | DataStreamReader, layout: Layout) -> DataFrame:
-        text = reader.text(self.path, lineSep="\n", recursiveFileLookup=True)
+        # The test of `feeds`, but on the raw path: Spark skips files by it and then repeats it on every line.
+        is_wanted = F.col("_metadata.file_path").rlike(rf"{_name_pattern(layout)}[^/]*({_PART})?$")
+        text = reader.text(self.path, lineSep="\n", recursiveFileLookup=True).where(is_wanted)
         return text.select(
             *_origin(),
             (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        ).where(feeds(layout))
+            F.expr(r"trim(TRAILING '\r' FROM value)").alias("line_text"),
+        )
 
 
 def open_landing(

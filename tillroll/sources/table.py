@@ -44,13 +44,15 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._last_seen = len(self._folder.names(_COMMITS))
         commit = self._commit()
         self.partition_by = commit.partition_by if commit.revision else partition_by
 
     def revision(self) -> int:
         """Number of changes published so far."""
-        published = self._folder.names(_COMMITS)
-        return int(published[-1].removesuffix(".json")) if published else 0
+        while self._folder.has(_commit_file(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
 
     def exists(self) -> bool:
         return self.revision() > 0
@@ -145,6 +147,8 @@ class Table:
         return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
 

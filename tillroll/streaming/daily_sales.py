@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import measures as M
+from tillroll.functions.calendar import on_days
 from tillroll.operators.features import SERIES_KEY, TARGET, VOLUMES
 from tillroll.operators.joins import BROADCAST_ROWS
 from tillroll.sources.table import Table
@@ -68,7 +69,7 @@ class DailyTotals:
             ids = lines.select("transaction_id")
             repeated = (
                 self.ledger.read(span.ledger_partitions)
-                .where(F.col("transaction_date").isin(span.days))
+                .where(on_days("transaction_date", span.days))
                 .where(F.col("transaction_id").between(span.first_id, span.last_id))
                 .join(F.broadcast(ids) if span.size <= BROADCAST_ROWS else ids, "transaction_id", "left_semi")
                 .select(*_LINE_KEY, F.lit(False).alias("is_new"))
