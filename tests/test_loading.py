@@ -68,16 +68,30 @@ def test_exactly_the_real_dates_fit(spark):
 
 
 def test_only_the_first_line_of_a_split_file_is_skipped(spark, tmp_path, session_settings):
-    session_settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"})
     texts = [sale(number) for number in range(100)]
     (tmp_path / "deep").mkdir()
     (tmp_path / "deep" / "a+b pos_transactions.csv").write_bytes("\r\n".join(texts).encode("utf-8-sig"))
     (tmp_path / "pos_transactions.csv.gz").write_bytes(gzip.compress(f"\n{sale(100)}\n".encode()))
     delivered = records(Landing(spark, tmp_path).lines(LINES))
+    # The splits change after the plan is made, as they do when a cluster gains or loses executors.
+    session_settings(
+        {
+            "spark.sql.files.maxPartitionBytes": "1000",
+            "spark.sql.files.openCostInBytes": "10",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        }
+    )
     assert sorted(values(delivered, "line_text")) == sorted([*texts[1:], sale(100)])
     assert set(values(delivered, "file_name")) == {"a+b pos_transactions.csv", "pos_transactions.csv.gz"}
 
 
+def test_a_file_in_another_encoding_does_not_stop_the_load(spark, tmp_path):
+    (tmp_path / "pos_transactions.csv").write_bytes(b"header\n" + "壊れた行\n".encode("shift_jis") + sale(1).encode())
+    delivered = records(Landing(spark, tmp_path).lines(LINES))
+    assert values(accepted(delivered, LINES), "transaction_id") == ["T1"]
+    assert values(rejected(delivered, LINES), "reason") == ["field_count"]
+
+
 def test_a_large_staged_file_is_laid_out_in_parts_and_only_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillroll.sources.landing.LINES_PER_PART", 4)
     lines = frame(spark, "staged_lines", staged("pos_transactions.csv", "header", *map(sale, range(10))))

@@ -35,8 +35,7 @@ def as_loaded(files: DataFrame, layout: Layout, run: str) -> DataFrame:
 
 def find_rejects(landing: Landing, layouts: Sequence[Layout] = BASE_TABLES) -> DataFrame:
     """Every landed record that a load would pass over, with its table, file and reason."""
-    rejects = in_parallel(landing.spark, lambda layout: rejected(records(landing.lines(layout)), layout), layouts)
-    return reduce(DataFrame.union, rejects)
+    return reduce(DataFrame.union, (rejected(records(landing.lines(layout)), layout) for layout in layouts))
 
 
 def load_tables(landing: Landing, workspace: Workspace, layouts: Sequence[Layout] = BASE_TABLES) -> None:

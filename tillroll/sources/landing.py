@@ -7,10 +7,12 @@ header line. `stage` writes the second form, so that no task has to write a larg
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -39,13 +41,12 @@ def _folder_name(file_name: str) -> Column:
     return F.replace(F.translate(F.url_encode(file_name), "%", "~"), F.lit("*"), F.lit("~2A"))
 
 
-def _origin() -> list[Column]:
-    """The name that a row's file was delivered under, and its path."""
-    path = F.col("_metadata.file_path")
-    staged = F.regexp_extract(path, f"/name=([^/]+){_PART}$", 1)
-    plain = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
-    name = F.url_decode(F.when(staged != "", F.translate(staged, "~", "%")).otherwise(plain))
-    return [name.alias("file_name"), path.alias("path")]
+def with_file_name(rows: DataFrame) -> DataFrame:
+    """Add the name that the file at ``path`` was delivered under."""
+    staged = F.regexp_extract("path", f"/name=([^/]+){_PART}$", 1)
+    plain = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    encoded = F.when(staged != "", F.translate(staged, "~", "%")).otherwise(plain)
+    return rows.withColumn("file_name", F.url_decode(encoded))
 
 
 class Landing:
@@ -83,9 +84,9 @@ class Landing:
         return self
 
     def files(self) -> DataFrame:
-        """``(file_name, path)`` of every delivered file or part; their contents are not read."""
+        """``(path, file_name)`` of every delivered file or part; their contents are not read."""
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
-        return listed.select(_origin())
+        return with_file_name(listed.select(F.col("_metadata.file_path").alias("path")))
 
     def lines(self, layout: Layout) -> DataFrame:
         """The raw lines of the files that feed a table, for `records`."""
@@ -101,7 +102,7 @@ class Landing:
         is_wanted = F.col("_metadata.file_path").rlike(rf"{_name_pattern(layout)}[^/]*({_PART})?$")
         text = reader.text(self.path, lineSep="\n", recursiveFileLookup=True).where(is_wanted)
         return text.select(
-            *_origin(),
+            F.col("_metadata.file_path").alias("path"),
             (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
             F.expr(r"trim(TRAILING '\r' FROM value)").alias("line_text"),
         )
@@ -118,13 +119,21 @@ def open_landing(
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """``(file_name, path, line_text)`` without blank lines and without the first line of each file.
+    """``(path, line_text, file_name)`` without blank lines and without the first line of each file.
 
-    Text files carry no line numbers. A first pass, which parses nothing, finds the row at which each file opens. That
-    is one number per file, less than the file listing that Spark holds anyway.
+    Spark's text reader gives no line numbers, and its CSV reader takes the first line that is not blank for the header.
+    But a task reads its blocks in order, so a header is the row at which a file's first block begins. Finding it within
+    the same pass keeps the result right however Spark splits the files, which changes as executors come and go.
     """
-    numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
-    openings = numbered.groupBy("path").agg(F.min(F.when(F.col("in_first_block"), F.col("row_id"))).alias("row_id"))
-    if headers := ", ".join(str(row.row_id) for row in openings.select("row_id").collect()):
-        numbered = numbered.where(f"row_id NOT IN ({headers})")
-    return numbered.where(F.trim("line_text") != "").select("file_name", "path", "line_text")
+
+    def skip_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_opened = ""
+        for batch in filter(len, batches):
+            opened = pc.if_else(batch["in_first_block"], batch["path"], "")
+            opened_before = pa.concat_arrays([pa.array([last_opened], opened.type), opened[:-1]])
+            is_header = pc.and_(batch["in_first_block"], pc.not_equal(opened, opened_before))
+            last_opened = opened[-1].as_py()
+            yield batch.filter(pc.invert(is_header)).select(["path", "line_text"])
+
+    body = lines.mapInArrow(skip_headers, "path string, line_text string")
+    return with_file_name(body.where(F.trim("line_text") != ""))

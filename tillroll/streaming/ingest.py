@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.loading import as_loaded, loaded_files, quarantine
-from tillroll.sources.landing import Landing, records
+from tillroll.sources.landing import Landing, records, with_file_name
 from tillroll.sources.records import accepted, rejected
 from tillroll.sources.schemas import Layout
 from tillroll.sources.workspace import Workspace
@@ -32,7 +32,7 @@ def ingest_files(
     rejects, loaded = quarantine(workspace), loaded_files(workspace)
 
     def load(lines: DataFrame, run: str) -> None:
-        delivered, files = records(lines), lines.select("file_name", "path").distinct()
+        delivered, files = records(lines), with_file_name(lines.select("path").distinct())
         if loaded.exists():
             earlier = loaded.read({layout.name}).where(F.col("run") != run)
             delivered, files = (rows.join(earlier, "path", "left_anti") for rows in (delivered, files))
