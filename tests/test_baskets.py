@@ -4,10 +4,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import basket, customer, frame, mart_of, product, unordered, values
-from tillroll import Scope
+from tests.rows import basket, customer, frame, mart_of, product, unordered, values, write_tables
+from tillroll import Scope, Workspace
 from tillroll.operators import baskets, trees
 from tillroll.operators.cooccurrence import Baskets, basket_sets, hot_baskets
+from tillroll.plans.baskets import pair_network_nodes
 
 
 def mart_with(spark, *contents: str, **tables):
@@ -94,6 +95,17 @@ def test_confidence_and_lift(spark):
     assert values(baskets.pair_summary(pairs)) == [(3, 3, pytest.approx(0.94), 3)]
 
 
+def test_the_network_is_stored_with_its_edges_and_summary(spark, tmp_path):
+    same_name = [product(key, product_name="tea") for key in "ABC"]
+    lines = basket("B1", "AB") + basket("B2", "AB") + basket("B3", "AC")
+    data_dir = write_tables(tmp_path / "data", pos_transactions=lines, product_master=same_name)
+    nodes = pair_network_nodes(spark, data_dir, min_count=1, work_dir=tmp_path)
+    assert unordered(nodes, "product_id", "connections", "weight") == [("A", 2, 3), ("B", 1, 2), ("C", 1, 1)]
+    workspace = Workspace(spark, tmp_path)
+    assert values(workspace.table("pair_network_edges").read(), "product_b_id", "lift") == [("B", 1), ("C", 1)]
+    assert values(workspace.table("pair_network_summary").read()) == [(2, 2, 1, 3)]
+
+
 def test_a_scope_narrows_the_companions_but_not_the_targets_baskets(spark):
     products = [product("beer", category_large="drinks"), product("nuts"), product("cola", category_large="drinks")]
     lines = basket("B1", ["beer"], customer_id="unknown") + basket("B1", ["nuts", "cola"]) + basket("B2", ["nuts"])

@@ -7,7 +7,6 @@ stream in several batches. It takes in what has arrived, stops, and returns the
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ def _arrivals(mart: Mart, workspace: Workspace, layout: Layout, inbox_dir: str |
         return Inbox(mart.spark, inbox_dir, layout).stream()
     history, source = mart.table(layout), table_path(mart.spark, mart.data_dir, layout)
     if source and (files := len(history.inputFiles())) >= BACKFILL_BATCHES:
-        return Inbox(mart.spark, source, layout).stream(math.ceil(files / BACKFILL_BATCHES))
+        return Inbox(mart.spark, source, layout).stream(files // BACKFILL_BATCHES)
     inbox = Inbox(mart.spark, workspace.path("inbox", layout.name), layout)
     return inbox.stream(max(inbox.backfill(history, BACKFILL_BATCHES)))
 

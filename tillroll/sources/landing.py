@@ -22,7 +22,7 @@ from tillroll.sources.mart import read_table
 from tillroll.sources.schemas import BASE_TABLES, STAGED_LINES, Layout
 from tillroll.sources.workspace import Workspace
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 _PART = "/part=[^/]+/[^/]+"
 

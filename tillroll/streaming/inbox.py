@@ -11,6 +11,7 @@ from tillroll.sources.files import Folder, draft_name
 from tillroll.sources.schemas import Layout
 
 _BACKLOG = "_backlog"
+_MIN_FILES_PER_STEP = 4  # keeps the steps even and lets several tasks read each
 
 
 class Inbox:
@@ -32,8 +33,8 @@ class Inbox:
         The history is laid out once; after a stop, only the files that have not been delivered follow.
         """
         if not self._folder.has(_BACKLOG):
-            draft, rows_per_step = draft_name(), math.ceil(history.count() / steps)
-            history.write.option("maxRecordsPerFile", rows_per_step).parquet(f"{self._folder.path}/{draft}")
+            draft, rows_per_file = draft_name(), math.ceil(history.count() / steps / _MIN_FILES_PER_STEP)
+            history.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{self._folder.path}/{draft}")
             self._folder.publish(draft, _BACKLOG)
         backlog = [name for name in self._folder.names(_BACKLOG) if name.endswith(".parquet")]
         for step in range(steps):
