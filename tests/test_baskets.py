@@ -50,6 +50,19 @@ def test_frequent_pairs_are_exact_wherever_wide_baskets_begin(spark, wide_above)
     assert sorted(values(gathered.frequent_pairs(2))) == sorted(expected)
 
 
+@pytest.mark.parametrize(("limit", "max_contenders"), [(1, 1000), (20, 1000), (20, 10), (5000, 1000)])
+def test_the_strongest_pairs_need_not_be_those_of_the_most_frequent_items(spark, monkeypatch, limit, max_contenders):
+    monkeypatch.setattr("tillroll.operators.cooccurrence.MAX_CONTENDERS", max_contenders)
+    lines = random_lines(4)
+    lines += [row for number in range(300) for row in basket(f"alone{number}", [f"P{number % 30:02d}"])]
+    lines += [row for number in range(8) for row in basket(f"together{number}", ["gin", "tonic"])]
+    counts = [(a, b, shared) for (a, b), shared in count_pairs(lines, lines).items() if a < b and shared >= 2]
+    gathered = Baskets.of(frame(spark, "pos_transactions", lines), "product_id", wide_above=35).stored()
+    pairs = values(gathered.strongest_pairs(limit, 2))
+    assert pairs[0] == ("gin", "tonic", 8)
+    assert pairs == sorted(counts, key=lambda pair: (-pair[2], pair))[:limit]
+
+
 @pytest.mark.parametrize("some_companions", [False, True])
 @pytest.mark.parametrize("wide_above", [0, 5, 35, 500])
 def test_top_companions_are_exact_wherever_wide_baskets_begin(spark, wide_above, some_companions):
@@ -151,3 +164,9 @@ def test_trees_of_other_shapes_equal_a_plain_expansion(spark, depth, children):
             parents = list(dict.fromkeys(child for _, child in edges))[: 2 * children]
     mart = mart_of(spark, lines)
     assert sorted(values(trees.tree_edges(mart, mart.products, depth=depth, children=children))) == sorted(expected)
+    single_tree = trees.tree_edges(mart, "P07", depth=depth, children=children)
+    assert sorted(values(single_tree)) == sorted(edge for edge in expected if edge[0] == "P07") != []
+
+
+def test_an_unknown_root_has_no_tree(spark):
+    assert trees.co_purchase_tree(mart_with(spark, "AB"), "nothing").isEmpty()

@@ -12,17 +12,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
 from tillroll.functions.ratios import rounded_percent, rounded_ratio, widened
-from tillroll.operators.cooccurrence import Baskets, basket_sets, hot_baskets
+from tillroll.operators.cooccurrence import Baskets, basket_sets, hot_baskets, strongest
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.sales import check_category_level
 from tillroll.operators.scope import EVERYTHING, Scope, customer_lines, marked_lines, product_lines
 from tillroll.sources.mart import Mart
 
 
-def _strongest(pairs: DataFrame, limit: int) -> DataFrame:
-    return pairs.orderBy(F.desc("shared"), "item", "companion").limit(limit)
-
-
 def _with_both_products(pairs: DataFrame, baskets: Baskets, products: DataFrame) -> DataFrame:
     """Add name, category and number of baskets of each side of a pair, with the suffixes ``_a`` and ``_b``."""
     labels = products.select(F.col("product_id").alias("item"), "product_name", "category_large")
@@ -57,9 +53,9 @@ def basket_pairs(mart: Mart, min_count: int = 5, lazy: bool = False) -> DataFram
 def pair_lift(mart: Mart, scope: Scope = EVERYTHING, min_count: int = 50, limit: int = 50) -> DataFrame:
     """The most frequent product pairs with confidence and lift. The scope also narrows the baskets counted."""
     baskets = Baskets.of(customer_lines(mart, scope), "product_id", is_hot=hot_baskets(scope.lines(mart))).stored()
-    pairs = _with_both_products(_strongest(baskets.frequent_pairs(min_count), limit), baskets, mart.products)
+    pairs = _with_both_products(baskets.strongest_pairs(limit, min_count), baskets, mart.products)
     lift = rounded_ratio(widened("shared") * F.col("all_baskets"), widened("baskets_a") * F.col("baskets_b"), 2)
-    return _strongest(pairs.withColumn("all_baskets", baskets.total()), limit).select(
+    return strongest(pairs.withColumn("all_baskets", baskets.total()), limit).select(
         F.col("item").alias("product_a_id"),
         F.col("name_a").alias("product_a"),
         "category_a",
@@ -100,7 +96,7 @@ def category_pairs(mart: Mart, scope: Scope = EVERYTHING, min_count: int = 10, l
     """The pairs of large categories most often found in one basket."""
     category_count = mart.products.select("category_large").distinct().count()
     baskets = Baskets.of(customer_lines(mart, scope), "category_large").at_most(category_count)
-    return _strongest(baskets.frequent_pairs(min_count), limit).toDF("category_a", "category_b", "co_purchase_count")
+    return strongest(baskets.frequent_pairs(min_count), limit).toDF("category_a", "category_b", "co_purchase_count")
 
 
 def related_products(
@@ -116,9 +112,7 @@ def related_products(
         target_baskets = mart.lines.where(F.col("product_id").isin(list(product_ids))).select("basket_id").distinct()
         lines = lines.join(target_baskets, "basket_id", "left_semi")
     baskets = Baskets.of(lines, "product_id", companion=F.col("in_scope"), is_hot=hot_baskets(mart.lines))
-    ranked = baskets.stored().top_companions(limit)
-    if product_ids:
-        ranked = ranked.where(F.col("item").isin(list(product_ids)))
+    ranked = baskets.top_companions_of(product_ids, limit) if product_ids else baskets.stored().top_companions(limit)
     return ranked.join(mart.products, F.col("companion") == F.col("product_id")).select(
         F.col("item").alias("target_id"),
         F.col("rank").alias("related_rank"),

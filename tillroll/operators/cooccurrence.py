@@ -12,7 +12,7 @@ that can reach the result, so nothing is capped or dropped.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,7 @@ from tillroll.operators.ranking import top_per_group
 from tillroll.sources.workspace import checkpoint
 
 WIDE_BASKET = 500  # different items; well above the largest trade orders
+MAX_CONTENDERS = 1000  # if more items than this could be in the strongest pairs, all items are paired
 
 
 def basket_sets(lines: DataFrame, sets: Mapping[str, Column], is_hot: Column | None = None) -> DataFrame:
@@ -74,7 +75,7 @@ class Baskets:
 
     def at_most(self, items: int) -> Baskets:
         """Declare that no basket holds more than ``items``; if none can be wide, their part of the plan is left out."""
-        return replace(self, may_be_wide=items > self.wide_above)
+        return replace(self, may_be_wide=self.may_be_wide and items > self.wide_above)
 
     def total(self) -> Column:
         """The number of baskets, as a scalar subquery."""
@@ -94,6 +95,26 @@ class Baskets:
             pairs = cohorts.add_to(pairs, candidates.where(F.col("item") < F.col("companion")))
         return pairs.where(F.col("shared") >= min_shared)
 
+    def strongest_pairs(self, limit: int, min_shared: int) -> DataFrame:
+        """The first ``limit`` of `frequent_pairs`, found without pairing the items that cannot be among them.
+
+        The pairs of the most frequent items set a bar. No pair shares more baskets than either of its items is in, so
+        only items that reach the bar on their own can beat it.
+        """
+        popular = self.item_counts().orderBy(F.desc("baskets")).head(MAX_CONTENDERS)
+        leaders = self._only([row["item"] for row in popular[: limit + 1]])
+        found, weakest = strongest(leaders.frequent_pairs(min_shared), limit).agg(M.rows(), F.min("shared")).first()
+        bar = weakest if found and found == limit else min_shared
+        contenders = [row["item"] for row in popular if row["baskets"] >= bar]
+        baskets = self._only(contenders) if len(contenders) < MAX_CONTENDERS else self
+        return strongest(baskets.frequent_pairs(bar), limit)
+
+    def top_companions_of(self, items: Sequence, k: int) -> DataFrame:
+        """`top_companions` of just a few ``items``. The work is linear in a basket's width, so none counts as wide."""
+        sought = F.filter("items", lambda item: item.isin(list(items)))
+        companions = F.col("companions" if "companions" in self.rows.columns else "items")
+        return _ranked(_directed_counts(self.rows.select(sought.alias("items"), companions.alias("companions"))), k)
+
     def top_companions(self, k: int) -> DataFrame:
         """``(item, companion, shared, rank)``: each item's ``k`` most frequent companions; ties by ascending id."""
         if "companions" in self.rows.columns:
@@ -103,7 +124,11 @@ class Baskets:
         if self.may_be_wide:
             cohorts = self._cohorts()
             pairs = cohorts.add_to(pairs, cohorts.leading_companions(k))
-        return top_per_group(pairs, ["item"], [F.desc("shared"), "companion"], k, "rank")
+        return _ranked(pairs, k)
+
+    def _only(self, items: list) -> Baskets:
+        narrowed = replace(self, rows=self.rows.withColumn("items", F.filter("items", lambda item: item.isin(items))))
+        return narrowed.at_most(len(items))
 
     def _ordinary(self) -> DataFrame:
         return self.rows.where(F.size("items").between(2, self.wide_above))
@@ -112,6 +137,14 @@ class Baskets:
         return _Cohorts.of(self.rows.where(F.size("items") > self.wide_above))
 
 
+def strongest(pairs: DataFrame, limit: int) -> DataFrame:
+    return pairs.orderBy(F.desc("shared"), "item", "companion").limit(limit)
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    return top_per_group(pairs, ["item"], [F.desc("shared"), "companion"], k, "rank")
+
+
 def _count_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item", "companion").agg(M.rows().alias("shared"))
 

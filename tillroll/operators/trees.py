@@ -1,7 +1,7 @@
 """Co-purchase trees: a product, its best companions, their best companions, and one level beyond.
 
-The baskets are counted once into a short ranked list per product. Any number of trees then grow from those lists
-without touching the sales again.
+Trees grow from a short ranked list of companions per product. For many trees the lists of all products are counted
+once; a single tree counts only those of the few products that it reaches.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cooccurrence import Baskets, hot_baskets
 from tillroll.operators.scope import EVERYTHING, Scope, product_lines
+from tillroll.session import small_table
 from tillroll.sources.mart import Mart
 from tillroll.sources.workspace import checkpoint
 
@@ -20,9 +21,9 @@ MAX_DEPTH = 3
 
 
 def tree_edges(
-    mart: Mart, roots: DataFrame, scope: Scope = EVERYTHING, depth: int = MAX_DEPTH, children: int = 5
+    mart: Mart, roots: DataFrame | str, scope: Scope = EVERYTHING, depth: int = MAX_DEPTH, children: int = 5
 ) -> DataFrame:
-    """``(root_id, level, parent_id, child_id, co_purchase_count)`` for the tree of each ``product_id`` in ``roots``.
+    """``(root_id, level, parent_id, child_id, co_purchase_count)`` for one product id, or for a table of products.
 
     A parent takes its best ``children`` companions that are on no earlier level; two parents can pick the same child.
     The third level is kept narrow: only the first ``2 * children`` different products of level 2 are expanded, each
@@ -33,12 +34,20 @@ def tree_edges(
     widths = [children, children, max(2, children // 2)][:depth]
     # A list is long enough if it still fills a parent after every product on an earlier level has been skipped.
     list_length = sum(children**level for level in range(1, depth)) + widths[-1]
-    companions = _companion_lists(mart, scope, list_length)
+    baskets = Baskets.of(product_lines(mart, scope), "product_id", is_hot=hot_baskets(scope.lines(mart))).stored()
+    single_tree = isinstance(roots, str)
+    if single_tree:
+        roots = small_table(mart.spark, [{"product_id": roots}], "product_id string")
+    else:
+        companions = _companion_lists(baskets.top_companions(list_length))
 
     start = F.array("product_id")
     trees = roots.select(F.col("product_id").alias("root_id"), start.alias("placed"), start.alias("frontier"))
     levels = []
     for level, width in enumerate(widths, start=1):
+        if single_tree:
+            frontier = [product_id for tree in trees.collect() for product_id in tree["frontier"]]
+            companions = _companion_lists(baskets.top_companions_of(frontier, list_length))
         unplaced = F.filter("ranked", lambda entry: ~F.array_contains("placed", entry["child_id"]))
         parents = (
             trees.select("root_id", "placed", F.posexplode("frontier").alias("parent_rank", "parent_id"))
@@ -50,9 +59,7 @@ def tree_edges(
     return reduce(DataFrame.union, levels).drop("rank")
 
 
-def _companion_lists(mart: Mart, scope: Scope, length: int) -> DataFrame:
-    baskets = Baskets.of(product_lines(mart, scope), "product_id", is_hot=hot_baskets(scope.lines(mart)))
-    ranked = baskets.stored().top_companions(length)
+def _companion_lists(ranked: DataFrame) -> DataFrame:
     entry = F.struct("rank", F.col("companion").alias("child_id"), F.col("shared").alias("co_purchase_count"))
     lists = ranked.groupBy(F.col("item").alias("parent_id")).agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
     return checkpoint(lists)
@@ -71,7 +78,7 @@ def co_purchase_tree(
     mart: Mart, root: str, scope: Scope = EVERYTHING, depth: int = MAX_DEPTH, children: int = 5
 ) -> DataFrame:
     """The edges of one product's tree with the children's names, level by level."""
-    edges = tree_edges(mart, mart.products.where(F.col("product_id") == root), scope, depth, children)
+    edges = tree_edges(mart, root, scope, depth, children)
     return (
         edges.join(mart.products, F.col("child_id") == F.col("product_id"))
         .select(
