@@ -2,7 +2,7 @@ import re
 from datetime import date, datetime
 from fractions import Fraction
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -13,7 +13,9 @@ from tillroll.functions.stock import StockLabels, stock_status
 from tillroll.functions.text import literal_grams, tokens, wildcard_regex
 from tillroll.operators.reports import abbreviated
 
-few_large_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
+few_large_examples = settings(
+    max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=[HealthCheck.too_slow]
+)
 
 
 def evaluate(spark, column, schema: str, *rows) -> list:

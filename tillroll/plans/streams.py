@@ -2,7 +2,8 @@
 
 Each one follows the files arriving in ``inbox_dir``; without one, it backfills the stored input table through the same
 stream in several batches. It takes in what has arrived, stops, and returns the stored table. Run again on the same
-``work_dir`` it carries on where it stopped. With ``continuous`` it keeps running at its freshness target instead.
+``work_dir`` it carries on where it stopped. Where a job has the option ``continuous``, that keeps it running at its
+freshness target instead.
 """
 
 from __future__ import annotations
