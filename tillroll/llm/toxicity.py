@@ -40,13 +40,19 @@ def _features(reading: Reading, votes: np.ndarray) -> Features:
     return terms.with_dense(np.insert(votes, 0, 1, axis=1))
 
 
-def _vote_patterns(voters: Sequence[Voter], docs: pa.RecordBatch) -> Columns:
-    return {"pattern": _votes(voters, Reading(docs["text"])) @ (1 << np.arange(len(voters))), "toxic": docs["toxic"]}
+def _vote_patterns(voters: Sequence[Voter], texts: pa.Array) -> Columns:
+    return {"pattern": _votes(voters, Reading(texts)) @ (1 << np.arange(len(voters)))}
 
 
-def _fit_label_model(docs: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, int]:
+def _with_labels(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    if labels is None:
+        return rows.withColumn("toxic", F.lit(None).cast("boolean"))
+    return lookup(rows, labels, "doc_id", "left")
+
+
+def _fit_label_model(docs: DataFrame, labels: DataFrame | None, voters: Sequence[Voter]) -> tuple[LabelModel, int]:
     """The label model for the votes of all documents, and their number."""
-    patterns = map_texts(docs.select("text", "toxic"), partial(_vote_patterns, voters), "pattern bigint, toxic boolean")
+    patterns = _with_labels(annotate(docs, partial(_vote_patterns, voters), "pattern bigint"), labels)
     counts = patterns.groupBy("pattern", F.col("toxic").cast("double").alias("label")).count().toArrow()
     counts = counts.sort_by([("pattern", "ascending"), ("label", "ascending")])
     votes, items = (counts["pattern"].to_numpy()[:, None] >> np.arange(len(voters))) & 1, counts["count"].to_numpy()
@@ -94,19 +100,16 @@ class ToxicityClassifier:
         """
         texts = docs.select("doc_id", text_of().alias("text"))
         with Scratch(docs.sparkSession) as scratch:
-            if labels is None:
-                texts = texts.withColumn("toxic", F.lit(None).cast("boolean"))
-            else:
-                known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-                known = scratch.store(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-                texts = lookup(texts, known, "doc_id", "left")
-                voters = [*voters, *mine_lexicons(texts.where(F.col("toxic").isNotNull()))]
+            if labels is not None:
+                labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+                labels = scratch.store(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+                voters = [*voters, *mine_lexicons(lookup(texts, labels, "doc_id"))]
             if not 0 < len(voters) <= MAX_VOTERS:
                 raise ValueError(f"there must be 1 to {MAX_VOTERS} voters, mined ones included")
-            label_model, documents = _fit_label_model(texts, voters)
+            label_model, documents = _fit_label_model(texts, labels, voters)
 
-            sample = texts.select("text", "toxic", draw(seed).alias("draw"))
-            sample = sample.where(F.col("draw") * documents < max_training_rows)
+            sample = texts.withColumn("draw", draw(seed)).where(F.col("draw") * documents < max_training_rows)
+            sample = _with_labels(sample, labels)
             columns = f"draw double, targets array<float>, {FEATURE_COLUMNS}"
             examples = scratch.store(map_texts(sample, partial(_examples, voters, label_model), columns))
             return cls(tuple(voters), label_model, fit_logistic(examples, FEATURES + 1 + len(voters), 1))
