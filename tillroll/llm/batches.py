@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +22,23 @@ Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 
 RUN_BYTES = 1 << 20
 RUN_ROWS = 4096
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark's default lets a batch of texts reach 64 MB, held several times over. A session's own choice stands."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep each task's peak while other workers need it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError):  # only the GNU C library has this call
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -45,6 +65,7 @@ def describe_texts(text: Column | str, describe: Callable[[pa.Array], Columns],
         parts = [pa.RecordBatch.from_pydict(describe(texts[run]), schema) for run in runs(texts)]
         return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
 
+    _use_small_batches(SparkSession.active())
     return described(text_of(text))
 
 
@@ -57,7 +78,16 @@ def annotate(docs: DataFrame, describe: Callable[[pa.Array], Columns], ddl: str)
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns."""
     schema = arrow_schema(ddl)
-    return rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict(part, schema) for part in work(batches)), ddl)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = 0
+        for parts, part in enumerate(work(batches), 1):
+            yield pa.RecordBatch.from_pydict(part, schema)
+        if parts > 1:
+            _return_free_memory()
+
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(mapped, ddl)
 
 
 def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Columns, map_batches, map_groups
+from tillroll.llm.batches import Columns, map_groups
 from tillroll.llm.skew import join_hot
 from tillroll.llm.storage import Scratch
 
@@ -29,7 +29,7 @@ def smallest_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return root
 
 
-def _as_stars(links: pa.Table | pa.RecordBatch) -> Columns:
+def _as_stars(links: pa.Table) -> Columns:
     """Links with the same components, in which every node points straight at the smallest that it reaches."""
     ids, ends = np.unique(np.concatenate([links["node"].to_numpy(), links["root"].to_numpy()]), return_inverse=True)
     roots = ids[smallest_reachable(len(ids), *ends.reshape(2, -1))]
@@ -54,13 +54,13 @@ def connected_components(links: DataFrame, scratch: Scratch, part_links: int = P
 
     ``links`` has two integer columns; repeats, loops and links with a null end are ignored. Each round deals the
     links into parts of about ``part_links``, contracts every part into stars and then halves the remaining paths, so
-    the number of rounds is logarithmic. Parts are dealt by a link's outer end: the centre of a star is no hot key.
+    the number of rounds is logarithmic. The first round deals at random and later ones by a link's outer end, so the
+    centre of a star is no hot key.
     """
-    links = links.toDF("node", "root").where(F.col("node") != F.col("root"))
-    links = scratch.store(map_batches(links, lambda batches: map(_as_stars, batches), _LINKS))
+    links = scratch.store(links.toDF("node", "root").where(F.col("node") != F.col("root")))
     parts = links.count() // part_links + 1
     for turn in count():
-        dealt = links.withColumn("part", F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(parts)))
+        dealt = links.withColumn("part", F.pmod(F.xxhash64("node", F.lit(turn) if turn else "root"), F.lit(parts)))
         links = scratch.store(map_groups(dealt, ["part"], _as_stars, _LINKS))
         if parts == 1 or _is_settled(links):
             return links
