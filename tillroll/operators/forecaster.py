@@ -10,7 +10,6 @@ from dataclasses import asdict, dataclass, field
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.functions.errors import PREDICTED
 from tillroll.operators.features import SERIES_KEY, TARGET, category_code, fit_categories
@@ -21,9 +20,10 @@ SPLIT_CANDIDATES = 64  # per input; MLlib's 32 are too coarse for heavy-tailed s
 TREES_PER_CHECKPOINT = 4  # every task carries the trees grown since the last one
 ROWS_PER_TASK = 100_000
 MIN_TASKS = 2
-UNNAMED_ONE_IN = 20
+FIRST_VERSION = "v1"
 
 _VECTOR = "input_vector"
+_DEFAULTS = "_defaults"
 
 
 @dataclass(frozen=True)
@@ -89,9 +89,6 @@ class TrainingSet:
 
     Boosting makes one pass per tree level, so the rows are checkpointed in as few partitions as their number calls
     for, and in a fixed order that makes the seeded sampling repeatable.
-
-    A few rows are shown without their category. Otherwise the code for an unseen category would never be learned,
-    and a new category would be forecast like whichever one has the neighbouring code.
     """
 
     def __init__(self, rows: DataFrame, inputs: Sequence[str]):
@@ -103,12 +100,10 @@ class TrainingSet:
         self.categories = fit_categories(rows)
         tasks = max(MIN_TASKS, self.size // ROWS_PER_TASK)
         ordered = rows.repartition(tasks, *SERIES_KEY).sortWithinPartitions(SERIES_KEY)
-        named = F.hash(*SERIES_KEY) % UNNAMED_ONE_IN != 0
-        ordered = ordered.withColumn("category_medium", F.when(named, F.col("category_medium")))
-        self._vectors = checkpoint(_vectorized(ordered, inputs, self.categories).select(_VECTOR, TARGET))
+        self.vectors = checkpoint(_vectorized(ordered, inputs, self.categories).select(_VECTOR, TARGET))
 
     def fit(self, settings: Boosting) -> Forecaster:
-        model = settings.estimator().fit(self._vectors)
+        model = settings.estimator().fit(self.vectors)
         return Forecaster(model, self.inputs, self.categories, settings, {"train_rows": self.size})
 
 
@@ -116,7 +111,8 @@ class ModelStore:
     """The versions of one named model in a workspace.
 
     A version is a folder of saves. Each save publishes a JSON card with the inputs, category codes, settings and
-    metrics once its trees are written, and the newest card is the version's content.
+    metrics once its trees are written, and the newest card is the version's content. Where no version is named, the
+    default is meant: the one last chosen, or else the first.
     """
 
     def __init__(self, workspace: Workspace, name: str):
@@ -146,14 +142,26 @@ class ModelStore:
         }
         self._folder.publish_text(f"{version}/card-{len(self._cards(version)) + 1:06d}.json", json.dumps(card))
 
-    def load(self, version: str) -> Forecaster:
+    def default_version(self) -> str:
+        choices = self._folder.names(_DEFAULTS)
+        return self._folder.read_text(f"{_DEFAULTS}/{choices[-1]}") if choices else FIRST_VERSION
+
+    def make_default(self, version: str) -> None:
+        """Switch the default to a saved version, in one step."""
+        if version not in self.versions():
+            raise FileNotFoundError(f"model {self.name} has no version {version}")
+        self._folder.publish_text(f"{_DEFAULTS}/{len(self._folder.names(_DEFAULTS)) + 1:06d}.txt", version)
+
+    def load(self, version: str | None = None) -> Forecaster:
+        version = version or self.default_version()
         if not (cards := self._cards(version)):
             raise FileNotFoundError(f"model {self.name} has no version {version}")
         card = json.loads(self._folder.read_text(f"{version}/{cards[-1]}"))
         model = GBTRegressionModel.load(f"{self._folder.path}/{card['trees']}")
         return Forecaster(model, card["inputs"], card["categories"], Boosting(**card["settings"]), card["metrics"])
 
-    def load_or_train(self, version: str, train: Callable[[], Forecaster]) -> Forecaster:
+    def load_or_train(self, version: str | None, train: Callable[[], Forecaster]) -> Forecaster:
+        version = version or self.default_version()
         if not self._cards(version):
             self.save(version, train())
         return self.load(version)

@@ -32,6 +32,30 @@ def forecast_horizon(newest: DataFrame, forecaster: Forecaster, now: datetime, d
     return FORECASTS.conform(forecaster.predict(ahead).withColumn("created_at", local_timestamp(now)))
 
 
+def replayed_forecasts(held_out: DataFrame, daily: DataFrame, forecaster: Forecaster) -> DataFrame:
+    """What the run on the morning after each ``held_out`` feature row would have forecast, and what was then sold.
+
+    Days after the newest held-out row are left out, and a day without sales in ``daily`` sold nothing.
+    """
+    ahead = (
+        held_out.withColumn("run_date", F.date_add("sales_date", 1))
+        .withColumn("horizon_days", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
+        .withColumn("forecast_date", F.date_add("run_date", "horizon_days"))
+        .where(F.col("forecast_date") <= highest(held_out, "sales_date"))
+        .withColumns(calendar_columns("forecast_date"))
+    )
+    sold = daily.select(F.col("sales_date").alias("forecast_date"), "category_medium", F.col(TARGET).alias(ACTUAL))
+    compared = forecaster.predict(ahead).join(sold, ["forecast_date", "category_medium"], "left").fillna({ACTUAL: 0})
+    return compared.select("run_date", "category_medium", "horizon_days", "forecast_date", "ma_7", ACTUAL, PREDICTED)
+
+
+def replay_accuracy(replayed: DataFrame) -> DataFrame:
+    """RMSE and MAPE of `replayed_forecasts` per horizon, for the ``model`` and for ``ma_7`` as a yardstick."""
+    methods = replayed.withColumnRenamed(PREDICTED, "model")
+    guesses = methods.unpivot(["horizon_days", ACTUAL], ["model", "ma_7"], "method", PREDICTED)
+    return guesses.groupBy("horizon_days", "method").agg(errors.rmse().alias("rmse"), errors.mape().alias("mape"))
+
+
 def inference_log(scored: DataFrame) -> DataFrame:
     """Scored feature rows with their actual, stamped with the start of the day they describe."""
     stamped = {ACTUAL: F.col(TARGET), "inference_timestamp": F.col("sales_date").cast("timestamp_ntz")}

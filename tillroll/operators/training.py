@@ -15,6 +15,7 @@ from tillroll.operators.forecaster import Boosting, Forecaster, TrainingSet
 from tillroll.session import in_parallel, small_table
 
 STANDARD = Boosting(200, 4, 0.15)
+TUNED = Boosting(200, 6, 0.1)
 EXTENDED = Boosting(500, 8, 0.05, min_leaf_rows=20)
 
 # For jobs that must go ahead when no trained model has been saved yet.

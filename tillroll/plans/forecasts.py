@@ -1,7 +1,7 @@
 """The scheduled forecast jobs, and reports on their results.
 
-A job that needs a model loads the named ``version`` from the workspace, and trains it with ``settings`` if it is not
-there yet.
+A job that needs a model loads the named ``version``, or else the default one, from the workspace, and trains it with
+``settings`` if it is not there yet.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll import Mart, Scope, Workspace
+from tillroll import Mart, Scope, Table, Workspace
 from tillroll.operators import drift, features, forecasts, maintenance
 from tillroll.operators.accuracy import logged_before
 from tillroll.operators.features import EXTENDED_INPUTS, STANDARD_INPUTS
@@ -32,7 +32,7 @@ def daily_forecast_from_features(
     data_dir: str,
     *,
     now: datetime = MORNING_RUN,
-    version: str = "v1",
+    version: str | None = None,
     settings: Boosting = QUICK,
     every_category: bool = False,
     baseline_before: date = MONITORING_START,
@@ -56,7 +56,7 @@ def daily_forecast_from_sales(
     data_dir: str,
     *,
     now: datetime = MORNING_RUN,
-    version: str = "v1",
+    version: str | None = None,
     settings: Boosting = QUICK,
     baseline_before: date = MONITORING_START,
     work_dir: str | None = None,
@@ -73,21 +73,43 @@ def daily_forecast_from_sales(
     return _publish_forecast(week, mart, workspace, now, baseline_before)
 
 
+def backtest_forecast(
+    spark: SparkSession, data_dir: str, *, settings: Boosting = QUICK, work_dir: str | None = None
+) -> DataFrame:
+    """Replay the morning forecast over the last 30 days with a model that has not seen them, beside the real sales.
+
+    The forecasts and their errors per horizon are stored apart from the live results.
+    """
+    workspace = Workspace(spark, work_dir)
+    daily = checkpoint(features.daily_category_sales(Mart(spark, data_dir)))
+    train, held_out = features.time_split(checkpoint(features.lag_features(daily)))
+    forecaster = TrainingSet(train, STANDARD_INPUTS).fit(settings)
+    replayed = workspace.store("backtest_forecasts", forecasts.replayed_forecasts(held_out, daily, forecaster))
+    workspace.table("backtest_accuracy").replace(forecasts.replay_accuracy(replayed))
+    return replayed
+
+
+def _appended_once(table: Table, rows: DataFrame, run: str) -> DataFrame:
+    """Append a run's rows and return them; a run that the table has seen gives none."""
+    before = table.revision()
+    if table.append_once(rows, run).revision() == before:
+        logger.warning("%s already holds the run '%s'; pass another `now` for a new one", table.path, run)
+    return table.read(since=before)
+
+
 def _publish_forecast(
     week: DataFrame, mart: Mart, workspace: Workspace, now: datetime, baseline_before: date
 ) -> DataFrame:
     """Append the run's forecasts and then its drift status, each once, and return the appended forecasts."""
     run = f"forecast {now.isoformat()}"
-    results = workspace.working_copy(mart.data_dir, FORECASTS, missing_ok=True)
-    before = results.revision()
-    results.append_once(week, run)
+    appended = _appended_once(workspace.working_copy(mart.data_dir, FORECASTS, missing_ok=True), week, run)
 
     log = workspace.working_copy(mart.data_dir, PREDICTION_LOG, missing_ok=True).read()
     bins = drift.baseline_bins(logged_before(log, baseline_before), [drift.ALERT_COLUMN])
     status = drift.drift_alert(log, bins, now.date()).withColumn("run", F.lit(run))
     reported = workspace.table("drift_status").append_once(status, run).read().where(F.col("run") == run).first()
     logger.log(logging.WARNING if reported.drift_days else logging.INFO, reported.message)
-    return results.read(since=before)
+    return appended
 
 
 def log_recent_predictions(
@@ -95,7 +117,7 @@ def log_recent_predictions(
     data_dir: str,
     *,
     now: datetime = EVENING_RUN,
-    version: str = "v1",
+    version: str | None = None,
     settings: Boosting = QUICK,
     work_dir: str | None = None,
 ) -> DataFrame:
@@ -104,15 +126,12 @@ def log_recent_predictions(
     detail = features.daily_category_detail(Mart(spark, data_dir), Scope(end=now.date()))
     extended = checkpoint(features.extended_features(detail))
     earlier = features.usable_rows(extended).where(F.col("sales_date") < now.date() - timedelta(forecasts.LOGGED_DAYS))
-    forecaster = ModelStore(workspace, EXTENDED_MODEL).load_or_train(
-        version, lambda: TrainingSet(earlier, EXTENDED_INPUTS).fit(settings)
-    )
+    store = ModelStore(workspace, EXTENDED_MODEL)
+    forecaster = store.load_or_train(version, lambda: TrainingSet(earlier, EXTENDED_INPUTS).fit(settings))
 
-    run = f"{EXTENDED_MODEL} {version} {now.isoformat()}"
+    run = f"{EXTENDED_MODEL} {version or store.default_version()} {now.isoformat()}"
     log = workspace.working_copy(data_dir, PREDICTION_LOG, missing_ok=True)
-    before = log.revision()
-    log.append_once(forecasts.recent_predictions(extended, forecaster, now, run), run)
-    return log.read(since=before).drop(
+    return _appended_once(log, forecasts.recent_predictions(extended, forecaster, now, run), run).drop(
         "category_encoded", "avg_unit_price", "day_of_week", "day_of_month", "month", "is_weekend"
     )
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import Mart, Workspace
 from tillroll.functions.errors import PREDICTED
@@ -13,7 +15,7 @@ from tillroll.operators.accuracy import category_accuracy, with_errors
 from tillroll.operators.features import EXTENDED_INPUTS, SERIES_KEY, STANDARD_INPUTS, TARGET
 from tillroll.operators.forecaster import Boosting, Forecaster, ModelStore, TrainingSet
 from tillroll.plans.features import stored_extended_features, stored_lag_features
-from tillroll.session import small_table
+from tillroll.session import in_parallel, small_table
 from tillroll.sources.workspace import checkpoint
 
 STANDARD_MODEL = "category_sales"
@@ -71,6 +73,35 @@ def tune_forecaster(
     return workspace.store(f"leaderboards/{STANDARD_MODEL}/{version}", leaderboard)
 
 
+def promote_model_version(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    candidates: Sequence[Boosting] = (training.STANDARD, training.TUNED),
+    default_version: str | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Save the candidates as v1, v2, ..., make the one with the lowest test RMSE the default, and score through it.
+
+    The first wins a tie. ``default_version`` makes any saved version the default instead; with no candidates that is
+    a plain switch or rollback. The result has each candidate's prediction for every test day beside the default's.
+    """
+    workspace = Workspace(spark, work_dir)
+    rows = stored_lag_features(Mart(spark, data_dir), workspace, refresh=bool(candidates)).dropna(subset=TARGET)
+    train, scored = features.time_split(rows)
+    store, errors = ModelStore(workspace, STANDARD_MODEL), {}
+    if candidates:
+        fit = partial(training.fit_and_test, TrainingSet(train, STANDARD_INPUTS), scored)
+        for number, forecaster in enumerate(in_parallel(spark, fit, candidates), start=1):
+            store.save(f"v{number}", forecaster)
+            errors[f"v{number}"] = forecaster.metrics["rmse"]
+            scored = forecaster.predict(scored).withColumnRenamed(PREDICTED, f"predicted_v{number}")
+    store.make_default(default_version or min(errors, key=errors.get, default=store.default_version()))
+    chosen = F.lit(store.default_version()).alias("default_version")
+    compared = [f"predicted_{version}" for version in errors]
+    return store.load().predict(scored).select(*SERIES_KEY, TARGET, *compared, chosen, PREDICTED)
+
+
 def leak_free_forecaster(
     spark: SparkSession,
     data_dir: str,
@@ -91,7 +122,7 @@ def score_feature_table(
     spark: SparkSession,
     data_dir: str,
     *,
-    version: str = "v1",
+    version: str | None = None,
     settings: Boosting = training.QUICK,
     work_dir: str | None = None,
 ) -> DataFrame:
@@ -108,7 +139,7 @@ def feature_importance(
     spark: SparkSession,
     data_dir: str,
     *,
-    version: str = "v1",
+    version: str | None = None,
     settings: Boosting = training.QUICK,
     work_dir: str | None = None,
 ) -> DataFrame:
