@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
@@ -122,6 +122,42 @@ def days_to_stockout(mart: Mart, as_of: date) -> DataFrame:
     )
 
 
+def stockout_episodes(mart: Mart) -> DataFrame:
+    """Every run of snapshots in which a position had no stock, and the units that it probably cost.
+
+    Dates without a stock figure do not end a run. The loss is what the pace of the 30 days before the run would have
+    sold during it, less what was sold all the same.
+    """
+    day, in_stock = F.col("inventory_date"), F.col("stock_quantity") > 0
+    next_in_stock = F.min(F.when(in_stock, day)).over(Window.partitionBy(_POSITION).orderBy(day.desc()))
+    episodes = (
+        mart.inventory.withColumn("restocked_date", next_in_stock)
+        .where(~in_stock)
+        .groupBy(*_POSITION, "restocked_date")
+        .agg(F.min(day).alias("start_date"), F.max(day).alias("end_date"))
+        .withColumn("out_days", F.datediff("end_date", "start_date") + 1)
+    )
+    daily = (
+        mart.lines.where(F.col("transaction_date") >= mart.inventory.agg(F.date_sub(F.min(day), PACE_DAYS)).scalar())
+        .groupBy(*_POSITION, "transaction_date")
+        .agg(M.units().alias("units"))
+    )
+
+    def sold(first: Column, last: Column) -> Column:
+        return M.or_zero(F.sum(F.when(F.col("transaction_date").between(first, last), F.col("units"))))
+
+    missed = F.col("prior_quantity") * F.col("out_days") - PACE_DAYS * F.col("sold_quantity")
+    return (
+        episodes.join(daily, _POSITION, "left")
+        .groupBy(*_POSITION, "start_date", "end_date", "out_days", "restocked_date")
+        .agg(
+            sold(F.date_sub("start_date", PACE_DAYS), F.date_sub("start_date", 1)).alias("prior_quantity"),
+            sold(F.col("start_date"), F.col("end_date")).alias("sold_quantity"),
+        )
+        .withColumn("lost_units", F.greatest(missed, F.lit(0)) / PACE_DAYS)
+    )
+
+
 def replenishment_policy(
     mart: Mart, as_of: date, safety_days: float = 3, reorder_days: float = 5.5, default_rate: float = 0.3
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,11 +12,14 @@ from tillroll.functions import measures as M
 from tillroll.functions.ratios import percent
 from tillroll.operators.sales import PRODUCT_LABELS
 from tillroll.operators.scope import EVERYTHING, Scope, product_lines
+from tillroll.session import small_table
 from tillroll.sources.mart import Mart
 from tillroll.sources.workspace import checkpoint
 
 LAUNCH_DAYS = 28
 
+Pairs = Sequence[Sequence[str]] | Sequence[str] | DataFrame | None
+
 _PAIR = ["new_product_id", "incumbent_id"]
 
 
@@ -106,6 +110,24 @@ def brand_extensions(mart: Mart) -> DataFrame:
     return newcomers.join(incumbents, shelf).drop(*shelf)
 
 
+def shelf_rivals(mart: Mart) -> DataFrame:
+    """Every product with each other product of its small category, in the columns of `brand_extensions`."""
+    shelved = mart.products.select("category_small", "product_id")
+    pairs = shelved.toDF("shelf", "new_product_id").join(shelved.toDF("shelf", "incumbent_id"), "shelf")
+    return pairs.where(F.col("new_product_id") != F.col("incumbent_id")).drop("shelf")
+
+
+def named_pairs(mart: Mart, pairs: Pairs) -> DataFrame | None:
+    """One pair of product ids, a list of pairs or a table of two columns, in the columns of `brand_extensions`."""
+    if pairs is None:
+        return None
+    if not isinstance(pairs, DataFrame):
+        listed = [pairs] if pairs and isinstance(pairs[0], str) else pairs
+        records = [dict(zip(_PAIR, pair, strict=True)) for pair in listed]
+        pairs = small_table(mart.spark, records, "new_product_id string, incumbent_id string")
+    return pairs.toDF(*_PAIR).distinct()
+
+
 def _lines_of(mart: Mart, pairs: DataFrame) -> DataFrame:
     """The lines of the products in ``pairs``. Going through the master tells Spark how few products that can be."""
     involved = pairs.select(F.explode(F.array(*_PAIR)).alias("product_id"))
@@ -191,6 +213,53 @@ def buyer_overlap(mart: Mart, pairs: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _switched_buyers(mart: Mart, pairs: DataFrame, days: int) -> DataFrame:
+    """Per pair, the incumbent's known buyers before the launch who afterwards bought the new product and not it."""
+    adopters = (
+        product_lines(mart)
+        .where(days_after_launch().between(0, days - 1))
+        .select("customer_id", F.col("product_id").alias("new_product_id"), "launch_date")
+        .distinct()
+        .join(mart.customers, "customer_id", "left_semi")
+    )
+    histories = (
+        _lines_of(mart, pairs)
+        .groupBy("customer_id", F.col("product_id").alias("incumbent_id"))
+        .agg(F.collect_set("transaction_date").alias("bought_on"))
+    )
+
+    def bought_from(first_day: int) -> Column:
+        return F.exists("bought_on", lambda day: F.datediff(day, "launch_date").between(first_day, first_day + days - 1))
+
+    met = adopters.join(pairs, "new_product_id").join(histories, ["customer_id", "incumbent_id"])
+    return met.where(bought_from(-days) & ~bought_from(0)).groupBy(_PAIR).agg(M.rows().alias("switched"))
+
+
+def compare_pairs(mart: Mart, pairs: DataFrame | None = None, days: int = LAUNCH_DAYS) -> DataFrame:
+    """Each product against its rival: their buyers, sales in the ``days`` around the product's launch, and switchers.
+
+    ``pairs`` defaults to `shelf_rivals`. The launch figures are null for a product without a launch date.
+    """
+    pairs = checkpoint(shelf_rivals(mart) if pairs is None else pairs)
+    return (
+        buyer_overlap(mart, pairs)
+        .join(cannibalization(mart, pairs, days), _PAIR, "left")
+        .join(_switched_buyers(mart, pairs, days), _PAIR, "left")
+        .select(
+            F.col("new_product_id").alias("product_id"),
+            F.col("incumbent_id").alias("rival_id"),
+            "both_buyers",
+            F.col("new_only").alias("product_only"),
+            F.col("incumbent_only").alias("rival_only"),
+            "launch_date",
+            F.col("sales_before").alias("rival_sales_before"),
+            F.col("sales_after").alias("rival_sales_after"),
+            F.col("new_product_sales").alias("product_sales_after"),
+            F.when(F.col("launch_date").isNotNull(), M.or_zero("switched")).alias("switched_buyers"),
+        )
+    )
+
+
 def launch_scorecard(mart: Mart, as_of: date, days: int = LAUNCH_DAYS) -> DataFrame:
     """Keep-or-review advice for each launched new product, from its first ``days``.
 

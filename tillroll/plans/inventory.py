@@ -48,6 +48,11 @@ def days_to_stockout(spark: SparkSession, data_dir: str, *, as_of: date = CLOSIN
     return inventory.days_to_stockout(Mart(spark, data_dir), as_of)
 
 
+def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every out-of-stock spell in the snapshot history, its length, and the units that it probably cost."""
+    return inventory.stockout_episodes(Mart(spark, data_dir))
+
+
 def replenishment_policy(
     spark: SparkSession,
     data_dir: str,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import Mart, Scope
 from tillroll.operators import launches, potential
-from tillroll.operators.launches import LAUNCH_DAYS
+from tillroll.operators.launches import LAUNCH_DAYS, Pairs
 from tillroll.operators.scope import LAST_MONTH
 from tillroll.plans.calendar import CLOSING_DAY
 
@@ -28,14 +28,27 @@ def launch_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     return launches.launch_penetration(Mart(spark, data_dir))
 
 
-def cannibalization(spark: SparkSession, data_dir: str, *, days: int = LAUNCH_DAYS) -> DataFrame:
-    """Sales of a brand's established products before and after its new one arrived."""
-    return launches.cannibalization(Mart(spark, data_dir), days=days)
+def cannibalization(spark: SparkSession, data_dir: str, *, pairs: Pairs = None, days: int = LAUNCH_DAYS) -> DataFrame:
+    """Sales of a brand's established products before and after its new one arrived; or the same for named pairs."""
+    mart = Mart(spark, data_dir)
+    return launches.cannibalization(mart, launches.named_pairs(mart, pairs), days)
 
 
-def buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a new product sells to its brand's existing buyers or brings new ones."""
-    return launches.buyer_overlap(Mart(spark, data_dir))
+def buyer_overlap(spark: SparkSession, data_dir: str, *, pairs: Pairs = None) -> DataFrame:
+    """Whether a new product sells to its brand's existing buyers or brings new ones; or the same for named pairs."""
+    mart = Mart(spark, data_dir)
+    return launches.buyer_overlap(mart, launches.named_pairs(mart, pairs))
+
+
+def compare_product_pairs(
+    spark: SparkSession, data_dir: str, *, pairs: Pairs = None, days: int = LAUNCH_DAYS
+) -> DataFrame:
+    """Products head to head with their rivals: shared buyers, sales around the launch, and buyers who switched.
+
+    ``pairs`` is one ``[product, rival]``, a list of them or a table; by default all pairs within a small category.
+    """
+    mart = Mart(spark, data_dir)
+    return launches.compare_pairs(mart, launches.named_pairs(mart, pairs), days)
 
 
 def launch_scorecard(
