@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from tillroll.operators import baskets, customers, inventory, launches, sales
 from tillroll.sources.mart import Mart
+from tillroll.sources.schemas import BASE_TABLES
+from tillroll.sources.watchers import watch
 
 
 def register_views(mart: Mart, as_of: date) -> list[str]:
     """Create or replace the eight session views and return their names.
 
-    A view is only a query over the mart's tables and stores nothing. As with any Parquet source, files added by
-    another application show up after ``REFRESH TABLE``.
+    A view is only a query over the mart's tables and stores nothing. Files added to a plain Parquet folder show up
+    after ``REFRESH TABLE``; for stored tables see `publish_views`.
     """
     views = {
         "product_monthly_sales": sales.product_monthly_sales(mart),
@@ -27,3 +31,16 @@ def register_views(mart: Mart, as_of: date) -> list[str]:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)
+
+
+def publish_views(spark: SparkSession, data_dir: str, as_of: date) -> list[str]:
+    """`register_views` over a data folder, bound anew whenever a job in this process changes one of its tables.
+
+    After a change by another process, publish them again.
+    """
+
+    def bind(session: SparkSession) -> list[str]:
+        return register_views(Mart(session, data_dir), as_of)
+
+    watch(spark, "analytic views", (f"{data_dir}/{layout.name}" for layout in BASE_TABLES), bind)
+    return bind(spark)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import Mart, Scope, Workspace
 from tillroll.operators import catalog
 from tillroll.operators.quality import row_counts
-from tillroll.operators.views import register_views
+from tillroll.operators.views import publish_views
 from tillroll.plans.calendar import CLOSING_DAY
 from tillroll.session import in_parallel
 
@@ -78,5 +78,5 @@ def lookup_transactions(
 
 def publish_analytic_views(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
     """Register the analytical views for SQL users, and count each one by its name."""
-    names = register_views(Mart(spark, data_dir), as_of)
+    names = publish_views(spark, data_dir, as_of)
     return row_counts({name: spark.table(name) for name in names}, "view_name")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.files import Folder
+from tillroll.sources.watchers import announce
 
 _COMMITS = "_commits"
 
@@ -172,6 +173,7 @@ class Table:
         """Publish ``changed`` as the revision after the one it was derived from; fails if that one exists."""
         commit = replace(changed, revision=changed.revision + 1, partition_by=self.partition_by)
         self._folder.publish_text(_commit_file(commit.revision), json.dumps(asdict(commit)))
+        announce(self._folder)
         return self
 
 
