@@ -6,6 +6,8 @@ The jobs run with a few trees here; the preset settings are checked without trai
 import math
 import random
 import statistics
+from collections import Counter
+from dataclasses import astuple
 from datetime import datetime, timedelta
 
 import pytest
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 from tests.rows import TODAY, line, logged, product, unordered, values, write_table, write_tables
 from tillroll import Mart, Workspace
 from tillroll.operators import features, training
-from tillroll.operators.forecaster import Boosting, ModelStore
-from tillroll.plans import forecasts, models
+from tillroll.operators.forecaster import Boosting, ModelStore, TrainingSet
+from tillroll.plans import forecasts, models, monitoring
 from tillroll.sources.schemas import PREDICTION_LOG
 
 SMALL = Boosting(3, 4, 0.15)
@@ -61,7 +63,85 @@ def test_presets_reach_the_estimator(spark):
     names = "maxIter maxDepth stepSize minInstancesPerNode subsamplingRate featureSubsetStrategy seed".split()
     assert [training.STANDARD.estimator().getOrDefault(name) for name in names] == [200, 4, 0.15, 1, 0.8, "0.8", 42]
     assert [training.EXTENDED.estimator().getOrDefault(name) for name in names] == [500, 8, 0.05, 20, 0.8, "0.8", 42]
+    assert [training.TUNED.estimator().getOrDefault(name) for name in names] == [200, 6, 0.1, 1, 0.8, "0.8", 42]
     assert len(features.STANDARD_INPUTS) == 13
+    assert list(zip(*map(astuple, training.SEARCH_GRID))) == [
+        (100, 200, 100, 200, 100, 200, 300, 200),
+        (4, 4, 6, 6, 8, 8, 6, 6),
+        (0.1, 0.1, 0.1, 0.1, 0.05, 0.05, 0.05, 0.1),
+        (0.8, 0.8, 0.8, 0.8, 0.8, 0.8, 0.9, 0.7),
+        (0.8, 0.8, 0.8, 0.8, 0.8, 0.8, 0.8, 0.7),
+        (1,) * 8,
+        (42,) * 8,
+    ]
+
+
+def test_every_training_row_has_its_own_category_code(spark, data_dir):
+    daily = features.daily_category_sales(Mart(spark, data_dir)).where(F.col("category_medium") != "late")
+    shown = values(TrainingSet(daily, ["category_encoded"]).vectors)
+    given = values(daily, "category_medium", "daily_sales")
+    assert Counter((list(LEVELS)[int(vector[0])], sales) for vector, sales in shown) == Counter(given)
+
+
+def test_forecasts_beat_the_training_mean_on_the_largest_sample(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.1")
+    scored = models.train_forecaster(spark, data_dir, settings=training.QUICK, work_dir=tmp_path)
+    train, _ = features.time_split(Workspace(spark, tmp_path).table("features/category_lags/v1").read())
+    mean = train.agg(F.avg("daily_sales")).first()[0]
+    explained = values(scored.dropna(subset="daily_sales"), "daily_sales", "predicted_sales")
+    assert rmse(explained) < 0.7 * rmse((actual, mean) for actual, _ in explained)
+    foreseen = values(forecasts.backtest_forecast(spark, data_dir), "actual_sales", "predicted_sales")
+    assert rmse(foreseen) < 0.9 * rmse((actual, mean) for actual, _ in foreseen)
+
+
+def test_the_better_version_becomes_the_default_that_forecasts_use(spark, data_dir, tmp_path):
+    candidates = [Boosting(1, 1, 0.1), SMALL, SMALL]
+    rows = models.promote_model_version(spark, data_dir, candidates=candidates, work_dir=tmp_path).collect()
+    assert len(rows) == 94 and {row.default_version for row in rows} == {"v2"}
+    assert all(row.predicted_sales == row.predicted_v2 != row.predicted_v1 for row in rows)
+    week = forecasts.daily_forecast_from_features(spark, data_dir, work_dir=tmp_path)
+    assert len(set(values(week, "predicted_sales"))) > 2
+
+    store = ModelStore(Workspace(spark, tmp_path), models.STANDARD_MODEL)
+    with pytest.raises(FileNotFoundError, match="no version v9"):
+        store.make_default("v9")
+    assert store.load().settings == SMALL
+    models.promote_model_version(spark, data_dir, candidates=[], default_version="v1", work_dir=tmp_path)
+    assert store.load().settings == candidates[0]
+
+
+def test_a_backtest_covers_every_morning_and_horizon_up_to_the_last_day(spark, data_dir, tmp_path):
+    rows = forecasts.backtest_forecast(spark, data_dir, settings=SMALL, work_dir=tmp_path).collect()
+    assert sorted(((TODAY - row.run_date).days, row.horizon_days) for row in rows if row.category_medium == "tea") == [
+        (back, horizon) for back in range(29) for horizon in range(1, 8) if horizon <= back
+    ]
+    sold = Counter()
+    for each in planted_lines():
+        sold[each["product_id"], each["transaction_date"]] += each["sales_amount"] or 0
+    assert all(row.actual_sales == sold[row.category_medium, row.run_date + timedelta(row.horizon_days)] for row in rows)
+    assert Workspace(spark, tmp_path).table("backtest_accuracy").read().dropna().count() == 2 * 7
+
+
+def test_the_models_monitor_keeps_its_baseline_and_sees_one_category_drift(spark, data_dir, tmp_path):
+    steady = monitoring.monitor_trained_model(spark, data_dir, settings=SMALL, work_dir=tmp_path).collect()
+    steady = {row.category_medium: row for row in steady}
+    monitor = Workspace(spark, tmp_path / "monitors" / models.STANDARD_MODEL / "v1")
+    tea = F.col("category_medium") == "tea"
+    baseline, log = (monitor.table(name).read().where(tea) for name in ("drift_baseline", "inference_log"))
+    earlier, later = sorted(values(baseline, "lag_1")), values(log, "lag_1")
+    edges = [earlier[math.ceil(k * len(earlier) / 10) - 1] for k in range(1, 10)]
+    bins = [Counter(sum(edge < value for edge in edges) for value in period) for period in (earlier, later)]
+    shares = [[max(counts[place] / counts.total(), 0.0001) for counts in bins] for place in range(10)]
+    assert steady["tea"].psi == pytest.approx(sum((a - e) * math.log(a / e) for e, a in shares))
+    assert steady["tea"].rmse == pytest.approx(rmse(values(log, "actual_sales", "predicted_sales")))
+    assert (steady["tea"].row_count, steady["late"].row_count, steady["late"].psi) == (30, 5, None)
+
+    boom = [line(product_id="tea", transaction_date=TODAY - timedelta(back), sales_amount=10**6) for back in range(200)]
+    changed = write_tables(tmp_path / "changed", pos_transactions=planted_lines() + boom, product_master=PRODUCTS)
+    psi = dict(values(monitoring.monitor_trained_model(spark, changed, work_dir=tmp_path), "category_medium", "psi"))
+    assert psi["tea"] > 5 and psi["fish"] == pytest.approx(steady["fish"].psi)
+    assert monitor.table("by_day").read().dropna().count() == 30
+    assert values(monitor.table("drift_status").read(), "status") == ["ALERT"]
 
 
 def test_the_standard_model_beats_a_constant_and_scores_every_test_row(spark, data_dir, tmp_path):
@@ -70,7 +150,8 @@ def test_the_standard_model_beats_a_constant_and_scores_every_test_row(spark, da
     assert all(math.isfinite(row.predicted_sales) for row in scored)
     assert {row.daily_sales for row in scored if row.abs_pct_error is None} == {None, 0}
     known = [(row.daily_sales, row.predicted_sales) for row in scored if row.daily_sales is not None]
-    assert rmse(known) < 0.3 * statistics.pstdev(actual for actual, _ in known)
+    trained_on = [(row.daily_sales, row.predicted_sales) for row in scored if row.category_medium in LEVELS]
+    assert rmse(trained_on) < 0.3 * statistics.pstdev(actual for actual, _ in trained_on)
 
     workspace = Workspace(spark, tmp_path)
     saved = ModelStore(workspace, models.STANDARD_MODEL).load("v1")

@@ -115,18 +115,18 @@ def error_windows(log: DataFrame) -> DataFrame:
     )
 
 
-def column_stats(log: DataFrame, columns: Sequence[str] = WATCHED_COLUMNS) -> DataFrame:
-    """Rows, nulls, mean and spread of each column per logged day and category, to spot a broken feed."""
+def value_stats(name: str) -> list[Column]:
+    """Rows, nulls, mean and sample deviation of a column, as named aggregates."""
+    return [
+        M.rows().alias("row_count"),
+        (M.rows() - F.count(name)).alias("null_count"),
+        F.avg(name).alias("mean_value"),
+        F.when(_varies(name), F.stddev_samp(name)).when(F.count(name) > 1, 0.0).alias("stddev_value"),
+    ]
 
-    def stats(name: str) -> Column:
-        spread = F.when(_varies(name), F.stddev_samp(name)).when(F.count(name) > 1, 0.0)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            M.rows().alias("row_count"),
-            (M.rows() - F.count(name)).alias("null_count"),
-            F.avg(name).alias("mean_value"),
-            spread.alias("stddev_value"),
-        )
 
-    groups = log.groupBy(metric_date(), "category_medium").agg(F.array(*map(stats, columns)).alias("stats"))
+def column_stats(log: DataFrame, columns: Sequence[str] = WATCHED_COLUMNS) -> DataFrame:
+    """Rows, nulls, mean and spread of each column per logged day and category, to spot a broken feed."""
+    stats = F.array(*(F.struct(F.lit(name).alias("column_name"), *value_stats(name)) for name in columns))
+    groups = log.groupBy(metric_date(), "category_medium").agg(stats.alias("stats"))
     return groups.select("metric_date", "category_medium", F.inline("stats"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
 from tillroll.functions.ratios import quotient
-from tillroll.operators.accuracy import logged_between, metric_date
+from tillroll.operators.accuracy import logged_between, metric_date, value_stats
 from tillroll.operators.ranking import with_position
 
 ALERT_COLUMN = "sales_lag_1"
@@ -50,17 +50,21 @@ class Bins:
         return F.array(F.lit(0), *(F.count_if(value <= edge) for edge in self.edges), F.count(value), M.rows())
 
 
-def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    doubles = rows.select([F.col(name).cast("double") for name in columns])
-    return doubles.unpivot([], list(columns), "column_name", "value")
+def _values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    doubles = rows.select(*by, *(F.col(name).cast("double") for name in columns))
+    return doubles.unpivot(list(by), list(columns), "column_name", "value")
 
 
-def baseline_bins(baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row of `Bins` per column that has values, cut at its exact deciles with equal edges merged."""
-    counts = _values(baseline, columns).groupBy("column_name", "value").count()
+def baseline_bins(baseline: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row of `Bins` per column that has values, cut at its exact deciles with equal edges merged.
+
+    With ``by``, which names columns without nulls, each group is cut on its own.
+    """
+    keys = [*by, "column_name"]
+    counts = _values(baseline, columns, by).groupBy(*keys, "value").count()
     known = F.col("is_known")
     ranked = with_position(
-        counts.withColumn("is_known", F.col("value").isNotNull()), ["value"], ["column_name", "is_known"], "count"
+        counts.withColumn("is_known", F.col("value").isNotNull()), ["value"], [*keys, "is_known"], "count"
     )
 
     def deciles_reached(position: Column) -> Column:
@@ -70,7 +74,7 @@ def baseline_bins(baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
     value_count = F.max(F.when(known, F.col("group_size")))
     return (
         ranked.where(holds_a_decile)
-        .groupBy("column_name")
+        .groupBy(keys)
         .agg(
             F.sort_array(F.collect_list("value")).alias("edges"),
             F.sort_array(F.collect_list(F.when(known, F.col("position")))).alias("at_or_below"),
@@ -120,8 +124,12 @@ def drift_by_day(rows: DataFrame, bins: DataFrame, day: Column) -> DataFrame:
     counts = [each.running_counts().alias(each.column_name) for each in binned]
     days = rows.groupBy(day).agg(M.rows().alias("row_count"), *counts)
     drift = days.select(days.columns[0], F.inline(F.array(*map(_drift, binned)).cast(f"array<{_DRIFT}>")))
-    level = F.when(F.col("psi") < MILD_PSI, "stable").when(F.col("psi") < CRITICAL_PSI, "mild").otherwise("critical")
-    return drift.withColumn("drift_level", level)
+    return drift.withColumn("drift_level", _level())
+
+
+def _level() -> Column:
+    psi = F.col("psi")
+    return F.when(psi < MILD_PSI, "stable").when(psi < CRITICAL_PSI, "mild").when(psi.isNotNull(), "critical")
 
 
 def _drift(bins: Bins) -> Column:
@@ -139,6 +147,44 @@ def _drift(bins: Bins) -> Column:
     return F.struct(F.lit(bins.column_name), "row_count", psi, kl_divergence)
 
 
+def _with_segment(rows: DataFrame) -> DataFrame:
+    """Add the medium category in a form that joins where it is null too."""
+    return rows.withColumn("segment", F.coalesce(F.concat(F.lit("="), "category_medium"), F.lit("")))
+
+
+def category_bins(baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`baseline_bins` of each medium category, null included."""
+    return baseline_bins(_with_segment(baseline), columns, ["segment"])
+
+
+def category_drift(rows: DataFrame, bins: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Statistics, PSI and drift level per medium category, column and ``by``, against the category's own ``bins``.
+
+    PSI and level are null where the baseline has no values. Works on a stream too, with one state row per group.
+    """
+    keys, value = ["segment", "column_name"], F.col("value")
+    values = _values(_with_segment(rows), columns, [*by, "category_medium", "segment"])
+    reached = F.array(*(F.count_if(value <= F.get("edges", place)) for place in range(BINS - 1)))
+    groups = (
+        values.join(bins.select(*keys, "edges"), keys, "left")
+        .groupBy(*by, "category_medium", *keys)
+        .agg(*value_stats("value"), F.count(value).alias("value_count"), reached.alias("reached"))
+    )
+
+    def shares(at_or_below: Column | str) -> Column:
+        ends = F.concat(at_or_below, F.array("value_count", "row_count"))
+        counts = F.transform(ends, lambda end, place: end - M.or_zero(F.get(ends, place - 1)))
+        return F.transform(counts, lambda count: F.greatest(count / F.col("row_count"), F.lit(MIN_SHARE)))
+
+    expected = bins.select(*keys, F.size("edges").alias("cuts"), shares("at_or_below").alias("expected"))
+    terms = F.zip_with(shares(F.slice("reached", 1, "cuts")), "expected", lambda a, e: (a - e) * F.log(a / e))
+    return (
+        groups.join(expected, keys, "left")
+        .withColumn("psi", F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term))
+        .select(*groups.drop("segment", "value_count", "reached").columns, "psi", _level().alias("drift_level"))
+    )
+
+
 def drift_alert(log: DataFrame, bins: DataFrame, today: date, days: int = 7) -> DataFrame:
     """One row: ``ALERT`` if the log drifted critically on any of the ``days`` before ``today``, else ``OK``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,14 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import Mart, Workspace
+from tillroll.functions import errors
 from tillroll.functions.errors import ACTUAL, PREDICTED
 from tillroll.operators import accuracy, drift, features, forecasts, maintenance
 from tillroll.operators.accuracy import logged_before, logged_between
+from tillroll.operators.forecaster import Boosting, ModelStore, TrainingSet
+from tillroll.operators.training import QUICK
 from tillroll.plans.calendar import CLOSING_DAY, MONITORING_START, NEXT_DAY
+from tillroll.plans.features import stored_lag_features
+from tillroll.plans.models import STANDARD_MODEL
 from tillroll.sources.mart import read_table
 from tillroll.sources.schemas import PREDICTION_LOG
+from tillroll.sources.watchers import watch
 from tillroll.sources.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 DRIFT_COLUMNS = ("sales_lag_1", "sales_lag_7", "sales_ma_7", PREDICTED)
 EDGE_COLUMNS = ("avg_unit_price", "sales_lag_1", "sales_lag_7", "sales_ma_7", "sales_ma_28", PREDICTED)
 
@@ -38,7 +47,12 @@ def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_accuracy(spark: SparkSession, data_dir: str, *, view: str = "daily_accuracy") -> DataFrame:
     """Publish the accuracy per logged day and category as a view, and return it."""
-    accuracy.daily_accuracy(_log(spark, data_dir)).createOrReplaceTempView(view)
+
+    def bind(session: SparkSession) -> None:
+        accuracy.daily_accuracy(_log(session, data_dir)).createOrReplaceTempView(view)
+
+    bind(spark)
+    watch(spark, view, [f"{data_dir}/{PREDICTION_LOG.name}"], bind)
     return spark.table(view)
 
 
@@ -130,6 +144,47 @@ def sales_feature_drift(spark: SparkSession, data_dir: str, *, column: str = "la
     return daily.select("sales_date", "row_count", "psi", "drift_level")
 
 
+def monitor_trained_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    version: str | None = None,
+    settings: Boosting = QUICK,
+    column: str = "lag_1",
+    today: date = NEXT_DAY,
+    new_baseline: bool = False,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Check a saved standard model's last 30 days against its baseline, and return error and drift per category.
+
+    The model is trained first if it is missing. Its monitor folder gets the inference log, the results per category
+    and per day, and the week's drift status. The baseline and its bins are written once, unless ``new_baseline``.
+    """
+    workspace = Workspace(spark, work_dir)
+    train, recent = features.time_split(stored_lag_features(Mart(spark, data_dir), workspace, refresh=True))
+    store = ModelStore(workspace, STANDARD_MODEL)
+    forecaster = store.load_or_train(version, lambda: TrainingSet(train, features.STANDARD_INPUTS).fit(settings))
+    monitor = Workspace(spark, workspace.path("monitors", STANDARD_MODEL, version or store.default_version()))
+
+    overall_bins, category_bins = monitor.table("overall_bins"), monitor.table("category_bins")
+    if new_baseline or not category_bins.exists():
+        baseline = monitor.store("drift_baseline", forecasts.inference_log(forecaster.predict(train)))
+        overall_bins.replace(drift.baseline_bins(baseline, [column]))
+        category_bins.replace(drift.category_bins(baseline, [column]))
+    log = monitor.store("inference_log", forecasts.inference_log(forecaster.predict(recent)))
+    log = log.withColumnRenamed("inference_timestamp", accuracy.LOGGED_AT)
+
+    measures, day = [errors.rmse().alias("rmse"), errors.mape().alias("mape")], accuracy.metric_date()
+    daily_drift = drift.drift_by_day(log, overall_bins.read(), day).select("metric_date", "psi", "drift_level")
+    monitor.table("by_day").replace(log.groupBy(day).agg(*measures).join(daily_drift, "metric_date", "left"))
+    status = monitor.store("drift_status", drift.drift_alert(log, overall_bins.read(), today)).first()
+    logger.log(logging.WARNING if status.drift_days else logging.INFO, status.message)
+
+    drifted = drift.category_drift(log, category_bins.read(), [column])
+    categories = drifted.join(log.groupBy("category_medium").agg(*measures), "category_medium")
+    return monitor.store("by_category", categories.select("category_medium", "row_count", "rmse", "mape", "psi"))
+
+
 def backfill_log_actuals(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Fill in the actuals that were unknown at logging time, in the working prediction log."""
     log = Workspace(spark, work_dir).working_copy(data_dir, PREDICTION_LOG)

@@ -1,6 +1,6 @@
 """Model monitors that follow the prediction log.
 
-Both hold one small state row per day window and use no watermark, so a row is counted however late it is logged.
+They hold one small state row per day window and use no watermark, so a row is counted however late it is logged.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.accuracy import error_windows, metric_date
-from tillroll.operators.drift import drift_by_day
+from tillroll.operators.accuracy import WATCHED_COLUMNS, error_windows, metric_date
+from tillroll.operators.drift import category_drift, drift_by_day
 from tillroll.sources.table import Table
 from tillroll.streaming import runner
 
@@ -33,3 +33,12 @@ def stream_drift(
     """Keep ``table`` at the daily drift against ``bins``, which must stay the same for the life of the checkpoint."""
     upsert = partial(table.upsert, keys=["metric_date", "column_name"])
     return runner.follow_changes(drift_by_day(log, bins, metric_date()), upsert, checkpoint_dir, freshness)
+
+
+def stream_categories(
+    log: DataFrame, bins: DataFrame, table: Table, checkpoint_dir: str, freshness: str | None = None
+) -> StreamingQuery:
+    """Keep ``table`` at each category's daily column statistics and its drift against its own fixed ``bins``."""
+    windows = category_drift(log.withColumn("metric_date", metric_date()), bins, WATCHED_COLUMNS, ["metric_date"])
+    upsert = partial(table.upsert, keys=["metric_date", "category_medium", "column_name"])
+    return runner.follow_changes(windows, upsert, checkpoint_dir, freshness)
