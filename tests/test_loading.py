@@ -150,3 +150,43 @@ def test_columns_that_are_left_out_get_their_defaults_but_nulls_stay(spark):
     assert conformed.dtypes == lines.dtypes
     with pytest.raises(ValueError, match="basket_id"):
         LINES.conform(lines.drop("basket_id"))
+
+
+def test_a_long_japanese_file_name_is_staged_and_reported_whole(spark, tmp_path):
+    name = "関東地方北部エリア全店舗マスタ最新版の再送_store_master_（本部確認済み）" + "再" * 30 + ".csv"
+    delivery = staged(name, "header", "S1,shop,,,,,", "broken") + staged("store_master.csv", "header")
+    data_dir, work_dir = write_tables(tmp_path / "data", staged_lines=delivery), tmp_path / "work"
+    assert ("store_master", 2, 1, 1) in values(warehouse.load_staged_files(spark, data_dir, work_dir=work_dir))
+    assert values(Workspace(spark, work_dir).table("load_rejects").read(), "file_name") == [name]
+
+
+def test_namesakes_count_as_two_files_and_a_check_keeps_other_files_rejects(spark, tmp_path):
+    for path in ("sales/a/pos_transactions.csv", "sales/b/pos_transactions.csv", "stores/store_master.csv"):
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text(f"header\n{sale(1)}\nbroken\n", encoding="utf-8")
+    report = warehouse.load_staged_files(spark, "", landing_dir=str(tmp_path / "sales"), work_dir=tmp_path)
+    assert ("pos_transactions", 2, 2, 2) in values(report)
+    for _ in range(2):
+        rejects = warehouse.load_rejects(spark, "", landing_dir=str(tmp_path / "stores"), work_dir=tmp_path)
+        assert unordered(rejects, "table_name") == ["pos_transactions"] * 2 + ["store_master"] * 2
+
+
+def test_a_stopped_merge_ends_with_the_same_tables_and_report(spark, tmp_path, stop_before_publishing):
+    history = [line(transaction_id="T1")] * 2 + [line(transaction_id="T0")]
+    delivery = staged("a_pos_transactions.csv", "header", sale(2, "1"), sale(2, "2"), sale(1, "3"), "broken", " ")
+    delivery += staged("b_pos_transactions.csv", "header", sale(1, "4"))
+    delivery += staged("store_master.csv", "header", "S1,name of S1,,NULL,,,")
+    data_dir = write_tables(tmp_path / "data", pos_transactions=history, staged_lines=delivery)
+    stop_before_publishing("work/pos_transactions", after=1)
+    with pytest.raises(OSError, match="stopped on purpose"):
+        warehouse.merge_delivery(spark, data_dir, work_dir=tmp_path / "work")
+    for _ in range(2):
+        assert unordered(warehouse.merge_delivery(spark, data_dir, work_dir=tmp_path / "work")) == [
+            ("pos_transactions", "a_pos_transactions.csv", 3, "T2", 2, "inserted"),
+            ("pos_transactions", "b_pos_transactions.csv", 2, "T1", 2, "updated"),
+            ("store_master", "store_master.csv", 2, "S1", 1, "unchanged"),
+        ]
+    workspace = Workspace(spark, tmp_path / "work")
+    merged = unordered(workspace.table(LINES.name).read(), "transaction_id", "sales_amount")
+    assert merged == [("T0", 100), ("T1", 4), ("T2", 2)]
+    assert values(workspace.table("load_rejects").read(), "line_text") == ["broken"]

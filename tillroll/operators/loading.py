@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures as M
 from tillroll.operators.quality import row_counts
 from tillroll.session import in_parallel
-from tillroll.sources.landing import Landing, feeds, records
-from tillroll.sources.records import accepted, rejected
+from tillroll.sources.landing import Landing, delivered_file, feeds, records, with_file_name
+from tillroll.sources.records import accepted, rejected, validated
 from tillroll.sources.schemas import BASE_TABLES, Layout
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import Workspace
@@ -38,6 +39,15 @@ def find_rejects(landing: Landing, layouts: Sequence[Layout] = BASE_TABLES) -> D
     return reduce(DataFrame.union, (rejected(records(landing.lines(layout)), layout) for layout in layouts))
 
 
+def quarantine_anew(workspace: Workspace, rejects: DataFrame, examined: DataFrame) -> DataFrame:
+    """Put ``rejects`` in the place of the earlier ones of the ``examined`` file names, and return the quarantine."""
+    table = quarantine(workspace)
+    if not table.exists():
+        return table.replace(rejects).read()
+    others = table.read().join(examined.select("file_name"), "file_name", "left_anti")
+    return table.replace_partitions(others.unionByName(rejects), {layout.name for layout in BASE_TABLES}).read()
+
+
 def load_tables(landing: Landing, workspace: Workspace, layouts: Sequence[Layout] = BASE_TABLES) -> None:
     """Create or replace the tables from their files, continuing past bad records, which go to the quarantine.
 
@@ -45,21 +55,22 @@ def load_tables(landing: Landing, workspace: Workspace, layouts: Sequence[Layout
     """
 
     def load(layout: Layout) -> DataFrame:
-        delivered = records(landing.lines(layout))
-        workspace.table(layout.name, layout.partition_by).replace(accepted(delivered, layout))
-        return rejected(delivered, layout)
+        checked = caches.enter_context(validated(records(landing.lines(layout)).drop("file_name"), layout))
+        workspace.table(layout.name, layout.partition_by).replace(accepted(checked, layout))
+        return rejected(with_file_name(checked), layout)
 
     landed, names = landing.files(), {layout.name for layout in layouts}
     files = reduce(DataFrame.union, (as_loaded(landed.where(feeds(layout)), layout, "full load") for layout in layouts))
-    rejects = reduce(DataFrame.union, in_parallel(landing.spark, load, layouts))
-    quarantine(workspace).replace_partitions(rejects, names)
+    with ExitStack() as caches:
+        rejects = reduce(DataFrame.union, in_parallel(landing.spark, load, layouts))
+        quarantine(workspace).replace_partitions(rejects, names)
     loaded_files(workspace).replace_partitions(files, names)
 
 
 def load_report(landing: Landing, workspace: Workspace, layouts: Sequence[Layout] = BASE_TABLES) -> DataFrame:
     """Files, stored rows and quarantined records per table, counted from what `load_tables` wrote."""
     names = [layout.name for layout in layouts]
-    delivered = landing.files().select("file_name").distinct()
+    delivered = landing.files().select("file_name", delivered_file()).distinct()
     files = delivered.agg(*(F.count_if(feeds(layout)).alias(layout.name) for layout in layouts))
     rejects = quarantine(workspace).read().groupBy("table_name").agg(M.rows().alias("rejected_count"))
     return (

@@ -21,7 +21,7 @@ WITH layouts(table_name, columns) AS (
                AS cell
     FROM (SELECT *, generate_subscripts(kinds, 1) AS place FROM lines)
 )
-SELECT table_name, file_name, line_text, list(cell ORDER BY place) AS v,
+SELECT table_name, file_name, line_number, line_text, list(cell ORDER BY place) AS v,
        CASE WHEN bool_or(NOT well_quoted OR len(raw) <> len(kinds)) THEN 'field_count'
             WHEN bool_or(cell IS NOT NULL AND NOT CASE kind
                 WHEN 'number' THEN regexp_full_match(cell, '-?[0-9]+') AND length(ltrim(cell, '-')) <= size

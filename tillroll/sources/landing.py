@@ -1,7 +1,8 @@
 """The landing folder, where delivered CSV files wait to be loaded.
 
 A delivered file is either a plain file at any depth, or a folder ``name=<file name>`` of parts that each start with a
-header line. `stage` writes the second form, so that no task has to write a large file alone.
+header line. `stage` writes the second form, so that no task has to write a large file alone. A name that is too long
+for one folder continues in the folders ``more1=-<rest>``, ``more2=-<rest>`` and so on.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from tillroll.sources.workspace import Workspace
 LINES_PER_PART = 250_000
 
 _PART = "/part=[^/]+/[^/]+"
+_NAME_BYTES = 200  # per folder; file systems allow 255
 
 
 def _name_pattern(layout: Layout) -> str:
@@ -41,9 +43,24 @@ def _folder_name(file_name: str) -> Column:
     return F.replace(F.translate(F.url_encode(file_name), "%", "~"), F.lit("*"), F.lit("~2A"))
 
 
+def _name_folders(longest: int) -> dict[str, Column]:
+    """The folder columns for names of up to ``longest`` escaped characters. The dash keeps any from being empty."""
+    parts = [_folder_name("file_name").substr(start + 1, _NAME_BYTES) for start in range(0, longest, _NAME_BYTES)]
+    return {"name": parts[0]} | {f"more{n}": F.concat(F.lit("-"), part) for n, part in enumerate(parts[1:], start=1)}
+
+
+def _rejoined(path: Column | str) -> Column:
+    return F.regexp_replace(path, r"/more\d+=-", "")
+
+
+def delivered_file() -> Column:
+    """The same value for all parts of one delivered file, and different values for namesakes in different folders."""
+    return F.regexp_replace(_rejoined("path"), f"(/name=[^/]+){_PART}$", "$1")
+
+
 def with_file_name(rows: DataFrame) -> DataFrame:
     """Add the name that the file at ``path`` was delivered under."""
-    staged = F.regexp_extract("path", f"/name=([^/]+){_PART}$", 1)
+    staged = F.regexp_extract(_rejoined("path"), f"/name=([^/]+){_PART}$", 1)
     plain = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     encoded = F.when(staged != "", F.translate(staged, "~", "%")).otherwise(plain)
     return rows.withColumn("file_name", F.url_decode(encoded))
@@ -69,15 +86,17 @@ class Landing:
         headers = lines.groupBy("file_name", "part").agg(
             F.coalesce(F.max(F.when(is_header, F.col("line_text"))), F.lit("continued")).alias("line_text")
         )
+        folders = _name_folders(staged_lines.agg(F.max(F.length(_folder_name("file_name")))).first()[0] or 1)
         draft = draft_name()
         (
             lines.where(~is_header)
             .unionByName(headers, allowMissingColumns=True)
-            .select(_folder_name("file_name").alias("name"), "part", "line_number", "line_text")
-            .repartition("name", "part")
-            .sortWithinPartitions("name", "part", F.asc_nulls_first("line_number"))
+            .withColumns(folders)
+            .select(*folders, "part", "line_number", "line_text")
+            .repartition(*folders, "part")
+            .sortWithinPartitions(*folders, "part", F.asc_nulls_first("line_number"))
             .drop("line_number")
-            .write.partitionBy("name", "part")
+            .write.partitionBy(*folders, "part")
             .text(f"{self.path}/{draft}")
         )
         self._folder.publish(draft, draft.replace("_draft", "delivery"))
@@ -99,7 +118,7 @@ class Landing:
 
     def _lines(self, reader: DataFrameReader | DataStreamReader, layout: Layout) -> DataFrame:
         # The test of `feeds`, but on the raw path: Spark skips files by it and then repeats it on every line.
-        is_wanted = F.col("_metadata.file_path").rlike(rf"{_name_pattern(layout)}[^/]*({_PART})?$")
+        is_wanted = _rejoined("_metadata.file_path").rlike(rf"{_name_pattern(layout)}[^/]*({_PART})?$")
         text = reader.text(self.path, lineSep="\n", recursiveFileLookup=True).where(is_wanted)
         return text.select(
             F.col("_metadata.file_path").alias("path"),

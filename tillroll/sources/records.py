@@ -8,7 +8,8 @@ expressions. A good record is matched once; only a bad one is examined further.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,20 @@ def _every_field(layout: Layout, pattern: Callable[[Field], str]) -> Column:
     return _closed_line().rlike("^" + "".join(f"(?>{pattern(field)},)" for field in layout.fields) + r"\z")
 
 
+def _is_good(records: DataFrame, layout: Layout) -> Column:
+    return F.col("is_good") if "is_good" in records.columns else _every_field(layout, _flawless)
+
+
+@contextmanager
+def validated(records: DataFrame, layout: Layout) -> Iterator[DataFrame]:
+    """``records`` read and matched once, and cached for both `accepted` and `rejected` until the block ends."""
+    checked = records.withColumn("is_good", _is_good(records, layout)).persist()
+    try:
+        yield checked
+    finally:
+        checked.unpersist()
+
+
 def rejected(records: DataFrame, layout: Layout) -> DataFrame:
     """``(table_name, file_name, line_text, reason)`` for the bad ``records``, with the first reason that applies."""
     reason = (
@@ -70,17 +85,17 @@ def rejected(records: DataFrame, layout: Layout) -> DataFrame:
         .when(~_every_field(layout, _present), "missing_required")
         .otherwise("too_long")
     )
-    bad = records.where(~_every_field(layout, _flawless))
+    bad = records.where(~_is_good(records, layout))
     return bad.select(F.lit(layout.name).alias("table_name"), "file_name", "line_text", reason.alias("reason"))
 
 
-def accepted(records: DataFrame, layout: Layout) -> DataFrame:
-    """The good ``records`` as typed rows of the table."""
+def accepted(records: DataFrame, layout: Layout, carried: Sequence[str] = ()) -> DataFrame:
+    """The good ``records`` as typed rows of the table, followed by their ``carried`` columns."""
     quoted = F.regexp_extract_all(_closed_line(), F.lit(f"({_ANY_FIELD}),"), 1)
     fields = F.when(F.col("line_text").contains('"'), quoted).otherwise(F.split("line_text", ","))
-    good = records.where(_every_field(layout, _flawless)).select(fields.alias("fields"))
+    good = records.where(_is_good(records, layout)).select(fields.alias("fields"), *carried)
     values = [_value(f"fields[{position}]", field) for position, field in enumerate(layout.fields)]
-    return good.selectExpr(*values).toDF(*layout.columns)
+    return good.selectExpr(*values, *carried).toDF(*layout.columns, *carried)
 
 
 def _value(raw: str, field: Field) -> str:

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.loading import as_loaded, loaded_files, quarantine
 from tillroll.sources.landing import Landing, records, with_file_name
-from tillroll.sources.records import accepted, rejected
+from tillroll.sources.records import accepted, rejected, validated
 from tillroll.sources.schemas import Layout
 from tillroll.sources.workspace import Workspace
 from tillroll.streaming import runner
+from tillroll.streaming.appends import append_merging
 
 
 def ingest_files(
@@ -32,19 +33,18 @@ def ingest_files(
     rejects, loaded = quarantine(workspace), loaded_files(workspace)
 
     def load(lines: DataFrame, run: str) -> None:
-        delivered, files = records(lines), with_file_name(lines.select("path").distinct())
+        files = with_file_name(lines.select("path").distinct())
         if loaded.exists():
             earlier = loaded.read({layout.name}).where(F.col("run") != run)
-            delivered, files = (rows.join(earlier, "path", "left_anti") for rows in (delivered, files))
-        good = accepted(delivered, layout).persist()
-        try:
+            seen = [row.path for row in files.join(earlier, "path", "left_semi").collect()]  # of this batch only
+            lines, files = (rows.where(~F.col("path").isin(seen)) for rows in (lines, files))
+        with validated(records(lines).drop("file_name"), layout) as checked:
+            good = accepted(checked, layout)
             if before_append is not None:
                 before_append(good, run)
             target.append_once(good, run)
-            rejects.append_once(rejected(delivered, layout), run)
-            loaded.append_once(as_loaded(files, layout, run), run)
-        finally:
-            good.unpersist()
+            rejects.append_once(rejected(with_file_name(checked), layout), run)
+        append_merging(loaded, as_loaded(files, layout, run), {layout.name}, run)
 
     checkpoint_dir = workspace.path("checkpoints", f"ingest_{layout.name}")
     return runner.start(landing.line_stream(layout, files_per_batch), load, checkpoint_dir, freshness)
