@@ -1,11 +1,13 @@
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import frame, product, unordered, values
-from tillroll import Mart
-from tillroll.operators import search, semantic
+from tests.rows import frame, product, unordered, values, write_tables
+from tillroll import Mart, Workspace
+from tillroll.operators import joins, search, semantic
+from tillroll.plans.search import search_maintained_index
 
 
 def requests_for(spark, *texts, **filters):
@@ -98,3 +100,59 @@ def test_held_out_kinds_of_product_lead_to_their_own_shelf(spark, data_root):
     hits = values(found, "request_id", "category_medium")
     assert len(hits) == 10 * len(shelves) > 300
     assert sum(shelf == shelves[request][1] for request, shelf in hits) / len(hits) > 0.7
+
+
+def test_requests_that_name_no_product_find_fitting_shelves_more_often_than_by_words(spark, data_root):
+    fitting = {
+        "甘いもの": {"甘酒", "木の実", "ようかん", "団子", "かりんとう", "氷菓"},
+        "何か飲みたい": {"果実酒", "ハーブティー", "植物ミルク", "スムージー", "甘酒"},
+        "肉が食べたい": {"ぶた肉", "うし肉", "とり肉", "ひき肉", "加工肉", "煮もの"},
+        "服を洗いたい": {"洗濯用品", "台所用品", "掃除用品"},
+        "魚が好き": {"魚卵", "切り身", "干物"},
+        "お酒がほしい": {"果実酒", "甘酒"},
+    }
+    products, requests = Mart(spark, str(data_root / "sf0.001")).products, requests_for(spark, *fitting)
+
+    def precision(find) -> float:
+        hits = values(find(requests, products).join(products, "product_id"), "request_id", "category_medium")
+        return sum(shelf in list(fitting.values())[request] for request, shelf in hits) / (10 * len(fitting))
+
+    assert precision(semantic.semantic_search) > 0.8 > 0.3 > precision(search.ranked_search)
+
+
+def test_chance_syllables_find_nothing_and_half_understood_requests_are_marked(spark, products):
+    requests = requests_for(spark, "すぽっと抜けた", "酒", "酒にあうおつまみ", "something to DRINK")
+    hits = semantic.semantic_search(requests, products, k=1, synonyms={"something to drink": "酒"})
+    assert unordered(hits, "request_id", "is_confident") == [(1, True), (2, False), (3, True)]
+
+
+def test_a_popular_text_is_spread_over_tasks_with_the_same_hits(spark, products, session_settings, monkeypatch):
+    texts = F.lit(["麦芽", "lemon", "米麹"])[F.least(F.col("id") % 30, F.lit(3)).cast("int") % 3].alias("query_text")
+    requests = spark.range(9000, numPartitions=1).select(F.col("id").alias("request_id"), texts, F.lit(950).alias("max_price"))
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2000)
+    lines = frame(spark, "pos_transactions", [])
+    for answers, rows in [
+        (search.keyword_search(requests, products), 2 * 8400 + 300),
+        (search.ranked_search(requests, products), 2 * 8400 + 300),
+        (semantic.semantic_search(requests, products), 3 * 8700),
+        (search.hits_with_sales(requests, products, lines), 9000),
+    ]:
+        per_task = values(answers.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+        assert sum(per_task) == rows and max(per_task) < 0.4 * rows
+
+
+def test_one_text_is_answered_from_the_stored_index_without_rebuilding_it(spark, tmp_path):
+    catalogue = [product(key, product_description="green tea", unit_price=price) for key, price in (("P1", 1), ("P2", 9))]
+    update = {"update_id": 7, "product_id": "P1", "updated_at": datetime(2026, 9, 1), "product_description": "black tea"}
+    data_dir = write_tables(tmp_path / "data", product_master=catalogue, description_updates=[update, update])
+
+    def hits(text: str, **filters) -> list:
+        found = search_maintained_index(spark, data_dir, text=text, filters=filters, work_dir=tmp_path)
+        return unordered(found, "product_id", "update_id")
+
+    assert hits("green") == [("P2", None)]
+    assert hits("tea", max_price=5) == [("P1", 7)]
+    assert Workspace(spark, tmp_path).table("search_index").revision() == 2
+    with pytest.raises(ValueError, match="cannot filter on"):
+        hits("tea", colour="green")

@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 from tests.rows import frame, line, logged, mart_of, product, staged, unordered, values, write_table, write_tables
-from tillroll import Workspace
+from tillroll import Table, Workspace
 from tillroll.operators import accuracy, features
 from tillroll.plans import monitoring, streams
 from tillroll.plans.features import refresh_feature_table
 from tillroll.sources.schemas import LINES
-from tillroll.streaming import daily_sales
+from tillroll.streaming import appends, daily_sales
 from tillroll.streaming.inbox import Inbox
 
 JANUARY = date(2026, 1, 5)
@@ -91,9 +91,27 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     mart.products.write.parquet(str(tmp_path / "product_master.parquet"))
     daily = streams.stream_daily_category_sales(spark, str(tmp_path), work_dir=tmp_path / "work")
     assert unordered(daily) == unordered(features.daily_category_sales(mart))
+    assert streams.stream_calendar_features(spark, str(tmp_path), work_dir=tmp_path / "work").count() == 4
     assert not (tmp_path / "work" / "inbox").exists()
 
 
+def test_a_days_folders_stay_few_and_a_late_line_reads_only_its_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(appends, "MAX_FOLDERS", 2)
+    workspace, old = Workspace(spark, tmp_path), line(transaction_date=JANUARY)
+    ledger = workspace.table("ledger", daily_sales.LEDGER_PARTITION)
+    daily = workspace.table("daily", daily_sales.DAILY_PARTITION)
+    totals = daily_sales.DailyTotals(daily, ledger, frame(spark, "product_master", [product("P1")]))
+    for number, batch in enumerate([[old, line(transaction_date=date(2026, 1, 6))], *([line()] for _ in range(5))]):
+        totals.absorb(frame(spark, LINES.name, batch), f"stream/{number}")
+        assert len({Path(path).parent for path in ledger.read().inputFiles()}) <= 2 + 2
+
+    opened, scan = [], Table._scan
+    monkeypatch.setattr(Table, "_scan", lambda *arguments: opened.extend(arguments[2]) or scan(*arguments))
+    totals.absorb(frame(spark, LINES.name, [old]), "stream/6")
+    assert {Path(folder).name for folder in opened} == {f"transaction_date={JANUARY}", "part=2026-01-01"}
+    assert unordered(daily.read(), "daily_sales", "txn_count") == [(100, 1), (200, 1), (500, 5)]
+
+
 def test_features_can_be_refreshed_from_the_streamed_table_alone(spark, tmp_path, deliver, folders):
     lines = [line(transaction_date=date(2026, 1, day), sales_amount=day) for day in range(1, 20)]
     data_dir = write_tables(tmp_path / "data", pos_transactions=lines)

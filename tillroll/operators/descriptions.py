@@ -15,6 +15,7 @@ Writer = Callable[[pd.Series], pd.Series]
 # Asks for one plain Japanese paragraph of at most 150 characters, addressed to retail buyers.
 INSTRUCTION = "小売のバイヤーに次の商品を紹介します。装飾のない日本語の一段落、150文字までにまとめてください。\n"
 UNKNOWN_BRAND = "不明"
+MAX_CHARACTERS = 2000
 
 _UPDATE_FIELDS = ["updated_at", "update_id", "product_description"]
 
@@ -44,6 +45,7 @@ def describe_products(products: DataFrame, writer: Writer) -> DataFrame:
     """The product table with every description replaced by the writer's reply to the product's prompt.
 
     ``writer`` turns a batch of prompts into as many replies and runs on the executors. Equal prompts are sent once.
+    A reply that is missing, blank or longer than `MAX_CHARACTERS` fails the job, so it is never stored.
     """
 
     @F.pandas_udf("string")
@@ -56,7 +58,10 @@ def describe_products(products: DataFrame, writer: Writer) -> DataFrame:
         .distinct()
         .withColumn("reply", F.trim(reply(F.concat(F.lit(INSTRUCTION), "facts"))))
     )
-    described = with_facts.join(replies, "facts", "left").withColumn("product_description", F.col("reply"))
+    fits = F.col("facts").isNull() | F.length("reply").between(1, MAX_CHARACTERS)
+    refusal = F.raise_error(F.format_string(f"the reply for %s must have 1 to {MAX_CHARACTERS} characters", "product_id"))
+    checked = F.when(fits, F.col("reply")).otherwise(refusal)
+    described = with_facts.join(replies, "facts", "left").withColumn("product_description", checked)
     return described.select(products.columns)
 
 
@@ -70,13 +75,14 @@ def merge_updates(products: DataFrame, updates: DataFrame) -> DataFrame:
     """The product table with each product's newest description, stripped of surrounding spaces.
 
     The table remembers the winning ``update_id`` and ``updated_at``, so an older update that arrives in a later merge
-    still loses.
+    still loses. The same update offered again restores its text.
     """
     if "update_id" not in products.columns:
         blanks = {name: F.lit(None).cast(updates.schema[name].dataType) for name in ("update_id", "updated_at")}
         products = products.withColumns(blanks)
     newest = newest_updates(updates).withColumn("product_description", F.trim("product_description"))
     offered = newest.select("product_id", F.struct(*_UPDATE_FIELDS).alias("offered"))
-    winner = F.greatest(F.struct(*_UPDATE_FIELDS), "offered")
+    is_newest = F.struct("offered.updated_at", "offered.update_id") >= F.struct("updated_at", "update_id")
+    winner = F.when(F.col("offered").isNotNull() & is_newest, F.col("offered")).otherwise(F.struct(*_UPDATE_FIELDS))
     merged = products.join(offered, "product_id", "left").withColumns({name: winner[name] for name in _UPDATE_FIELDS})
     return merged.drop("offered")

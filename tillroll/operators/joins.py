@@ -53,14 +53,17 @@ def hot_keys(facts: DataFrame, key: str) -> list:
     return [row[key] for row in frequent.orderBy(F.desc("count")).head(MAX_HOT_KEYS)]
 
 
-def salted_join(facts: DataFrame, master: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, master: DataFrame, key: str, hot: list, how: str = "inner", by: str | None = None
+) -> DataFrame:
     """Inner or left shuffle join in which each ``hot`` key stays spread over as many tasks as it was read by.
 
-    Only the master rows of hot keys are repeated, once per split.
+    Only the master rows of hot keys are repeated, once per split. ``by`` names an id of the facts to deal them by
+    instead, which spreads them further where the join multiplies them.
     """
     if not hot:
         return facts.join(master, key, how)
     splits = F.when(F.col(key).isin(hot), SPLITS_PER_TASK * _tasks(facts.sparkSession)).otherwise(1)
-    dealt = facts.withColumn("split", F.spark_partition_id() % splits)
+    dealt = facts.withColumn("split", F.pmod(F.hash(by) if by else F.spark_partition_id(), splits))
     repeated = master.withColumn("split", F.explode(F.sequence(F.lit(0), splits - 1)))
     return dealt.join(repeated, [key, "split"], how).drop("split")

@@ -6,7 +6,7 @@ stay spread over the cluster and the index comes to them whenever the catalogue
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures as M
 from tillroll.functions.text import literal_grams, tokens, wildcard_regex
 from tillroll.operators.catalog import list_margin
-from tillroll.operators.joins import fits_broadcast, spread
+from tillroll.operators.joins import fits_broadcast, hot_keys, salted_join, spread
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.sales import PRODUCT_LABELS
 from tillroll.sources.workspace import checkpoint
@@ -39,7 +39,7 @@ KEYWORD_FIELDS = ("product_name", "brand_name", "product_description")
 K1 = 1.2
 B = 0.75
 
-BROADCAST_CHARACTERS = 4_000_000  # of catalogue text; an index has at most two short entries per character
+BROADCAST_CHARACTERS = 4_000_000  # of catalogue text; an index has only a few short entries per character
 
 Placement = Callable[[DataFrame], DataFrame]
 
@@ -73,19 +73,19 @@ def _asked(requests: DataFrame) -> list[str]:
     return [name for name in requests.columns if name != "request_id"]
 
 
+def _search_id(requests: DataFrame) -> Column:
+    return F.md5(F.to_json(F.struct(*_asked(requests)))).alias("search_id")
+
+
 def distinct_searches(requests: DataFrame) -> DataFrame:
-    """Requests that ask the same, answered once under the ``search_id`` of the first of them."""
-    return requests.groupBy(_asked(requests)).agg(F.min("request_id").alias("search_id"))
+    """What the requests ask, each thing once, under a ``search_id`` that follows from it."""
+    return requests.select(_asked(requests)).distinct().select("*", _search_id(requests))
 
 
 def answer_each(requests: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
-    """Hand the ``answers`` to `distinct_searches` back to every request.
-
-    A popular search is a hot key here. Nothing after these joins needs their partitioning, which leaves adaptive
-    execution free to split it.
-    """
-    asked = requests.join(distinct_searches(requests), _asked(requests)).select("request_id", "search_id")
-    return asked.join(answers, "search_id", how).drop("search_id")
+    """Hand the ``answers`` to `distinct_searches` back to every request, with popular searches split over tasks."""
+    asked = checkpoint(requests.select("request_id", _search_id(requests)))
+    return salted_join(asked, answers, "search_id", hot_keys(asked, "search_id"), how, "request_id").drop("search_id")
 
 
 def _keyword_requests(requests: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ def _keyword_matches(searches: DataFrame, key: str, products: DataFrame) -> Data
     """One row per search and matching product.
 
     A product can only match if it holds every one- and two-character piece of the keyword. The rarest piece picks the
-    candidates, and they are then checked against the whole keyword.
+    candidates, and they are then checked against the whole keyword. That happens once per keyword, and the searches
+    for a popular keyword are split over tasks to receive its matches.
     """
     place = catalog_placement(products)
     lowered = products.withColumns({f"lower_{name}": F.lower(name) for name in KEYWORD_FIELDS})
@@ -116,7 +117,7 @@ def _keyword_matches(searches: DataFrame, key: str, products: DataFrame) -> Data
         .agg(F.min_by("gram", F.struct(M.or_zero("frequency"), "gram")).alias("gram"))
     )
     candidates = (
-        spread(searches.join(rarest, "keyword"), key)
+        spread(rarest, "keyword")
         .withColumn("pattern", F.when(F.col("keyword").rlike("[%_]"), wildcard_regex("keyword")))
         .join(place(index), "gram")
         .withColumn("product_id", F.explode("holders"))
@@ -125,7 +126,8 @@ def _keyword_matches(searches: DataFrame, key: str, products: DataFrame) -> Data
     found = [
         F.when(pattern.isNull(), text.contains(F.col("keyword"))).otherwise(F.rlike(text, pattern)) for text in texts
     ]
-    return within_filters(candidates.join(place(lowered), "product_id")).where(reduce(or_, found))
+    matches = candidates.join(place(lowered), "product_id").where(reduce(or_, found))
+    return within_filters(salted_join(searches, matches, "keyword", hot_keys(searches, "keyword"), by=key))
 
 
 def keyword_search(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -193,10 +195,13 @@ def best_hits(scores: DataFrame, k: int) -> DataFrame:
     return top_per_group(rounded, ["search_id"], [F.desc("rounded_score"), "product_id"], k, "hit_rank")
 
 
-def ranked_search(requests: DataFrame, products: DataFrame, k: int = 10, index: DataFrame | None = None) -> DataFrame:
+def ranked_search(
+    requests: DataFrame, products: DataFrame, k: int = 10, index: DataFrame | None = None, shown: Sequence[str] = ()
+) -> DataFrame:
     """The ``k`` products whose description is most relevant to each request by BM25, within its filters.
 
     ``index`` is a stored `description_index`, such as the one the streaming job keeps; by default it is built.
+    ``shown`` names further columns of the products to return.
     """
     place = catalog_placement(products)
     weights = bm25_weights(description_index(products) if index is None else index)
@@ -209,4 +214,5 @@ def ranked_search(requests: DataFrame, products: DataFrame, k: int = 10, index:
         .groupBy("search_id", "product_id")
         .agg(F.sum("weight").alias("score"))
     )
-    return answer_each(asked, best_hits(scores, k)).select("request_id", "hit_rank", "product_id", "score")
+    hits = best_hits(scores, k).join(place(products), "product_id") if shown else best_hits(scores, k)
+    return answer_each(asked, hits).select("request_id", "hit_rank", "product_id", *shown, "score")

@@ -3,17 +3,21 @@
 A request is first matched against everything known about each product, with differences of width, case and kana
 script removed; what a product *is* counts more than what its description says about it. The best matches show what
 the request is about. The terms and shelf categories that they have in common join the request, and the widened request
-is searched again (relevance feedback; Rocchio, 1971). That finds products which share no word with the request. A
-request with nothing in common with the whole catalogue finds nothing.
+is searched again (relevance feedback; Rocchio, 1971). That finds products which share no word with the request.
+
+A kanji means something alone, while two kana in a row are mostly grammar or chance. So the terms are words, kanji,
+pairs of kanji and runs of three characters; two kana count only where they are a whole word of the catalogue. What the
+catalogue cannot teach, such as another language, can be passed in as synonyms.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import tokens
 from tillroll.operators import search
 from tillroll.operators.joins import spread
 from tillroll.operators.ranking import top_per_group
@@ -21,63 +25,100 @@ from tillroll.operators.sales import CATEGORY_LEVELS
 from tillroll.sources.workspace import checkpoint
 
 TITLE_WEIGHT = 4  # of a term in the name, brand or category, against one found only in the description
+KANJI_EMPHASIS = 0.4  # of a single kanji in a request, against a longer term
 FEEDBACK_PRODUCTS = 10
-ADDED_TERMS = 10
+ADDED_TERMS = 20
 ADDED_INFLUENCE = 0.5  # against the request's own best match
+CONFIDENT_SHARE = 0.5  # of a request's terms that the catalogue has to know
 
-_CATEGORY_MARK = "#"  # never part of a word
+_CATEGORY_MARK, _SHORT_WORD_MARK = "#", "="  # never part of a word
+_KANJI, _HIRAGANA, _KATAKANA = r"\p{IsHan}", "[ぁ-ゖ]", "[ァ-ヶー]"
+_JAPANESE = f"[{_KANJI}{_HIRAGANA}{_KATAKANA}]"
+_SHORT_WORD = f"(?<!{_JAPANESE}){_JAPANESE}{{1,2}}(?!{_JAPANESE})|(?<!{_KATAKANA}){_KATAKANA}{{2}}(?!{_KATAKANA})"
 
 
-def _folded(text: Column) -> Column:
-    """The text in Unicode's compatibility form, with katakana written as hiragana."""
+def _normalized(text: Column) -> Column:
+    """The text in Unicode's compatibility form and in lower case."""
 
     @F.pandas_udf("string")
-    def fold(texts: pd.Series) -> pd.Series:
-        to_hiragana = {code: code - ord("ァ") + ord("ぁ") for code in range(ord("ァ"), ord("ヶ") + 1)}
-        return texts.fillna("").str.normalize("NFKC").str.translate(to_hiragana)
+    def normalize(texts: pd.Series) -> pd.Series:
+        return texts.fillna("").str.normalize("NFKC").str.lower()
+
+    return normalize(text)
 
-    return fold(text)
 
+def _all(text: str, pattern: str) -> Column:
+    """The matches of ``pattern`` at every place, overlapping ones too."""
+    return F.regexp_extract_all(text, F.lit(f"(?=({pattern}))"), 1)
 
-def _kanji(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\p{IsHan}"), 0)
+
+def _terms(text: str, short_word: str) -> Column:
+    """The terms of a normalised text, with katakana written as hiragana only after the text is split."""
+    terms = F.concat(
+        F.regexp_extract_all(text, F.lit(f"[a-z0-9]+|{_KANJI}"), 0),
+        _all(text, f"{_KANJI}{{2}}"),
+        _all(text, f"{_JAPANESE}{{3}}"),
+        F.transform(_all(text, short_word), lambda word: F.concat(F.lit(_SHORT_WORD_MARK), word)),
+    )
+    katakana, hiragana = ("".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in ("ァヶ", "ぁゖ"))
+    return F.transform(terms, lambda term: F.translate(term, katakana, hiragana))
 
 
 def _product_weights(products: DataFrame) -> DataFrame:
-    """``(token, product_id, weight)`` over words, single kanji and one marker per category."""
+    """``(token, product_id, weight, in_title)`` over a product's terms and one marker per category."""
     texts = {"title": F.concat_ws(" ", "product_name", "brand_name", *CATEGORY_LEVELS), "body": "product_description"}
     markers = F.array(*(F.concat(F.lit(f"{_CATEGORY_MARK}{level} "), level) for level in CATEGORY_LEVELS))
     documents = checkpoint(
         spread(products, "product_id")
-        .withColumns({name: _folded(text) for name, text in texts.items()})
+        .withColumns({name: _normalized(text) for name, text in texts.items()})
         .select(
             "product_id",
-            F.concat(tokens("title"), _kanji("title"), F.array_compact(markers)).alias("title_terms"),
-            F.concat(tokens("body"), _kanji("body")).alias("body_terms"),
+            F.concat(_terms("title", _SHORT_WORD), F.array_compact(markers)).alias("title_terms"),
+            _terms("body", _SHORT_WORD).alias("body_terms"),
         )
     )
     weights = search.bm25_weights(search.term_index(documents, F.concat("title_terms", "body_terms")))
-    prominence = F.when(F.array_contains("title_terms", F.col("token")), TITLE_WEIGHT).otherwise(1)
-    weighted = weights.join(documents, "product_id").withColumn("weight", F.col("weight") * prominence)
-    return weighted.select("token", "product_id", "weight")
-
-
-def _own_terms(searches: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The words of each search that the catalogue knows or, if there are none, its single kanji."""
+    in_title = F.array_contains("title_terms", F.col("token"))
+    weight = (F.col("weight") * F.when(in_title, TITLE_WEIGHT).otherwise(1)).alias("weight")
+    return weights.join(documents, "product_id").select("token", "product_id", weight, in_title.alias("in_title"))
+
+
+def _own_terms(searches: DataFrame, vocabulary: DataFrame, synonyms: Mapping[str, str]) -> DataFrame:
+    """Every term of each search that the catalogue knows, with its ``emphasis`` and the share ``understood``.
+
+    Terms that no title holds describe an occasion rather than a product. They are damped by their number, so that a
+    wordy occasion does not outweigh a short product name.
+    """
+    text = _normalized(F.col("query_text"))
+    for said in sorted(synonyms, key=len, reverse=True):
+        text = F.replace(text, F.lit(said.lower()), F.lit(f" {synonyms[said].lower()} "))
+    single = F.transform(_all("text", _KANJI), lambda kanji: F.concat(F.lit(_SHORT_WORD_MARK), kanji))
+    terms = F.array_distinct(F.concat(_terms("text", f"{_JAPANESE}{{2}}"), single))
+
+    token, known, per_search = F.col("token"), F.col("names_a_product").isNotNull(), Window.partitionBy("search_id")
+    # An unknown term that straddles two scripts, or is only a guess at a short word, says nothing about the request.
+    telling = known | token.rlike(f"^(?:[a-z0-9]+|{_KANJI}|[{_HIRAGANA}ー]+)$")
+    of_occasion = ~F.col("names_a_product")
+    damping = F.when(of_occasion, F.sqrt(F.count_if(of_occasion).over(per_search))).otherwise(1)
     return (
-        searches.withColumn("text", _folded(F.col("query_text")))
-        .select("search_id", "wanted", F.posexplode(F.array(tokens("text"), _kanji("text"))).alias("choice", "terms"))
-        .withColumn("token", F.explode(F.array_distinct("terms")))
-        .join(vocabulary, "token", "left_semi")
-        .withColumn("first_choice", F.min("choice").over(Window.partitionBy("search_id")))
-        .where(F.col("choice") == F.col("first_choice"))
-        .select("search_id", "wanted", "token")
+        searches.withColumn("text", text)
+        .select("search_id", "wanted", F.explode(terms).alias("token"))
+        .join(vocabulary, "token", "left")
+        .where(telling)
+        .withColumn("understood", F.avg(known.cast("int")).over(per_search))
+        .where(known)
+        .withColumn("emphasis", F.when(token.rlike(f"^{_KANJI}$"), KANJI_EMPHASIS).otherwise(1.0) / damping)
+        .drop("names_a_product")
     )
 
 
+def _score() -> Column:
+    return F.sum(F.col("emphasis") * F.col("weight")).alias("score")
+
+
 def _added_terms(own_terms: DataFrame, weights: DataFrame) -> DataFrame:
     """``(search_id, token, emphasis)``: the categories of a search's best matches and the terms they most agree on."""
-    scores = own_terms.join(weights, "token").groupBy("search_id", "product_id").agg(F.sum("weight").alias("score"))
+    scores = own_terms.join(weights, "token").groupBy("search_id", "product_id").agg(_score())
     per_search = Window.partitionBy("search_id")
     feedback = search.best_hits(scores, FEEDBACK_PRODUCTS).select(
         "search_id",
@@ -101,25 +142,33 @@ def _added_terms(own_terms: DataFrame, weights: DataFrame) -> DataFrame:
     return chosen.select("search_id", "token", (F.col("agreement") * scale).alias("emphasis"))
 
 
-def semantic_search(requests: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products that best fit each request within its filters; ``shares_word`` marks the literal matches."""
+def semantic_search(
+    requests: DataFrame, products: DataFrame, k: int = 10, synonyms: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The ``k`` products that best fit each request within its filters.
+
+    ``shares_word`` marks the literal matches, and ``is_confident`` the hits of requests that the catalogue mostly
+    understands. A request of which it knows nothing gets no hits rather than arbitrary ones. ``synonyms`` maps what
+    shoppers say to the catalogue's own words.
+    """
     place = search.catalog_placement(products)
     weights = checkpoint(_product_weights(products))
+    vocabulary = weights.groupBy("token").agg(F.bool_or("in_title").alias("names_a_product"))
     asked = search.with_filters(requests, query_text=F.col("query_text"))
-    known = _own_terms(search.distinct_searches(asked), place(weights.select("token").distinct()))
+    known = _own_terms(search.distinct_searches(asked), place(vocabulary), synonyms or {})
     own_terms = spread(checkpoint(known), "search_id")
-    added_terms = _added_terms(own_terms, place(weights)).join(own_terms.drop("token").distinct(), "search_id")
-    widened = own_terms.withColumns({"emphasis": F.lit(1.0), "is_own": F.lit(True)}).unionByName(
-        added_terms.withColumn("is_own", F.lit(False))
-    )
+    searches = own_terms.select("search_id", "wanted", "understood").distinct()
+    added_terms = _added_terms(own_terms, place(weights)).join(searches, "search_id")
+    widened = own_terms.withColumn("is_own", F.lit(True)).unionByName(added_terms.withColumn("is_own", F.lit(False)))
+    confident = (F.max("understood") >= CONFIDENT_SHARE).alias("is_confident")
     scores = (
         spread(widened, "search_id")
         .join(place(weights.join(products, "product_id")), "token")
         .transform(search.within_filters)
         .groupBy("search_id", "product_id")
-        .agg(F.sum(F.col("emphasis") * F.col("weight")).alias("score"), F.bool_or("is_own").alias("shares_word"))
+        .agg(_score(), F.bool_or("is_own").alias("shares_word"), confident)
     )
     hits = search.best_hits(scores, k).join(place(products), "product_id")
     return search.answer_each(asked, hits).select(
-        "request_id", "hit_rank", "product_id", "product_name", "category_small", "score", "shares_word"
+        "request_id", "hit_rank", "product_id", "product_name", "category_small", "score", "shares_word", "is_confident"
     )

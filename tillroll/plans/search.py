@@ -1,4 +1,8 @@
-"""Product search, and upkeep of the descriptions it runs on."""
+"""Product search, and upkeep of the descriptions it runs on.
+
+A search answers the whole table of requests, or else one ``text`` with optional ``filters`` such as
+``{"max_price": 300}``.
+"""
 
 from __future__ import annotations
 
@@ -6,31 +10,79 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import Mart, Workspace
 from tillroll.operators import descriptions, search, semantic
+from tillroll.operators.search import EQUALITY_FILTERS
+from tillroll.operators.search_index import SearchIndex
+from tillroll.session import small_table
 from tillroll.sources.schemas import DESCRIPTION_UPDATES, PRODUCTS, SEARCH_REQUESTS
 
 
-def keyword_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def _requests(mart: Mart, text: str | None, filters: dict | None) -> DataFrame:
+    if text is None and not filters:
+        return mart.table(SEARCH_REQUESTS)
+    types = {"max_price": "bigint"} | {name: PRODUCTS.schema[name].dataType.simpleString() for name in EQUALITY_FILTERS}
+    if unknown := sorted(set(filters or ()) - set(types)):
+        raise ValueError(f"cannot filter on {unknown}; the filters are {sorted(types)}")
+    columns = ", ".join(["request_id bigint", "query_text string", *map(" ".join, types.items())])
+    return small_table(mart.spark, [{"request_id": 0, "query_text": text, **(filters or {})}], columns)
+
+
+def keyword_product_search(
+    spark: SparkSession, data_dir: str, *, text: str | None = None, filters: dict | None = None
+) -> DataFrame:
     """All products that hold each request's keyword, with pack size and list margin."""
     mart = Mart(spark, data_dir)
-    return search.keyword_search(mart.table(SEARCH_REQUESTS), mart.products)
+    return search.keyword_search(_requests(mart, text, filters), mart.products)
 
 
-def search_hits_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_hits_with_sales(
+    spark: SparkSession, data_dir: str, *, text: str | None = None, filters: dict | None = None
+) -> DataFrame:
     """What the products found by each keyword search have sold."""
     mart = Mart(spark, data_dir)
-    return search.hits_with_sales(mart.table(SEARCH_REQUESTS), mart.products, mart.lines)
+    return search.hits_with_sales(_requests(mart, text, filters), mart.products, mart.lines)
 
 
-def ranked_product_search(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def ranked_product_search(
+    spark: SparkSession, data_dir: str, *, text: str | None = None, filters: dict | None = None, limit: int = 10
+) -> DataFrame:
     """The most relevant descriptions for each request."""
     mart = Mart(spark, data_dir)
-    return search.ranked_search(mart.table(SEARCH_REQUESTS), mart.products, limit)
+    return search.ranked_search(_requests(mart, text, filters), mart.products, limit)
 
 
-def semantic_product_search(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def search_maintained_index(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    text: str | None = None,
+    filters: dict | None = None,
+    limit: int = 10,
+    catch_up: bool = True,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """The most relevant current descriptions for each request, from the stored index, which is built only once.
+
+    Updates that the index lacks are applied first. Turn ``catch_up`` off where `stream_search_index` does that.
+    """
+    mart = Mart(spark, data_dir)
+    index = SearchIndex(Workspace(spark, work_dir), mart.products)
+    if catch_up:
+        index.apply(descriptions.newest_updates(mart.table(DESCRIPTION_UPDATES)))
+    return index.search(_requests(mart, text, filters), limit)
+
+
+def semantic_product_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    text: str | None = None,
+    filters: dict | None = None,
+    synonyms: dict | None = None,
+    limit: int = 10,
+) -> DataFrame:
     """The products that best fit what each request means, also without a word in common."""
     mart = Mart(spark, data_dir)
-    return semantic.semantic_search(mart.table(SEARCH_REQUESTS), mart.products, limit)
+    return semantic.semantic_search(_requests(mart, text, filters), mart.products, limit, synonyms)
 
 
 def describe_products(

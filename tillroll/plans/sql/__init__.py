@@ -19,4 +19,4 @@ def stated_jobs() -> list[str]:
 
 def statement(name: str) -> str:
     text = (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$([a-z_]+)", lambda part: f"(\n{statement(part[1])})", text)
+    return re.sub(r"\$([a-z0-9_]+)", lambda part: f"(\n{statement(part[1])})", text)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import Mart, Workspace
 from tillroll.operators import drift, features
-from tillroll.operators.accuracy import logged_before, logged_between
+from tillroll.operators.accuracy import WATCHED_COLUMNS, logged_before, logged_between
 from tillroll.operators.feature_tables import feature_table
+from tillroll.operators.search_index import SearchIndex
 from tillroll.plans.calendar import MONITORING_START
 from tillroll.sources.landing import open_landing
 from tillroll.sources.mart import table_path
@@ -28,15 +29,22 @@ from tillroll.streaming.ingest import ingest_files
 BACKFILL_BATCHES = 3
 
 
-def _arrivals(mart: Mart, workspace: Workspace, layout: Layout, inbox_dir: str | None) -> DataFrame:
-    """The stream of ``inbox_dir``, or else of the stored table, which is copied only if it has too few files."""
+def _in_place(mart: Mart, layout: Layout, inbox_dir: str | None) -> DataFrame | None:
+    """The stream of ``inbox_dir``, or else of the stored table where it lies, if it has files for several batches."""
     if inbox_dir is not None:
         return Inbox(mart.spark, inbox_dir, layout).stream()
-    history, source = mart.table(layout), table_path(mart.spark, mart.data_dir, layout)
-    if source and (files := len(history.inputFiles())) >= BACKFILL_BATCHES:
+    source = table_path(mart.spark, mart.data_dir, layout)
+    if source and (files := len(mart.table(layout).inputFiles())) >= BACKFILL_BATCHES:
         return Inbox(mart.spark, source, layout).stream(files // BACKFILL_BATCHES)
+    return None
+
+
+def _arrivals(mart: Mart, workspace: Workspace, layout: Layout, inbox_dir: str | None) -> DataFrame:
+    """The stream `_in_place`, or failing that one over a copy of the stored table."""
+    if (stream := _in_place(mart, layout, inbox_dir)) is not None:
+        return stream
     inbox = Inbox(mart.spark, workspace.path("inbox", layout.name), layout)
-    return inbox.stream(max(inbox.backfill(history, BACKFILL_BATCHES)))
+    return inbox.stream(max(inbox.backfill(mart.table(layout), BACKFILL_BATCHES)))
 
 
 def stream_daily_category_sales(
@@ -74,16 +82,13 @@ def stream_calendar_features(
     table = feature_table(workspace, name, version, DAILY_PARTITION)
     ledger = workspace.table(f"ledgers/{name}/{version}", LEDGER_PARTITION)
     totals = DailyTotals(table, ledger, mart.products, features.calendar_features)
-    inbox = Inbox(spark, inbox_dir or workspace.path("inbox", LINES.name), LINES)
-
-    def refresh() -> None:
-        daily_sales.stream_daily_sales(inbox.stream(), totals, workspace.path("checkpoints", name, version))
-
-    if inbox_dir is None:
-        for _delivery in inbox.backfill(mart.lines, BACKFILL_BATCHES):
-            refresh()
+    checkpoint_dir = workspace.path("checkpoints", name, version)
+    if (stream := _in_place(mart, LINES, inbox_dir)) is not None:
+        daily_sales.stream_daily_sales(stream, totals, checkpoint_dir)
     else:
-        refresh()
+        inbox = Inbox(spark, workspace.path("inbox", LINES.name), LINES)
+        for _delivery in inbox.backfill(mart.lines, BACKFILL_BATCHES):
+            daily_sales.stream_daily_sales(inbox.stream(), totals, checkpoint_dir)
     return table.read()
 
 
@@ -162,6 +167,31 @@ def stream_monitor_drift(
     return table.read().select("metric_date", "row_count", "psi", "drift_level")
 
 
+def stream_category_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = MONITORING_START,
+    inbox_dir: str | None = None,
+    continuous: bool = False,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Keep each category's daily column statistics current, and its drift from what it logged before ``start``."""
+    mart, workspace = Mart(spark, data_dir), Workspace(spark, work_dir)
+    bins = workspace.table("category_bins")
+    if not bins.exists():
+        bins.replace(drift.category_bins(logged_before(mart.table(PREDICTION_LOG), start), WATCHED_COLUMNS))
+    table = workspace.table("category_monitor", monitors.MONITOR_PARTITION)
+    monitors.stream_categories(
+        logged_between(_arrivals(mart, workspace, PREDICTION_LOG, inbox_dir), start),
+        bins.read(),
+        table,
+        workspace.path("checkpoints", "category_monitor"),
+        monitors.FRESHNESS if continuous else None,
+    ).awaitTermination()
+    return table.read()
+
+
 def stream_search_index(
     spark: SparkSession,
     data_dir: str,
@@ -172,12 +202,11 @@ def stream_search_index(
 ) -> DataFrame:
     """Keep the search index current as descriptions are rewritten."""
     mart, workspace = Mart(spark, data_dir), Workspace(spark, work_dir)
-    index = workspace.table("search_index", search_index.INDEX_PARTITION)
+    index = SearchIndex(workspace, mart.products)
     search_index.stream_search_index(
         _arrivals(mart, workspace, DESCRIPTION_UPDATES, inbox_dir),
-        mart.products,
         index,
         workspace.path("checkpoints", "search_index"),
         search_index.FRESHNESS if continuous else None,
     ).awaitTermination()
-    return index.read()
+    return index.entries.read()

@@ -2,15 +2,16 @@
 
 A line may come weeks late and may come twice, and the line count has to stay exact. A watermark would drop the late
 line, and holding every id in Spark's state store would grow without end. So the ids live in an ordinary table: each
-batch looks up only its own days and id range there, and adds its difference to the stored totals.
+batch looks up only its own days and id ranges there, and adds its difference to the stored totals. A day's folders are
+merged as they pile up, so a batch costs the same however long the stream has run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,18 +21,28 @@ from tillroll.operators.features import SERIES_KEY, TARGET, VOLUMES
 from tillroll.operators.joins import BROADCAST_ROWS
 from tillroll.sources.table import Table
 from tillroll.streaming import runner
+from tillroll.streaming.appends import append_merging
 
 FRESHNESS = "10 minutes"
 DAILY_PARTITION = "trunc(sales_date, 'month')"
-LEDGER_PARTITION = "trunc(transaction_date, 'month')"
+LEDGER_PARTITION = "transaction_date"
 
 _LINE_KEY = ["transaction_date", "transaction_id", "product_id"]
 _TOTALS = [TARGET, *VOLUMES]
 
 
+def _within_id_ranges(days: Sequence[Row]) -> Column:
+    """Whether a line may be one of a batch. The two newest days have ranges of their own, apart from late lines."""
+    possible = F.lit(False)
+    for group in filter(None, (days[:-2], days[-2:-1], days[-1:])):
+        ids = F.col("transaction_id").between(min(day.first_id for day in group), max(day.last_id for day in group))
+        possible |= on_days("transaction_date", [day.sales_date for day in group]) & ids
+    return possible
+
+
 @dataclass(frozen=True)
 class DailyTotals:
-    """The stored ``daily`` table, and the ``ledger`` of lines already counted in it; both partitioned by time.
+    """The stored ``daily`` table, and the ``ledger`` of lines already counted in it; by month and by day.
 
     ``derive`` adds columns that follow from each daily row alone, such as the calendar features.
     """
@@ -46,32 +57,31 @@ class DailyTotals:
 
         In this order the ledger never holds the batch that is being looked up in it, wherever a stop falls.
         """
-        if run not in self.daily.runs():
-            self._add_to_totals(lines, run)
-        # An existing ledger, which may be the sales table itself, picks its own columns; a new one needs only keys.
-        self.ledger.append_once(lines if self.ledger.exists() else lines.select(_LINE_KEY), run)
-
-    def _add_to_totals(self, lines: DataFrame, run: str) -> None:
-        span = (
+        days = sorted(
             lines.withColumn("sales_date", F.col("transaction_date"))
+            .groupBy("sales_date", self.daily.partition().alias("in_daily"), self.ledger.partition().alias("in_ledger"))
             .agg(
                 M.rows().alias("size"),
-                F.collect_set("transaction_date").alias("days"),
                 F.min("transaction_id").alias("first_id"),
                 F.max("transaction_id").alias("last_id"),
-                F.collect_set(self.daily.partition()).alias("daily_partitions"),
-                F.collect_set(self.ledger.partition()).alias("ledger_partitions"),
             )
-            .first()
+            .collect()
         )
+        if run not in self.daily.runs():
+            self._add_to_totals(lines, days, run)
+        # An existing ledger, which may be the sales table itself, picks its own columns; a new one needs only keys.
+        entries = lines if self.ledger.exists() else lines.select(_LINE_KEY)
+        append_merging(self.ledger, entries, {day.in_ledger for day in days}, run)
+
+    def _add_to_totals(self, lines: DataFrame, days: Sequence[Row], run: str) -> None:
+        months = {day.in_daily for day in days}
         sightings = lines.select(*_LINE_KEY, "sales_amount", "quantity", F.lit(True).alias("is_new"))
-        if span.size and self.ledger.exists():
-            ids = lines.select("transaction_id")
+        if days and self.ledger.exists():
+            ids, size = lines.select("transaction_id"), sum(day.size for day in days)
             repeated = (
-                self.ledger.read(span.ledger_partitions)
-                .where(on_days("transaction_date", span.days))
-                .where(F.col("transaction_id").between(span.first_id, span.last_id))
-                .join(F.broadcast(ids) if span.size <= BROADCAST_ROWS else ids, "transaction_id", "left_semi")
+                self.ledger.read({day.in_ledger for day in days})
+                .where(_within_id_ranges(days))
+                .join(F.broadcast(ids) if size <= BROADCAST_ROWS else ids, "transaction_id", "left_semi")
                 .select(*_LINE_KEY, F.lit(False).alias("is_new"))
             )
             sightings = sightings.unionByName(repeated, allowMissingColumns=True)
@@ -88,9 +98,9 @@ class DailyTotals:
             .drop("transaction_id")
         )
         if self.daily.exists():
-            changes = changes.union(self.daily.read(span.daily_partitions).select(changes.columns))
+            changes = changes.union(self.daily.read(months).select(changes.columns))
         totals = changes.groupBy(SERIES_KEY).agg(*(F.sum(name).alias(name) for name in _TOTALS))
-        self.daily.replace_partitions(self.derive(totals), span.daily_partitions, [run])
+        self.daily.replace_partitions(self.derive(totals), months, [run])
 
 
 def stream_daily_sales(

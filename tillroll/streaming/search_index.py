@@ -6,27 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.descriptions import newest_updates
-from tillroll.operators.search import description_index
-from tillroll.sources.table import Table
+from tillroll.operators.search_index import SearchIndex
 from tillroll.streaming import runner
 
 FRESHNESS = "1 hour"
-INDEX_PARTITION = "pmod(xxhash64(product_id), 8)"
 
 
 def stream_search_index(
-    updates: DataFrame, products: DataFrame, index: Table, checkpoint_dir: str, freshness: str | None = None
+    updates: DataFrame, index: SearchIndex, checkpoint_dir: str, freshness: str | None = None
 ) -> StreamingQuery:
-    """Build ``index`` if need be, then replace the entries of each product that gets an update.
+    """Replace the entries of each product that gets an update.
 
-    Spark's state holds each product's newest update, so a repeated or outdated one changes nothing. ``index`` is
-    partitioned by product. Pass `FRESHNESS` to keep running.
+    Spark's state holds each product's newest update, so a repeated or outdated one changes nothing. Pass `FRESHNESS`
+    to keep running.
     """
-    if not index.exists():
-        index.replace(description_index(products))
-
-    def reindex(changed: DataFrame) -> None:
-        index.upsert(description_index(changed), ["product_id"], changed)
-
-    current = newest_updates(updates.join(products, "product_id", "left_semi"))
-    return runner.follow_changes(current, reindex, checkpoint_dir, freshness)
+    current = newest_updates(updates.join(index.products, "product_id", "left_semi"))
+    return runner.follow_changes(current, index.apply, checkpoint_dir, freshness)
