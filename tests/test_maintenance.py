@@ -6,7 +6,8 @@ import pytest
 from tests.rows import TODAY, frame, line, logged, mart_of, product, stock, unordered, values, write_tables
 from tillroll import Table, Workspace
 from tillroll.operators import descriptions, maintenance
-from tillroll.plans import search
+from tillroll.plans import catalog, search, warehouse
+from tillroll.plans.sales import approx_category_reach
 from tillroll.sources.schemas import FORECASTS, INVENTORY, LINES, PREDICTION_LOG
 
 
@@ -129,3 +130,58 @@ def test_the_writer_gets_each_prompt_once_and_changes_only_descriptions(spark, t
 def test_the_offline_writer_describes_every_priced_product(spark, data_root):
     for _, facts, description in values(search.describe_products(spark, str(data_root / "sf0.001"))):
         assert description is None if facts is None else 1 <= len(description) <= 2000
+
+
+def spoil(folder, day: str) -> None:
+    """Overwrites a day's files with made-up bytes, so that reading them fails."""
+    files = list(folder.rglob(f"transaction_date={day}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
+def test_a_second_replay_reads_only_its_day_and_the_new_rows(spark, tmp_path, caplog):
+    sales = stored(spark, tmp_path, LINES, [sold_at(1, 100), sold_at(2, 7000), sold_at(50, 0, date(2020, 1, 1))])
+    maintenance.replay_prior_year(sales, datetime(2025, 3, 1, 5))
+    spoil(tmp_path, "2020-01-01")
+    assert values(maintenance.replay_prior_year(sales, datetime(2025, 3, 1, 1)), "transaction_id") == ["T000000051"]
+    sales.append(frame(spark, LINES.name, [sold_at(70, 0, TODAY)]))
+    assert values(maintenance.replay_prior_year(sales, datetime(2025, 3, 1, 2)), "transaction_id") == ["T000000071"]
+    maintenance.replay_prior_year(sales, datetime(2025, 3, 1, 2))
+    assert "already holds" in caplog.text
+
+
+def test_reach_reads_only_the_days_written_since_its_last_call(spark, tmp_path):
+    data_dir = write_tables(tmp_path, pos_transactions=[line()])
+    (tmp_path / "pos_transactions.parquet").unlink()
+    sales = stored(spark, tmp_path, LINES, [line(transaction_date=date(2026, 9, 1)), line()])
+    assert ("food", "all", 200, 1, 2) in values(approx_category_reach(spark, data_dir, work_dir=data_dir))
+    spoil(tmp_path, "2026-09-01")
+    sales.append(frame(spark, LINES.name, [line(customer_id="C2")]))
+    assert ("food", "all", 300, 2, 3) in values(approx_category_reach(spark, data_dir, work_dir=data_dir))
+    spoil(tmp_path, str(TODAY))
+    assert values(approx_category_reach(spark, data_dir, start=TODAY, work_dir=data_dir)) == [("food", 200, 2, 2)]
+
+
+def test_published_views_follow_the_stored_tables(spark, tmp_path):
+    session, data_dir = spark.newSession(), write_tables(tmp_path, pos_transactions=[line()])
+    for layout, rows in ((LINES, [line()]), (INVENTORY, [stock(inventory_date=TODAY - timedelta(1))])):
+        (tmp_path / f"{layout.name}.parquet").unlink()
+        stored(spark, tmp_path, layout, rows)
+    catalog.publish_analytic_views(session, data_dir)
+    warehouse.roll_inventory_snapshot(spark, data_dir, work_dir=data_dir)
+    Workspace(spark, data_dir).table(LINES.name).append(frame(spark, LINES.name, [line(sales_amount=5)]))
+    assert values(session.sql("SELECT last_30d_sales FROM inventory_status")) == [(2,), (2,)]
+    assert values(session.sql("SELECT total_spend FROM customer_profile")) == [(105,)]
+
+
+def test_merging_again_restores_the_winners_text_and_unfit_replies_are_refused(spark, tmp_path):
+    update = {"update_id": 1, "product_id": "P1", "updated_at": datetime(2026, 9, 1), "product_description": "a text"}
+    data_dir = write_tables(tmp_path / "data", product_master=[product("P1", unit_price=1)], description_updates=[update])
+    for job in (search.merge_description_updates, search.describe_products, search.merge_description_updates):
+        job(spark, data_dir, work_dir=tmp_path)
+    for reply in ("  ", "x" * 2001):
+        with pytest.raises(Exception, match="must have 1 to 2000 characters"):
+            search.describe_products(spark, data_dir, writer=lambda prompts: prompts.str[:0] + reply, work_dir=tmp_path)
+    products = Workspace(spark, tmp_path).table("product_master").read()
+    assert values(products, "product_description", "update_id") == [("a text", 1)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
@@ -17,8 +18,12 @@ from tillroll.sources.mart import Mart
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 ID_DIGITS = 9
 
+_HIGHEST = "highest id number"  # a series of runs that notes the number as of a revision
+
 
 def _year_before(day: date) -> date:
     return day.replace(year=day.year - 1, day=min(day.day, 28) if day.month == 2 else day.day)
@@ -30,11 +35,16 @@ def _hours_covered(moment: datetime) -> list[dict]:
     return [{**run, "transaction_date": _year_before(moment.date()), "hour": moment.hour - back} for back in (0, 1)]
 
 
-def replayed_lines(lines: DataFrame, run_times: Iterable[datetime]) -> DataFrame:
+def _highest_number(lines: DataFrame) -> int:
+    numbered = lines.where(F.col("transaction_id").rlike(r"^T[0-9]+\z"))
+    return int(numbered.agg(F.max(F.substr("transaction_id", F.lit(2)).cast("decimal(38,0)"))).first()[0] or 0)
+
+
+def replayed_lines(lines: DataFrame, run_times: Iterable[datetime], last_number: int | None = None) -> DataFrame:
     """For each run, the lines of the hour up to the same time a year earlier, as new lines of the run's day.
 
     Both ends of the hour count and it never reaches back past midnight. Copies keep their basket, and take the ids
-    that follow the highest ``T``-number in the table, in order of run, time and old id.
+    that follow ``last_number``, by default the highest ``T``-number in the table, in order of run, time and old id.
     """
     run_times = sorted(set(run_times))
     if _year_before(run_times[-1].date()) >= run_times[0].date():
@@ -49,8 +59,7 @@ def replayed_lines(lines: DataFrame, run_times: Iterable[datetime]) -> DataFrame
         .withColumn("copy_id", F.monotonically_increasing_id())  # lets the sort split up any number of equal rows
     )
 
-    numbered = lines.where(F.col("transaction_id").rlike(r"^T[0-9]+\z"))
-    last_number = int(numbered.agg(F.max(F.substr("transaction_id", F.lit(2)).cast("decimal(38,0)"))).first()[0] or 0)
+    last_number = _highest_number(lines) if last_number is None else last_number
     count = copies.count()
     if count and last_number + count >= 10**ID_DIGITS:
         raise OverflowError(f"{count} more lines after number {last_number} do not fit ids of {ID_DIGITS} digits")
@@ -66,12 +75,21 @@ def replayed_lines(lines: DataFrame, run_times: Iterable[datetime]) -> DataFrame
 
 
 def replay_prior_year(sales: Table, run_times: datetime | Iterable[datetime]) -> DataFrame:
-    """Append `replayed_lines` for those run times that the table has not seen, and return what was appended."""
+    """Append `replayed_lines` for those run times that the table has not seen, and return what was appended.
+
+    The highest id is noted with each run, so a later run looks for it only in what was written since.
+    """
     run_times = [run_times] if isinstance(run_times, datetime) else run_times
     before, done = sales.revision(), sales.runs()
     pending = {run: moment for moment in run_times if (run := f"replay {moment.isoformat()}") not in done}
     if pending:
-        sales.append(replayed_lines(sales.read(), pending.values()), runs=pending)
+        noted = next((run for run in done if run.startswith(_HIGHEST)), f"{_HIGHEST}/0/0")
+        revision, number = map(int, noted.split("/")[1:])
+        number = max(number, _highest_number(sales.read(since=revision)))
+        sources = sales.read({str(_year_before(moment.date())) for moment in pending.values()})
+        sales.append(replayed_lines(sources, pending.values(), number), [*pending, f"{_HIGHEST}/{before}/{number}"])
+    else:
+        logger.warning("%s already holds these replays; pass other `run_times` for new ones", sales.path)
     return sales.read(since=before)
 
 

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
+from tillroll.functions.calendar import on_days
 from tillroll.operators.scope import EVERYTHING, Scope, product_lines
 from tillroll.sources.mart import Mart
+from tillroll.sources.schemas import LINES
+from tillroll.sources.table import Table
 
 SKETCH_BITS = 14  # HyperLogLog with 2^14 registers: at most 16 KB and a standard error of 0.8%
+SUMMARY_PARTITION = "trunc(sales_date, 'month')"
+
+_SEEN = "sales revision"  # a series of runs that notes how far the summaries have followed a stored sales table
 
 
 def daily_summaries(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:
@@ -27,6 +33,31 @@ def daily_summaries(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:
     )
 
 
+def refresh_summaries(summaries: Table, mart: Mart, since: date | None = None) -> DataFrame:
+    """The stored `daily_summaries`, built if they are missing. Otherwise only the days that changed are read again.
+
+    Where the mart's sales are a stored table, those are the days written to since the last refresh. Changes to plain
+    Parquet or to the products cannot be seen, so ``since`` names the first day that they affect.
+    """
+    sales = Table(mart.spark, f"{mart.data_dir}/{LINES.name}")
+    seen = f"{_SEEN}/{sales.revision()}"
+    if not summaries.exists():
+        return summaries.append(daily_summaries(mart), [seen]).read()
+
+    changed = []
+    if seen not in summaries.runs() and sales.exists():
+        before = next((int(run.partition("/")[2]) for run in summaries.runs() if run.startswith(_SEEN)), 0)
+        changed.append(sales.read(since=before).select("transaction_date"))
+    if since is not None:
+        changed.append(Scope(start=since).lines(mart).select("transaction_date"))
+        changed.append(summaries.read().select("sales_date").where(F.col("sales_date") >= since))
+    if days := {row[0] for dates in changed for row in dates.distinct().collect()}:
+        months, is_changed = {str(day.replace(day=1)) for day in days}, on_days("sales_date", days)
+        rows = summaries.read(months).where(~is_changed).union(daily_summaries(mart).where(is_changed))
+        summaries.replace_partitions(rows, months, [seen])
+    return summaries.read()
+
+
 def _merged(summaries: GroupedData) -> DataFrame:
     def estimate(sketch: str):
         return F.greatest(F.hll_sketch_estimate(F.hll_union_agg(sketch)), F.lit(1))
@@ -44,6 +75,7 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
     return _merged(summaries.withColumn("period", F.explode(periods)).groupBy("category_large", "period"))
 
 
-def reach_between(summaries: DataFrame, start: date, end: date) -> DataFrame:
-    """Reach of every category from ``start`` to ``end``, both included."""
-    return _merged(summaries.where(F.col("sales_date").between(start, end)).groupBy("category_large"))
+def reach_between(summaries: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """Reach of every category from ``start`` to ``end``, both included; a missing one leaves that side open."""
+    day = F.col("sales_date")
+    return _merged(summaries.where(day.between(start or day, end or day)).groupBy("category_large"))

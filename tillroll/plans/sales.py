@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import Mart, Scope, Workspace
@@ -70,7 +72,22 @@ def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_stats(Mart(spark, data_dir))
 
 
-def approx_category_reach(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Store daily sketches, and estimate each category's buyers and baskets per month, year and overall from them."""
-    summaries = Workspace(spark, work_dir).store("reach_summaries", reach.daily_summaries(Mart(spark, data_dir)))
+def approx_category_reach(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    refresh_since: date | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Estimate each category's buyers and baskets from stored daily sketches, without reading the sales again.
+
+    The periods are all months, all years and overall, or else the one from ``start`` to ``end``. Sketches follow a
+    stored sales table by themselves; after other changes, pass the first day affected as ``refresh_since``.
+    """
+    stored = Workspace(spark, work_dir).table("daily_reach", reach.SUMMARY_PARTITION)
+    summaries = reach.refresh_summaries(stored, Mart(spark, data_dir), refresh_since)
+    if start or end:
+        return reach.reach_between(summaries, start, end)
     return reach.reach_by_period(summaries)
