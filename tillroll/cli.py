@@ -19,15 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import plans
 
 
+def jobs_of(module: types.ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's public functions that take a session and a data folder, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.getfullargspec(function).args == ["spark", "data_dir"]
+    }
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs of `tillroll.plans` by name."""
-    found = {}
-    for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-            takes_data_dir = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_data_dir and function.__module__ == info.name and not name.startswith("_"):
-                found[name] = function
-    return found
+    modules = (importlib.import_module(info.name) for info in pkgutil.iter_modules(plans.__path__, "tillroll.plans."))
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
 
 
 def _typed(value, hint):
@@ -61,8 +66,8 @@ def job_options(job: Callable, settings: Sequence[str]) -> dict:
     return options
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    available = jobs()
+def main(argv: Sequence[str] | None = None, available: dict[str, Callable[..., DataFrame]] | None = None) -> None:
+    available = available or jobs()
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in sorted(available.items()):
