@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import offsets_of, run_offsets
+from tillroll.operators.joins import spread
 
 Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 
@@ -96,6 +97,10 @@ def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: s
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
-    """The rows that ``work`` makes of each group. The caller bounds the size of the groups."""
+    """The rows that ``work`` makes of each group. The caller bounds the size of the groups.
+
+    They are dealt by all keys on purpose: left to itself, Spark would keep a partitioning by some of them.
+    """
     schema = arrow_schema(ddl)
-    return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_pydict(work(group), schema), ddl)
+    groups = spread(rows, *keys).groupBy(*keys)
+    return groups.applyInArrow(lambda group: pa.Table.from_pydict(work(group), schema), ddl)
