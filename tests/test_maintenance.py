@@ -177,7 +177,7 @@ def test_published_views_follow_the_stored_tables(spark, tmp_path):
 
 def test_merging_again_restores_the_winners_text_and_unfit_replies_are_refused(spark, tmp_path):
     update = {"update_id": 1, "product_id": "P1", "updated_at": datetime(2026, 9, 1), "product_description": "a text"}
-    data_dir = write_tables(tmp_path / "data", product_master=[product("P1", unit_price=1)], description_updates=[update])
+    data_dir = write_tables(tmp_path, product_master=[product("P1", unit_price=1)], description_updates=[update])
     for job in (search.merge_description_updates, search.describe_products, search.merge_description_updates):
         job(spark, data_dir, work_dir=tmp_path)
     for reply in ("  ", "x" * 2001):

@@ -118,7 +118,8 @@ def test_a_backtest_covers_every_morning_and_horizon_up_to_the_last_day(spark, d
     sold = Counter()
     for each in planted_lines():
         sold[each["product_id"], each["transaction_date"]] += each["sales_amount"] or 0
-    assert all(row.actual_sales == sold[row.category_medium, row.run_date + timedelta(row.horizon_days)] for row in rows)
+    assert all(row.forecast_date == row.run_date + timedelta(row.horizon_days) for row in rows)
+    assert all(row.actual_sales == sold[row.category_medium, row.forecast_date] for row in rows)
     assert Workspace(spark, tmp_path).table("backtest_accuracy").read().dropna().count() == 2 * 7
 
 

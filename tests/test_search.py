@@ -128,7 +128,7 @@ def test_chance_syllables_find_nothing_and_half_understood_requests_are_marked(s
 
 def test_a_popular_text_is_spread_over_tasks_with_the_same_hits(spark, products, session_settings, monkeypatch):
     texts = F.lit(["麦芽", "lemon", "米麹"])[F.least(F.col("id") % 30, F.lit(3)).cast("int") % 3].alias("query_text")
-    requests = spark.range(9000, numPartitions=1).select(F.col("id").alias("request_id"), texts, F.lit(950).alias("max_price"))
+    requests = spark.range(0, 9000, 1, 1).select(F.col("id").alias("request_id"), texts, F.expr("950 AS max_price"))
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2000)
     lines = frame(spark, "pos_transactions", [])
@@ -143,8 +143,8 @@ def test_a_popular_text_is_spread_over_tasks_with_the_same_hits(spark, products,
 
 
 def test_one_text_is_answered_from_the_stored_index_without_rebuilding_it(spark, tmp_path):
-    catalogue = [product(key, product_description="green tea", unit_price=price) for key, price in (("P1", 1), ("P2", 9))]
-    update = {"update_id": 7, "product_id": "P1", "updated_at": datetime(2026, 9, 1), "product_description": "black tea"}
+    catalogue = [product(f"P{n}", product_description="green tea", unit_price=4 * n) for n in (1, 2)]
+    update = {"update_id": 7, "product_id": "P1", "updated_at": datetime(2026, 9, 1), "product_description": "red tea"}
     data_dir = write_tables(tmp_path / "data", product_master=catalogue, description_updates=[update, update])
 
     def hits(text: str, **filters) -> list:

@@ -68,9 +68,11 @@ def test_a_launch_that_ties_with_the_median_is_kept(spark, tmp_path):
 def test_product_and_manufacturer_figures_with_ties_returns_and_nulls(spark, tmp_path):
     products = [product("A", cost_price=30), product("B", manufacturer_name="other", category_medium=None)]
     products += [product("C", cost_price=1, category_large="soap"), product("D")]
-    lines = [line(product_id="A", sales_amount=101, quantity=2, discount_amount=3), line(product_id="B", sales_amount=101)]
+    lines = [line(product_id="A", sales_amount=101, quantity=2, discount_amount=3)]
+    lines += [line(product_id="B", sales_amount=101)]
     lines += [line(product_id="C"), line(product_id="C", sales_amount=-100, quantity=-1)]
-    lines += [line(product_id="D", transaction_date=ago(30), sales_amount=None), line(product_id="D", transaction_date=ago(31))]
+    lines += [line(product_id="D", transaction_date=ago(30), sales_amount=None)]
+    lines += [line(product_id="D", transaction_date=ago(31))]
     requests = [{"request_id": 1, "query_text": "NAME OF"}, {"request_id": 2, "query_text": "nothing"}]
     data_dir = write_tables(tmp_path, pos_transactions=lines, product_master=products, search_requests=requests)
 
@@ -80,8 +82,8 @@ def test_product_and_manufacturer_figures_with_ties_returns_and_nulls(spark, tmp
         ("C", 0, None),
         ("D", None, None),
     ]
-    monthly = unordered(sales.product_monthly_sales(spark, data_dir), "product_id", "total_discount", "avg_selling_price")
-    assert monthly == [("A", 6, 51), ("B", None, 101), ("C", None, None), ("D", None, 50)]
+    monthly = sales.product_monthly_sales(spark, data_dir).select("product_id", "total_discount", "avg_selling_price")
+    assert unordered(monthly) == [("A", 6, 51), ("B", None, 101), ("C", None, None), ("D", None, 50)]
     shares = sales.manufacturer_share(spark, data_dir).where("sales_month = '2026-09-01'")
     assert unordered(shares, "category_large", "category_medium", "sales_share_pct") == [
         ("food", "bread", 50.0),
@@ -150,7 +152,8 @@ def test_stock_against_the_pace_of_the_last_31_dates(spark, tmp_path):
 def test_a_stockout_runs_across_dates_without_a_figure(spark, tmp_path):
     levels = {9: 4, 8: 0, 7: None, 5: -2, 3: 1, 0: 0}
     snapshots = [stock(inventory_date=ago(back), stock_quantity=units) for back, units in levels.items()] * 2
-    lines = [line(transaction_date=ago(back), quantity=units) for back, units in {39: 500, 38: 40, 9: 5, 5: 1, 4: 7}.items()]
+    bought = {39: 500, 38: 40, 9: 5, 5: 1, 4: 7}
+    lines = [line(transaction_date=ago(back), quantity=units) for back, units in bought.items()]
     episodes = inventory.stockout_episodes(spark, write_tables(tmp_path, pos_transactions=lines, inventory=snapshots))
     assert sorted(values(episodes)) == [
         ("S1", "P1", ago(8), ago(5), 4, ago(3), 45, 1, 5.0),

@@ -59,8 +59,8 @@ def describe_products(products: DataFrame, writer: Writer) -> DataFrame:
         .withColumn("reply", F.trim(reply(F.concat(F.lit(INSTRUCTION), "facts"))))
     )
     fits = F.col("facts").isNull() | F.length("reply").between(1, MAX_CHARACTERS)
-    refusal = F.raise_error(F.format_string(f"the reply for %s must have 1 to {MAX_CHARACTERS} characters", "product_id"))
-    checked = F.when(fits, F.col("reply")).otherwise(refusal)
+    refusal = F.format_string(f"the reply for %s must have 1 to {MAX_CHARACTERS} characters", "product_id")
+    checked = F.when(fits, F.col("reply")).otherwise(F.raise_error(refusal))
     described = with_facts.join(replies, "facts", "left").withColumn("product_description", checked)
     return described.select(products.columns)
 

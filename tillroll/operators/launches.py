@@ -229,7 +229,7 @@ def _switched_buyers(mart: Mart, pairs: DataFrame, days: int) -> DataFrame:
     )
 
     def bought_from(first_day: int) -> Column:
-        return F.exists("bought_on", lambda day: F.datediff(day, "launch_date").between(first_day, first_day + days - 1))
+        return F.exists("bought_on", lambda on: F.datediff(on, "launch_date").between(first_day, first_day + days - 1))
 
     met = adopters.join(pairs, "new_product_id").join(histories, ["customer_id", "incumbent_id"])
     return met.where(bought_from(-days) & ~bought_from(0)).groupBy(_PAIR).agg(M.rows().alias("switched"))
