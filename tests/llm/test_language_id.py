@@ -39,7 +39,8 @@ def test_a_bit_that_is_unreliable_for_a_language_counts_less_against_it():
 def test_held_out_documents_are_identified_without_their_stated_language(spark, corpus_dir, tmp_path):
     docs = run_sql("SELECT doc_id, text, lang FROM documents", corpus_dir).to_pylist()
     hidden = [(doc["doc_id"], doc["text"], "xx" if fold(doc["doc_id"], 4) == 2 else doc["lang"]) for doc in docs]
-    found = {row["doc_id"]: row for row in jobs.document_languages(spark, write(tmp_path, documents=table(hidden))).collect()}
+    identified = jobs.document_languages(spark, write(tmp_path, documents=table(hidden)))
+    found = {row["doc_id"]: row for row in identified.collect()}
     right = []
     for doc in docs:
         row = found[doc["doc_id"]]

@@ -64,7 +64,7 @@ def test_phrases_overlap_but_never_span_two_rows(spark):
     templates = [Template("twice", "ha ha", phrase=True), Template("word", "Libre", phrase=True)]
     docs = frame(spark, [(1, "ha ha ha"), (1, "ha ha ha"), (None, "libre ha"), (3, "ha"), (4, None)]).coalesce(1)
     rows = scan_licenses(with_clashing_columns(docs), templates).collect()
-    assert [(row["n_words"], [(span["label"], span["first_word"]) for span in row["license_spans"]]) for row in rows] == [
+    assert [(row.n_words, [(span.label, span.first_word) for span in row.license_spans]) for row in rows] == [
         (3, [("twice", 0), ("twice", 1)]),
         (3, [("twice", 0), ("twice", 1)]),
         (2, [("word", 0)]),

@@ -24,7 +24,7 @@ def numbered(first: int, end: int) -> str:
 
 def test_signatures_collide_as_often_as_sets_overlap():
     minhash = MinHash(shingle_words=1)
-    pairs = [text for start in range(0, 40_000, 100) for text in (numbered(start, start + 80), numbered(start, start + 100))]
+    pairs = [numbered(start, start + size) for start in range(0, 40_000, 100) for size in (80, 100)]
     keys = minhash.posting_keys(minhash.shingle_sets(pa.array(pairs)))
     collisions = (keys[::2] == keys[1::2]).sum(axis=1)
     assert collisions.mean() == pytest.approx(0.8 * 128, abs=1)
@@ -64,9 +64,8 @@ def test_no_link_is_lost_among_crowds_chains_shared_passages_and_ties(spark, mon
     chance.shuffle(texts)
 
     sets = [shingle_set(text) for text in texts]
-    links = [
-        (a, b) for a, b in combinations(range(len(sets)), 2) if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))
-    ]
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
     expected = [(doc, len(sets[doc]), root, doc == root) for doc, root in components(range(len(sets)), links).items()]
     assert sorted(find_near_duplicates(frame(spark, enumerate(texts)), block_bytes=50_000).collect()) == expected
 

@@ -16,8 +16,8 @@ from tillroll.llm.mixing import mix_sources
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 50), min_size=1, max_size=6).filter(any), st.integers(0, 200))
 def test_seats_go_to_the_highest_quotients(votes, seats):
-    quotients = sorted((-Fraction(vote, 2 * held + 1), party) for party, vote in enumerate(votes) for held in range(seats))
-    won = Counter(party for _, party in quotients[:seats])
+    quotients = [(-Fraction(vote, 2 * held + 1), party) for party, vote in enumerate(votes) for held in range(seats)]
+    won = Counter(party for _, party in sorted(quotients)[:seats])
     assert sainte_lague(votes, seats) == [won[party] for party in range(len(votes))]
 
 
@@ -83,7 +83,7 @@ def test_every_shard_has_the_target_make_up_and_reruns_agree(spark):
 
 
 def test_applying_a_mix_repeats_whole_rows(spark):
-    rows = [(1, "a b", None, "s"), (1, "a b", None, "s"), (None, "c"), (3, None, None, "s"), (4, "d", None, "unweighted")]
+    rows = [(1, "a b", None, "s"), (1, "a b", None, "s"), (None, "c"), (3, None, None, "s"), (4, "d", None, "other")]
     docs = with_clashing_columns(frame(spark, rows))
     mix = mix_sources(docs, {"s": 1, None: 1}, share=10, max_repeats=2)
     mixed = mix.apply(docs)

@@ -32,7 +32,7 @@ def encoders() -> tuple[Tokenizer, WordEncoder]:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.one_of(st.sampled_from(TRICKY), st.text(max_size=3)), max_size=12).map("".join), max_size=5))
+@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=12).map("".join), max_size=5))
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(texts):
     plain, by_words = encoders()
     with pytest.MonkeyPatch.context() as patch:

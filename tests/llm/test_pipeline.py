@@ -11,7 +11,7 @@ LABELS = "doc_id bigint, toxic int"
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     chance = random.Random(0)
-    clean = [(doc_id, prose(chance, 120, SYLLABLES[lang]), lang, f"s{doc_id % 3}") for doc_id, lang in enumerate([*SYLLABLES] * 90)]
+    clean = [(n, prose(chance, 120, SYLLABLES[lang]), lang, f"s{n % 3}") for n, lang in enumerate([*SYLLABLES] * 90)]
     clean.append((180, prose(chance, 3000, SYLLABLES["aa"]), None, None))
     # The abuse is made up for the test.
     toxic = [(doc_id, f"{prose(chance, 100, SYLLABLES['aa'])} stupid idiot", "aa", "s0") for doc_id in range(200, 220)]

@@ -99,5 +99,5 @@ def test_held_out_documents_are_judged_without_their_labels(spark, tmp_path):
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     labels = {row["doc_id"]: row["toxic"] for row in run_sql("FROM labels", data_root / "sf0.1").to_pylist()}
     held_out = jobs.toxicity_scores(spark, str(data_root / "sf0.1")).where("held_out").collect()
-    predicted, actual = np.array([(row["predicted"], labels[row["doc_id"]]) for row in held_out if row["doc_id"] in labels]).T
+    predicted, actual = np.array([(row.predicted, labels[row.doc_id]) for row in held_out if row.doc_id in labels]).T
     assert predicted @ actual / predicted.sum() > 0.95 and predicted @ actual / actual.sum() > 0.9

@@ -75,7 +75,7 @@ def test_wildcards_precedence_and_a_long_block_list(spark, session_settings, bro
         Rule("unknown", "example"),
         Rule(BLOCK, None),
     ]
-    listed = spark.range(20_000).select(F.lit(BLOCK), F.concat(F.lit("h"), "id", F.lit(".example")), F.lit(None), F.lit(None))
+    listed = spark.range(20_000).select(F.lit(BLOCK), F.format_string("h%d.example", "id"), F.lit(None), F.lit(None))
     expected = [
         (1, "http://x.example/files/setup.exe?v=1", "**.exe", BLOCK),
         (2, "http://x.example/setupXexe", None, "review"),
