@@ -46,12 +46,13 @@ def _signed(minhash: MinHash, docs: pa.RecordBatch) -> Columns:
     }
 
 
-def _exact_copies(signed: DataFrame, scratch: Scratch) -> DataFrame:
-    """Links from each ``doc_id`` to a smaller one, ``root``, with the same shingle set."""
-    sets = signed.groupBy("digest").agg(F.min("doc_id").alias("root"), F.max("doc_id").alias("last"))
-    repeated = scratch.store(sets.where(F.col("root") < F.col("last")).drop("last"))
-    copies = join_hot(signed.select("doc_id", "digest"), repeated, "digest")
-    return scratch.store(copies.where(F.col("doc_id") != F.col("root")))
+def _distinct_sets(signed: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """One signature per shingle set under its smallest ``doc_id``, and links to that id from the set's documents."""
+    kept = [F.min("doc_id").alias("root"), F.count("*").alias("copies"), F.first("keys").alias("keys")]
+    sets = scratch.store(signed.groupBy("digest").agg(*kept))
+    repeated = sets.where(F.col("copies") > 1).drop("keys")
+    copies = join_hot(signed.select("doc_id", "digest"), repeated, "digest", sizes="copies")
+    return sets.select(F.col("root").alias("doc_id"), "keys"), copies.select("doc_id", "root")
 
 
 def _groups(signed: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
@@ -130,10 +131,9 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_by
         columns = "doc_id bigint, n_shingles bigint, digest string, keys array<bigint>"
         signed = scratch.store(map_texts(texts, partial(_signed, minhash), columns))
         linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        copies = _exact_copies(linkable, scratch)
-        originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
+        originals, copies = _distinct_sets(linkable, scratch)
         links = _near_copies(_groups(originals, minhash, scratch), texts, minhash, block_bytes, scratch)
-        roots = connected_components(links.union(copies.select("doc_id", "root")), scratch)
+        roots = connected_components(links.union(copies), scratch)
         component = F.coalesce("root", "doc_id")
         kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
         placed = signed.join(roots, F.col("doc_id") == F.col("node"), "left")
