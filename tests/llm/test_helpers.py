@@ -68,8 +68,8 @@ def test_components_of_a_long_path_a_large_star_and_odd_links(spark, part_links)
 
 
 def test_running_totals_leave_no_gap_in_a_hot_group(spark):
-    rows = spark.range(3000).select("id", F.least(F.col("id") % 6, F.lit(3)).alias("group"), (F.col("id") % 7).alias("w"))
-    lined_up = with_weight_before(rows.union(rows.limit(5)), "group", F.col("w"), F.xxhash64("id"), "before")
+    rows = spark.range(3000).selectExpr("id", "least(id % 6, 3) AS `group`", "id % 7 AS w")
+    lined_up = with_weight_before(rows.union(rows.where("id < 5")), "group", F.col("w"), F.xxhash64("id"), "before")
     reached = Counter()
     for row in sorted(lined_up.collect(), key=lambda row: (row["before"], row["w"])):
         assert row["before"] == reached[row["group"]]
@@ -80,8 +80,10 @@ def test_tiles_bring_each_pair_of_strangers_together_once_and_a_crowd_never(spar
     members = [(1, item, 0 if item < 600 else item, 1) for item in range(630)]
     members += [(2, 0, 5, 1), (2, 1, 5, 1), (3, 0, 5, 1), (3, 1, 6, 1)]
     tiles = defaultdict(lambda: defaultdict(list))
-    for row in in_tiles(frame(spark, members, "head bigint, item bigint, kin bigint, weight int"), "item", 20).collect():
-        tiles[tuple(row[key] for key in TILE)][row["block"]].append((row["item"], row["kin"]))
+    rows = frame(spark, members, "head bigint, item bigint, kin bigint, weight int")
+    with Scratch(spark) as scratch:
+        for row in in_tiles(rows, "item", 20, scratch).collect():
+            tiles[tuple(row[key] for key in TILE)][row["block"]].append((row["item"], row["kin"]))
     met = Counter()
     for (head, first, second), blocks in tiles.items():
         pairs = combinations(blocks[first], 2) if first == second else product(blocks[first], blocks[second])

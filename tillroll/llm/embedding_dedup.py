@@ -110,13 +110,14 @@ def _compared(threshold: float, tile: pa.Table) -> Columns:
     return {"item": tile["item"].take(found), "first_id": ids[found], "root": ids[roots[found]], "links": links[found]}
 
 
-def _links(members: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+def _links(members: DataFrame, threshold: float, block_vectors: int, scratch: Scratch) -> DataFrame:
     """Rows of ``item``, its ``first_id``, an id ``root`` that it is connected to, and a part of its ``links``."""
     kins = members.groupBy("kin").agg(F.min("first_id").alias("root"), F.sum("copies").alias("size"))
-    among_kin = join_hot(members.select("item", "first_id", "copies", "kin"), kins, "kin")
+    among_kin = join_hot(members.select("item", "first_id", "copies", "kin"), scratch.store(kins), "kin", sizes="size")
     among_kin = among_kin.select("item", "first_id", "root", (F.col("size") - F.col("copies")).alias("links"))
     grouped = members.select("*", F.explode("heads").alias("head"), F.lit(1).alias("weight"))
-    compared = map_groups(in_tiles(grouped, "item", block_vectors), TILE, partial(_compared, threshold), _LINKS)
+    tiles = in_tiles(grouped, "item", block_vectors, scratch)
+    compared = map_groups(tiles, TILE, partial(_compared, threshold), _LINKS)
     return among_kin.where(F.col("links") > 0).union(compared)
 
 
@@ -154,7 +155,7 @@ def link_embeddings(
         family = FilterFamily.design(longest or 1, largest or 1, threshold, recall, seed)
 
         listed = scratch.store(items.drop("digest").join(_heads(items, family, scratch), "item"))
-        found = scratch.store(_links(scratch.store(_with_kin(listed, threshold)), threshold, block_vectors))
+        found = scratch.store(_links(scratch.store(_with_kin(listed, threshold)), threshold, block_vectors, scratch))
         counted = items.join(found.groupBy("item").agg(F.sum("links").alias("links")), "item", "left").select(
             "digest", "first_id", (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
         )

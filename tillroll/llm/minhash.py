@@ -82,13 +82,14 @@ def _tile_links(minhash: MinHash, tile: pa.Table) -> Columns:
     return {"node": moved, "root": component[kin != component][first]}
 
 
-def _head_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+def _head_tiles(members: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
     """Tiles in which a head, as block 0, meets each block of its members."""
     is_head = F.col("doc_id") == F.col("head")
-    blocks = members.where(~is_head).groupBy("head").agg(blocks_for(F.sum("weight"), block_bytes).alias("blocks"))
+    sizes = [blocks_for(F.sum("weight"), block_bytes).alias("blocks"), F.count("*").alias("members")]
+    blocks = scratch.store(members.where(~is_head).groupBy("head").agg(*sizes))
     own_block = 1 + F.pmod(F.xxhash64("doc_id"), "blocks")
     met = F.when(is_head, F.sequence(F.lit(1), "blocks")).otherwise(F.array(own_block))
-    return join_hot(members, blocks, "head").select(
+    return join_hot(members, blocks, "head", sizes="members").select(
         "head",
         F.lit(0).alias("first_block"),
         F.explode(met).alias("second_block"),
@@ -108,11 +109,12 @@ def _near_copies(
     listed = scratch.store(listed.withColumn("weight", F.octet_length("text") + _SIGNATURE_BYTES))
     members = listed.select(F.explode("heads").alias("head"), "doc_id", "text", "weight")
 
-    with_heads = connected_components(joined(_head_tiles(members, block_bytes)), scratch)
+    with_heads = connected_components(joined(_head_tiles(members, block_bytes, scratch)), scratch)
     others = listed.join(with_heads, F.col("doc_id") == F.col("node"), "left").select(
         F.explode("heads").alias("head"), "doc_id", "text", "weight", F.coalesce("root", "doc_id").alias("kin")
     )
-    return with_heads.union(joined(in_tiles(others.where(F.col("doc_id") != F.col("head")), "doc_id", block_bytes)))
+    tiles = in_tiles(others.where(F.col("doc_id") != F.col("head")), "doc_id", block_bytes, scratch)
+    return with_heads.union(joined(tiles))
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_bytes: int = BLOCK_BYTES) -> DataFrame:

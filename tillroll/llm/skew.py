@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import Scratch
 from tillroll.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, hot_keys, salted_join
 
 MIN_LOTS = 256
@@ -44,7 +45,7 @@ def blocks_for(weight: Column, block_weight: int) -> Column:
     return F.ceil(weight / block_weight)
 
 
-def in_tiles(members: DataFrame, member: str, block_weight: int) -> DataFrame:
+def in_tiles(members: DataFrame, member: str, block_weight: int, scratch: Scratch) -> DataFrame:
     """Repeat the members of each group over tiles, so that any two of different ``kin`` meet in exactly one.
 
     ``members`` has a row per ``head``, which names the group, and ``member``, with its ``weight`` and ``kin``. Kin
@@ -52,11 +53,16 @@ def in_tiles(members: DataFrame, member: str, block_weight: int) -> DataFrame:
     one block with itself or with another; ``block`` tells them apart. In a large group the heaviest kin has blocks
     of its own that do not meet, so a crowd of settled copies costs work in proportion to its size.
     """
-    kins = members.groupBy("head", "kin").agg(F.sum("weight").alias("weight"))
-    groups = kins.groupBy("head").agg(F.max(F.struct("weight", "kin")).alias("crowd"), F.sum("weight").alias("total"))
+    kins = members.groupBy("head", "kin").agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
+    groups = kins.groupBy("head").agg(
+        F.max(F.struct("weight", "kin")).alias("crowd"),
+        F.sum("weight").alias("total"),
+        F.sum("members").alias("members"),
+    )
     set_apart = F.when(F.col("total") > block_weight, F.col("crowd.weight")).otherwise(0)
     layouts = groups.where(F.col("crowd.weight") < F.col("total")).select(
         "head",
+        "members",
         F.when(set_apart > 0, F.col("crowd.kin")).alias("crowd"),
         blocks_for(set_apart, block_weight).alias("crowd_blocks"),
         blocks_for(F.col("total") - set_apart, block_weight).alias("stray_blocks"),
@@ -65,7 +71,7 @@ def in_tiles(members: DataFrame, member: str, block_weight: int) -> DataFrame:
     block = F.when(in_crowd, strays + F.pmod(draw, "crowd_blocks")).otherwise(F.pmod(draw, strays))
     partners = F.when(in_crowd, strays).otherwise(strays + F.col("crowd_blocks"))
     return (
-        join_hot(members, layouts, "head")
+        join_hot(members, scratch.store(layouts), "head", sizes="members")
         .select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .withColumns({"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")})
         .drop("partner", "weight")
