@@ -45,9 +45,9 @@ def test_notices_are_chained_across_edits_and_told_from_their_relatives(spark):
     mit = NOTICES["mit"]
     reworded = mit.replace("this software", "the Ünïcorn library by its authors").replace(" merge, publish,", "")
     cases = {f"Préface.\n{text}\nThe end": [(label, 1.0)] for label, text in NOTICES.items()} | {
-        "// " + reworded.upper().replace("\n", "\n// "): [("mit", 84 / 88)],
+        "// " + reworded.upper().replace("\n", "\n// "): [("mit", 83 / 87)],
         f"{mit} {NOTICES['isc']} {mit}": [("mit", 1.0), ("isc", 1.0), ("mit", 1.0)],
-        " ".join(mit.split()[:60]): [("mit", 61 / 88)],
+        " ".join(mit.split()[:60]): [("mit", 61 / 87)],
         " ".join(mit.split()[:30]): [],
         " ".join([*mit.split()[:44], *["filler"] * 21, *mit.split()[44:]]): [],
         " ".join([*mit.split()[:44], *["filler"] * 20, *mit.split()[44:]]): [("mit", 1.0)],

@@ -97,7 +97,7 @@ STANDARD_VOTERS = (
     Pattern("threat", r"\b(?:(?:will|gonna|going to) (?:kill|hurt|beat|destroy) you|kill yourself|hope you die)\b"),
     Pattern("dismissal", r"\b(?:shut up|go to hell|piss off|screw you|nobody likes you|i hate you)\b"),
     Pattern("masked profanity", r"\b(?:f[*#@]+c?k|f[*#@]{3}|sh[*#@!1]t|b[*#@!1]tch|a[*$]{2}hole)"),
-    Pattern("shouting", r"[A-Z]{3,}!{2,}", cased=True, trust=0.2),
+    Pattern("shouting", r"[A-Z]{2,}!{2,}", cased=True, trust=0.2),
 )
 
 
