@@ -121,7 +121,8 @@ def _spans(docs: DataFrame, quotas: DataFrame, block_words: int, seed: int) -> D
     parts = lined_up.withColumn("block", F.explode(F.sequence(quotient(start, width), quotient(end - 1, width))))
     first, last = F.greatest(start, F.col("block") * width), F.least(end, (F.col("block") + 1) * width)
     return (
-        parts.join(seats, ["party", "block"])
+        # Spark takes the seats for as few as the shards they come from, and would broadcast them.
+        parts.join(seats.hint("merge"), ["party", "block"])
         .groupBy("shard", "source", "doc_id", "size", "round")
         .agg(F.min(first - start).alias("first_word"), F.sum(last - first).alias("words"))
         .drop("round")
