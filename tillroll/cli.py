@@ -25,7 +25,7 @@ def jobs_of(module: types.ModuleType) -> dict[str, Callable[..., DataFrame]]:
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
-        if inspect.getfullargspec(function).args == ["spark", "data_dir"]
+        if inspect.getfullargspec(function).args[:2] == ["spark", "data_dir"]
     }
 
 
