@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import plans
 
 
+def _required(function: Callable) -> list[str]:
+    return [name for name, each in inspect.signature(function).parameters.items() if each.default is each.empty]
+
+
 def jobs_of(module: types.ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """A module's public functions that take a session and a data folder, by name."""
+    """A module's public functions that need only a session and a data folder, by name."""
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
-        if inspect.getfullargspec(function).args[:2] == ["spark", "data_dir"]
+        if _required(function) == ["spark", "data_dir"]
     }
 
 
