@@ -52,26 +52,40 @@ def customer_totals(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:
 
 
 def customer_profile(mart: Mart) -> DataFrame:
-    """Each customer's visits, spend, active span and the category on most of their lines (ties: first by name)."""
-    lines = product_lines(mart)
-    totals = lines.groupBy("customer_id").agg(
-        M.baskets().alias("visit_count"),
-        M.rows().alias("total_items_purchased"),
-        M.sales().alias("total_spend"),
-        rounded_ratio(M.sales(), M.baskets()).alias("avg_basket_value"),
-        F.min("transaction_date").alias("first_purchase_date"),
-        F.max("transaction_date").alias("last_purchase_date"),
-        F.datediff(F.max("transaction_date"), F.min("transaction_date")).alias("active_days"),
+    """Each customer's visits, spend, active span and the category on most of their lines (ties: first by name).
+
+    One scan gives a row per visit and a row per category of each customer; the totals are summed from the latter.
+    """
+    by_visit, by_category = ["customer_id", "basket_id"], ["customer_id", "category_large"]
+    parts = (
+        product_lines(mart)
+        .groupingSets([by_visit, by_category], "customer_id", "basket_id", "category_large")
+        .agg(
+            (F.grouping("basket_id") == 1).alias("is_category"),
+            M.rows().alias("lines"),
+            M.sales().alias("spend"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
+        )
     )
-    favourite = F.min_by("category_large", F.struct(-F.col("count"), "category_large"))
-    tastes = (
-        lines.groupBy("customer_id", "category_large")
-        .count()
-        .groupBy("customer_id")
-        .agg(M.rows().alias("category_breadth"), favourite.alias("most_purchased_category"))
+
+    def of_categories(value: Column) -> Column:
+        return F.when(F.col("is_category"), value)
+
+    visits, spend = F.count("basket_id"), F.sum(of_categories(F.col("spend")))
+    favourite = F.min_by("category_large", of_categories(F.struct(-F.col("lines"), "category_large")))
+    profiles = parts.groupBy("customer_id").agg(
+        visits.alias("visit_count"),
+        F.sum(of_categories(F.col("lines"))).alias("total_items_purchased"),
+        spend.alias("total_spend"),
+        rounded_ratio(spend, visits).alias("avg_basket_value"),
+        F.min("first_date").alias("first_purchase_date"),
+        F.max("last_date").alias("last_purchase_date"),
+        F.datediff(F.max("last_date"), F.min("first_date")).alias("active_days"),
+        F.count_if("is_category").alias("category_breadth"),
+        favourite.alias("most_purchased_category"),
     )
-    customers = mart.customers.select("customer_id", *PROFILE_ATTRIBUTES)
-    return customers.join(totals, "customer_id").join(tastes, "customer_id")
+    return mart.customers.select("customer_id", *PROFILE_ATTRIBUTES).join(profiles, "customer_id")
 
 
 def customer_segments(
