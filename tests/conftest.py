@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tillroll import Table
+from tillroll.operators import joins
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,19 @@ def session_settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffle_joins(session_settings, monkeypatch):
+    """Plans small tables like large ones: no broadcasts, no merged tasks, and a key is hot from 500 rows."""
+    session_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "8",
+        }
+    )
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 500)
+
+
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
     """Makes a job fail once, just before a change to the named table would become visible."""

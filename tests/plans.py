@@ -1,9 +1,11 @@
 """Reading Spark's physical plans."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tillroll import Table
@@ -48,3 +50,9 @@ def scans(plan: str, table: str) -> list[str]:
 
 def columns_read(scan: str) -> set[str]:
     return set(re.findall(r"(\w+):", scan.rpartition("ReadSchema: struct")[2]))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that comes out of the busiest task."""
+    tasks = Counter(rows.select(F.spark_partition_id().alias("task")).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.plans import columns_read, only_scalable_plans, physical_plan, scans
+from tests.plans import columns_read, largest_task_share, only_scalable_plans, physical_plan, scans
 from tillroll.operators import joins
 from tillroll.plans import baskets, catalog, customers, inventory, launches, monitoring, sales, search
 
@@ -64,5 +64,13 @@ def test_a_large_customer_master_is_salted_not_broadcast(plan_of, monkeypatch, s
     assert columns_read(scan) == {"customer_id", "product_id", "sales_amount"}
 
 
+def test_a_left_join_spreads_the_rows_without_a_key(spark, shuffle_joins):
+    facts = spark.range(9000, numPartitions=16).select("id", F.when(F.col("id") % 3 == 0, F.col("id")).alias("key"))
+    master = spark.createDataFrame([(3, "three"), (None, "none")], "key bigint, name string")
+    joined = joins.lookup(facts, master, "key", "left")
+    assert joined.count() == 9000 and joined.dropna(subset="name").collect() == [(3, 3, "three")]
+    assert largest_task_share(joined) < 0.4
+
+
 def test_top_companions_are_trimmed_before_their_shuffle(plan_of):
     assert "row_number(), 15, Partial" in plan_of(baskets.related_products)

@@ -47,8 +47,8 @@ def lookup(
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:
-    """The most frequent keys, estimated from a probe of the key column. They steer the plan, never the result."""
-    counts = facts.select(key).dropna().sample(PROBE_FRACTION, seed=0).groupBy(key).count()
+    """The most frequent keys, null included, estimated from a probe. They steer the plan, never the result."""
+    counts = facts.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()
     frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
     return [row[key] for row in frequent.orderBy(F.desc("count")).head(MAX_HOT_KEYS)]
 
@@ -59,11 +59,13 @@ def salted_join(
     """Inner or left shuffle join in which each ``hot`` key stays spread over as many tasks as it was read by.
 
     Only the master rows of hot keys are repeated, once per split. ``by`` names an id of the facts to deal them by
-    instead, which spreads them further where the join multiplies them.
+    instead, which spreads them further where the join multiplies them. Null can be hot too: it matches nothing, but a
+    left join has to carry its rows.
     """
     if not hot:
         return facts.join(master, key, how)
-    splits = F.when(F.col(key).isin(hot), SPLITS_PER_TASK * _tasks(facts.sparkSession)).otherwise(1)
+    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(hot))
+    splits = F.when(is_hot, SPLITS_PER_TASK * _tasks(facts.sparkSession)).otherwise(1)
     dealt = facts.withColumn("split", F.pmod(F.hash(by) if by else F.spark_partition_id(), splits))
     repeated = master.withColumn("split", F.explode(F.sequence(F.lit(0), splits - 1)))
     return dealt.join(repeated, [key, "split"], how).drop("split")
