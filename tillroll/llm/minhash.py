@@ -20,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import to_lists, whole
@@ -143,8 +143,15 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_by
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """``docs`` with only the smallest id of each group of near duplicates, and one row of an id that repeats."""
-    dropped = find_near_duplicates(docs, minhash).where(~F.col("kept")).select("doc_id")
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    return rows.withColumn("repeat", repeat).where((F.col("repeat") == 1) | F.col("doc_id").isNull()).select("row.*")
+    """``docs`` with only the smallest id of each group of near duplicates, and one row of an id that repeats.
+
+    Rows without an id all stay. Only the rows of repeated ids are grouped, and each task reduces its own first.
+    """
+    ids = find_near_duplicates(docs, minhash).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
+    exceptions = store(ids.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    kept = lookup(rows, exceptions, "doc_id", "left").where(F.col("kept").isNull()).select("row.*")
+    if (repeated := exceptions.where("kept")).isEmpty():
+        return kept
+    one_row = F.min_by("row", F.xxhash64("row.text")).alias("row")
+    return kept.union(lookup(rows, repeated, "doc_id").groupBy("doc_id").agg(one_row).select("row.*"))
