@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.ratios import quotient
 from tillroll.llm.apportionment import capped_shares, sainte_lague
 from tillroll.llm.batches import Columns, map_batches, text_of
-from tillroll.llm.skew import with_weight_before
+from tillroll.llm.skew import join_hot, with_weight_before
 from tillroll.llm.storage import store
 from tillroll.session import small_table
 
@@ -51,8 +51,9 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, each as often as the mix takes its middle word, so that no text is cut."""
         middle = quotient("size", F.lit(2)) - F.col("first_word")
-        copies = self.spans.where((middle >= 0) & (middle < F.col("words"))).groupBy(_document()).count()
-        rows = docs.select(_document(), F.struct("*").alias("row")).join(copies, "document")
+        document = F.to_json(_document()).alias("document")  # all rows of a source that lack an id share one
+        copies = self.spans.where((middle >= 0) & (middle < F.col("words"))).groupBy(document).count()
+        rows = join_hot(docs.select(document, F.struct("*").alias("row")), copies, "document")
         return rows.select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")
 
 
