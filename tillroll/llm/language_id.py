@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import owners, to_lists
 from tillroll.llm.batches import Columns, annotate, map_batches, map_texts, text_of
-from tillroll.llm.linear import FEATURE_BITS, FEATURE_COLUMNS, FEATURES, Features, draw, fit_logistic
+from tillroll.llm.linear import FEATURE_BITS, FEATURE_COLUMNS, FEATURES, Features, fit_logistic, training_sample
 from tillroll.llm.storage import Scratch
 from tillroll.llm.words import ALPHANUMERIC, Words, folded
 from tillroll.session import small_table
@@ -86,7 +86,7 @@ class LanguageIdentifier:
     def fit(cls, docs: DataFrame, max_training_rows: int = 12_000, seed: int = 0) -> LanguageIdentifier:
         """Learn from ``text`` and ``lang``; rows without a language or without a letter teach nothing.
 
-        The classifiers see a sample of about ``max_training_rows`` whole texts at most, drawn by ``doc_id``. Half of
+        The classifiers see a sample of about ``max_training_rows`` whole texts at most, a repeated row once. Half of
         it is shared equally among the languages, so that rare ones are learned too.
         """
         labelled = docs.select("doc_id", F.col("lang").cast("string"), text_of().alias("text")).dropna(subset="lang")
@@ -99,7 +99,7 @@ class LanguageIdentifier:
             for number, (lang, size) in enumerate(sizes.items())
         ]
         shares = small_table(docs.sparkSession, shares, "lang string, language int, share double")
-        sample = labelled.withColumn("draw", draw(seed)).join(F.broadcast(shares), "lang").where("draw < share")
+        sample = training_sample(labelled.join(F.broadcast(shares), "lang"), F.col("share"), seed)
         examples = map_texts(
             sample.select("language", "draw", "text"),
             partial(_examples, code),

@@ -77,9 +77,14 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def draw(seed: int) -> Column:
-    """A repeatable random number from 0 up to 1 for each ``doc_id``."""
-    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_DRAWS)) / _DRAWS
+def _draw(seed: int) -> Column:
+    """A repeatable random number from 0 up to 1 for each ``doc_id`` and ``text``; ids alone may be null or repeat."""
+    return F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(_DRAWS)) / _DRAWS
+
+
+def training_sample(docs: DataFrame, share: Column, seed: int) -> DataFrame:
+    """About ``share`` of the distinct rows, each with its ``draw``. A row counts once, however often it repeats."""
+    return docs.withColumn("draw", _draw(seed)).where(F.col("draw") < share).distinct()
 
 
 def _adagrad(features: Features, targets: np.ndarray, width: int) -> np.ndarray:

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import to_lists
 from tillroll.llm.batches import Columns, annotate, map_texts, text_of
 from tillroll.llm.label_model import LabelModel
-from tillroll.llm.linear import FEATURE_BITS, FEATURE_COLUMNS, FEATURES, Features, draw, fit_logistic, sigmoid
+from tillroll.llm.linear import (
+    FEATURE_BITS,
+    FEATURE_COLUMNS,
+    FEATURES,
+    Features,
+    fit_logistic,
+    sigmoid,
+    training_sample,
+)
 from tillroll.llm.storage import Scratch
 from tillroll.llm.voters import STANDARD_VOTERS, Reading, Voter, mine_lexicons
 from tillroll.operators.joins import lookup
@@ -95,7 +103,7 @@ class ToxicityClassifier:
         """Learn from the ``text`` of ``docs`` and, if given, ``labels``: ``toxic`` as 0 or 1 for some ``doc_id``.
 
         Mining reads all labelled documents and the label model all documents. Only the linear classifier sees a
-        sample, of about ``max_training_rows`` whole texts at most, drawn by ``doc_id``. A null label is none, labels
+        sample, of about ``max_training_rows`` whole texts at most, a repeated row once. A null label is none, labels
         of unknown documents are ignored, and of an id's conflicting labels toxic wins.
         """
         texts = docs.select("doc_id", text_of().alias("text"))
@@ -108,8 +116,7 @@ class ToxicityClassifier:
                 raise ValueError(f"there must be 1 to {MAX_VOTERS} voters, mined ones included")
             label_model, documents = _fit_label_model(texts, labels, voters)
 
-            sample = texts.withColumn("draw", draw(seed)).where(F.col("draw") * documents < max_training_rows)
-            sample = _with_labels(sample, labels)
+            sample = _with_labels(training_sample(texts, F.lit(max_training_rows / max(documents, 1)), seed), labels)
             columns = f"draw double, targets array<float>, {FEATURE_COLUMNS}"
             examples = scratch.store(map_texts(sample, partial(_examples, voters, label_model), columns))
             return cls(tuple(voters), label_model, fit_logistic(examples, FEATURES + 1 + len(voters), 1))
