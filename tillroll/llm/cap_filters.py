@@ -91,8 +91,9 @@ class FilterFamily:
             if met.mean() >= recall:
                 return cls(width, book_words, height, size, seed)
 
-    def codes(self) -> list[ProductCode]:
-        return [ProductCode.random(self.width, self.book_words, (self.seed, n)) for n in range(1, self.size + 1)]
+    def codes(self, part: slice = slice(None)) -> list[ProductCode]:
+        numbers = range(1, self.size + 1)[part]
+        return [ProductCode.random(self.width, self.book_words, (self.seed, number)) for number in numbers]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

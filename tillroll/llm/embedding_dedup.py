@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import from_lists, offsets_of, owners, ranges, scramble, to_lists, whole
 from tillroll.llm.batches import Columns, map_batches, map_groups
-from tillroll.llm.cap_filters import FilterFamily, directions
+from tillroll.llm.cap_filters import FILTERS_PER_VECTOR, FilterFamily, directions
 from tillroll.llm.components import connected_components, smallest_reachable
 from tillroll.llm.skew import TILE, in_tiles, join_hot
 from tillroll.llm.storage import Scratch, store
@@ -31,6 +31,7 @@ from tillroll.llm.storage import Scratch, store
 BLOCK_VECTORS = 1024
 
 _DECODED_PRODUCTS = 1 << 19  # vectors times codebook words, at a time
+_COMPONENTS_PER_POSTING = 3  # in one pass, whose postings then take about twice the disk of the vectors
 _ROUNDING_MARGIN = 1e-9
 _LINKS = "item bigint, first_id bigint, root bigint, links bigint"
 
@@ -48,10 +49,10 @@ def _usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _decoded(family: FilterFamily, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _decoded(family: FilterFamily, part: slice, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     codes, step = [], max(1, _DECODED_PRODUCTS // family.book_words)
     for rows in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
-        codes = codes or family.codes()
+        codes = codes or family.codes(part)
         vectors = _directions(rows["vector"])
         passed = [code.decode(vectors, family.height) for code in codes]
         row = np.concatenate([row for row, _ in passed])
@@ -61,14 +62,25 @@ def _decoded(family: FilterFamily, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield {"item": rows["item"], "filters": to_lists(keys[np.argsort(row)], offsets)}
 
 
-def _heads(items: DataFrame, family: FilterFamily, scratch: Scratch) -> DataFrame:
-    """For each item that shares a filter, the sorted heads of the filters that it shares."""
+def _join_on_filters(items: DataFrame, family: FilterFamily, part: slice, scratch: Scratch) -> DataFrame:
+    """``item`` and the ``head`` of each filter that it shares, under a ``part`` of the family's codes."""
     vectors = items.select("item", "vector", F.xxhash64("space").alias("space_key"))
-    decoded = scratch.store(map_batches(vectors, partial(_decoded, family), "item bigint, filters array<bigint>"))
-    postings = decoded.select("item", F.explode("filters").alias("filter"))
-    filters = postings.groupBy("filter").agg(F.min("item").alias("head"), F.count("*").alias("items"))
-    shared = scratch.store(filters.where(F.col("items") > 1).drop("items"))
-    return join_hot(postings, shared, "filter").groupBy("item").agg(F.array_sort(F.collect_set("head")).alias("heads"))
+    decoded = map_batches(vectors, partial(_decoded, family, part), "item bigint, filters array<bigint>")
+    with Scratch(items.sparkSession) as this_pass:
+        postings = this_pass.store(decoded).select("item", F.explode("filters").alias("filter"))
+        filters = postings.groupBy("filter").agg(F.min("item").alias("head"), F.count("*").alias("items"))
+        shared = this_pass.store(filters.where(F.col("items") > 1))
+        return scratch.store(join_hot(postings, shared, "filter", sizes="items").select("item", "head").distinct())
+
+
+def _heads(items: DataFrame, family: FilterFamily, scratch: Scratch) -> DataFrame:
+    """For each item that shares a filter, the sorted heads of the filters that it shares.
+
+    A short vector's postings outweigh it many times over, so the codes are joined in passes that each free their disk.
+    """
+    step = family.width // (_COMPONENTS_PER_POSTING * FILTERS_PER_VECTOR)
+    passes = [_join_on_filters(items, family, slice(n, n + step), scratch) for n in range(0, family.size, step)]
+    return reduce(DataFrame.union, passes).groupBy("item").agg(F.array_sort(F.collect_set("head")).alias("heads"))
 
 
 def _with_kin(listed: DataFrame, threshold: float) -> DataFrame:
