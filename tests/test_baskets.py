@@ -87,6 +87,12 @@ def test_a_hot_basket_is_found_and_gathered_apart_to_the_same_sets(spark):
     assert hot_baskets(lines.where("basket_id >= 0")) is None
 
 
+def test_many_lines_without_a_basket_take_no_basket_away(spark):
+    basket_id = F.when(F.col("id") % 3 > 0, F.col("id") % 500)
+    lines = spark.range(600_000).select(basket_id.alias("basket_id"), (F.col("id") % 2000).alias("item"))
+    assert basket_sets(lines, {"items": F.col("item")}, hot_baskets(lines)).count() == 500
+
+
 def test_a_basket_with_a_whole_range_is_not_paired_item_by_item(spark):
     """Its 200,000 items would make forty billion pairs."""
     whole_range = spark.range(200_000).select(F.lit("default").alias("basket_id"), F.col("id").alias("item"))

@@ -41,7 +41,7 @@ def basket_sets(lines: DataFrame, sets: Mapping[str, Column], is_hot: Column | N
 
 def hot_baskets(lines: DataFrame) -> Column | None:
     """The ``is_hot`` condition for `basket_sets`, from a probe of the lines; none if no basket is hot."""
-    hot = hot_keys(lines, "basket_id")
+    hot = hot_keys(lines.dropna(subset="basket_id"), "basket_id")
     return F.col("basket_id").isin(hot) if hot else None
 
 
