@@ -54,6 +54,11 @@ def test_customer_profiles_scan_the_lines_once(plan_of):
     assert columns_read(scan) == {"basket_id", "transaction_date", "customer_id", "product_id", "sales_amount"}
 
 
+def test_customer_segments_scan_the_lines_once(plan_of):
+    [scan] = scans(plan_of(customers.customer_segments), "pos_transactions")
+    assert {"basket_id", "customer_id", "quantity", "sales_amount"} <= columns_read(scan)
+
+
 def test_a_large_customer_master_is_salted_not_broadcast(plan_of, monkeypatch, session_settings):
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)

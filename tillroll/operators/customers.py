@@ -93,8 +93,8 @@ def customer_segments(
 ) -> DataFrame:
     """Buyers, visits and spend per segment, for several segmentations at once.
 
-    Lines are never repeated per segmentation. Buyers and spend come from one row per customer. A basket can span
-    customers, so visits come from one row per basket that lists the segments it touches.
+    Lines are read once and never repeated per segmentation. Buyers and spend come from one row per customer. A basket
+    can span customers, so visits come from one row per basket that lists the segments it touches.
     """
     check_names("segmentations", segmentations, SEGMENTATIONS)
     attributes = list(dict.fromkeys(column for name in segmentations for column in SEGMENTATIONS[name]))
@@ -106,21 +106,21 @@ def customer_segments(
         segment, subsegment, *_ = *map(F.col, SEGMENTATIONS[name]), F.lit(None).cast("string")
         return F.struct(F.lit(name).alias("segmentation"), segment.alias("segment"), subsegment.alias("subsegment"))
 
-    memberships = [membership(name) for name in segmentations]
-    buyers = (
-        lines.groupBy("customer_id")
-        .agg(M.sales().alias("sales_amount"), M.units().alias("quantity"))
-        .join(customers, "customer_id")
-        .select(F.inline(F.array(*memberships)), "customer_id", "sales_amount", "quantity")
-    )
-    visits = (
-        lookup(lines.select("customer_id", "basket_id").distinct(), customers, "customer_id", probe=lines)
-        .groupBy("basket_id")
-        .agg(F.concat(*map(F.collect_set, memberships)).alias("touched"))
-        .select(F.inline("touched"), "basket_id")
+    def of_buyers(column: str) -> Column:
+        return F.when(F.col("is_buyer"), F.col(column))
+
+    memberships, sums = [membership(name) for name in segmentations], ("sales_amount", "quantity")
+    parts = lines.groupingSets([["customer_id", "basket_id"], ["customer_id"]], "customer_id", "basket_id").agg(
+        (F.grouping("basket_id") == 1).alias("is_buyer"), *(F.sum(column).alias(column) for column in sums)
     )
     return (
-        buyers.unionByName(visits, allowMissingColumns=True)
+        lookup(parts, customers, "customer_id", probe=lines)
+        .groupBy("basket_id", of_buyers("customer_id").alias("customer_id"))
+        .agg(
+            F.concat(*map(F.collect_set, memberships)).alias("touched"),
+            *(F.sum(of_buyers(column)).alias(column) for column in sums),
+        )
+        .select(F.inline("touched"), "customer_id", "basket_id", *sums)
         .groupBy(keys)
         .agg(
             F.count("customer_id").alias("customer_count"),
