@@ -23,6 +23,10 @@ def laced(chance: random.Random, abuse: list[str], length: int = 60) -> str:
     return " ".join(parts)
 
 
+def mined_terms(spark, rows: list[tuple[str, bool]]) -> dict[str, set[str]]:
+    return {voter.name: set(voter.terms) for voter in mine_lexicons(frame(spark, rows, "text string, toxic boolean"))}
+
+
 def test_standard_voters_fire_on_their_own_signs_only():
     fired = {
         "You’re a total “IDIOT”.": {"insult", "personal attack"},
@@ -66,6 +70,27 @@ def test_mining_finds_the_abuse_and_not_the_other_words_of_a_much_copied_text(sp
     assert "bystander" not in mined["repeated likely words"]
 
 
+def test_mining_is_the_same_when_one_toxic_and_one_clean_text_each_fill_a_third_of_the_rows(spark):
+    chance = random.Random(0)
+    rows = [(laced(chance, chance.sample(NEW_ABUSE, 2)), True) for _ in range(40)]
+    rows += [(prose(chance, 200), False) for _ in range(260)]
+    copied = [(laced(chance, NEW_ABUSE * 40, 20_000), True), (laced(chance, ["zorfle"]), False)]
+    mined = mined_terms(spark, rows + copied * len(rows))
+    assert mined["telling words"] == set(NEW_ABUSE) and mined["telling stems"] == {"grum", "zorf"}
+    assert mined == mined_terms(spark, rows + copied)
+
+
+def test_mining_counts_contexts_exactly_however_many_there_are(spark):
+    uses = {"äöüßa": (7, 2), "b": (7, 3), "c": (70, 29), "d": (70, 30), "e": (700, 299), "f": (700, 300)}
+    rows = [("", True), ("...", False)] + [("w1 lone w2 lone w3 lone w4 lone", True)] * 2
+    for word, (contexts, clean) in uses.items():
+        rows += [(f"{number}{word} {word} {number}{word} {word}", True) for number in range(contexts)]
+        rows += [(f"{word} " * clean, False)]
+    mined = mined_terms(spark, rows)
+    assert mined["repeated likely words"] == {"äöüßa", "c", "e"}
+    assert mined["repeated likely stems"] == {"äöüß", "c", "e"}
+
+
 def test_without_labels_the_classifier_learns_from_voters_and_beyond_them(spark):
     chance = random.Random(0)
     known = ["idiot", "moron", "stupid", "trash", "bullshit"]

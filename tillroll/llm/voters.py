@@ -9,10 +9,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import owners, run_offsets, scramble, segment_sums
+from tillroll.llm.arrays import owners, run_offsets, segment_sums, whole
 from tillroll.llm.batches import Columns, map_texts
 from tillroll.llm.words import ALPHANUMERIC, Words, extended, folded
 
@@ -23,8 +23,6 @@ MAX_MINED_TERMS = 50_000
 MIN_CONTEXTS = 4
 MIN_PRECISION = 0.7
 
-_CONTEXT_BITS = 64
-
 
 class Reading:
     """A run of texts, lower-cased and split into hashed words and stems once for all voters."""
@@ -101,49 +99,58 @@ STANDARD_VOTERS = (
 )
 
 
-def _term_counts(docs: pa.RecordBatch) -> Columns:
-    """Per word and stem of some labelled texts: uses in clean ones, and uses, texts and contexts in toxic ones."""
-    reading = Reading(docs["text"])
-    toxic = docs["toxic"].to_numpy(zero_copy_only=False)[reading.owners]
-    before = np.where(np.diff(reading.owners, prepend=-1) == 0, np.roll(reading.word_hashes, 1), 0)
-    context = toxic * (np.uint64(1) << scramble(extended(before, reading.word_hashes)) % _CONTEXT_BITS)
-    parts = []
-    for stems, words in ((False, reading.words), (True, reading.stems)):
-        order = np.argsort(reading.terms(stems))
-        bounds = run_offsets(reading.terms(stems)[order])
-        in_toxic = np.sort((owners(bounds) * len(docs) + reading.owners[order])[toxic[order]])
-        toxic_uses = segment_sums(toxic[order], bounds)
-        counts = {
-            "stem": np.full(len(bounds) - 1, stems),
-            "term": words.strings(order[bounds[:-1]]),
-            "clean_uses": np.diff(bounds) - toxic_uses,
-            "toxic_uses": toxic_uses,
-            "toxic_texts": np.bincount(in_toxic[run_offsets(in_toxic)[:-1]] // len(docs), minlength=len(bounds) - 1),
-            "contexts": np.bitwise_or.reduceat(context[order], bounds[:-1]).view(np.int64),
-        }
-        parts.append(pa.record_batch(counts))
-    return {name: pa.concat_arrays([part[name] for part in parts]) for name in parts[0].column_names}
-
-
-def _distinct_contexts(mask: Column) -> Column:
-    """How many different contexts it takes to set this many bits; null once all are set."""
-    return -_CONTEXT_BITS * F.log(1 - F.bit_count(mask) / _CONTEXT_BITS)
+def _word_counts(docs: pa.RecordBatch) -> Columns:
+    """Two kinds of rows about the words of some labelled texts.
+
+    A row without a context holds a word's uses in clean texts and the range of the digests of its toxic ones. The
+    others each name one of its contexts: the hash of a word that it follows in a toxic text.
+    """
+    words = Words.of(folded(docs["text"]), ALPHANUMERIC)
+    hashes, text = words.hashes(), owners(words.offsets)
+    toxic, digests = docs["toxic"].to_numpy(zero_copy_only=False)[text], docs["digest"].to_numpy()[text]
+    order = np.argsort(hashes)
+    bounds, limits = run_offsets(hashes[order]), np.iinfo(np.int64)
+    counts = {
+        "word": words.strings(order[bounds[:-1]]),
+        "clean": segment_sums(~toxic[order], bounds),
+        "lowest": np.minimum.reduceat(np.where(toxic, digests, limits.max)[order], bounds[:-1]),
+        "highest": np.maximum.reduceat(np.where(toxic, digests, limits.min)[order], bounds[:-1]),
+    }
+    before = np.where(np.diff(text, prepend=-1) == 0, np.roll(hashes, 1), 0)
+    pairs = np.flatnonzero(toxic)[np.unique(extended(before, hashes)[toxic], return_index=True)[1]]
+    contexts = {"word": words.strings(pairs), "context": before[pairs].view(np.int64)}
+    rows = pa.concat_tables([pa.table(counts), pa.table(contexts)], promote_options="default")
+    return {name: whole(rows[name]) for name in rows.column_names}
+
+
+def _term_counts(labelled: DataFrame) -> DataFrame:
+    """The ``support`` and ``clean`` uses of each word and stem that at least two different toxic texts hold."""
+    texts = labelled.select("text", "toxic").distinct().withColumn("digest", F.xxhash64("text"))
+    totals = [F.sum("clean").alias("clean"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest")]
+    term = F.when(F.col("stem"), F.substring("word", 1, STEM_CHARACTERS)).otherwise(F.col("word"))
+    return (
+        map_texts(texts, _word_counts, "word string, context bigint, clean bigint, lowest bigint, highest bigint")
+        .groupBy("word", "context")
+        .agg(*totals)
+        .withColumn("stem", F.explode(F.lit([False, True])))
+        .groupBy("stem", term.alias("term"))
+        .agg(F.count("context").alias("support"), *totals)
+        .where(F.col("lowest") < F.col("highest"))
+        .select("stem", "term", "support", "clean")
+    )
 
 
 def mine_lexicons(labelled: DataFrame, max_terms: int = MAX_MINED_TERMS) -> list[Lexicon]:
     """Voters made of the words and stems that mark the ``toxic`` ones among all labelled texts, in any language.
 
-    A term's support is its number of uses in toxic texts after different words, so that a thousand copies of one
-    toxic text do not make all its words look toxic. The voters hold the ``max_terms`` best supported terms at most.
+    A word's support is the number of different words that it follows in toxic texts, and a stem's that of its words
+    together. Copies of a text count once, so they make neither its words look toxic nor the abuse it quotes look
+    clean. The voters hold the ``max_terms`` best supported terms at most.
     """
-    columns = "stem boolean, term string, clean_uses bigint, toxic_uses bigint, toxic_texts bigint, contexts bigint"
-    support = F.least(F.sum("toxic_uses"), _distinct_contexts(F.bit_or("contexts")))
+    precision = F.col("support") / (F.col("support") + F.col("clean") + 1)
     terms = (
-        map_texts(labelled.select("text", "toxic"), _term_counts, columns)
-        .groupBy("stem", "term")
-        .agg(support.alias("support"), F.sum("clean_uses").alias("clean"), F.sum("toxic_texts").alias("texts"))
-        .withColumn("precision", F.col("support") / (F.col("support") + F.col("clean") + 1))
-        .where((F.col("texts") > 1) & (F.col("support") >= MIN_CONTEXTS) & (F.col("precision") >= MIN_PRECISION))
+        _term_counts(labelled)
+        .where((F.col("support") >= MIN_CONTEXTS) & (precision >= MIN_PRECISION))
         .orderBy(F.desc("support"), "stem", "term")
         .head(max_terms)
     )
