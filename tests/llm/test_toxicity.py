@@ -42,6 +42,21 @@ def test_standard_voters_fire_on_their_own_signs_only():
     assert [{name for name in votes if votes[name][text]} for text in range(len(fired))] == list(fired.values())
 
 
+def test_the_densest_window_of_a_text_votes_and_never_reaches_into_the_next_text():
+    clean = ["rain"] * 20_000
+    dense = [" ".join(clean[:place] + ["idiot"] * 3 + clean[place:]) for place in (0, 511, 9999, 20_000)]
+    sparse = [("rain " * 400 + "idiot ") * 50, "rain " * 600 + "idiot idiot", "idiot idiot" + " rain" * 600]
+    repeated = next(voter for voter in STANDARD_VOTERS if voter.name == "repeated abuse")
+    assert repeated.votes(Reading(pa.array(dense + sparse))).tolist() == [True] * 4 + [False] * 3
+
+
+def test_passages_cover_a_long_text_in_its_own_wording():
+    parts = [f"İȺẞ日W{number}" for number in range(600)]
+    text, passages = Reading(pa.array(["“" + "😀! ".join(parts[:length]) for length in (0, 256, 600, 257)])).passages()
+    assert text.tolist() == [2, 2, 2, 2, 3, 3]
+    assert passages.to_pylist() == ["😀! ".join(parts[first : first + 256]) for first in (0, 128, 256, 344, 0, 1)]
+
+
 def test_the_label_model_learns_accuracies_and_correlations_without_labels():
     chance = np.random.default_rng(0)
     truth = chance.random(200_000) < 0.2
@@ -109,6 +124,19 @@ def test_without_labels_the_classifier_learns_from_voters_and_beyond_them(spark)
     assert scores[len(probes) :] == pytest.approx(scores[: len(probes)])
 
 
+def test_a_short_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
+    chance = random.Random(0)
+    kinds = [NEW_ABUSE, ["idiot", "moron", "stupid"]]
+    texts = [laced(chance, chance.sample(abuse, 2)) for abuse in kinds * 60] + [prose(chance, 60) for _ in range(800)]
+    labels = frame(spark, [(doc_id, int(doc_id < 120)) for doc_id in range(len(texts))], LABELS)
+    classifier = ToxicityClassifier.fit(frame(spark, enumerate(texts)), labels)
+
+    clean, passages = prose(chance, 20_000).split(), [laced(chance, abuse[:2], 30) for abuse in kinds]
+    probes = [clean] + [[*clean[:place], toxic, *clean[place:]] for toxic in passages for place in (0, 10_225, 20_000)]
+    scored = classifier.score(frame(spark, enumerate(map(" ".join, probes)))).orderBy("doc_id").collect()
+    assert [row["toxicity"] >= THRESHOLD for row in scored] == [False] + [True] * 6
+
+
 def test_held_out_documents_are_judged_without_their_labels(spark, tmp_path):
     chance = random.Random(1)
     toxic = {doc_id: doc_id % 8 == 0 for doc_id in range(1200)}

@@ -5,6 +5,7 @@
    (`label_model`), and turns each document's votes into a probability of being toxic.
 3. A linear classifier over words, stems and votes is trained on those probabilities. It also learns words that keep
    company with the voters' words, so it reaches texts on which no voter fires.
+4. It scores a long text as a whole and in overlapping passages, so that clean prose does not drown a toxic passage.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import to_lists
-from tillroll.llm.batches import Columns, annotate, map_texts, text_of
+from tillroll.llm.batches import Columns, annotate, map_texts, runs, text_of
 from tillroll.llm.label_model import LabelModel
 from tillroll.llm.linear import (
     FEATURE_BITS,
@@ -79,10 +80,16 @@ def _examples(voters: Sequence[Voter], label_model: LabelModel, docs: pa.RecordB
     }
 
 
+def _margins(voters: Sequence[Voter], weights: np.ndarray, reading: Reading) -> np.ndarray:
+    return _features(reading, _votes(voters, reading)).margins(weights)[:, 0]
+
+
 def _scores(voters: Sequence[Voter], weights: np.ndarray, texts: pa.Array) -> Columns:
     reading = Reading(texts)
-    margins = _features(reading, _votes(voters, reading)).margins(weights)
-    return {"toxicity": sigmoid(margins[:, 0]) * (reading.words.counts() > 0)}
+    margins, (text, passages) = _margins(voters, weights, reading), reading.passages()
+    for run in runs(passages):
+        np.maximum.at(margins, text[run], _margins(voters, weights, Reading(passages[run])))
+    return {"toxicity": sigmoid(margins) * (reading.words.counts() > 0)}
 
 
 @dataclass(frozen=True)
@@ -122,8 +129,9 @@ class ToxicityClassifier:
             return cls(tuple(voters), label_model, fit_logistic(examples, FEATURES + 1 + len(voters), 1))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with ``toxicity``, from 0 to 1, of each whole ``text``, which is the only input.
+        """``docs`` with ``toxicity``, from 0 to 1, of each ``text``, which is the only input.
 
+        That is the score of the whole text or of the worst of its `Reading.passages`, whichever is higher.
         A null or wordless text scores 0. Rows are independent, so repeated rows repeat and nothing is shuffled. An
         input column named ``toxicity`` is replaced.
         """

@@ -12,12 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import owners, run_offsets, segment_sums, whole
+from tillroll.llm.arrays import offsets_of, owners, ranges, run_offsets, segment_sums, whole
 from tillroll.llm.batches import Columns, map_texts
 from tillroll.llm.words import ALPHANUMERIC, Words, extended, folded
 
 STEM_CHARACTERS = 4
-DENSE = 0.004  # of a text's words: more than the odd mention in a long text
+DENSE = 0.004  # of a window's words: more than the odd mention in a long text
+WINDOW_WORDS = 512  # a text's densest window casts its vote, for which two stray words are too few
+PASSAGE_WORDS = 256  # scored like a text of their own, in which one stray word is not dense
 
 MAX_MINED_TERMS = 50_000
 MIN_CONTEXTS = 4
@@ -37,11 +39,30 @@ class Reading:
     def terms(self, stems: bool) -> np.ndarray:
         return self.stem_hashes if stems else self.word_hashes
 
+    def passages(self) -> tuple[np.ndarray, pa.Array]:
+        """The text numbers and wording of passages of `PASSAGE_WORDS` words that cover each longer text.
+
+        They overlap by half, and a text's last one reaches back to be as long as the others.
+        """
+        words, step = self.words, PASSAGE_WORDS // 2
+        spare = words.counts() - PASSAGE_WORDS
+        counts = np.where(spare > 0, -(-spare // step) + 1, 0)
+        text = owners(offsets_of(counts))
+        first = words.offsets[text] + np.minimum(step * ranges(0, counts), spare[text])
+        # Folding keeps the number of characters, but not that of bytes.
+        trailing = np.flatnonzero(words.data >> 6 == 2)
+        places = np.stack([words.text_starts[text], words.starts[first], words.ends[first + PASSAGE_WORDS - 1]])
+        origins, starts, ends = places - np.searchsorted(trailing, places)
+        long = {number: self.texts[number].as_py() for number in np.flatnonzero(counts)}
+        cut = [long[number][start:end] for number, start, end in zip(text, starts - origins, ends - origins)]
+        return text, pa.array(cut, pa.string())
+
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Fires if at least ``min_hits`` words, and ``min_share`` of all, are ``terms``, or with ``stems`` start so.
+    """Fires if at least ``min_hits`` words of a window, and ``min_share``, are ``terms``, or with ``stems`` start so.
 
+    Every run of `WINDOW_WORDS` words is a window, as is the whole of a shorter text.
     ``trust``, a first guess at the share of toxic texts among those it fires on, only starts the label model off.
     """
 
@@ -57,9 +78,11 @@ class Lexicon:
         return pa.array(Reading(pa.array(self.terms, pa.string())).terms(self.stems))
 
     def votes(self, reading: Reading) -> np.ndarray:
-        listed = pc.is_in(reading.terms(self.stems), self._hashes).to_numpy(zero_copy_only=False)
-        hits = np.bincount(reading.owners[listed], minlength=len(reading.texts))
-        return hits >= np.maximum(self.min_hits, self.min_share * reading.words.counts())
+        listed = np.flatnonzero(pc.is_in(reading.terms(self.stems), self._hashes).to_numpy(zero_copy_only=False))
+        text, hits = reading.owners[listed], np.zeros(len(reading.texts), np.int64)
+        ends = np.minimum(listed + WINDOW_WORDS, reading.words.offsets[text + 1])
+        np.maximum.at(hits, text, np.searchsorted(listed, ends) - np.arange(len(listed)))
+        return hits >= np.maximum(self.min_hits, self.min_share * np.minimum(reading.words.counts(), WINDOW_WORDS))
 
 
 @dataclass(frozen=True)
