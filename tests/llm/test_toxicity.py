@@ -106,6 +106,17 @@ def test_mining_counts_contexts_exactly_however_many_there_are(spark):
     assert mined["repeated likely stems"] == {"äöüß", "c", "e"}
 
 
+def test_more_mined_terms_than_allowed_are_refused_and_not_left_out(spark):
+    rows = [(number, f"w{number} {NEW_ABUSE[number % 3]}", True) for number in range(12)]
+    docs = frame(spark, rows, "doc_id bigint, text string, toxic boolean")
+    mined = {voter.name: set(voter.terms) for voter in mine_lexicons(docs, max_terms=5)}
+    assert mined["repeated likely words"] == set(NEW_ABUSE) and mined["repeated likely stems"] == {"grum", "zorf"}
+    with pytest.raises(ValueError, match="more than 4 words and stems"):
+        mine_lexicons(docs, max_terms=4)
+    with pytest.raises(ValueError, match="more than 4 words and stems"):
+        ToxicityClassifier.fit(docs, docs, max_terms=4)
+
+
 def test_without_labels_the_classifier_learns_from_voters_and_beyond_them(spark):
     chance = random.Random(0)
     known = ["idiot", "moron", "stupid", "trash", "bullshit"]

@@ -32,7 +32,7 @@ from tillroll.llm.linear import (
     training_sample,
 )
 from tillroll.llm.storage import Scratch
-from tillroll.llm.voters import STANDARD_VOTERS, Reading, Voter, mine_lexicons
+from tillroll.llm.voters import MAX_MINED_TERMS, STANDARD_VOTERS, Reading, Voter, mine_lexicons
 from tillroll.operators.joins import lookup
 
 MAX_VOTERS = 20  # bounds the patterns of votes that the label model is given
@@ -106,19 +106,21 @@ class ToxicityClassifier:
         voters: Sequence[Voter] = STANDARD_VOTERS,
         max_training_rows: int = 20_000,
         seed: int = 0,
+        max_terms: int = MAX_MINED_TERMS,
     ) -> ToxicityClassifier:
         """Learn from the ``text`` of ``docs`` and, if given, ``labels``: ``toxic`` as 0 or 1 for some ``doc_id``.
 
         Mining reads all labelled documents and the label model all documents. Only the linear classifier sees a
         sample, of about ``max_training_rows`` whole texts at most, a repeated row once. A null label is none, labels
-        of unknown documents are ignored, and of an id's conflicting labels toxic wins.
+        of unknown documents are ignored, and of an id's conflicting labels toxic wins. If mining finds more than
+        ``max_terms`` words and stems, it raises `ValueError` rather than leave some out.
         """
         texts = docs.select("doc_id", text_of().alias("text"))
         with Scratch(docs.sparkSession) as scratch:
             if labels is not None:
                 labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
                 labels = scratch.store(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-                voters = [*voters, *mine_lexicons(lookup(texts, labels, "doc_id"))]
+                voters = [*voters, *mine_lexicons(lookup(texts, labels, "doc_id"), max_terms)]
             if not 0 < len(voters) <= MAX_VOTERS:
                 raise ValueError(f"there must be 1 to {MAX_VOTERS} voters, mined ones included")
             label_model, documents = _fit_label_model(texts, labels, voters)

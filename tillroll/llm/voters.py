@@ -168,15 +168,17 @@ def mine_lexicons(labelled: DataFrame, max_terms: int = MAX_MINED_TERMS) -> list
 
     A word's support is the number of different words that it follows in toxic texts, and a stem's that of its words
     together. Copies of a text count once, so they make neither its words look toxic nor the abuse it quotes look
-    clean. The voters hold the ``max_terms`` best supported terms at most.
+    clean. The voters hold every term that qualifies and go to every task, so more than ``max_terms`` are refused.
     """
     precision = F.col("support") / (F.col("support") + F.col("clean") + 1)
     terms = (
         _term_counts(labelled)
         .where((F.col("support") >= MIN_CONTEXTS) & (precision >= MIN_PRECISION))
         .orderBy(F.desc("support"), "stem", "term")
-        .head(max_terms)
+        .head(max_terms + 1)
     )
+    if len(terms) > max_terms:
+        raise ValueError(f"more than {max_terms} words and stems mark the toxic texts; pass a larger `max_terms`")
     voters = []
     for stems, kind in ((False, "words"), (True, "stems")):
         likely = [row["term"] for row in terms if row["stem"] == stems]
