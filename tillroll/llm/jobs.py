@@ -1,8 +1,9 @@
 """Each corpus operator as a job over a data folder, with the settings of the training corpus.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``embeddings`` (vec_id,
-embedding, label) and ``pages`` (page_id, url) as Parquet. Jobs that learn hold out a part of the documents, chosen by
-the CRC-32 of the id so that any other tool can find the same part, and mark it in their result.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic, quality), ``embeddings``
+(vec_id, embedding, label), ``pages`` (page_id, url), ``conversations`` (conv_id, turn, role, text) and ``benchmark``
+(item_id, text) as Parquet. Jobs that learn hold out a part of the documents, chosen by the CRC-32 of the id so that any
+other tool can find the same part, and mark it in their result.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm import quality
 from tillroll.llm.embedding_dedup import link_embeddings
 from tillroll.llm.language_id import LanguageIdentifier
 from tillroll.llm.language_model import score_documents
@@ -20,6 +22,8 @@ from tillroll.llm.licenses import scan_licenses
 from tillroll.llm.minhash import find_near_duplicates
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.packing import SEQUENCE_LENGTH, pack
+from tillroll.llm.prefix_trie import build_prefix_trie
+from tillroll.llm.ranked_search import rank_documents
 from tillroll.llm.signatures import MinHash
 from tillroll.llm.tokenizing import cut_into_pieces
 from tillroll.llm.toxicity import THRESHOLD, ToxicityClassifier
@@ -153,3 +157,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = THRES
     score = F.col("toxicity")
     predicted = (score >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with its last turn, its members and the words that it saves."""
+    turns = read(spark, data_dir, "conversations")
+    return build_prefix_trie(turns).with_turns(turns)
+
+
+def quality_scores(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = quality.THRESHOLD,
+    max_positives: int = quality.MAX_POSITIVES,
+) -> DataFrame:
+    """Each document's quality, learned from all texts and from the good labels of four fifths of the documents."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(0, 5)
+    trusted = read(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    scored = quality.QualityClassifier.fit(docs, trusted, max_positives).score(docs)
+    score = F.col("quality_score")
+    predicted = (score >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """The documents that best match each benchmark item by BM25: where to look for leaks into the training data."""
+    return rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), limit)
