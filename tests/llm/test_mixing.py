@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import frame, with_clashing_columns, words
 from tests.plans import only_scalable_plans
-from tillroll.llm import jobs
+from tillroll.llm import jobs, mixing
 from tillroll.llm.apportionment import capped_shares, sainte_lague
 from tillroll.llm.mixing import mix_sources
 
@@ -97,3 +97,17 @@ def test_applying_a_mix_repeats_whole_rows(spark):
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     mix = mix_sources(frame(spark, rows), [1])
     assert mix.documents.collect() == [(1, "s", 0, 0, 0.0, 0)] * len(rows)
+
+
+def test_a_given_block_size_is_kept_unless_more_seats_are_asked_for(spark):
+    docs = frame(spark, [(1, "word " * 200_000, None, "long"), *((n, "two words", None, "short") for n in range(2, 500))])
+    kept, fitted = (mix_sources(docs, [1], 0.004, block_words=100, min_seats=seats) for seats in (0, 200))
+    assert (kept.block_words, fitted.block_words) == (100, 2)
+    assert [row.seats for row in kept.sources.collect()] == [4, 4]
+    assert kept.documents.where("doc_id = 1").select("size", "taken").first() == (200_000, 400)
+
+
+def test_too_many_sources_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
+    with pytest.raises(ValueError, match="more than 2 values"):
+        mix_sources(frame(spark, [(n, "text", None, f"source {n}") for n in range(3)]), [1])

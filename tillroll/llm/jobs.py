@@ -32,6 +32,7 @@ from tillroll.llm.url_filters import ALLOW, BLOCK, Rule, filter_urls, rule_table
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
+MIN_SEATS = 1000  # per source on average; blocks are made smaller until there are that many
 
 SITE_PRIORITY = 1
 SITE_RULES = (
@@ -144,10 +145,14 @@ def source_mix(
     share: float = MIX_SHARE,
     max_repeats: int = MAX_REPEATS,
     seed: int = 0,
+    block_words: int = 1024,
+    min_seats: int = MIN_SEATS,
 ) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's size and target."""
-    mix = mix_sources(read(spark, data_dir, "documents"), weights, share, max_repeats, seed=seed)
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+    docs = read(spark, data_dir, "documents")
+    mix = mix_sources(docs, weights, share, max_repeats, block_words, seed=seed, min_seats=min_seats)
+    used = F.lit(mix.block_words).alias("block_words")
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", used)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:

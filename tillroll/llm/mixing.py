@@ -27,7 +27,6 @@ from tillroll.llm.storage import store
 from tillroll.session import small_table
 
 MAX_SOURCES = 100_000
-MIN_SEATS_PER_SOURCE = 1000  # on average; a small mix gets smaller blocks, which keeps it as close to its targets
 
 _SOURCES = """source string, party int, source_size bigint, weight double, target double, blocks bigint, votes double,
     seats bigint"""
@@ -41,12 +40,14 @@ class Mix:
     - ``quotas``: per ``shard`` and ``source``, the number of blocks.
     - ``spans``: per ``shard``, the ``words`` of a ``doc_id`` from ``first_word`` on, once for each time it is taken.
     - ``documents``: per document its ``size``, its source's size and target, and the words ``taken`` in all.
+    - ``block_words``: the size of a block.
     """
 
     sources: DataFrame
     quotas: DataFrame
     spans: DataFrame
     documents: DataFrame
+    block_words: int
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, each as often as the mix takes its middle word, so that no text is cut."""
@@ -67,6 +68,7 @@ def _planned(
     share: float,
     max_repeats: int,
     block_words: int,
+    min_seats: int,
 ) -> tuple[list[dict], int]:
     """A record per source, and the size of a block."""
     names = sorted(sizes, key=lambda name: (name is None, name))
@@ -76,7 +78,8 @@ def _planned(
         raise ValueError("a mix needs weights and a share of at least 0, and repeats and blocks of at least 1")
     caps = [Fraction(max_repeats * sizes[name]) for name in names]
     targets = capped_shares(Fraction(str(share)) * sum(sizes.values()), given, caps)
-    block_words = max(1, min(block_words, sum(targets) // (MIN_SEATS_PER_SOURCE * max(len(names), 1))))
+    if min_seats:
+        block_words = max(1, min(block_words, sum(targets) // (min_seats * max(len(names), 1))))
 
     # A target counts in the source's own blocks, of which the last is short. A capped source thus wins all it can fill.
     blocks = [-(-sizes[name] // block_words) for name in names]
@@ -138,6 +141,7 @@ def mix_sources(
     block_words: int = 1024,
     shard_words: int = 1 << 24,
     seed: int = 0,
+    min_seats: int = 0,
 ) -> Mix:
     """Take ``share`` times the corpus's words from its sources by weight, but no word more than ``max_repeats`` times.
 
@@ -145,6 +149,9 @@ def mix_sources(
     code-point order, null last. What a source cannot give is shared among the others by weight. A source's words
     taken are within two blocks of its target. The same seed gives the same mix, however the input is partitioned.
 
+    Blocks have ``block_words`` words. Only with ``min_seats`` are they made smaller where a mix would otherwise give
+    its sources fewer seats than that on average, which keeps a small mix as close to its targets as a large one.
+
     A document's size is the number of its words between ASCII white space; a null or empty text has none and is never
     taken. Null is a source like any other. Rows that repeat a ``doc_id`` and ``source``, null or not, are parts of one
     document: their sizes add up and they are taken together. Other columns are ignored. More than `MAX_SOURCES`
@@ -158,7 +165,7 @@ def mix_sources(
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"source has more than {MAX_SOURCES} values")
 
-    plan, block_words = _planned(sizes, weights, share, max_repeats, block_words)
+    plan, block_words = _planned(sizes, weights, share, max_repeats, block_words, min_seats)
     sources = small_table(spark, plan, _SOURCES)
     votes, seats = [source["votes"] for source in plan], sum(source["seats"] for source in plan)
     quotas = _quotas(spark, votes, seats, max(1, shard_words // block_words)).join(F.broadcast(sources), "party")
@@ -173,4 +180,5 @@ def mix_sources(
         quotas.select("shard", "source", "quota"),
         spans,
         documents.select("doc_id", "source", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")),
+        block_words,
     )

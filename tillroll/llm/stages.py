@@ -1,7 +1,8 @@
 """The steps from raw documents to packed training sequences.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-rows of their input unchanged, whatever columns those have; an empty input gives an empty result.
+rows of their input unchanged, whatever columns those have; an empty input gives an empty result. Texts of any length are
+judged whole.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.jobs import MAX_REPEATS, MIX_SHARE, SOURCE_WEIGHTS, packing_manifest, read
+from tillroll.llm.jobs import MAX_REPEATS, MIN_SEATS, MIX_SHARE, SOURCE_WEIGHTS, packing_manifest, read
 from tillroll.llm.language_id import LanguageIdentifier
 from tillroll.llm.minhash import drop_near_duplicates
 from tillroll.llm.mixing import mix_sources
@@ -38,7 +39,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages stated in ``lang``, whichever their own states.
 
-    Texts without a letter go, null ones too. If no row states a language, nothing can be judged and all stay.
+    Texts without a letter go, null ones too. If no row states a language, nothing can be judged and all stay. A
+    text that ties between two languages is not clear, and repeated rows share one fate.
     """
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.languages:
@@ -52,8 +54,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents so that the sources have their weights. Wordless texts go."""
-    return mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS).apply(docs)
+    """Leave out or repeat whole documents so that the sources have their weights. Wordless texts go.
+
+    Repeated rows are taken together, and a tie for a block goes to the earlier source.
+    """
+    return mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS, min_seats=MIN_SEATS).apply(docs)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
