@@ -1,12 +1,13 @@
 """Fingerprints that add up: a homomorphic hash of a text's multiset of paragraphs.
 
-Each paragraph is hashed to a wide vector of 16-bit lanes, and a fingerprint is the lane-wise sum modulo 2**16 (Bellare
+Each paragraph is hashed to a wide vector of 32-bit lanes, and a fingerprint is the lane-wise sum modulo 2**32 (Bellare
 and Micciancio, 1997). Sums ignore order and can be undone, so inserting or deleting a paragraph costs one addition or
 subtraction, and the fingerprint of a shard or a whole corpus is the sum of its documents' fingerprints.
 
 The first `IDENTITY_LANES` come from SHAKE-128 of the paragraph's exact bytes and decide equality. They guard against
 accidents, not against a forger. The other lanes count the paragraph's word triples with hashed signs, so that the
-angle between two fingerprints shows how much wording their texts share.
+angle between two fingerprints shows how much wording their texts share. Equality holds until a paragraph repeats
+2**32 times, and likeness until a word triple repeats 2**31 times, which no single text is long enough for.
 
 A paragraph is a line without the ASCII white space around it; blank lines are none.
 """
@@ -26,22 +27,22 @@ from tillroll.llm.arrays import from_binary, offsets_of, segment_sums, to_binary
 from tillroll.llm.batches import Columns, describe_texts
 from tillroll.llm.words import Words, shingles
 
-IDENTITY_LANES = 64
+IDENTITY_LANES = 32
 WORDING_LANES = 128
 LANES = IDENTITY_LANES + WORDING_LANES
-MODULUS = 1 << 16
+MODULUS = 1 << 32
 
-_LANE = np.dtype(">u2")
+_LANE = np.dtype(">i4")
 
 
 def _packed(lanes: np.ndarray) -> pa.Array:
-    return to_binary((lanes % MODULUS).astype(_LANE).ravel(), LANES * np.arange(len(lanes) + 1))
+    return to_binary(lanes.astype(_LANE).ravel(), LANES * np.arange(len(lanes) + 1))
 
 
 def _lanes(fingerprints: pa.Array) -> np.ndarray:
     """One row per fingerprint; null stands for the empty text."""
     values, _ = from_binary(fingerprints.fill_null(bytes(LANES * _LANE.itemsize)), _LANE)
-    return values.astype(np.int32).reshape(len(fingerprints), LANES)
+    return values.astype(np.int64).reshape(len(fingerprints), LANES)
 
 
 def _fingerprints(texts: pa.Array) -> Columns:
@@ -85,7 +86,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     @F.arrow_udf("double")
     def cosine(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         sides = _lanes(firsts), _lanes(seconds)
-        one, other = (side[:, IDENTITY_LANES:].astype(np.int16).astype(np.float64) for side in sides)
+        one, other = (side[:, IDENTITY_LANES:].astype(np.float64) for side in sides)
         lengths = np.sqrt(np.vecdot(one, one) * np.vecdot(other, other))
         estimate = (np.vecdot(one, other) / np.maximum(lengths, 1)).clip(0, 1)
         return pa.array(np.where(np.equal(*sides).all(axis=1), 1.0, estimate))
@@ -107,13 +108,13 @@ def sum_fingerprints(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Lanes are summed before the shuffle, so a group of any size costs one row per task. Null keys form a group.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<bigint>")
     def unpacked(fingerprints: pa.Array) -> pa.Array:
         return to_lists(_lanes(fingerprints).ravel(), LANES * np.arange(len(fingerprints) + 1))
 
     sums = F.array(*(F.sum(F.col("fingerprint")[lane]) for lane in range(LANES)))
     totals = rows.select(*by, unpacked("fingerprint").alias("fingerprint")).groupBy(*by).agg(sums.alias("fingerprint"))
-    digits = F.transform("fingerprint", lambda total: F.lpad(F.hex(F.coalesce(total, F.lit(0)) % MODULUS), 4, "0"))
+    digits = F.transform("fingerprint", lambda total: F.lpad(F.hex(F.pmod(F.zeroifnull(total), MODULUS)), 8, "0"))
     return totals.withColumn("fingerprint", F.unhex(F.array_join(digits, "")))
 
 
