@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_table, run_sql
 from tests.llm.corpus import components, edited, frame, prose, with_clashing_columns, words
-from tillroll.llm import jobs, skew, sql
+from tillroll.llm import jobs, minhash, skew, sql
 from tillroll.llm.minhash import drop_near_duplicates, find_near_duplicates
 from tillroll.llm.signatures import MinHash, PostingLists
 from tillroll.operators import joins
@@ -23,13 +23,13 @@ def numbered(first: int, end: int) -> str:
 
 
 def test_signatures_collide_as_often_as_sets_overlap():
-    minhash = MinHash(shingle_words=1)
+    signer = MinHash(shingle_words=1)
     pairs = [numbered(start, start + size) for start in range(0, 40_000, 100) for size in (80, 100)]
-    keys = minhash.posting_keys(minhash.shingle_sets(pa.array(pairs)))
+    keys = signer.posting_keys(signer.shingle_sets(pa.array(pairs)))
     collisions = (keys[::2] == keys[1::2]).sum(axis=1)
     assert collisions.mean() == pytest.approx(0.8 * 128, abs=1)
     assert collisions.std() == pytest.approx((128 * 0.8 * 0.2) ** 0.5, rel=0.15)
-    assert collisions.min() > minhash.min_matches == 79
+    assert collisions.min() > signer.min_matches == 79
 
 
 @pytest.mark.parametrize("needed", [1, 6, 9, 16])
@@ -79,3 +79,27 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [row["doc_id"] for row in kept.orderBy("doc_id").collect()] == [None, None, 1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("own_words", [(50, 50), (8, 70)], ids=["all_too_far", "some_close"])
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch, own_words):
+    chance, template = random.Random(2), numbered(0, 250)
+    texts = [f"{template} {numbered(1000 * n, 1000 * n + chance.randint(*own_words))}" for n in range(1, 161)]
+    texts += [edited(chance, text, 2) for text in texts[:10]]
+    tiled, in_tiles = [], skew.in_tiles
+
+    def counting(members, *settings):
+        tiled.append(members.select("doc_id").distinct().count())
+        return in_tiles(members, *settings)
+
+    monkeypatch.setattr(minhash, "in_tiles", counting)
+    found = find_near_duplicates(frame(spark, enumerate(texts)), block_bytes=10_000).collect()
+    sets = [shingle_set(text) for text in texts]
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert {row.doc_id: row.component_id for row in found} == components(range(len(texts)), links)
+    assert own_words != (50, 50) or tiled[0] < len(texts) / 3
+
+
+def test_an_empty_table_has_no_duplicates(spark):
+    assert find_near_duplicates(frame(spark, [])).count() == drop_near_duplicates(frame(spark, [])).count() == 0

@@ -8,7 +8,8 @@
    lists with one head become one group.
 4. Groups are joined in tiles of bounded size (`signatures`): collisions are counted by prefix and skip merging, and
    pairs above the match threshold are confirmed on their full sets. First every member meets its head, which connects
-   most of a crowd of copies. Then everyone who is still apart meets everyone else, so no link is lost.
+   most of a crowd of copies. Then everyone who is still apart meets everyone else, so no link is lost. Where those are
+   many, as with pages of one template, an exact bound first sends home the members who cannot reach anyone.
 
 Tiles emit spanning links, never all pairs, and the components are found across the cluster.
 """
@@ -32,7 +33,9 @@ from tillroll.llm.storage import Scratch, store
 from tillroll.operators.joins import lookup
 
 BLOCK_BYTES = 1 << 20
+CROWDED_BLOCKS = 2  # of members who are still apart; beyond that, bounding their overlap is cheaper than tiling them
 
+_ROUNDING = 0.01  # of a shingle, in favour of a link right at the threshold
 _SIGNATURE_BYTES = 1024  # what a document weighs in a tile beside its text
 
 
@@ -99,6 +102,46 @@ def _head_tiles(members: DataFrame, block_bytes: int, scratch: Scratch) -> DataF
     )
 
 
+def _shingle_rows(minhash: MinHash, docs: pa.RecordBatch) -> Columns:
+    """A row per text and shingle. The text's key is added as one more shingle, so that each has one of its own."""
+    keys, sets = docs["text_key"].to_numpy(), minhash.shingle_sets(docs["text"])
+    sizes = np.array([len(hashes) for hashes in sets])
+    text = np.append(np.repeat(np.arange(len(sets)), sizes), np.arange(len(sets)))
+    shingles = np.append(np.concatenate(sets).view(np.int64), keys)
+    return {"text_key": keys[text], "size": sizes[text], "shingle": shingles}
+
+
+def _within_reach(
+    members: DataFrame, listed: DataFrame, minhash: MinHash, block_bytes: int, scratch: Scratch
+) -> DataFrame:
+    """The ``members``, without those of crowded groups who provably link with nobody there.
+
+    A shingle that no other member has is in no overlap. A similarity of ``t`` needs an overlap of ``t / (1 + t)`` of
+    both sizes together, so the rest of a text's shingles give the ``room``: the largest set that it can still reach.
+    """
+    kins = members.groupBy("head", "kin").agg(F.sum("weight").alias("weight"))
+    apart = kins.groupBy("head").agg((F.sum("weight") - F.max("weight")).alias("apart"))
+    crowded = scratch.store(apart.where(F.col("apart") > CROWDED_BLOCKS * block_bytes).select("head"))
+    if crowded.isEmpty():
+        return members
+    key, threshold = F.xxhash64("doc_id", "text").alias("text_key"), minhash.threshold
+    suspects = scratch.store(lookup(members.select("head", key), crowded, "head"))
+    texts = lookup(listed.select(key, "text"), suspects.select("text_key").distinct(), "text_key")
+    shingles = map_texts(texts, partial(_shingle_rows, minhash), "text_key bigint, size bigint, shingle bigint")
+    holders = [F.count("*").alias("holders"), F.max("text_key").alias("text_key"), F.max("size").alias("size")]
+    private = shingles.groupBy("shingle").agg(*holders).where("holders = 1").groupBy("text_key", "size").count()
+    room = (F.col("size") + 1 - F.col("count")) * (1 + threshold) / threshold - F.col("size") + _ROUNDING
+    rooms = scratch.store(suspects.join(private.withColumn("room", room), "text_key"))
+
+    able = F.col("room") >= threshold * F.col("size")
+    best = rooms.where(able).groupBy("head").agg(F.min("size").alias("smallest"), F.max("room").alias("roomiest"))
+    reaches = able & (F.col("room") >= F.col("smallest")) & (F.col("size") <= F.col("roomiest"))
+    hopeless = lookup(rooms, scratch.store(best), "head", "left").where(~reaches.eqNullSafe(True))
+    hopeless = scratch.store(hopeless.select(F.struct("head", "text_key").alias("member"), F.lit(True).alias("leaves")))
+    keyed = members.withColumn("member", F.struct("head", key))
+    return lookup(keyed, hopeless, "member", "left").where(F.col("leaves").isNull()).select(members.columns)
+
+
 def _near_copies(
     groups: DataFrame, texts: DataFrame, minhash: MinHash, block_bytes: int, scratch: Scratch
 ) -> DataFrame:
@@ -113,7 +156,8 @@ def _near_copies(
     others = listed.join(with_heads, F.col("doc_id") == F.col("node"), "left").select(
         F.explode("heads").alias("head"), "doc_id", "text", "weight", F.coalesce("root", "doc_id").alias("kin")
     )
-    tiles = in_tiles(others.where(F.col("doc_id") != F.col("head")), "doc_id", block_bytes, scratch)
+    others = _within_reach(others.where(F.col("doc_id") != F.col("head")), listed, minhash, block_bytes, scratch)
+    tiles = in_tiles(others, "doc_id", block_bytes, scratch)
     return with_heads.union(joined(tiles))
 
 
