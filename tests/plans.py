@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -56,3 +57,30 @@ def largest_task_share(rows: DataFrame) -> float:
     """The share of ``rows`` that comes out of the busiest task."""
     tasks = Counter(rows.select(F.spark_partition_id().alias("task")).toArrow()["task"].to_pylist())
     return max(tasks.values()) / tasks.total()
+
+
+def _steps(step) -> Iterator:
+    if step.nodeName() == "AdaptiveSparkPlan":
+        yield from _steps(step.executedPlan())
+    elif step.nodeName().endswith("QueryStage"):
+        yield from _steps(step.plan())
+    else:
+        yield step
+        for child in range(step.children().size()):
+            yield from _steps(step.children().apply(child))
+
+
+def measured(rows: DataFrame, step: str, metric: str) -> int:
+    """Run ``rows``, and add up one of Spark's metrics over the plan's steps whose description starts like ``step``."""
+    rows.collect()
+    steps = _steps(rows._jdf.queryExecution().executedPlan())
+    return sum(each.metrics().apply(metric).value() for each in steps if each.nodeName().startswith(step))
+
+
+def rows_read(rows: DataFrame) -> int:
+    """The rows that Parquet's reader could not skip."""
+    return measured(rows, "Scan parquet", "numOutputRows")
+
+
+def bytes_shuffled(rows: DataFrame) -> int:
+    return measured(rows, "Exchange", "shuffleBytesWritten")

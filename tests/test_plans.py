@@ -35,7 +35,7 @@ def test_jobs_without_a_statement_scale_too(spark, data_root, job):
         (catalog.filter_sales, "customer_master", "EqualTo(gender,F)"),
         (catalog.lookup_transactions, "pos_transactions", "EqualTo(basket_id,B000000007)"),
         (inventory.days_to_stockout, "pos_transactions", "GreaterThanOrEqual(transaction_date,2026-08-31)"),
-        (sales.daily_sales, "pos_transactions", "GreaterThanOrEqual(transaction_date,ScalarSubquery"),
+        (sales.daily_sales, "pos_transactions", "GreaterThanOrEqual(transaction_date,2026-08-31)"),
         (inventory.inventory_status_counts, "inventory", "EqualTo(inventory_date,ScalarSubquery"),
         (monitoring.monitor_performance, "prediction_log", "LessThan(prediction_timestamp,2026-10-01T00:00)"),
     ],

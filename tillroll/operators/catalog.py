@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.ratios import percent
 from tillroll.operators.scope import Scope, customer_lines
+from tillroll.session import small_table
+from tillroll.sources.keyed_files import with_keys
 from tillroll.sources.mart import Mart
+from tillroll.sources.workspace import checkpoint
 
 CUSTOMER_FILTERS = ["gender", "age_group", "prefecture", "membership_tier", "occupation"]
 PRODUCT_FILTERS = ["category_large", "category_medium", "manufacturer_name"]
 
 
-def date_range(lines: DataFrame) -> DataFrame:
+def date_range(mart: Mart) -> DataFrame:
     """One row: the first and the last day with sales."""
-    return lines.agg(F.min("transaction_date").alias("min_date"), F.max("transaction_date").alias("max_date"))
+    first, last = mart.sales_dates
+    return small_table(mart.spark, [{"min_date": first, "max_date": last}], "min_date date, max_date date")
 
 
 def filter_options(mart: Mart) -> DataFrame:
@@ -28,7 +32,7 @@ def filter_options(mart: Mart) -> DataFrame:
         values(mart.customers, CUSTOMER_FILTERS)
         .union(values(mart.products, PRODUCT_FILTERS))
         .union(values(mart.stores, ["store_id"]))
-        .union(values(date_range(mart.lines), ["min_date", "max_date"]))
+        .union(values(date_range(mart), ["min_date", "max_date"]))
     )
     return options.dropna().distinct().orderBy("attribute", "value")
 
@@ -83,3 +87,12 @@ def lookup_transactions(lines: DataFrame, basket_id: str | None = None, transact
     return found.hint("rebalance").orderBy(
         "lookup", F.desc("transaction_date"), F.desc("transaction_time"), "transaction_id"
     )
+
+
+def receipts(lines: DataFrame, line_ids: DataFrame) -> DataFrame:
+    """Every line of the receipts on which one of the ``transaction_id`` values of ``line_ids`` stands.
+
+    Both steps look their keys up instead of scanning the history, where its files are keyed.
+    """
+    baskets = checkpoint(with_keys(lines, line_ids, "transaction_id").select("basket_id").distinct())
+    return with_keys(lines, baskets, "basket_id")

@@ -56,7 +56,7 @@ def load_tables(landing: Landing, workspace: Workspace, layouts: Sequence[Layout
 
     def load(layout: Layout) -> DataFrame:
         checked = caches.enter_context(validated(records(landing.lines(layout)).drop("file_name"), layout))
-        workspace.table(layout.name, layout.partition_by).replace(accepted(checked, layout))
+        workspace.table_for(layout).replace(accepted(checked, layout))
         return rejected(with_file_name(checked), layout)
 
     landed, names = landing.files(), {layout.name for layout in layouts}

@@ -62,11 +62,8 @@ class Scope:
             condition &= day >= self.start
         if self.end is not None:
             condition &= day <= self.end
-        if self.days_back is not None and self.end is not None:
-            condition &= day >= self.end - timedelta(self.days_back)
-        elif self.days_back is not None:
-            # The subtraction stays inside the subquery; only a bare subquery is pushed into the scan.
-            condition &= day >= mart.lines.agg(F.date_sub(F.max(day), self.days_back)).scalar()
+        if self.days_back is not None and (last := self.end or mart.sales_dates[1]):
+            condition &= day >= last - timedelta(self.days_back)
         return condition
 
     def product_condition(self) -> Column:

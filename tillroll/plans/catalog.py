@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from tillroll.operators import catalog
 from tillroll.operators.quality import row_counts
 from tillroll.operators.views import publish_views
 from tillroll.plans.calendar import CLOSING_DAY
-from tillroll.session import in_parallel
+from tillroll.session import in_parallel, small_table
+from tillroll.sources.schemas import LINES
 
 CORE_FRESH_SHOPPERS = Scope(
     start=date(2025, 10, 1),
@@ -37,7 +39,7 @@ def filter_options(spark: SparkSession, data_dir: str, *, work_dir: str | None =
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last day with sales."""
-    return catalog.date_range(Mart(spark, data_dir).lines)
+    return catalog.date_range(Mart(spark, data_dir))
 
 
 def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +78,25 @@ def lookup_transactions(
     return catalog.lookup_transactions(Mart(spark, data_dir).lines, basket_id, transaction_id)
 
 
+def trace_receipts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    transaction_ids: Sequence[str] = ("T000001000", "T000002500", "T000040000"),
+    work_dir: str | None = None,
+) -> DataFrame:
+    """The whole receipts behind some line ids, such as those of a complaint, from the keyed working sales table.
+
+    On first use, history that the table still shares with plain Parquet is rewritten with sorted ids and Bloom filters.
+    """
+    sales = Workspace(spark, work_dir).working_copy(data_dir, LINES)
+    _, shared_history, _ = sales.contents()
+    if shared_history:
+        sales.compact()
+    asked = small_table(spark, [{"transaction_id": each} for each in transaction_ids], "transaction_id string")
+    return catalog.receipts(sales.read(), asked)
+
+
 def publish_analytic_views(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
     """Register the analytical views for SQL users, and count each one by its name."""
     names = publish_views(spark, data_dir, as_of)

@@ -25,6 +25,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
+    def is_folder(self) -> bool:
+        return self.has("") and self._fs.getFileStatus(self._entry("")).isDirectory()
+
     def names(self, subfolder: str = "") -> list[str]:
         """Sorted names of the entries of a subfolder; none if it does not exist."""
         if not self.has(subfolder):

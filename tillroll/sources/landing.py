@@ -14,14 +14,14 @@ from operator import or_
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.sources.files import Folder, draft_name
 from tillroll.sources.mart import read_table
 from tillroll.sources.schemas import BASE_TABLES, STAGED_LINES, Layout
-from tillroll.sources.workspace import Workspace
+from tillroll.sources.workspace import Workspace, checkpoint
 
 LINES_PER_PART = 250_000
 
@@ -111,6 +111,34 @@ class Landing:
         """The raw lines of the files that feed a table, for `records`."""
         return self._lines(self.spark.read, layout)
 
+    def numbered_lines(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """``(file_name, line_number, line_text)`` of all files, or of those at some ``paths`` of `files`.
+
+        A task reads a block of a file in order, so a line's number is its place in its block plus the sizes of the
+        blocks before it. The header that opens every later part of a file is not one of its lines.
+        """
+        text = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
+        lines = checkpoint(
+            (text if paths is None else text.where(F.col("_metadata.file_path").isin(list(paths)))).select(
+                F.col("_metadata.file_path").alias("path"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("place"),
+                F.expr(r"trim(TRAILING '\r' FROM value)").alias("line_text"),
+            )
+        )
+        part = F.regexp_extract("path", r"/part=(\d+)/[^/]+$", 1).try_cast("bigint")
+        in_file = Window.partitionBy(delivered_file()).orderBy(part, "block")
+        repeated_header = ((F.col("block") == 0) & (F.row_number().over(in_file) > 1)).cast("int")
+        blocks = (
+            lines.groupBy("path", "block")
+            .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+            .withColumn("first", F.col("first") + repeated_header)
+            .withColumn("lines_to_last", F.sum(F.col("last") - F.col("first") + 1).over(in_file))
+        )
+        number = (F.col("lines_to_last") - F.col("last") + F.col("place")).alias("line_number")
+        numbered = lines.join(with_file_name(blocks), ["path", "block"]).where(F.col("place") >= F.col("first"))
+        return numbered.select("file_name", number, "line_text")
+
     def line_stream(self, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
         """Like `lines`, as a stream that takes each file once, however old it is."""
         reader = self.spark.readStream.option("maxFileAge", "36500d")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources import schemas
+from tillroll.sources import footers, schemas
 from tillroll.sources.files import Folder
 from tillroll.sources.schemas import Layout
 from tillroll.sources.table import Table
@@ -36,6 +37,7 @@ class Mart:
         self.spark = spark
         self.data_dir = data_dir
         self._tables = tables
+        self._lines_given = schemas.LINES.name in tables
 
     def table(self, layout: Layout) -> DataFrame:
         if layout.name not in self._tables:
@@ -48,6 +50,16 @@ class Mart:
     def lines(self) -> DataFrame:
         return self.table(schemas.LINES)
 
+    @cached_property
+    def sales_dates(self) -> tuple[date | None, date | None]:
+        """The first and the last day with sales. For lines in the data folder, no row is read to find them."""
+        layout, lines = schemas.LINES, self.lines
+        if self._lines_given:
+            return footers.scanned_dates(lines, layout.partition_by)
+        if path := table_path(self.spark, self.data_dir, layout):
+            return footers.file_dates(self.spark, path, layout.schema, layout.partition_by)
+        return footers.table_dates(Table(self.spark, f"{self.data_dir}/{layout.name}"), layout.partition_by)
+
     @cached_property
     def products(self) -> DataFrame:
         return self.table(schemas.PRODUCTS)

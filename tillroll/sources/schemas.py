@@ -45,6 +45,7 @@ class Layout:
     primary_key: tuple[str, ...] = ()
     foreign_keys: tuple[str, ...] = ()
     partition_by: str | None = None
+    lookup_keys: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -135,6 +136,7 @@ LINES = Layout(
     primary_key=("transaction_id",),
     foreign_keys=("customer_id", "store_id", "product_id"),
     partition_by="transaction_date",
+    lookup_keys=("transaction_id", "basket_id"),
 )
 
 INVENTORY = Layout(

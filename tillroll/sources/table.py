@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.files import Folder
+from tillroll.sources.keyed_files import UNKEYED, Keyed
 from tillroll.sources.watchers import announce
 
 _COMMITS = "_commits"
@@ -41,8 +42,9 @@ class Table:
     the runs named ``series/step``, such as the batches of a stream, only the latest of each series is kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, keyed: Keyed = UNKEYED):
         self.spark = spark
+        self.keyed = keyed
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._last_seen = len(self._folder.names(_COMMITS))
@@ -61,6 +63,11 @@ class Table:
     def runs(self) -> set[str]:
         return set(self._commit().runs)
 
+    def contents(self) -> tuple[Sequence[str], str | None, Sequence[str]]:
+        """The table's own folders, the outside data that it started from, and the partitions no longer read there."""
+        commit = self._commit()
+        return commit.folders, commit.source, commit.superseded
+
     def partition(self) -> Column:
         """The partition of a row."""
         if self.partition_by is None:
@@ -156,13 +163,13 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
         if self.partition_by is None:
-            rows.write.parquet(f"{self.path}/{write}")
+            self.keyed.writer(rows).parquet(f"{self.path}/{write}")
             return [write]
         column = self.partition_by
         if column not in rows.columns:
             column, rows = "part", rows.withColumn("part", self.partition())
         # Rebalancing gives small partitions one file each and splits a hot one over many tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.path}/{write}")
+        self.keyed.writer(rows.hint("rebalance", column), column).parquet(f"{self.path}/{write}")
         return self._partition_folders(write)
 
     def _commit(self, revision: int | None = None) -> _Commit:

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.keyed_files import UNKEYED, Keyed
 from tillroll.sources.mart import table_path
 from tillroll.sources.schemas import Layout
 from tillroll.sources.table import Table
@@ -45,8 +46,11 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, self.path(name), partition_by)
+    def table(self, name: str, partition_by: str | None = None, keyed: Keyed = UNKEYED) -> Table:
+        return Table(self.spark, self.path(name), partition_by, keyed)
+
+    def table_for(self, layout: Layout) -> Table:
+        return self.table(layout.name, layout.partition_by, Keyed(layout.lookup_keys))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table and return its stored rows."""
@@ -57,7 +61,7 @@ class Workspace:
 
         A copy of plain Parquet shares its files until their rows change, so it costs nothing however large they are.
         """
-        table = self.table(layout.name, layout.partition_by)
+        table = self.table_for(layout)
         if table.exists():
             return table
         if source := table_path(self.spark, data_dir, layout):

@@ -29,7 +29,7 @@ def ingest_files(
     another run has loaded, such as a full load, are passed over. ``before_append`` gets each batch of good records
     first, to carry them into derived tables.
     """
-    target = workspace.table(layout.name, layout.partition_by)
+    target = workspace.table_for(layout)
     rejects, loaded = quarantine(workspace), loaded_files(workspace)
 
     def load(lines: DataFrame, run: str) -> None:
