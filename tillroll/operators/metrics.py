@@ -17,6 +17,7 @@ from tillroll.functions import measures as M
 from tillroll.functions.calendar import hour_of_day
 from tillroll.functions.ratios import percent
 from tillroll.functions.stock import stock_status
+from tillroll.operators.distinct_counts import Tally
 from tillroll.operators.joins import lookup
 from tillroll.operators.reports import check_names
 from tillroll.sources.mart import Mart
@@ -27,10 +28,13 @@ Filter = Collection | Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class Term:
-    """A dimension or metric: the table whose rows it describes, its expression and any other table it reads."""
+    """A dimension or metric: the table whose rows it describes, its expression and any other table it reads.
+
+    A metric's expression takes the `Tally` of its table.
+    """
 
     table: Layout
-    value: Callable[[], Column]
+    value: Callable[..., Column]
     also_reads: Layout | None = None
     is_count: bool = False
 
@@ -66,23 +70,23 @@ FACTS = {
 }
 
 METRICS = {
-    "total_sales": Term(LINES, M.sales),
-    "total_quantity": Term(LINES, M.units),
-    "total_gross_profit": Term(LINES, M.profit, PRODUCTS),
-    "gross_margin_pct": Term(LINES, lambda: percent(M.profit(), M.sales()), PRODUCTS),
-    "avg_selling_price": Term(LINES, lambda: F.avg("unit_selling_price")),
-    "total_discount_amount": Term(LINES, M.discounts),
-    "transaction_count": Term(LINES, M.rows, is_count=True),
-    "basket_count": Term(LINES, M.baskets, is_count=True),
-    "unique_customer_count": Term(LINES, M.buyers, is_count=True),
-    "unique_product_count": Term(LINES, M.products, is_count=True),
-    "unique_store_count": Term(LINES, M.stores, is_count=True),
-    "total_stock": Term(INVENTORY, lambda: F.sum("stock_quantity")),
-    "avg_days_of_supply": Term(INVENTORY, lambda: F.avg(F.col("days_of_supply").cast("double"))),
-    "inventory_item_count": Term(INVENTORY, M.rows, is_count=True),
-    "product_count": Term(PRODUCTS, M.rows, is_count=True),
-    "customer_count": Term(CUSTOMERS, M.rows, is_count=True),
-    "store_count": Term(STORES, M.rows, is_count=True),
+    "total_sales": Term(LINES, lambda of: of.sum("sales_amount")),
+    "total_quantity": Term(LINES, lambda of: of.sum("quantity")),
+    "total_gross_profit": Term(LINES, lambda of: of.sum(M.line_profit()), PRODUCTS),
+    "gross_margin_pct": Term(LINES, lambda of: percent(of.sum(M.line_profit()), of.sum("sales_amount")), PRODUCTS),
+    "avg_selling_price": Term(LINES, lambda of: of.mean("unit_selling_price")),
+    "total_discount_amount": Term(LINES, lambda of: of.sum(M.line_discount())),
+    "transaction_count": Term(LINES, Tally.count, is_count=True),
+    "basket_count": Term(LINES, lambda of: of.distinct("basket_id"), is_count=True),
+    "unique_customer_count": Term(LINES, lambda of: of.distinct("customer_id"), is_count=True),
+    "unique_product_count": Term(LINES, lambda of: of.distinct("product_id"), is_count=True),
+    "unique_store_count": Term(LINES, lambda of: of.distinct("store_id"), is_count=True),
+    "total_stock": Term(INVENTORY, lambda of: of.sum("stock_quantity")),
+    "avg_days_of_supply": Term(INVENTORY, lambda of: of.mean("double(days_of_supply)")),
+    "inventory_item_count": Term(INVENTORY, Tally.count, is_count=True),
+    "product_count": Term(PRODUCTS, Tally.count, is_count=True),
+    "customer_count": Term(CUSTOMERS, Tally.count, is_count=True),
+    "store_count": Term(STORES, Tally.count, is_count=True),
 }
 
 SALES_METRICS = tuple(name for name, metric in METRICS.items() if metric.table is LINES)
@@ -139,7 +143,7 @@ def _aggregate(
     rows = _filtered(rows, {name: allowed for name, allowed in filters.items() if name in on_customers})
 
     groups = [_ATTRIBUTES[name].value().alias(name) for name in dimensions]
-    return rows.groupBy(*groups).agg(*(METRICS[name].value().alias(name) for name in metrics))
+    return Tally.by(rows, groups, {name: METRICS[name].value for name in metrics})
 
 
 def _model_table(mart: Mart, table: Layout) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
 from tillroll.functions.ratios import quotient, rounded_percent, rounded_ratio
+from tillroll.operators.distinct_counts import Tally
 from tillroll.operators.scope import EVERYTHING, Scope, customer_lines
 from tillroll.sources.mart import Mart
 from tillroll.sources.schemas import CUSTOMERS
@@ -23,7 +24,7 @@ class Dimension(NamedTuple):
 
 class Measure(NamedTuple):
     label: str
-    aggregate: Callable[[], Column]
+    aggregate: Callable[[Tally], Column]
 
 
 DIMENSIONS = {
@@ -50,16 +51,20 @@ DIMENSIONS = {
 }
 
 MEASURES = {
-    "total_sales": Measure("Sales", M.sales),
-    "total_quantity": Measure("Units", M.units),
-    "tx_count": Measure("Lines", M.rows),
-    "customer_count": Measure("Customers", M.buyers),
-    "basket_count": Measure("Baskets", M.baskets),
-    "avg_basket_value": Measure("Sales per basket", lambda: rounded_ratio(M.sales(), M.baskets())),
-    "avg_items_per_basket": Measure("Units per basket", lambda: rounded_ratio(M.units(), M.baskets(), 1)),
-    "product_variety": Measure("Different products", M.products),
+    "total_sales": Measure("Sales", lambda of: of.sum("sales_amount")),
+    "total_quantity": Measure("Units", lambda of: of.sum("quantity")),
+    "tx_count": Measure("Lines", lambda of: of.count()),
+    "customer_count": Measure("Customers", lambda of: of.distinct("customer_id")),
+    "basket_count": Measure("Baskets", lambda of: of.distinct("basket_id")),
+    "avg_basket_value": Measure(
+        "Sales per basket", lambda of: rounded_ratio(of.sum("sales_amount"), of.distinct("basket_id"))
+    ),
+    "avg_items_per_basket": Measure(
+        "Units per basket", lambda of: rounded_ratio(of.sum("quantity"), of.distinct("basket_id"), 1)
+    ),
+    "product_variety": Measure("Different products", lambda of: of.distinct("product_id")),
     "discount_rate": Measure(
-        "Discounted lines (%)", lambda: rounded_percent(F.count_if(F.col("discount_amount") > 0), M.rows(), 1)
+        "Discounted lines (%)", lambda of: rounded_percent(of.count("discount_amount > 0"), of.count(), 1)
     ),
 }
 
@@ -109,7 +114,7 @@ def custom_report(mart: Mart, report: Report, scope: Scope = EVERYTHING) -> Data
 
     groups = [F.expr(expression).alias(name) for name, expression in expressions.items()]
     if report.measures:
-        rows = lines.groupBy(*groups).agg(*(MEASURES[name].aggregate().alias(name) for name in report.measures))
+        rows = Tally.by(lines, groups, {name: MEASURES[name].aggregate for name in report.measures})
     else:
         rows = lines.select(groups).distinct()
     if groups and (report.sort_by or report.limit):
