@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import spread
-
-Writer = Callable[[pd.Series], pd.Series]
+from tillroll.operators.replies import Replies, Writer
 
 # Asks for one plain Japanese paragraph of at most 150 characters, addressed to retail buyers.
 INSTRUCTION = "小売のバイヤーに次の商品を紹介します。装飾のない日本語の一段落、150文字までにまとめてください。\n"
 UNKNOWN_BRAND = "不明"
-MAX_CHARACTERS = 2000
 
 _UPDATE_FIELDS = ["updated_at", "update_id", "product_description"]
 
@@ -41,28 +35,14 @@ def template_writer() -> Writer:
     return lambda prompts: prompts.str.removeprefix(instruction).str.replace(": ", "は").str.replace(" / ", "、") + "です。"
 
 
-def describe_products(products: DataFrame, writer: Writer) -> DataFrame:
-    """The product table with every description replaced by the writer's reply to the product's prompt.
+def with_replies(products: DataFrame, replies: Replies, asked_by: str = "") -> DataFrame:
+    """The products with the writer's reply to their prompt as description, and the run that it was ``asked_by``.
 
-    ``writer`` turns a batch of prompts into as many replies and runs on the executors. Equal prompts are sent once.
-    A reply that is missing, blank or longer than `MAX_CHARACTERS` fails the job, so it is never stored.
+    Equal prompts are sent once, and prompts that the writer has answered before are not sent at all.
     """
-
-    @F.pandas_udf("string")
-    def reply(prompts: pd.Series) -> pd.Series:
-        return writer(prompts)
-
-    with_facts = products.withColumn("facts", product_facts())
-    replies = (
-        spread(with_facts.select("facts").dropna(), "facts")
-        .distinct()
-        .withColumn("reply", F.trim(reply(F.concat(F.lit(INSTRUCTION), "facts"))))
-    )
-    fits = F.col("facts").isNull() | F.length("reply").between(1, MAX_CHARACTERS)
-    refusal = F.format_string(f"the reply for %s must have 1 to {MAX_CHARACTERS} characters", "product_id")
-    checked = F.when(fits, F.col("reply")).otherwise(F.raise_error(refusal))
-    described = with_facts.join(replies, "facts", "left").withColumn("product_description", checked)
-    return described.select(products.columns)
+    prompted = products.withColumn("prompt", F.concat(F.lit(INSTRUCTION), product_facts()))
+    answered = prompted.join(replies.to(prompted, asked_by), "prompt", "left")
+    return answered.withColumn("product_description", F.col("reply")).select(*products.columns, "asked_by")
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:

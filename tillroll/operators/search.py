@@ -6,7 +6,7 @@ stay spread over the cluster and the index comes to them whenever the catalogue
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import reduce
 from operator import and_, or_
 
@@ -178,15 +178,28 @@ def description_index(products: DataFrame) -> DataFrame:
     return term_index(spread(products, "product_id"), tokens("product_description"))
 
 
+def rarity(holders: Column, documents: int) -> Column:
+    return F.log(1 + (documents - holders + 0.5) / (holders + 0.5))
+
+
+def saturation(mean_length: Column | float) -> Column:
+    """What an index entry's ``term_count`` is worth in a description of its length."""
+    count = F.col("term_count")
+    return (K1 + 1) * count / (count + K1 * (1 - B + B * F.col("description_tokens") / mean_length))
+
+
+def index_size(index: DataFrame) -> tuple[int, float]:
+    """The number of descriptions in an index, and their mean length."""
+    documents, length = index.agg(M.products(), F.sum("term_count")).first()
+    return documents, length / documents if documents else 1.0
+
+
 def bm25_weights(index: DataFrame) -> DataFrame:
     """``(token, product_id, weight)``: what each entry of an index adds to the score of a search for its token."""
     index = checkpoint(index)
-    documents, length = index.agg(M.products(), F.sum("term_count")).first()
-    mean_length = length / documents if documents else 1.0
-    holders, count = M.rows().over(Window.partitionBy("token")), F.col("term_count")
-    rarity = F.log(1 + (documents - holders + 0.5) / (holders + 0.5))
-    saturation = (K1 + 1) * count / (count + K1 * (1 - B + B * F.col("description_tokens") / mean_length))
-    return index.select("token", "product_id", (rarity * saturation).alias("weight"))
+    documents, mean_length = index_size(index)
+    weight = rarity(M.rows().over(Window.partitionBy("token")), documents) * saturation(mean_length)
+    return index.select("token", "product_id", weight.alias("weight"))
 
 
 def best_hits(scores: DataFrame, k: int) -> DataFrame:
@@ -195,17 +208,19 @@ def best_hits(scores: DataFrame, k: int) -> DataFrame:
     return top_per_group(rounded, ["search_id"], [F.desc("rounded_score"), "product_id"], k, "hit_rank")
 
 
-def ranked_search(
-    requests: DataFrame, products: DataFrame, k: int = 10, index: DataFrame | None = None, shown: Sequence[str] = ()
-) -> DataFrame:
+def term_requests(requests: DataFrame) -> DataFrame:
+    return with_filters(requests, terms=F.sort_array(F.array_distinct(tokens("query_text"))))
+
+
+def ranked_search(requests: DataFrame, products: DataFrame, k: int = 10, index: DataFrame | None = None) -> DataFrame:
     """The ``k`` products whose description is most relevant to each request by BM25, within its filters.
 
-    ``index`` is a stored `description_index`, such as the one the streaming job keeps; by default it is built.
-    ``shown`` names further columns of the products to return.
+    ``index`` is a `description_index`; by default it is built. All of it is weighed, so for many small calls keep a
+    `SearchIndex`.
     """
     place = catalog_placement(products)
     weights = bm25_weights(description_index(products) if index is None else index)
-    asked = with_filters(requests, terms=F.sort_array(F.array_distinct(tokens("query_text"))))
+    asked = term_requests(requests)
     scores = (
         spread(distinct_searches(asked), "search_id")
         .withColumn("token", F.explode("terms"))
@@ -214,5 +229,4 @@ def ranked_search(
         .groupBy("search_id", "product_id")
         .agg(F.sum("weight").alias("score"))
     )
-    hits = best_hits(scores, k).join(place(products), "product_id") if shown else best_hits(scores, k)
-    return answer_each(asked, hits).select("request_id", "hit_rank", "product_id", *shown, "score")
+    return answer_each(asked, best_hits(scores, k)).select("request_id", "hit_rank", "product_id", "score")

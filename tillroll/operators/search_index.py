@@ -1,46 +1,161 @@
-"""The stored search index of the product descriptions, which follows their updates."""
+"""The stored search index of the products, which follows their changes and the updates of their descriptions.
+
+Beside the entries it keeps each term's rarity and the most that the term adds to any score. So a search reads only
+its own terms, and large searches skip the products that cannot make their best ``k`` (MaxScore; Turtle and Flood,
+1995).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillroll.operators.search import description_index, ranked_search
+from tillroll.functions import measures as M
+from tillroll.operators import search
+from tillroll.operators.joins import spread
+from tillroll.operators.ranking import top_per_group
+from tillroll.operators.search import EQUALITY_FILTERS, description_index
+from tillroll.sources.keyed_files import Keyed, may_be_among
 from tillroll.sources.workspace import Workspace, checkpoint
 
 INDEX_PARTITION = "pmod(xxhash64(product_id), 8)"
+BY_TOKEN = Keyed(["token"], page_rows=256)
+
+PRUNING_PAYS_FROM = 20_000_000  # entries to add up; for fewer, its extra stages cost more. The hits are the same.
+TIE = 2e-6  # scores that agree to six places tie, so a product this close to the cut is still scored
+
+_APPLIED = "struct<updated_at: timestamp_ntz, update_id: bigint>"
+
+
+def term_statistics(entries: DataFrame) -> DataFrame:
+    """Per ``token`` its ``holders``, ``rarity``, the ``bound`` on what it adds, and the index's ``mean_length``."""
+    documents, mean_length = search.index_size(entries)
+    rarity = search.rarity(M.rows(), documents)
+    bound = rarity * F.max(search.saturation(mean_length))
+    terms = entries.groupBy("token").agg(M.rows().alias("holders"), rarity.alias("rarity"), bound.alias("bound"))
+    return terms.withColumn("mean_length", F.lit(mean_length))
+
+
+def _scores(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("search_id", "product_id").agg(F.sum("weight").alias("score"))
+
+
+def contenders(own: DataFrame, postings: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """``(search_id, product_id, score)`` for the products that can be among the ``k`` best of a search.
+
+    ``own`` has a row per search and term, with its ``bound``. The best ``k`` holders of the strongest term are scored
+    first, and the least of them is the score to beat. The weakest terms, as many as cannot reach that together, are
+    then only looked up for those holders of the others that could still reach it with their help.
+    """
+    per_search = Window.partitionBy("search_id")
+    by_bound = per_search.orderBy("bound", "token")
+    own = own.withColumns({"reach": F.sum("bound").over(by_bound), "stronger": F.lead("token").over(by_bound)})
+
+    def holders(terms: DataFrame) -> DataFrame:
+        return terms.join(postings, "token").join(products, "product_id").transform(search.within_filters)
 
-_APPLIED = "product_id string, applied struct<updated_at: timestamp_ntz, update_id: bigint>"
+    def looked_up(candidates: DataFrame, terms: DataFrame) -> DataFrame:
+        lookups = candidates.select("search_id", "product_id").join(terms.select("search_id", "token"), "search_id")
+        return lookups.join(postings, ["token", "product_id"]).select("search_id", "product_id", "weight")
+
+    strongest = holders(own.where(F.col("stronger").isNull()))
+    first = _scores(looked_up(top_per_group(strongest, ["search_id"], [F.desc("weight"), "product_id"], k, "n"), own))
+    to_beat = first.groupBy("search_id").agg(F.when(M.rows() == k, F.min("score") - TIE).alias("to_beat"))
+    is_weak = F.col("reach") < M.or_zero("to_beat")
+    needed = M.or_zero("to_beat") - M.or_zero(F.max(F.when(is_weak, F.col("reach"))).over(per_search))
+    own = checkpoint(own.join(to_beat, "search_id", "left").withColumns({"is_weak": is_weak, "needed": needed}))
+
+    essential = holders(spread(own.where("NOT is_weak"), "search_id"))
+    partial = essential.groupBy("search_id", "product_id", "needed").agg(F.sum("weight").alias("weight"))
+    hopeful = checkpoint(partial.where(F.col("weight") >= F.col("needed")).drop("needed"))
+    return _scores(hopeful.union(looked_up(hopeful, own.where("is_weak"))))
 
 
 class SearchIndex:
-    """A workspace's index ``entries``, built from ``products`` if they are absent, and the updates that they hold."""
+    """A workspace's index, built from ``products`` if it is absent.
+
+    ``entries`` holds the terms of each text. ``indexed`` holds each product's filter attributes, the
+    ``product_description`` that its entries cover, and the update that this text came from, if any. A change is noted
+    there only after its entries are in place, so after a stop it is made again.
+    """
 
     def __init__(self, workspace: Workspace, products: DataFrame):
         self.products = products
-        self.entries = workspace.table("search_index", INDEX_PARTITION)
-        self._applied = workspace.table("search_index_updates")
-        if not self.entries.exists():
+        self.entries = workspace.table("search_index", INDEX_PARTITION, BY_TOKEN)
+        self.indexed = workspace.table("search_index_products")
+        self._terms = workspace.table("search_index_terms", "0", BY_TOKEN)
+        if not self.indexed.exists():
             self.entries.replace(description_index(products))
-        if not self._applied.exists():
-            self._applied.start_from(None, StructType.fromDDL(_APPLIED))
+            self.indexed.replace(self._as_listed(products))
 
-    def apply(self, newest: DataFrame) -> None:
-        """Reindex the known products whose update in ``newest``, one each at most, is later than the one indexed.
+    @staticmethod
+    def _as_listed(products: DataFrame) -> DataFrame:
+        text = F.col("product_description")
+        unapplied = F.lit(None).cast(_APPLIED).alias("applied")
+        return products.select("product_id", *EQUALITY_FILTERS, text.alias("listed_description"), text, unapplied)
+
+    def _replace(self, reworded: DataFrame, rows: DataFrame, changed: DataFrame) -> None:
+        """Index the texts of the ``reworded`` products, and put ``rows`` in the place of the ``changed`` ones."""
+        if not reworded.isEmpty():
+            self.entries.upsert(description_index(reworded), ["product_id"], reworded)
+        self.indexed.replace(self.indexed.read().join(changed, "product_id", "left_anti").unionByName(rows))
 
-        An update is noted only after its entries are in place, so after a stop it is applied again.
-        """
+    def follow(self, products: DataFrame) -> None:
+        """Take in the products that are new, changed or gone. Only those with another description are indexed again."""
+        self.products = products
+        known = ["product_id", *EQUALITY_FILTERS, "listed_description"]
+        indexed = self.indexed.read()
+        before = indexed.select("product_id", F.struct(*known).alias("known"), F.struct("*").alias("before"))
+        compared = self._as_listed(products).join(before, "product_id", "full")
+        is_listed = F.col("product_name").isNotNull()
+        same_text = is_listed & F.col("before").isNotNull()
+        same_text &= F.col("listed_description").eqNullSafe(F.col("before.listed_description"))
+        kept = {name: F.when(same_text, F.col("before")[name]) for name in ("product_description", "applied")}
+        kept["product_description"] = kept["product_description"].otherwise(F.col("product_description"))
+        changed = checkpoint(
+            compared.where(~F.struct(*known).eqNullSafe(F.col("known"))).withColumns({**kept, "same_text": same_text})
+        )
+        if not changed.isEmpty():
+            rows = changed.where(is_listed).drop("known", "before", "same_text")
+            self._replace(changed.where(~F.col("same_text")), rows, changed)
+
+    def apply(self, newest: DataFrame) -> None:
+        """Reindex the known products whose update in ``newest``, one each at most, is later than the one indexed."""
         offered = F.struct("updated_at", "update_id")
-        known = newest.join(self.products, "product_id", "left_semi").join(self._applied.read(), "product_id", "left")
-        changed = checkpoint(known.where(F.col("applied").isNull() | (offered > F.col("applied"))))
+        indexed = self.indexed.read()
+        known = indexed.drop("product_description").join(newest, "product_id")
+        later = known.where(F.col("applied").isNull() | (offered > F.col("applied"))).withColumn("applied", offered)
+        changed = checkpoint(later.select(indexed.columns))
         if not changed.isEmpty():
-            self.entries.upsert(description_index(changed), ["product_id"], changed)
-            untouched = self._applied.read().join(changed, "product_id", "left_anti")
-            self._applied.replace(untouched.union(changed.select("product_id", offered)))
+            self._replace(changed, changed, changed)
+
+    def terms(self) -> DataFrame:
+        """The stored `term_statistics`, which are worked out again only after the entries have changed."""
+        current = f"entries/{self.entries.revision()}"
+        if current not in self._terms.runs():
+            self._terms.replace_partitions(term_statistics(self.entries.read()), ["0"], [current])
+        return self._terms.read()
+
+    def postings(self, tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The statistics of some tokens and their weighted entries, read from little more than their own pages."""
+        wanted = may_be_among(tokens, "token")
+        terms = self.terms().where(wanted)
+        weight = (F.col("rarity") * search.saturation(F.col("mean_length"))).alias("weight")
+        return terms, self.entries.read().where(wanted).join(terms, "token").select("token", "product_id", weight)
 
     def search(self, requests: DataFrame, k: int = 10) -> DataFrame:
-        """`ranked_search` over the stored entries, with each hit's name and the ``update_id`` of its text."""
-        update_ids = self._applied.read().select("product_id", "applied.update_id")
-        versioned = checkpoint(self.products.drop("update_id").join(update_ids, "product_id", "left"))
-        return ranked_search(requests, versioned, k, self.entries.read(), ["product_name", "update_id"])
+        """The hits of `ranked_search` from the stored index, with each one's name and the ``update_id`` of its text."""
+        asked, indexed = search.term_requests(requests), self.indexed.read()
+        searches = spread(checkpoint(search.distinct_searches(asked)), "search_id")
+        own = searches.select("search_id", "wanted", F.explode("terms").alias("token"))
+        terms, postings = self.postings(own)
+        place = search.catalog_placement(indexed.select("product_id", "product_description", *EQUALITY_FILTERS))
+        own, products = own.join(place(terms), "token"), place(indexed.select("product_id", *EQUALITY_FILTERS))
+        if (own.agg(F.sum("holders")).first()[0] or 0) < PRUNING_PAYS_FROM:
+            scores = _scores(search.within_filters(own.join(place(postings), "token").join(products, "product_id")))
+        else:
+            scores = contenders(own, place(checkpoint(postings)), products, k)
+        hits = search.best_hits(scores, k)
+        named = hits.join(place(indexed.select("product_id", "product_name", "applied.update_id")), "product_id")
+        shown = ["request_id", "hit_rank", "product_id", "product_name", "update_id", "score"]
+        return search.answer_each(asked, named).select(shown)

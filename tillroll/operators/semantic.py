@@ -1,9 +1,9 @@
 """Search by meaning, learned from the catalogue itself, so that no language model is needed.
 
-A request is first matched against everything known about each product, with differences of width, case and kana
-script removed; what a product *is* counts more than what its description says about it. The best matches show what
-the request is about. The terms and shelf categories that they have in common join the request, and the widened request
-is searched again (relevance feedback; Rocchio, 1971). That finds products which share no word with the request.
+Each product is a row of weighted terms, with differences of width, case and kana script removed. A truncated singular
+value decomposition of those rows gives every term and every product a dense vector (latent semantic analysis;
+Deerwester and others, 1990), in which terms of the same products and products of the same terms lie close together.
+A request is the sum of its terms' vectors, and its nearest products are the answer, also if they share no word with it.
 
 A kanji means something alone, while two kana in a row are mostly grammar or chance. So the terms are words, kanji,
 pairs of kanji and runs of three characters; two kana count only where they are a whole word of the catalogue. What the
@@ -12,25 +12,24 @@ catalogue cannot teach, such as another language, can be passed in as synonyms.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators import search
+from tillroll.functions import measures as M
+from tillroll.operators import search, vectors
 from tillroll.operators.joins import spread
-from tillroll.operators.ranking import top_per_group
 from tillroll.operators.sales import CATEGORY_LEVELS
-from tillroll.sources.workspace import checkpoint
+from tillroll.operators.vectors import TermSpace
+from tillroll.sources.workspace import Workspace, checkpoint
 
-TITLE_WEIGHT = 4  # of a term in the name, brand or category, against one found only in the description
-KANJI_EMPHASIS = 0.4  # of a single kanji in a request, against a longer term
-FEEDBACK_PRODUCTS = 10
-ADDED_TERMS = 20
-ADDED_INFLUENCE = 0.5  # against the request's own best match
+SHELF_WEIGHT = 2.0  # of a term in a product's categories, against one in its name or description
 CONFIDENT_SHARE = 0.5  # of a request's terms that the catalogue has to know
 
+_TABLES = ("vocabulary", "term_vectors", "product_vectors")
 _CATEGORY_MARK, _SHORT_WORD_MARK = "#", "="  # never part of a word
 _KANJI, _HIRAGANA, _KATAKANA = r"\p{IsHan}", "[ぁ-ゖ]", "[ァ-ヶー]"
 _JAPANESE = f"[{_KANJI}{_HIRAGANA}{_KATAKANA}]"
@@ -64,23 +63,71 @@ def _terms(text: str, short_word: str) -> Column:
     return F.transform(terms, lambda term: F.translate(term, katakana, hiragana))
 
 
-def _product_weights(products: DataFrame) -> DataFrame:
-    """``(token, product_id, weight, in_title)`` over a product's terms and one marker per category."""
-    texts = {"title": F.concat_ws(" ", "product_name", "brand_name", *CATEGORY_LEVELS), "body": "product_description"}
+def _postings(products: DataFrame) -> DataFrame:
+    """``(product_id, token, on_shelf, in_title)`` over a product's terms and one marker per category."""
+    texts = {
+        "shelf": F.concat_ws(" ", *CATEGORY_LEVELS),
+        "name": F.concat_ws(" ", "product_name", "brand_name"),
+        "body": F.col("product_description"),
+    }
     markers = F.array(*(F.concat(F.lit(f"{_CATEGORY_MARK}{level} "), level) for level in CATEGORY_LEVELS))
-    documents = checkpoint(
-        spread(products, "product_id")
-        .withColumns({name: _normalized(text) for name, text in texts.items()})
-        .select(
-            "product_id",
-            F.concat(_terms("title", _SHORT_WORD), F.array_compact(markers)).alias("title_terms"),
-            _terms("body", _SHORT_WORD).alias("body_terms"),
-        )
+    normal = spread(products, "product_id").withColumns({name: _normalized(text) for name, text in texts.items()})
+    split = normal.withColumns({name: _terms(name, _SHORT_WORD) for name in texts})
+    split = split.withColumn("shelf", F.concat("shelf", F.array_compact(markers)))
+    on_shelf = F.array_contains("shelf", F.col("token"))
+    return split.withColumn("token", F.explode_outer(F.array_distinct(F.concat(*texts)))).select(
+        "product_id",
+        "token",
+        on_shelf.alias("on_shelf"),
+        (on_shelf | F.array_contains("name", F.col("token"))).alias("in_title"),
     )
-    weights = search.bm25_weights(search.term_index(documents, F.concat("title_terms", "body_terms")))
-    in_title = F.array_contains("title_terms", F.col("token"))
-    weight = (F.col("weight") * F.when(in_title, TITLE_WEIGHT).otherwise(1)).alias("weight")
-    return weights.join(documents, "product_id").select("token", "product_id", weight, in_title.alias("in_title"))
+
+
+def _sparse_rows(entries: DataFrame, weight: Column, *keys: str) -> DataFrame:
+    held = F.sort_array(F.collect_list(F.struct(F.xxhash64("token").alias("term"), weight.alias("weight"))))
+    rows = entries.groupBy(*keys).agg(held.alias("held"))
+    return rows.select(*keys, F.col("held.term").alias("terms"), F.col("held.weight").alias("weights"))
+
+
+@dataclass(frozen=True)
+class Meanings:
+    """What a catalogue teaches: its ``vocabulary``, and the vectors of its terms and of its products."""
+
+    vocabulary: DataFrame
+    term_vectors: DataFrame
+    product_vectors: DataFrame
+
+    @classmethod
+    def learn(
+        cls, products: DataFrame, keep: Callable[[str, DataFrame], DataFrame] = lambda _, rows: checkpoint(rows)
+    ) -> Meanings:
+        """Learn from all products. ``keep`` stores a table under its name; the product vectors come last."""
+        size, postings = products.count(), checkpoint(_postings(products))
+        words = postings.groupBy("token").agg(M.rows().alias("holders"), F.bool_or("in_title").alias("names_a_product"))
+        vocabulary = keep("vocabulary", words.withColumn("rarity", search.rarity(F.col("holders"), size)))
+        weight = F.col("rarity") * F.when(F.col("on_shelf"), SHELF_WEIGHT).otherwise(1)
+        rows = checkpoint(spread(_sparse_rows(postings.join(vocabulary, "token"), weight, "product_id"), "product_id"))
+
+        commonest = vocabulary.orderBy(F.desc("holders"), "token").limit(vectors.MAX_TERMS).select(F.xxhash64("token"))
+        # A space with a dimension for every product would only repeat them, and relate none to another.
+        dimensions = min(vectors.MAX_DIMENSIONS, int(size ** (2 / 3)))
+        space = TermSpace.fit(rows, commonest.toArrow()[0].to_numpy(), dimensions)
+        placed = rows.withColumn("vector", space.row_vector())
+        return cls(
+            vocabulary,
+            keep("term_vectors", space.term_vectors(products.sparkSession)),
+            keep("product_vectors", placed.join(products.select("product_id", *search.EQUALITY_FILTERS), "product_id")),
+        )
+
+    @classmethod
+    def stored(cls, workspace: Workspace, products: DataFrame) -> Meanings:
+        """The workspace's meanings of exactly this catalogue, which are learned if it has none yet."""
+        read = F.to_json(F.struct("product_id", "product_description", *search.EQUALITY_FILTERS))
+        size, digest = products.agg(M.rows(), F.hex(F.bit_xor(F.xxhash64(read)))).first()
+        folder = Workspace(workspace.spark, workspace.path("meanings", f"{size}-{digest or 0}"))
+        if not folder.table(_TABLES[-1]).exists():
+            return cls.learn(products, folder.store)
+        return cls(*(folder.table(name).read() for name in _TABLES))
 
 
 def _own_terms(searches: DataFrame, vocabulary: DataFrame, synonyms: Mapping[str, str]) -> DataFrame:
@@ -107,68 +154,48 @@ def _own_terms(searches: DataFrame, vocabulary: DataFrame, synonyms: Mapping[str
         .where(telling)
         .withColumn("understood", F.avg(known.cast("int")).over(per_search))
         .where(known)
-        .withColumn("emphasis", F.when(token.rlike(f"^{_KANJI}$"), KANJI_EMPHASIS).otherwise(1.0) / damping)
-        .drop("names_a_product")
-    )
-
-
-def _score() -> Column:
-    return F.sum(F.col("emphasis") * F.col("weight")).alias("score")
-
-
-def _added_terms(own_terms: DataFrame, weights: DataFrame) -> DataFrame:
-    """``(search_id, token, emphasis)``: the categories of a search's best matches and the terms they most agree on."""
-    scores = own_terms.join(weights, "token").groupBy("search_id", "product_id").agg(_score())
-    per_search = Window.partitionBy("search_id")
-    feedback = search.best_hits(scores, FEEDBACK_PRODUCTS).select(
-        "search_id",
-        "product_id",
-        (F.col("score") / F.sum("score").over(per_search)).alias("say"),
-        F.max("score").over(per_search).alias("best_score"),
+        .withColumn("emphasis", F.col("rarity") / damping)
     )
-    terms = (
-        feedback.join(weights, "product_id")
-        .groupBy("search_id", "token")
-        .agg(
-            (F.sum("say") ** 2).alias("agreement"),
-            F.avg("weight").alias("weight"),
-            F.max("best_score").alias("best_score"),
-        )
-        .withColumn("strength", F.round(F.col("agreement") * F.col("weight"), 9))
-        .withColumn("is_category", F.col("token").startswith(_CATEGORY_MARK))
-    )
-    chosen = top_per_group(terms, ["search_id", "is_category"], [F.desc("strength"), "token"], ADDED_TERMS, "rank")
-    scale = ADDED_INFLUENCE * F.try_divide("best_score", F.sum("strength").over(per_search))
-    return chosen.select("search_id", "token", (F.col("agreement") * scale).alias("emphasis"))
 
 
 def semantic_search(
-    requests: DataFrame, products: DataFrame, k: int = 10, synonyms: Mapping[str, str] | None = None
+    requests: DataFrame,
+    products: DataFrame,
+    k: int = 10,
+    synonyms: Mapping[str, str] | None = None,
+    meanings: Meanings | None = None,
 ) -> DataFrame:
-    """The ``k`` products that best fit each request within its filters.
+    """The ``k`` products that best fit each request within its filters; ``meanings`` are learned unless given.
 
     ``shares_word`` marks the literal matches, and ``is_confident`` the hits of requests that the catalogue mostly
     understands. A request of which it knows nothing gets no hits rather than arbitrary ones. ``synonyms`` maps what
     shoppers say to the catalogue's own words.
     """
-    place = search.catalog_placement(products)
-    weights = checkpoint(_product_weights(products))
-    vocabulary = weights.groupBy("token").agg(F.bool_or("in_title").alias("names_a_product"))
+    meanings, place = meanings or Meanings.learn(products), search.catalog_placement(products)
     asked = search.with_filters(requests, query_text=F.col("query_text"))
-    known = _own_terms(search.distinct_searches(asked), place(vocabulary), synonyms or {})
-    own_terms = spread(checkpoint(known), "search_id")
-    searches = own_terms.select("search_id", "wanted", "understood").distinct()
-    added_terms = _added_terms(own_terms, place(weights)).join(searches, "search_id")
-    widened = own_terms.withColumn("is_own", F.lit(True)).unionByName(added_terms.withColumn("is_own", F.lit(False)))
-    confident = (F.max("understood") >= CONFIDENT_SHARE).alias("is_confident")
-    scores = (
-        spread(widened, "search_id")
-        .join(place(weights.join(products, "product_id")), "token")
-        .transform(search.within_filters)
-        .groupBy("search_id", "product_id")
-        .agg(_score(), F.bool_or("is_own").alias("shares_word"), confident)
-    )
-    hits = search.best_hits(scores, k).join(place(products), "product_id")
-    return search.answer_each(asked, hits).select(
+    known = _own_terms(search.distinct_searches(asked), place(meanings.vocabulary), synonyms or {})
+    probes = _sparse_rows(known, F.col("emphasis"), "search_id", "wanted", "understood")
+    probes = checkpoint(probes.withColumn("vector", TermSpace.read(meanings.term_vectors).request_vector()))
+
+    hits = search.best_hits(vectors.near_products(probes, meanings.product_vectors, k), k)
+    confident = probes.select("search_id", (F.col("understood") >= CONFIDENT_SHARE).alias("is_confident"))
+    return search.answer_each(asked, hits.join(confident, "search_id").join(place(products), "product_id")).select(
         "request_id", "hit_rank", "product_id", "product_name", "category_small", "score", "shares_word", "is_confident"
     )
+
+
+def similar_products(meanings: Meanings, sources: DataFrame, k: int = 5) -> DataFrame:
+    """For each ``product_id`` of ``sources``, the ``k`` other products that are most like it, as substitutes."""
+    catalogue = meanings.product_vectors
+    probes = catalogue.join(sources, "product_id", "left_semi").selectExpr(
+        "product_id AS search_id", "terms", "weights", "vector", "struct(bigint(NULL) AS max_price) AS wanted"
+    )
+    near = vectors.near_products(probes, catalogue, k + 1)
+    hits = search.best_hits(near.where(F.col("search_id") != F.col("product_id")), k)
+    return hits.join(catalogue, "product_id").select(
+        F.col("search_id").alias("product_id"),
+        F.col("hit_rank").alias("similar_rank"),
+        F.col("product_id").alias("similar_id"),
+        F.col("product_name").alias("similar_name"),
+        "score",
+    )

@@ -6,10 +6,14 @@ A search answers the whole table of requests, or else one ``text`` with optional
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import Mart, Workspace
 from tillroll.operators import descriptions, search, semantic
+from tillroll.operators.replies import Replies, Writer
 from tillroll.operators.search import EQUALITY_FILTERS
 from tillroll.operators.search_index import SearchIndex
 from tillroll.session import small_table
@@ -62,11 +66,12 @@ def search_maintained_index(
 ) -> DataFrame:
     """The most relevant current descriptions for each request, from the stored index, which is built only once.
 
-    Updates that the index lacks are applied first. Turn ``catch_up`` off where `stream_search_index` does that.
+    Product changes and updates that the index lacks are taken in first. Turn ``catch_up`` off where other jobs do that.
     """
     mart = Mart(spark, data_dir)
     index = SearchIndex(Workspace(spark, work_dir), mart.products)
     if catch_up:
+        index.follow(mart.products)
         index.apply(descriptions.newest_updates(mart.table(DESCRIPTION_UPDATES)))
     return index.search(_requests(mart, text, filters), limit)
 
@@ -79,18 +84,47 @@ def semantic_product_search(
     filters: dict | None = None,
     synonyms: dict | None = None,
     limit: int = 10,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """The products that best fit what each request means, also without a word in common."""
+    """The products that best fit what each request means, also without a word in common.
+
+    The vectors of terms and products are stored, and are learned again only when the catalogue has changed.
+    """
     mart = Mart(spark, data_dir)
-    return semantic.semantic_search(_requests(mart, text, filters), mart.products, limit, synonyms)
+    meanings = semantic.Meanings.stored(Workspace(spark, work_dir), mart.products)
+    return semantic.semantic_search(_requests(mart, text, filters), mart.products, limit, synonyms, meanings)
+
+
+def similar_products(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    product_ids: Sequence[str] = (),
+    limit: int = 5,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """What to offer in the place of each product, or of the named ones: its nearest neighbours by meaning."""
+    products = Mart(spark, data_dir).products
+    sources = products.where(F.col("product_id").isin(list(product_ids))) if product_ids else products
+    return semantic.similar_products(semantic.Meanings.stored(Workspace(spark, work_dir), products), sources, limit)
 
 
 def describe_products(
-    spark: SparkSession, data_dir: str, *, writer: descriptions.Writer | None = None, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    writer: Writer | None = None,
+    writer_name: str | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Have a text writer, by default an offline template, rewrite every description in the working product table."""
-    products = Workspace(spark, work_dir).working_copy(data_dir, PRODUCTS)
-    products.replace(descriptions.describe_products(products.read(), writer or descriptions.template_writer()))
+    """Have a text writer, by default an offline template, rewrite every description in the working product table.
+
+    Replies are stored under ``writer_name``, so a later or a repeated run sends only the prompts that have none.
+    """
+    workspace = Workspace(spark, work_dir)
+    products = workspace.working_copy(data_dir, PRODUCTS)
+    replies = Replies(workspace, writer or descriptions.template_writer(), writer_name)
+    products.replace(descriptions.with_replies(products.read(), replies).drop("asked_by"))
     return products.read().select("product_id", descriptions.product_facts().alias("facts"), "product_description")
 
 
