@@ -18,6 +18,8 @@ from tillroll import Mart, Workspace
 from tillroll.operators import features, training
 from tillroll.operators.forecaster import Boosting, ModelStore, TrainingSet
 from tillroll.plans import forecasts, models, monitoring
+from tillroll.plans.features import stored_lag_features
+from tillroll.sources.files import Folder
 from tillroll.sources.schemas import PREDICTION_LOG
 
 SMALL = Boosting(3, 4, 0.15)
@@ -248,3 +250,82 @@ def test_a_new_installation_needs_no_results_or_log_yet(spark, tmp_path):
 def test_too_little_history_is_reported(spark, tmp_path):
     with pytest.raises(ValueError, match="not enough sales history"):
         models.leak_free_forecaster(spark, write_tables(tmp_path, pos_transactions=[line()]))
+
+
+def test_settings_that_differ_only_in_trees_share_one_training(spark, data_dir, tmp_path, monkeypatch):
+    rows = stored_lag_features(Mart(spark, data_dir), Workspace(spark, tmp_path)).dropna(subset="daily_sales")
+    past, test = features.time_split(rows)
+    train, grid = TrainingSet(past, features.STANDARD_INPUTS), [Boosting(n, 2, 0.3) for n in (2, 5, 1)] + [SMALL]
+    alone = [training.tested(train.fit(settings), test) for settings in grid]
+
+    grown, fit = [], train.fit
+    monkeypatch.setattr(train, "fit", lambda settings: grown.append(settings.n_estimators) or fit(settings))
+    shared = training.fit_and_test_all(train, test, grid)
+    assert sorted(grown) == sorted([5, SMALL.n_estimators])
+    for one, other in zip(alone, shared, strict=True):
+        assert one.settings == other.settings and one.model.getNumTrees == other.model.getNumTrees
+        assert [other.metrics[name] for name in one.metrics] == pytest.approx(list(one.metrics.values()), rel=1e-12)
+
+    store = ModelStore(Workspace(spark, tmp_path), models.STANDARD_MODEL)
+    store.save("short", shared[0])
+    store.save("v1", shared[1])
+    assert unordered(store.load("short").predict(test)) == unordered(alone[0].predict(test))
+    curve = values(models.forecaster_learning_curve(spark, data_dir, work_dir=tmp_path), "test_rmse")
+    assert [curve[1], curve[4], curve[0]] == pytest.approx([each.metrics["rmse"] for each in alone[:3]])
+    assert store.load("short").rmse_by_trees(test) == pytest.approx(curve[:2])
+
+
+def test_promotion_never_retrains_a_saved_version_and_a_refusal_changes_nothing(spark, data_dir, tmp_path, caplog):
+    def files() -> set:
+        return set(tmp_path.rglob("*"))
+
+    def promote(**options):
+        return models.promote_model_version(spark, data_dir, candidates=[SMALL, SMALL], work_dir=tmp_path, **options)
+
+    forecasts.daily_forecast_from_features(spark, data_dir, settings=Boosting(1, 1, 0.1), work_dir=tmp_path)
+    store = ModelStore(Workspace(spark, tmp_path), models.STANDARD_MODEL)
+    first, before = store.card("v1"), files()
+    with pytest.raises(FileNotFoundError, match="no version v2"):
+        promote(default_version="v2")
+    with pytest.raises(FileExistsError, match="already has a version v1"):
+        models.train_forecaster(spark, data_dir, version="v1", work_dir=tmp_path)
+    assert files() == before
+
+    assert promote().first().default_version == "v2" and "flatter" in caplog.text
+    second = store.card("v2")
+    assert promote(default_version="v1").first().default_version == "v1"
+    assert (store.card("v1"), store.card("v2")) == (first, second)
+
+
+def test_retraining_adds_versions_and_leaves_the_earlier_ones_alone(spark, data_dir, tmp_path, monkeypatch):
+    def retrain(days_back: int, **options):
+        through = TODAY - timedelta(days_back)
+        return models.retrain_forecaster(
+            spark, data_dir, trained_through=through, settings=SMALL, work_dir=tmp_path, **options
+        )
+
+    store = ModelStore(Workspace(spark, tmp_path), models.STANDARD_MODEL)
+    assert retrain(9999).count() == 0
+    retrain(5, version="live")
+    store.make_default("live")
+    live = store.card("live")
+    with pytest.raises(FileExistsError, match="already has a version live"):
+        retrain(3, version="live")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        publish = Folder.publish
+        patch.setattr(Folder, "publish", lambda *names: 1 / 0 if names[-1].endswith("card.json") else publish(*names))
+        retrain(10)
+    assert store.versions() == ["live"]
+
+    for _ in range(2):
+        compared = models.retrain_model_versions(
+            spark, data_dir, days_back=[9999, 20, 10], settings=SMALL, work_dir=tmp_path
+        ).collect()
+        assert {(TODAY - row.trained_through).days for row in compared} == {20, 10} and len(store.versions()) == 3
+        assert all(row.registered_prediction == row.predicted_sales for row in compared)
+        assert all(row.sales_date > row.trained_through for row in compared)
+    listed = retrain(10).collect()
+    assert [row.is_default for row in listed] == [True, False, False] and store.card("live") == live
+    for version in listed[1:]:
+        pairs = [(row.daily_sales, row.predicted_sales) for row in compared if row.model_version == version[0]]
+        assert (version.test_rows, version.rmse) == (len(pairs), pytest.approx(rmse(pairs)))

@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 import json
+import logging
+import math
+import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
+from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillroll.functions import measures as M
 from tillroll.functions.errors import PREDICTED
 from tillroll.operators.features import SERIES_KEY, TARGET, category_code, fit_categories
 from tillroll.sources.files import Folder
 from tillroll.sources.workspace import Workspace, checkpoint
 
+logger = logging.getLogger(__name__)
+
 SPLIT_CANDIDATES = 64  # per input; MLlib's 32 are too coarse for heavy-tailed sales
 TREES_PER_CHECKPOINT = 4  # every task carries the trees grown since the last one
 ROWS_PER_TASK = 100_000
@@ -73,11 +82,34 @@ class Forecaster:
     categories: Sequence[str]
     settings: Boosting
     metrics: dict[str, float | None] = field(default_factory=dict)
+    trained_through: date | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``category_encoded`` and ``predicted_sales``."""
         return self.model.transform(_vectorized(rows, self.inputs, self.categories)).drop(_VECTOR)
 
+    def first_trees(self, count: int) -> Forecaster:
+        """The model that the same training would have given had it stopped after ``count`` trees."""
+        if count >= self.settings.n_estimators:
+            return self
+        whole = self.model._java_obj
+        trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+        ensemble = SparkContext.getOrCreate()._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+        model = GBTRegressionModel(ensemble(whole.uid(), trees, weights, whole.numFeatures()))
+        model.setFeaturesCol(_VECTOR).setPredictionCol(PREDICTED).set(model.labelCol, TARGET)
+        return replace(self, model=model, settings=replace(self.settings, n_estimators=count))
+
+    def rmse_by_trees(self, rows: DataFrame) -> list[float]:
+        """The error on ``rows`` after each tree, from one pass over them."""
+        vectors = _vectorized(rows.dropna(subset=TARGET), self.inputs, self.categories)
+        return [math.sqrt(error) for error in self.model.evaluateEachIteration(vectors, "squared")]
+
+    def warn_if_trained_on(self, rows: DataFrame) -> None:
+        """Log a warning if the model has seen some of the days that it is about to be judged on."""
+        first = rows.agg(F.min("sales_date")).first()[0]
+        if first and self.trained_through and first <= self.trained_through:
+            logger.warning("the model has seen %s to %s, so its errors there flatter it", first, self.trained_through)
+
     def importances(self) -> list[tuple[str, float]]:
         """Each input's share of the error removed by the model's splits, highest first and then by name."""
         shares = zip(self.inputs, self.model.featureImportances.toArray().tolist(), strict=True)
@@ -94,7 +126,7 @@ class TrainingSet:
     def __init__(self, rows: DataFrame, inputs: Sequence[str]):
         rows = rows.dropna(subset=TARGET)
         self.inputs = list(inputs)
-        self.size = rows.count()
+        self.size, self.last_day = rows.agg(M.rows(), F.max("sales_date")).first()
         if not self.size:
             raise ValueError("there is not enough sales history to train a model")
         self.categories = fit_categories(rows)
@@ -104,15 +136,19 @@ class TrainingSet:
 
     def fit(self, settings: Boosting) -> Forecaster:
         model = settings.estimator().fit(self.vectors)
-        return Forecaster(model, self.inputs, self.categories, settings, {"train_rows": self.size})
+        return Forecaster(model, self.inputs, self.categories, settings, {"train_rows": self.size}, self.last_day)
+
+
+def _trained_through(card: dict) -> date | None:
+    return date.fromisoformat(card["trained_through"]) if card.get("trained_through") else None
 
 
 class ModelStore:
     """The versions of one named model in a workspace.
 
-    A version is a folder of saves. Each save publishes a JSON card with the inputs, category codes, settings and
-    metrics once its trees are written, and the newest card is the version's content. Where no version is named, the
-    default is meant: the one last chosen, or else the first.
+    A version exists once its JSON card, with the inputs, category codes, settings, metrics and last training date, is
+    published after its trees, and it never changes. Where no version is named, the default is meant: the one last
+    chosen, or else the first.
     """
 
     def __init__(self, workspace: Workspace, name: str):
@@ -122,16 +158,27 @@ class ModelStore:
     def _cards(self, version: str) -> list[str]:
         return [name for name in self._folder.names(version) if name.endswith(".json")]
 
+    def card(self, version: str) -> dict:
+        if version not in self.versions():
+            raise FileNotFoundError(f"model {self.name} has no version {version}")
+        return json.loads(self._folder.read_text(f"{version}/{self._cards(version)[-1]}"))
+
     def versions(self) -> list[str]:
         return [name for name in self._folder.names() if self._cards(name)]
 
-    def next_version(self) -> str:
-        numbers = [int(name[1:]) for name in self.versions() if name.startswith("v") and name[1:].isdigit()]
-        return f"v{max(numbers, default=0) + 1}"
+    def unused_version(self, version: str | None = None) -> str:
+        """The next free name of v1, v2, ..., or else ``version``, which is refused if it is taken."""
+        if version is None:
+            numbers = [int(name[1:]) for name in self.versions() if name.startswith("v") and name[1:].isdigit()]
+            return f"v{max(numbers, default=0) + 1}"
+        if not re.fullmatch(r"[^\W_][\w.-]*", version):
+            raise ValueError(f"{version!r} cannot name a version; use letters, digits, dots, dashes and underscores")
+        if self._cards(version):
+            raise FileExistsError(f"model {self.name} already has a version {version}")
+        return version
 
     def save(self, version: str, forecaster: Forecaster) -> None:
-        """Create or replace a version."""
-        trees = f"{version}/trees-{uuid.uuid4().hex}"
+        trees = f"{self.unused_version(version)}/trees-{uuid.uuid4().hex}"
         forecaster.model.save(f"{self._folder.path}/{trees}")
         card = {
             "trees": trees,
@@ -139,8 +186,9 @@ class ModelStore:
             "categories": list(forecaster.categories),
             "settings": asdict(forecaster.settings),
             "metrics": forecaster.metrics,
+            "trained_through": forecaster.trained_through and forecaster.trained_through.isoformat(),
         }
-        self._folder.publish_text(f"{version}/card-{len(self._cards(version)) + 1:06d}.json", json.dumps(card))
+        self._folder.publish_text(f"{version}/card.json", json.dumps(card))
 
     def default_version(self) -> str:
         choices = self._folder.names(_DEFAULTS)
@@ -148,17 +196,24 @@ class ModelStore:
 
     def make_default(self, version: str) -> None:
         """Switch the default to a saved version, in one step."""
-        if version not in self.versions():
-            raise FileNotFoundError(f"model {self.name} has no version {version}")
+        self.card(version)
         self._folder.publish_text(f"{_DEFAULTS}/{len(self._folder.names(_DEFAULTS)) + 1:06d}.txt", version)
 
     def load(self, version: str | None = None) -> Forecaster:
-        version = version or self.default_version()
-        if not (cards := self._cards(version)):
-            raise FileNotFoundError(f"model {self.name} has no version {version}")
-        card = json.loads(self._folder.read_text(f"{version}/{cards[-1]}"))
+        card = self.card(version or self.default_version())
         model = GBTRegressionModel.load(f"{self._folder.path}/{card['trees']}")
-        return Forecaster(model, card["inputs"], card["categories"], Boosting(**card["settings"]), card["metrics"])
+        settings = Boosting(**card["settings"])
+        return Forecaster(model, card["inputs"], card["categories"], settings, card["metrics"], _trained_through(card))
+
+    def listing(self) -> list[dict]:
+        """A record per version: its last training date, settings and metrics, and whether it is the default."""
+        cards, default = {version: self.card(version) for version in self.versions()}, self.default_version()
+        return [
+            {"model_version": version, "trained_through": _trained_through(card), "is_default": version == default}
+            | card["settings"]
+            | card["metrics"]
+            for version, card in cards.items()
+        ]
 
     def load_or_train(self, version: str | None, train: Callable[[], Forecaster]) -> Forecaster:
         version = version or self.default_version()

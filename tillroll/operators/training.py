@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -39,25 +40,49 @@ _LEADERBOARD = (
 )
 
 
-def fit_and_test(train: TrainingSet, test: DataFrame, settings: Boosting) -> Forecaster:
-    """Fit a model and record in its metrics the set sizes, its errors on ``test`` and the time taken."""
-    started = time.perf_counter()
-    forecaster = train.fit(settings)
-    seconds = time.perf_counter() - started
+def tested(forecaster: Forecaster, test: DataFrame, **more: float) -> Forecaster:
+    """The model with the size of ``test`` and its errors there in its metrics, and any ``more``."""
     measured = forecaster.predict(test).agg(
         M.rows().alias("test_rows"), errors.rmse(TARGET).alias("rmse"), errors.mape(TARGET).alias("mape")
     )
-    return replace(forecaster, metrics={**forecaster.metrics, **measured.first().asDict(), "training_seconds": seconds})
+    return replace(forecaster, metrics={**forecaster.metrics, **measured.first().asDict(), **more})
+
+
+def fit_and_test(train: TrainingSet, test: DataFrame, settings: Boosting) -> Forecaster:
+    """Fit a model and record in its metrics the set sizes, its errors on ``test`` and the time taken."""
+    return fit_and_test_all(train, test, [settings])[0]
+
+
+def fit_and_test_all(train: TrainingSet, test: DataFrame, grid: Sequence[Boosting]) -> list[Forecaster]:
+    """`fit_and_test` for every setting, side by side.
+
+    A tree depends only on those before it. So of the settings that differ only in their number of trees, just the
+    largest is trained, and the others are its first trees, with their share of its time.
+    """
+    largest = {replace(each, n_estimators=0): each for each in sorted(grid, key=lambda each: each.n_estimators)}
+
+    def family(settings: Boosting) -> dict[Boosting, Forecaster]:
+        started = time.perf_counter()
+        whole = train.fit(settings)
+        per_tree = (time.perf_counter() - started) / settings.n_estimators
+        return {
+            each: tested(whole.first_trees(each.n_estimators), test, training_seconds=per_tree * each.n_estimators)
+            for each in grid
+            if replace(each, n_estimators=settings.n_estimators) == settings
+        }
+
+    fitted = ChainMap(*in_parallel(test.sparkSession, family, list(largest.values())))
+    return [replace(fitted[settings]) for settings in grid]
 
 
 def tune(train: TrainingSet, test: DataFrame, grid: Sequence[Boosting] = SEARCH_GRID) -> tuple[DataFrame, Forecaster]:
-    """Fit every setting of ``grid`` side by side. Returns the leaderboard and the first model with the lowest RMSE.
+    """Fit every setting of ``grid``. Returns the leaderboard and the first model with the lowest RMSE.
 
     The winner's error on ``test`` is slightly optimistic, since ``test`` chose it.
     """
     if test.dropna(subset=TARGET).isEmpty():
         raise ValueError("there are no test rows to compare the settings on")
-    runs = in_parallel(test.sparkSession, lambda settings: fit_and_test(train, test, settings), grid)
+    runs = fit_and_test_all(train, test, grid)
     best = min(runs, key=lambda run: run.metrics["rmse"])
     entries = [
         {"run_number": number, **vars(run.settings), **run.metrics, "is_best": run is best}

@@ -1,9 +1,14 @@
-"""Training, comparing and explaining the sales models."""
+"""Training, comparing and explaining the sales models.
+
+A saved version never changes. Training saves the next of v1, v2, ..., or the named ``version`` if that is free.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +19,7 @@ from tillroll.operators import features, forecasts, training
 from tillroll.operators.accuracy import category_accuracy, with_errors
 from tillroll.operators.features import EXTENDED_INPUTS, SERIES_KEY, STANDARD_INPUTS, TARGET
 from tillroll.operators.forecaster import Boosting, Forecaster, ModelStore, TrainingSet
+from tillroll.plans.calendar import CLOSING_DAY
 from tillroll.plans.features import stored_extended_features, stored_lag_features
 from tillroll.session import in_parallel, small_table
 from tillroll.sources.workspace import checkpoint
@@ -22,19 +28,30 @@ STANDARD_MODEL = "category_sales"
 EXTENDED_MODEL = "category_sales_extended"
 NEXT_DAY_MODEL = "category_sales_next_day"
 
+_REGISTERED = f"registered_predictions/{STANDARD_MODEL}"
+_VERSION_COLUMNS = (
+    "model_version string, trained_through date, n_estimators int, max_depth int, learning_rate double, "
+    "train_rows bigint, test_rows bigint, rmse double, mape double, is_default boolean"
+)
+_COMPARED_COLUMNS = (
+    "trained_through date, sales_date date, category_medium string, model_version string, train_rows bigint, "
+    "daily_sales bigint, registered_prediction double, predicted_sales double"
+)
+
 
 def train_forecaster(
     spark: SparkSession,
     data_dir: str,
     *,
     settings: Boosting = training.STANDARD,
-    version: str = "v1",
+    version: str | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Train and save the standard 13-input model, and return its predictions and errors on the last 30 days."""
     workspace = Workspace(spark, work_dir)
-    train, test = features.time_split(stored_lag_features(Mart(spark, data_dir), workspace, refresh=True))
     store = ModelStore(workspace, STANDARD_MODEL)
+    version = store.unused_version(version)
+    train, test = features.time_split(stored_lag_features(Mart(spark, data_dir), workspace, refresh=True))
     store.save(version, training.fit_and_test(TrainingSet(train, STANDARD_INPUTS), test, settings))
 
     log = workspace.store("inference_log", forecasts.inference_log(store.load(version).predict(test)))
@@ -47,14 +64,16 @@ def train_extended_forecaster(
     data_dir: str,
     *,
     settings: Boosting = training.EXTENDED,
-    version: str = "v1",
+    version: str | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Train and save the extended 21-input model, and return its accuracy per category on the last 30 days."""
     workspace = Workspace(spark, work_dir)
+    store = ModelStore(workspace, EXTENDED_MODEL)
+    version = store.unused_version(version)
     train, test = features.time_split(features.usable_rows(stored_extended_features(Mart(spark, data_dir), workspace)))
     forecaster = training.fit_and_test(TrainingSet(train, EXTENDED_INPUTS), test, settings)
-    ModelStore(workspace, EXTENDED_MODEL).save(version, forecaster)
+    store.save(version, forecaster)
     scored = workspace.store("test_predictions", forecaster.predict(test).select(*SERIES_KEY, TARGET, PREDICTED))
     return category_accuracy(scored, TARGET)
 
@@ -68,7 +87,7 @@ def tune_forecaster(
     train, test = features.time_split(rows)
     leaderboard, best = training.tune(TrainingSet(train, STANDARD_INPUTS), test, grid)
     store = ModelStore(workspace, STANDARD_MODEL)
-    version = store.next_version()
+    version = store.unused_version()
     store.save(version, best)
     return workspace.store(f"leaderboards/{STANDARD_MODEL}/{version}", leaderboard)
 
@@ -81,40 +100,154 @@ def promote_model_version(
     default_version: str | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Save the candidates as v1, v2, ..., make the one with the lowest test RMSE the default, and score through it.
+    """Compare v1, v2, ... on the last 30 days, make the one with the lowest RMSE the default, and score through it.
 
-    The first wins a tie. ``default_version`` makes any saved version the default instead; with no candidates that is
-    a plain switch or rollback. The result has each candidate's prediction for every test day beside the default's.
+    The first wins a tie. A version that is not saved yet is trained with its setting among the ``candidates``; a saved
+    one is used as it is. ``default_version`` makes any saved version the default instead and trains nothing, which is
+    also the way to roll back. The result has each compared version's prediction beside the default's.
     """
     workspace = Workspace(spark, work_dir)
-    rows = stored_lag_features(Mart(spark, data_dir), workspace, refresh=bool(candidates)).dropna(subset=TARGET)
+    store = ModelStore(workspace, STANDARD_MODEL)
+    if default_version is not None:
+        store.card(default_version)
+    rows = stored_lag_features(Mart(spark, data_dir), workspace, refresh=not default_version).dropna(subset=TARGET)
     train, scored = features.time_split(rows)
-    store, errors = ModelStore(workspace, STANDARD_MODEL), {}
-    if candidates:
-        fit = partial(training.fit_and_test, TrainingSet(train, STANDARD_INPUTS), scored)
-        for number, forecaster in enumerate(in_parallel(spark, fit, candidates), start=1):
-            store.save(f"v{number}", forecaster)
-            errors[f"v{number}"] = forecaster.metrics["rmse"]
-            scored = forecaster.predict(scored).withColumnRenamed(PREDICTED, f"predicted_v{number}")
+    versions = {f"v{number}": settings for number, settings in enumerate(candidates, start=1)}
+    if not default_version and (missing := [version for version in versions if version not in store.versions()]):
+        grid = [versions[version] for version in missing]
+        fitted = training.fit_and_test_all(TrainingSet(train, STANDARD_INPUTS), scored, grid)
+        for version, trained in zip(missing, fitted):
+            store.save(version, trained)
+
+    errors = {}
+    for version in (version for version in versions if version in store.versions()):
+        forecaster = store.load(version)
+        forecaster.warn_if_trained_on(scored)
+        errors[version] = training.tested(forecaster, scored).metrics["rmse"]
+        scored = forecaster.predict(scored).withColumnRenamed(PREDICTED, f"predicted_{version}")
     store.make_default(default_version or min(errors, key=errors.get, default=store.default_version()))
     chosen = F.lit(store.default_version()).alias("default_version")
     compared = [f"predicted_{version}" for version in errors]
     return store.load().predict(scored).select(*SERIES_KEY, TARGET, *compared, chosen, PREDICTED)
 
 
+def _retrained(
+    workspace: Workspace, rows: DataFrame, through: date, settings: Boosting, version: str | None = None
+) -> str | None:
+    """Save a version trained on the ``rows`` through a date, and return its name; none if there are no such rows.
+
+    Its predictions for the later rows are stored first. Without a name it is named after the date, and a repeat of
+    the run finds it there.
+    """
+    store, dated = ModelStore(workspace, STANDARD_MODEL), f"through-{through}"
+    if version is None and dated in store.versions() and Boosting(**store.card(dated)["settings"]) == settings:
+        return dated
+    version, is_seen = store.unused_version(version or dated), F.col("sales_date") <= through
+    if rows.where(is_seen).isEmpty():
+        return None
+    unseen = rows.where(~is_seen)
+    trained = training.fit_and_test(TrainingSet(rows.where(is_seen), STANDARD_INPUTS), unseen, settings)
+    workspace.store(f"{_REGISTERED}/{version}", trained.predict(unseen).select(*SERIES_KEY, PREDICTED))
+    store.save(version, replace(trained, trained_through=through))
+    return version
+
+
+def _known_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpoint(features.lag_features(features.daily_category_sales(Mart(spark, data_dir))).dropna(subset=TARGET))
+
+
+def retrain_forecaster(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trained_through: date = CLOSING_DAY - timedelta(features.TEST_DAYS),
+    version: str | None = None,
+    settings: Boosting = training.STANDARD,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Save one more version of the standard model, trained through a date and tested on the days after; list them all.
+
+    Earlier versions and the default stay as they are. A name that is taken is refused before anything is done.
+    """
+    workspace = Workspace(spark, work_dir)
+    store = ModelStore(workspace, STANDARD_MODEL)
+    if version is not None:
+        store.unused_version(version)
+    _retrained(workspace, _known_feature_rows(spark, data_dir), trained_through, settings, version)
+    return small_table(spark, store.listing(), _VERSION_COLUMNS)
+
+
+def retrain_model_versions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days_back: Sequence[int] = (90, 60, 30),
+    settings: Boosting = training.STANDARD,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Catch up on monthly retraining, with a version per entry of ``days_back``, and compare them on unseen days.
+
+    Each row sets what a version predicted before it was saved beside what it predicts when loaded after all the runs.
+    """
+    workspace, rows = Workspace(spark, work_dir), _known_feature_rows(spark, data_dir)
+    newest, store = rows.agg(F.max("sales_date")).first()[0], ModelStore(workspace, STANDARD_MODEL)
+    dates = sorted({newest - timedelta(days) for days in days_back}) if newest else []
+    compared = [small_table(spark, [], _COMPARED_COLUMNS)]
+    for version in filter(None, in_parallel(spark, lambda day: _retrained(workspace, rows, day, settings), dates)):
+        forecaster = store.load(version)
+        registered = workspace.table(f"{_REGISTERED}/{version}").read()
+        registered = registered.withColumnRenamed(PREDICTED, "registered_prediction")
+        unseen = rows.where(F.col("sales_date") > forecaster.trained_through).join(registered, SERIES_KEY, "left")
+        facts = {
+            "trained_through": F.lit(forecaster.trained_through),
+            "model_version": F.lit(version),
+            "train_rows": F.lit(forecaster.metrics["train_rows"]),
+        }
+        compared.append(forecaster.predict(unseen).withColumns(facts).select(compared[0].columns))
+    return reduce(DataFrame.union, compared)
+
+
+def forecaster_learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    version: str | None = None,
+    settings: Boosting = training.QUICK,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """A saved standard model's error after each of its trees, on the last 30 days and before, to see where to stop.
+
+    The model is first trained with ``settings`` if it is missing.
+    """
+    workspace = Workspace(spark, work_dir)
+    train, test = features.time_split(stored_lag_features(Mart(spark, data_dir), workspace).dropna(subset=TARGET))
+    store = ModelStore(workspace, STANDARD_MODEL)
+    forecaster = store.load_or_train(version, lambda: TrainingSet(train, STANDARD_INPUTS).fit(settings))
+    forecaster.warn_if_trained_on(test)
+    fitted, unseen = forecaster.rmse_by_trees(train), forecaster.rmse_by_trees(test)
+    best = unseen.index(min(unseen)) + 1
+    curve = [
+        {"n_estimators": trees, "train_rmse": one, "test_rmse": other, "is_best": trees == best}
+        for trees, (one, other) in enumerate(zip(fitted, unseen), start=1)
+    ]
+    return small_table(spark, curve, "n_estimators int, train_rmse double, test_rmse double, is_best boolean")
+
+
 def leak_free_forecaster(
     spark: SparkSession,
     data_dir: str,
     *,
     settings: Boosting = training.QUICK,
-    version: str = "v1",
+    version: str | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Train and save a model that sees nothing of the day it predicts, and return its test predictions."""
+    store = ModelStore(Workspace(spark, work_dir), NEXT_DAY_MODEL)
+    version = store.unused_version(version)
     daily = features.with_previous_volumes(features.daily_category_sales(Mart(spark, data_dir)))
     train, test = features.time_split(checkpoint(features.lag_features(daily).dropna(subset=[TARGET, "lag_1"])))
     forecaster = training.fit_and_test(TrainingSet(train, STANDARD_INPUTS), test, settings)
-    ModelStore(Workspace(spark, work_dir), NEXT_DAY_MODEL).save(version, forecaster)
+    store.save(version, forecaster)
     return forecaster.predict(test).select(*SERIES_KEY, TARGET, "lag_1", PREDICTED)
 
 
