@@ -50,7 +50,7 @@ class Bins:
         return F.array(F.lit(0), *(F.count_if(value <= edge) for edge in self.edges), F.count(value), M.rows())
 
 
-def _values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def column_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     doubles = rows.select(*by, *(F.col(name).cast("double") for name in columns))
     return doubles.unpivot(list(by), list(columns), "column_name", "value")
 
@@ -61,7 +61,7 @@ def baseline_bins(baseline: DataFrame, columns: Sequence[str], by: Sequence[str]
     With ``by``, which names columns without nulls, each group is cut on its own.
     """
     keys = [*by, "column_name"]
-    counts = _values(baseline, columns, by).groupBy(*keys, "value").count()
+    counts = column_values(baseline, columns, by).groupBy(*keys, "value").count()
     known = F.col("is_known")
     ranked = with_position(
         counts.withColumn("is_known", F.col("value").isNotNull()), ["value"], [*keys, "is_known"], "count"
@@ -89,7 +89,7 @@ def approx_edges(baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, decile, edge, value_count, null_count)`` from one pass with a quantile sketch and no sort."""
     shares = [decile / BINS for decile in range(1, BINS)]
     sketched = (
-        _values(baseline, columns)
+        column_values(baseline, columns)
         .groupBy("column_name")
         .agg(
             F.percentile_approx("value", shares, EDGE_ACCURACY).alias("edges"),
@@ -124,10 +124,10 @@ def drift_by_day(rows: DataFrame, bins: DataFrame, day: Column) -> DataFrame:
     counts = [each.running_counts().alias(each.column_name) for each in binned]
     days = rows.groupBy(day).agg(M.rows().alias("row_count"), *counts)
     drift = days.select(days.columns[0], F.inline(F.array(*map(_drift, binned)).cast(f"array<{_DRIFT}>")))
-    return drift.withColumn("drift_level", _level())
+    return drift.withColumn("drift_level", level())
 
 
-def _level() -> Column:
+def level() -> Column:
     psi = F.col("psi")
     return F.when(psi < MILD_PSI, "stable").when(psi < CRITICAL_PSI, "mild").when(psi.isNotNull(), "critical")
 
@@ -147,14 +147,26 @@ def _drift(bins: Bins) -> Column:
     return F.struct(F.lit(bins.column_name), "row_count", psi, kl_divergence)
 
 
-def _with_segment(rows: DataFrame) -> DataFrame:
+def with_segment(rows: DataFrame) -> DataFrame:
     """Add the medium category in a form that joins where it is null too."""
     return rows.withColumn("segment", F.coalesce(F.concat(F.lit("="), "category_medium"), F.lit("")))
 
 
+def bin_shares(at_or_below: Column | str) -> Column:
+    """The share of ``row_count`` in each bin, from the running counts at the edges and ``value_count``."""
+    ends = F.concat(at_or_below, F.array("value_count", "row_count"))
+    counts = F.transform(ends, lambda end, place: end - M.or_zero(F.get(ends, place - 1)))
+    return F.transform(counts, lambda count: F.greatest(count / F.col("row_count"), F.lit(MIN_SHARE)))
+
+
+def stability_index(observed: Column, expected: Column | str) -> Column:
+    terms = F.zip_with(observed, expected, lambda a, e: (a - e) * F.log(a / e))
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+
 def category_bins(baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`baseline_bins` of each medium category, null included."""
-    return baseline_bins(_with_segment(baseline), columns, ["segment"])
+    return baseline_bins(with_segment(baseline), columns, ["segment"])
 
 
 def category_drift(rows: DataFrame, bins: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -163,25 +175,18 @@ def category_drift(rows: DataFrame, bins: DataFrame, columns: Sequence[str], by:
     PSI and level are null where the baseline has no values. Works on a stream too, with one state row per group.
     """
     keys, value = ["segment", "column_name"], F.col("value")
-    values = _values(_with_segment(rows), columns, [*by, "category_medium", "segment"])
+    values = column_values(with_segment(rows), columns, [*by, "category_medium", "segment"])
     reached = F.array(*(F.count_if(value <= F.get("edges", place)) for place in range(BINS - 1)))
     groups = (
         values.join(bins.select(*keys, "edges"), keys, "left")
         .groupBy(*by, "category_medium", *keys)
         .agg(*value_stats("value"), F.count(value).alias("value_count"), reached.alias("reached"))
     )
-
-    def shares(at_or_below: Column | str) -> Column:
-        ends = F.concat(at_or_below, F.array("value_count", "row_count"))
-        counts = F.transform(ends, lambda end, place: end - M.or_zero(F.get(ends, place - 1)))
-        return F.transform(counts, lambda count: F.greatest(count / F.col("row_count"), F.lit(MIN_SHARE)))
-
-    expected = bins.select(*keys, F.size("edges").alias("cuts"), shares("at_or_below").alias("expected"))
-    terms = F.zip_with(shares(F.slice("reached", 1, "cuts")), "expected", lambda a, e: (a - e) * F.log(a / e))
+    expected = bins.select(*keys, F.size("edges").alias("cuts"), bin_shares("at_or_below").alias("expected"))
     return (
         groups.join(expected, keys, "left")
-        .withColumn("psi", F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term))
-        .select(*groups.drop("segment", "value_count", "reached").columns, "psi", _level().alias("drift_level"))
+        .withColumn("psi", stability_index(bin_shares(F.slice("reached", 1, "cuts")), "expected"))
+        .select(*groups.drop("segment", "value_count", "reached").columns, "psi", level().alias("drift_level"))
     )
 
 

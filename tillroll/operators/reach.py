@@ -1,24 +1,26 @@
-"""Approximate buyers and baskets for any period, answered from small daily summaries instead of the lines."""
+"""Buyers and baskets for any period, answered from daily summaries instead of the lines.
+
+Sketches give estimates from a few kilobytes a day. Bitmaps give exact counts, and grow with the number of ids.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
-from tillroll.functions.calendar import on_days
+from tillroll.operators.distinct_counts import merged_counts, stored_bitmaps
+from tillroll.operators.following import changed_sales, replace_days
 from tillroll.operators.scope import EVERYTHING, Scope, product_lines
 from tillroll.sources.mart import Mart
-from tillroll.sources.schemas import LINES
 from tillroll.sources.table import Table
 
 SKETCH_BITS = 14  # HyperLogLog with 2^14 registers: at most 16 KB and a standard error of 0.8%
 SUMMARY_PARTITION = "trunc(sales_date, 'month')"
 
-_SEEN = "sales revision"  # a series of runs that notes how far the summaries have followed a stored sales table
-
 
 def daily_summaries(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:
     """Per day and large category: exact sales, and mergeable sketches of the customer and basket ids."""
@@ -33,49 +35,44 @@ def daily_summaries(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:
     )
 
 
-def refresh_summaries(summaries: Table, mart: Mart, since: date | None = None) -> DataFrame:
-    """The stored `daily_summaries`, built if they are missing. Otherwise only the days that changed are read again.
+def daily_bitmaps(mart: Mart) -> DataFrame:
+    """Per day and large category: sales, and mergeable bitmaps of the customer and basket ids."""
+    lines = product_lines(mart).withColumnsRenamed({"transaction_date": "sales_date", "sales_amount": "total_sales"})
+    return stored_bitmaps(lines, ["sales_date", "category_large"], ["customer_id", "basket_id"], ["total_sales"])
 
-    Where the mart's sales are a stored table, those are the days written to since the last refresh. Changes to plain
-    Parquet or to the products cannot be seen, so ``since`` names the first day that they affect.
-    """
-    sales = Table(mart.spark, f"{mart.data_dir}/{LINES.name}")
-    seen = f"{_SEEN}/{sales.revision()}"
-    if not summaries.exists():
-        return summaries.append(daily_summaries(mart), [seen]).read()
-
-    changed = []
-    if seen not in summaries.runs() and sales.exists():
-        before = next((int(run.partition("/")[2]) for run in summaries.runs() if run.startswith(_SEEN)), 0)
-        changed.append(sales.read(since=before).select("transaction_date"))
-    if since is not None:
-        changed.append(Scope(start=since).lines(mart).select("transaction_date"))
-        changed.append(summaries.read().select("sales_date").where(F.col("sales_date") >= since))
-    if days := {row[0] for dates in changed for row in dates.distinct().collect()}:
-        months, is_changed = {str(day.replace(day=1)) for day in days}, on_days("sales_date", days)
-        rows = summaries.read(months).where(~is_changed).union(daily_summaries(mart).where(is_changed))
-        summaries.replace_partitions(rows, months, [seen])
+
+def refresh_summaries(
+    summaries: Table, mart: Mart, since: date | None = None, summarise: Callable[[Mart], DataFrame] = daily_summaries
+) -> DataFrame:
+    """The stored summaries, after the days whose lines or products changed are read again, and all from ``since``."""
+    with changed_sales(summaries, mart, "category_large", since) as (days, changed):
+        replace_days(summaries, summarise(changed), "sales_date", days)
     return summaries.read()
 
 
-def _merged(summaries: GroupedData) -> DataFrame:
+def in_periods(summaries: DataFrame, start: date | None, end: date | None) -> tuple[DataFrame, list[str]]:
+    """The summaries to merge, and the columns to merge them by.
+
+    The one period is from ``start`` to ``end``, both included, where a missing one leaves that side open. Without
+    either, the periods are each month (``yyyy-MM``), each year (``yyyy``) and ``all``.
+    """
+    day = F.col("sales_date")
+    if start or end:
+        return summaries.where(day.between(start or day, end or day)), ["category_large"]
+    periods = F.array(F.date_format(day, "yyyy-MM"), F.date_format(day, "yyyy"), F.lit("all"))
+    return summaries.withColumn("period", F.explode(periods)), ["category_large", "period"]
+
+
+def approx_reach(summaries: DataFrame, groups: list[str]) -> DataFrame:
     def estimate(sketch: str):
         return F.greatest(F.hll_sketch_estimate(F.hll_union_agg(sketch)), F.lit(1))
 
-    return summaries.agg(
+    return summaries.groupBy(groups).agg(
         F.sum("total_sales").alias("total_sales"),
         estimate("customer_sketch").alias("approx_customers"),
         estimate("basket_sketch").alias("approx_baskets"),
     )
 
 
-def reach_by_period(summaries: DataFrame) -> DataFrame:
-    """Reach of every category in each month (``yyyy-MM``), each year (``yyyy``) and overall (``all``)."""
-    periods = F.array(F.date_format("sales_date", "yyyy-MM"), F.date_format("sales_date", "yyyy"), F.lit("all"))
-    return _merged(summaries.withColumn("period", F.explode(periods)).groupBy("category_large", "period"))
-
-
-def reach_between(summaries: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    """Reach of every category from ``start`` to ``end``, both included; a missing one leaves that side open."""
-    day = F.col("sales_date")
-    return _merged(summaries.where(day.between(start or day, end or day)).groupBy("category_large"))
+def exact_reach(bitmaps: DataFrame, groups: list[str]) -> DataFrame:
+    return merged_counts(bitmaps, groups, ["customer_count", "basket_count"], ["total_sales"])

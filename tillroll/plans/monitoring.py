@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tillroll import Mart, Workspace
 from tillroll.functions import errors
 from tillroll.functions.errors import ACTUAL, PREDICTED
-from tillroll.operators import accuracy, drift, features, forecasts, maintenance
+from tillroll.operators import accuracy, drift, features, forecasts, maintenance, sketches
 from tillroll.operators.accuracy import logged_before, logged_between
 from tillroll.operators.forecaster import Boosting, ModelStore, TrainingSet
 from tillroll.operators.training import QUICK
 from tillroll.plans.calendar import CLOSING_DAY, MONITORING_START, NEXT_DAY
 from tillroll.plans.features import stored_lag_features
 from tillroll.plans.models import STANDARD_MODEL
+from tillroll.sources.changes import Source
 from tillroll.sources.mart import read_table
 from tillroll.sources.schemas import PREDICTION_LOG
 from tillroll.sources.watchers import watch
@@ -27,6 +28,7 @@ from tillroll.sources.workspace import checkpoint
 logger = logging.getLogger(__name__)
 
 DRIFT_COLUMNS = ("sales_lag_1", "sales_lag_7", "sales_ma_7", PREDICTED)
+BASELINE_END = MONITORING_START - timedelta(1)
 EDGE_COLUMNS = ("avg_unit_price", "sales_lag_1", "sales_lag_7", "sales_ma_7", "sales_ma_28", PREDICTED)
 
 
@@ -127,6 +129,37 @@ def approx_drift_edges(
     return Workspace(spark, work_dir).store("drift_edges", edges)
 
 
+def _log_sketches(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+    table = Workspace(spark, work_dir).table("log_sketches", sketches.SKETCH_PARTITION)
+    return sketches.refresh_sketches(table, Source(spark, data_dir, PREDICTION_LOG), EDGE_COLUMNS)
+
+
+def period_drift_edges(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = None,
+    end: date | None = BASELINE_END,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """The decile edges of any period of the log, from stored daily sketches that follow it."""
+    return sketches.period_edges(_log_sketches(spark, data_dir, work_dir), (start, end))
+
+
+def period_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    baseline_start: date | None = None,
+    baseline_end: date | None = BASELINE_END,
+    start: date | None = MONITORING_START,
+    end: date | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Each category's drift in one period of the log against any other, from the stored sketches alone."""
+    return sketches.period_drift(_log_sketches(spark, data_dir, work_dir), (baseline_start, baseline_end), (start, end))
+
+
 def _lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.lag_features(features.daily_category_sales(Mart(spark, data_dir)))
 
@@ -164,6 +197,7 @@ def monitor_trained_model(
     train, recent = features.time_split(stored_lag_features(Mart(spark, data_dir), workspace, refresh=True))
     store = ModelStore(workspace, STANDARD_MODEL)
     forecaster = store.load_or_train(version, lambda: TrainingSet(train, features.STANDARD_INPUTS).fit(settings))
+    forecaster.warn_if_trained_on(recent)
     monitor = Workspace(spark, workspace.path("monitors", STANDARD_MODEL, version or store.default_version()))
 
     overall_bins, category_bins = monitor.table("overall_bins"), monitor.table("category_bins")

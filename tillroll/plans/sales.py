@@ -83,11 +83,26 @@ def approx_category_reach(
 ) -> DataFrame:
     """Estimate each category's buyers and baskets from stored daily sketches, without reading the sales again.
 
-    The periods are all months, all years and overall, or else the one from ``start`` to ``end``. Sketches follow a
-    stored sales table by themselves; after other changes, pass the first day affected as ``refresh_since``.
+    The periods are all months, all years and overall, or else the one from ``start`` to ``end``. The sketches follow
+    the sales and the products by themselves; ``refresh_since`` has the days from then on read again in any case.
     """
     stored = Workspace(spark, work_dir).table("daily_reach", reach.SUMMARY_PARTITION)
     summaries = reach.refresh_summaries(stored, Mart(spark, data_dir), refresh_since)
-    if start or end:
-        return reach.reach_between(summaries, start, end)
-    return reach.reach_by_period(summaries)
+    return reach.approx_reach(*reach.in_periods(summaries, start, end))
+
+
+def exact_category_reach(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Count each category's buyers and baskets exactly from stored daily bitmaps, without reading the sales again.
+
+    The periods are those of `approx_category_reach`, and the bitmaps follow their sources in the same way.
+    """
+    stored = Workspace(spark, work_dir).table("daily_reach_bitmaps", reach.SUMMARY_PARTITION)
+    bitmaps = reach.refresh_summaries(stored, Mart(spark, data_dir), summarise=reach.daily_bitmaps)
+    return reach.exact_reach(*reach.in_periods(bitmaps, start, end))

@@ -1,50 +1,49 @@
 """Jobs that keep stored tables current.
 
-Each one follows the files arriving in ``inbox_dir``; without one, it backfills the stored input table through the same
-stream in several batches. It takes in what has arrived, stops, and returns the stored table. Run again on the same
-``work_dir`` it carries on where it stopped. Where a job has the option ``continuous``, that keeps it running at its
-freshness target instead.
+Each stream follows the files arriving in ``inbox_dir``; without one, it follows the input table of the data folder,
+whose history it takes in several batches. It takes in what has arrived, stops, and returns the stored table. Run again
+on the same ``work_dir`` it carries on where it stopped, and refuses a source that has lost rows. Where a job has the
+option ``continuous``, that keeps it running at its freshness target instead.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import Mart, Workspace
-from tillroll.operators import drift, features
+from tillroll.operators import drift, features, following
 from tillroll.operators.accuracy import WATCHED_COLUMNS, logged_before, logged_between
 from tillroll.operators.feature_tables import feature_table
 from tillroll.operators.search_index import SearchIndex
 from tillroll.plans.calendar import MONITORING_START
 from tillroll.sources.landing import open_landing
-from tillroll.sources.mart import table_path
-from tillroll.sources.schemas import DESCRIPTION_UPDATES, LINES, PREDICTION_LOG, Layout
+from tillroll.sources.schemas import DESCRIPTION_UPDATES, LINES, PREDICTION_LOG
 from tillroll.streaming import daily_sales, monitors, search_index
-from tillroll.streaming.daily_sales import DAILY_PARTITION, LEDGER_PARTITION, DailyTotals
-from tillroll.streaming.inbox import Inbox
+from tillroll.streaming.daily_sales import DAILY_PARTITION, DailyTotals
+from tillroll.streaming.inbox import Arrivals
 from tillroll.streaming.ingest import ingest_files
 
-BACKFILL_BATCHES = 3
+FOLLOWED_DAILY_TABLE = "followed_daily_sales"
+FOLLOW_SECONDS = 300  # between the starts of two refreshes, which leaves each five minutes of a ten-minute target
 
 
-def _in_place(mart: Mart, layout: Layout, inbox_dir: str | None) -> DataFrame | None:
-    """The stream of ``inbox_dir``, or else of the stored table where it lies, if it has files for several batches."""
-    if inbox_dir is not None:
-        return Inbox(mart.spark, inbox_dir, layout).stream()
-    source = table_path(mart.spark, mart.data_dir, layout)
-    if source and (files := len(mart.table(layout).inputFiles())) >= BACKFILL_BATCHES:
-        return Inbox(mart.spark, source, layout).stream(files // BACKFILL_BATCHES)
-    return None
-
+def follow_sales_table(
+    spark: SparkSession, data_dir: str, *, continuous: bool = False, work_dir: str | None = None
+) -> DataFrame:
+    """Keep the daily sales per medium category equal to the sales and product tables, however those are changed.
 
-def _arrivals(mart: Mart, workspace: Workspace, layout: Layout, inbox_dir: str | None) -> DataFrame:
-    """The stream `_in_place`, or failing that one over a copy of the stored table."""
-    if (stream := _in_place(mart, layout, inbox_dir)) is not None:
-        return stream
-    inbox = Inbox(mart.spark, workspace.path("inbox", layout.name), layout)
-    return inbox.stream(max(inbox.backfill(mart.table(layout), BACKFILL_BATCHES)))
+    Appends, merges, full reloads and recategorised products are all found, and only the dates they touch are rewritten.
+    """
+    daily = Workspace(spark, work_dir).table(FOLLOWED_DAILY_TABLE, following.DAY_PARTITION)
+    while True:
+        next_start = monotonic() + FOLLOW_SECONDS
+        rows = following.refresh_daily_sales(daily, Mart(spark, data_dir))
+        if not continuous:
+            return rows
+        sleep(max(next_start - monotonic(), 0))
 
 
 def stream_daily_category_sales(
@@ -59,12 +58,11 @@ def stream_daily_category_sales(
     mart, workspace = Mart(spark, data_dir), Workspace(spark, work_dir)
     name = "daily_category_sales"
     daily = workspace.table(name, DAILY_PARTITION)
-    daily_sales.stream_daily_sales(
-        _arrivals(mart, workspace, LINES, inbox_dir),
-        DailyTotals(daily, workspace.table(f"ledgers/{name}", LEDGER_PARTITION), mart.products),
-        workspace.path("checkpoints", name),
-        daily_sales.FRESHNESS if continuous else None,
-    ).awaitTermination()
+    totals = DailyTotals.with_ledgers(daily, workspace, name, mart.products)
+    freshness = daily_sales.FRESHNESS if continuous else None
+    Arrivals(workspace, name, data_dir, LINES, inbox_dir).run(
+        lambda lines, checkpoint_dir: daily_sales.stream_daily_sales(lines, totals, checkpoint_dir, freshness)
+    )
     return daily.read()
 
 
@@ -80,15 +78,10 @@ def stream_calendar_features(
     mart, workspace = Mart(spark, data_dir), Workspace(spark, work_dir)
     name = "category_calendar"
     table = feature_table(workspace, name, version, DAILY_PARTITION)
-    ledger = workspace.table(f"ledgers/{name}/{version}", LEDGER_PARTITION)
-    totals = DailyTotals(table, ledger, mart.products, features.calendar_features)
-    checkpoint_dir = workspace.path("checkpoints", name, version)
-    if (stream := _in_place(mart, LINES, inbox_dir)) is not None:
-        daily_sales.stream_daily_sales(stream, totals, checkpoint_dir)
-    else:
-        inbox = Inbox(spark, workspace.path("inbox", LINES.name), LINES)
-        for _delivery in inbox.backfill(mart.lines, BACKFILL_BATCHES):
-            daily_sales.stream_daily_sales(inbox.stream(), totals, checkpoint_dir)
+    totals = DailyTotals.with_ledgers(table, workspace, f"{name}/{version}", mart.products, features.calendar_features)
+    arrivals = Arrivals(workspace, f"{name}/{version}", data_dir, LINES, inbox_dir)
+    for _delivery in arrivals.deliveries():
+        daily_sales.stream_daily_sales(arrivals.stream(), totals, arrivals.checkpoint_dir)
     return table.read()
 
 
@@ -131,14 +124,11 @@ def stream_monitor_performance(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Keep the forecast errors per day and category current as predictions are logged."""
-    mart, workspace = Mart(spark, data_dir), Workspace(spark, work_dir)
+    workspace, freshness = Workspace(spark, work_dir), monitors.FRESHNESS if continuous else None
     table = workspace.table("performance_monitor", monitors.MONITOR_PARTITION)
-    monitors.stream_performance(
-        _arrivals(mart, workspace, PREDICTION_LOG, inbox_dir),
-        table,
-        workspace.path("checkpoints", "performance_monitor"),
-        monitors.FRESHNESS if continuous else None,
-    ).awaitTermination()
+    Arrivals(workspace, "performance_monitor", data_dir, PREDICTION_LOG, inbox_dir).run(
+        lambda log, checkpoint_dir: monitors.stream_performance(log, table, checkpoint_dir, freshness)
+    )
     return table.read()
 
 
@@ -157,13 +147,12 @@ def stream_monitor_drift(
     if not bins.exists():
         bins.replace(drift.baseline_bins(logged_before(mart.table(PREDICTION_LOG), start), [drift.ALERT_COLUMN]))
     table = workspace.table("drift_monitor", monitors.MONITOR_PARTITION)
-    monitors.stream_drift(
-        logged_between(_arrivals(mart, workspace, PREDICTION_LOG, inbox_dir), start),
-        bins.read(),
-        table,
-        workspace.path("checkpoints", "drift_monitor"),
-        monitors.FRESHNESS if continuous else None,
-    ).awaitTermination()
+    freshness = monitors.FRESHNESS if continuous else None
+    Arrivals(workspace, "drift_monitor", data_dir, PREDICTION_LOG, inbox_dir).run(
+        lambda log, checkpoint_dir: monitors.stream_drift(
+            logged_between(log, start), bins.read(), table, checkpoint_dir, freshness
+        )
+    )
     return table.read().select("metric_date", "row_count", "psi", "drift_level")
 
 
@@ -182,13 +171,12 @@ def stream_category_monitor(
     if not bins.exists():
         bins.replace(drift.category_bins(logged_before(mart.table(PREDICTION_LOG), start), WATCHED_COLUMNS))
     table = workspace.table("category_monitor", monitors.MONITOR_PARTITION)
-    monitors.stream_categories(
-        logged_between(_arrivals(mart, workspace, PREDICTION_LOG, inbox_dir), start),
-        bins.read(),
-        table,
-        workspace.path("checkpoints", "category_monitor"),
-        monitors.FRESHNESS if continuous else None,
-    ).awaitTermination()
+    freshness = monitors.FRESHNESS if continuous else None
+    Arrivals(workspace, "category_monitor", data_dir, PREDICTION_LOG, inbox_dir).run(
+        lambda log, checkpoint_dir: monitors.stream_categories(
+            logged_between(log, start), bins.read(), table, checkpoint_dir, freshness
+        )
+    )
     return table.read()
 
 
@@ -203,10 +191,8 @@ def stream_search_index(
     """Keep the search index current as descriptions are rewritten."""
     mart, workspace = Mart(spark, data_dir), Workspace(spark, work_dir)
     index = SearchIndex(workspace, mart.products)
-    search_index.stream_search_index(
-        _arrivals(mart, workspace, DESCRIPTION_UPDATES, inbox_dir),
-        index,
-        workspace.path("checkpoints", "search_index"),
-        search_index.FRESHNESS if continuous else None,
-    ).awaitTermination()
+    freshness = search_index.FRESHNESS if continuous else None
+    Arrivals(workspace, "search_index", data_dir, DESCRIPTION_UPDATES, inbox_dir).run(
+        lambda updates, checkpoint_dir: search_index.stream_search_index(updates, index, checkpoint_dir, freshness)
+    )
     return index.entries.read()

@@ -3,13 +3,15 @@
 A line may come weeks late and may come twice, and the line count has to stay exact. A watermark would drop the late
 line, and holding every id in Spark's state store would grow without end. So the ids live in an ordinary table: each
 batch looks up only its own days and id ranges there, and adds its difference to the stored totals. A day's folders are
-merged as they pile up, so a batch costs the same however long the stream has run.
+merged as they pile up, so a batch costs the same however long the stream has run. A batch that spans many days, such as
+a backfill, is written once and sorted by id instead of as a file per day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,18 +21,27 @@ from tillroll.functions import measures as M
 from tillroll.functions.calendar import on_days
 from tillroll.operators.features import SERIES_KEY, TARGET, VOLUMES
 from tillroll.operators.joins import BROADCAST_ROWS
+from tillroll.sources.keyed_files import Keyed
 from tillroll.sources.table import Table
+from tillroll.sources.workspace import Workspace
 from tillroll.streaming import runner
 from tillroll.streaming.appends import append_merging
 
+Derive = Callable[[DataFrame], DataFrame]
+
 FRESHNESS = "10 minutes"
 DAILY_PARTITION = "trunc(sales_date, 'month')"
 LEDGER_PARTITION = "transaction_date"
+BULK_DAYS = 100  # a batch with lines of more days than this goes to the bulk ledger
 
 _LINE_KEY = ["transaction_date", "transaction_id", "product_id"]
 _TOTALS = [TARGET, *VOLUMES]
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _within_id_ranges(days: Sequence[Row]) -> Column:
     """Whether a line may be one of a batch. The two newest days have ranges of their own, apart from late lines."""
     possible = F.lit(False)
@@ -50,7 +61,16 @@ class DailyTotals:
     daily: Table
     ledger: Table
     products: DataFrame
-    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    derive: Derive = unchanged
+    bulk_ledger: Table | None = None
+
+    @classmethod
+    def with_ledgers(
+        cls, daily: Table, workspace: Workspace, name: str, products: DataFrame, derive: Derive = unchanged
+    ) -> DailyTotals:
+        ledger = workspace.table(f"ledgers/{name}", LEDGER_PARTITION)
+        bulk_ledger = workspace.table(f"bulk_ledgers/{name}", keyed=Keyed(["transaction_id"]))
+        return cls(daily, ledger, products, derive, bulk_ledger)
 
     def absorb(self, lines: DataFrame, run: str) -> None:
         """Add ``lines`` to the totals and then to the ledger, skipping whichever of the two has seen ``run``.
@@ -69,6 +89,9 @@ class DailyTotals:
         )
         if run not in self.daily.runs():
             self._add_to_totals(lines, days, run)
+        if self.bulk_ledger is not None and len(days) > BULK_DAYS:
+            self.bulk_ledger.append_once(lines.select(_LINE_KEY), run)
+            return
         # An existing ledger, which may be the sales table itself, picks its own columns; a new one needs only keys.
         entries = lines if self.ledger.exists() else lines.select(_LINE_KEY)
         append_merging(self.ledger, entries, {day.in_ledger for day in days}, run)
@@ -76,10 +99,13 @@ class DailyTotals:
     def _add_to_totals(self, lines: DataFrame, days: Sequence[Row], run: str) -> None:
         months = {day.in_daily for day in days}
         sightings = lines.select(*_LINE_KEY, "sales_amount", "quantity", F.lit(True).alias("is_new"))
-        if days and self.ledger.exists():
+        counted = [self.ledger.read({day.in_ledger for day in days})] if self.ledger.exists() else []
+        if self.bulk_ledger is not None and self.bulk_ledger.exists():
+            counted.append(self.bulk_ledger.read())
+        if days and counted:
             ids, size = lines.select("transaction_id"), sum(day.size for day in days)
             repeated = (
-                self.ledger.read({day.in_ledger for day in days})
+                reduce(DataFrame.union, (entries.select(_LINE_KEY) for entries in counted))
                 .where(_within_id_ranges(days))
                 .join(F.broadcast(ids) if size <= BROADCAST_ROWS else ids, "transaction_id", "left_semi")
                 .select(*_LINE_KEY, F.lit(False).alias("is_new"))

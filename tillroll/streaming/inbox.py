@@ -1,44 +1,138 @@
-"""A folder in which Parquet files of one table arrive."""
+"""Where a stream gets its rows: a folder in which Parquet files of one table arrive."""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.sources.changes import Source
 from tillroll.sources.files import Folder, draft_name
 from tillroll.sources.schemas import Layout
+from tillroll.sources.workspace import Workspace
 
-_BACKLOG = "_backlog"
+BACKFILL_BATCHES = 3
+POLL_SECONDS = 60
+
+_COPY = "_copy-"
+_PARTS = "_parts.json"
 _MIN_FILES_PER_STEP = 4  # keeps the steps even and lets several tasks read each
 
 
+class SourceChanged(RuntimeError):
+    """A stream can only add rows, so it refuses a source that has lost some, or that is not the one it began with."""
+
+    def __init__(self, what: str):
+        super().__init__(f"{what}; use a new work_dir, or a job that follows such changes, like follow_sales_table")
+
+
 class Inbox:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The arriving rows with their declared schema. Each file is taken once, however old it is."""
         reader = self.spark.readStream.schema(self.layout.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self._folder.path)
+        return reader.parquet(self.folder.path)
 
-    def backfill(self, history: DataFrame, steps: int) -> Iterator[int]:
-        """Feed a stored table into the inbox in about ``steps`` deliveries, yielding the number of files in each.
+    def copy_new(self, source: Source, steps: int) -> Iterator[int]:
+        """Deliver the rows of ``source`` that are not here yet in ``steps`` goes, yielding the number of files in each.
 
-        The history is laid out once; after a stop, only the files that have not been delivered follow.
+        The rows are laid out once, with the parts that they came from; after a stop, the undelivered files follow.
         """
-        if not self._folder.has(_BACKLOG):
-            draft, rows_per_file = draft_name(), math.ceil(history.count() / steps / _MIN_FILES_PER_STEP)
-            history.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{self._folder.path}/{draft}")
-            self._folder.publish(draft, _BACKLOG)
-        backlog = [name for name in self._folder.names(_BACKLOG) if name.endswith(".parquet")]
+        copies = [name for name in self.folder.names() if name.startswith(_COPY)]
+        copied = json.loads(self.folder.read_text(f"{copies[-1]}/{_PARTS}")) if copies else None
+        if copied is None or source.parts != set(copied):
+            rows = source.rows if copied is None else self._news(source, copies[-1], copied)
+            draft, rows_per_file = draft_name(), math.ceil(rows.count() / steps / _MIN_FILES_PER_STEP)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{self.folder.path}/{draft}")
+            self.folder.publish_text(f"{draft}/{_PARTS}", json.dumps(sorted(source.parts)))
+            copies.append(f"{_COPY}{len(copies) + 1:09d}")
+            self.folder.publish(draft, copies[-1])
+        yield from self._deliver(copies[-1], steps)
+
+    def _deliver(self, copy: str, steps: int) -> Iterator[int]:
+        waiting = [name for name in self.folder.names(copy) if name.endswith(".parquet")]
         for step in range(steps):
-            delivery = backlog[step * len(backlog) // steps : (step + 1) * len(backlog) // steps]
+            delivery = waiting[step * len(waiting) // steps : (step + 1) * len(waiting) // steps]
             for name in delivery:
-                self._folder.publish(f"{_BACKLOG}/{name}", name)
+                self.folder.publish(f"{copy}/{name}", name)
             yield len(delivery)
+
+    def _news(self, source: Source, last_copy: str, copied: list[str]) -> DataFrame:
+        """The new parts of a table that only grew. One that was rewritten is compared row by row."""
+        sum(self._deliver(last_copy, 1))
+        if source.only_adds_to(copied):
+            return source.read(source.parts - set(copied)).drop("part")
+        here = self.spark.read.schema(self.layout.schema).parquet(self.folder.path)
+        rows = source.rows.select(self.layout.columns)
+        if not here.exceptAll(rows).isEmpty():
+            raise SourceChanged(f"rows of {self.layout.name} that were already streamed have changed or gone")
+        return rows.exceptAll(here)
+
+
+class Arrivals:
+    """The input of the workspace's stream ``name``, which stays the same for the life of its checkpoint.
+
+    It is ``inbox_dir``, or else the table in the data folder. A folder of Parquet files is streamed where it lies,
+    whatever their number. A single file or a stored table is copied to an inbox: all of it at first, then what is new.
+    """
+
+    def __init__(self, workspace: Workspace, name: str, data_dir: str, layout: Layout, inbox_dir: str | None = None):
+        spark = workspace.spark
+        self.checkpoint_dir = workspace.path("checkpoints", name)
+        self._source = lambda: Source(spark, data_dir, layout)
+        self._notes, self._is_given = Folder(spark, workspace.path("inputs", name)), inbox_dir is not None
+        copy = Folder(spark, workspace.path("inbox", layout.name)).absolute()
+        before = self._last_note().get("path")
+        table = Folder(spark, f"{data_dir}/{layout.name}.parquet")
+        if inbox_dir is not None:
+            path = Folder(spark, inbox_dir).absolute()
+        else:
+            path = table.absolute() if before != copy and table.is_folder() else copy
+        if before not in (None, path):
+            raise SourceChanged(f"the stream {name} has so far read {before}, not {path}")
+        self._inbox, self._is_copy = Inbox(spark, path, layout), path == copy
+        if before is None:
+            self._note([])
+
+    def _last_note(self) -> dict:
+        notes = [name for name in self._notes.names() if name.endswith(".json")]
+        return json.loads(self._notes.read_text(notes[-1])) if notes else {}
+
+    def _note(self, parts: list[str]) -> None:
+        note = {"path": self._inbox.folder.path, "parts": parts}
+        self._notes.publish_text(f"{len(self._notes.names()) + 1:09d}.json", json.dumps(note))
+
+    def deliveries(self) -> Iterator[int]:
+        """Make what is new readable, yielding after each delivery how many files suit a batch; 0 for all of them."""
+        if self._is_given:
+            yield 0
+        elif self._is_copy:
+            yield from self._inbox.copy_new(self._source(), BACKFILL_BATCHES)
+        else:
+            source, before = self._source(), self._last_note()["parts"]
+            if not source.only_adds_to(before):
+                raise SourceChanged(f"files of {source.layout.name} that were already streamed have changed or gone")
+            if new := len(source.parts) - len(before):
+                self._note(sorted(source.parts))
+            yield new // BACKFILL_BATCHES
+
+    def stream(self, files_per_batch: int = 0) -> DataFrame:
+        return self._inbox.stream(files_per_batch)
+
+    def run(self, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
+        """Run ``start(stream, checkpoint_dir)`` to its end. While it keeps running, the source is watched for news."""
+        query = start(self.stream(max(self.deliveries())), self.checkpoint_dir)
+        try:
+            while not query.awaitTermination(POLL_SECONDS):
+                max(self.deliveries())
+        finally:
+            query.stop()
