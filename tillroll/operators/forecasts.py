@@ -23,13 +23,20 @@ LOGGED_DAYS = 30
 
 
 def forecast_horizon(newest: DataFrame, forecaster: Forecaster, now: datetime, days: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast the ``days`` after ``now`` from one feature row per category.
+    """`forecasts_with_inputs` as rows of the results table."""
+    return FORECASTS.conform(forecasts_with_inputs(newest, forecaster, now, days))
+
+
+def forecasts_with_inputs(
+    newest: DataFrame, forecaster: Forecaster, now: datetime, days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Forecast the ``days`` after ``now`` from one feature row per category, whose columns are kept.
 
     The forecast is direct, not recursive: every day shares the row's lags and differs only in its calendar.
     """
     dates = F.sequence(F.lit(now.date() + timedelta(1)), F.lit(now.date() + timedelta(days)))
     ahead = newest.withColumn("forecast_date", F.explode(dates)).withColumns(calendar_columns("forecast_date"))
-    return FORECASTS.conform(forecaster.predict(ahead).withColumn("created_at", local_timestamp(now)))
+    return forecaster.predict(ahead).withColumn("created_at", local_timestamp(now))
 
 
 def replayed_forecasts(held_out: DataFrame, daily: DataFrame, forecaster: Forecaster) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
-from tillroll.sources.landing import feeds
+from tillroll.operators.loading import quarantine_anew
+from tillroll.session import in_parallel, small_table
+from tillroll.sources.keyed_files import may_be_among
+from tillroll.sources.landing import Landing, feeds
 from tillroll.sources.records import accepted, rejected, validated
-from tillroll.sources.schemas import Layout
+from tillroll.sources.schemas import BASE_TABLES, Layout
 from tillroll.sources.table import Table
-from tillroll.sources.workspace import checkpoint
+from tillroll.sources.workspace import Workspace, checkpoint
 
 _PLACE = ["file_name", "line_number"]
 
@@ -32,7 +38,14 @@ class Merge:
             last = F.max(F.struct(*_PLACE, *layout.columns)).alias("last")
             keys = accepted(checked, layout, _PLACE).groupBy(self._key).agg(last, M.rows().alias("record_count"))
             self._winners = checkpoint(keys.select("last.*", "record_count"))
-        self._replaced = checkpoint(table.read().join(self._winners, self._key, "left_semi").select(layout.columns))
+        self._replaced = checkpoint(self.stored_with_its_keys())
+
+    def stored_with_its_keys(self) -> DataFrame:
+        """The stored rows that the delivery replaces. Row groups that cannot hold one of its keys are not read."""
+        stored = self.table.read().select(self.layout.columns)
+        if self._key[0] in self.layout.lookup_keys:
+            stored = stored.where(may_be_among(self._winners, self._key[0]))
+        return stored.join(self._winners, self._key, "left_semi").select(self.layout.columns)
 
     def report(self) -> DataFrame:
         """One row per key, with its ``action``: ``inserted``, ``unchanged`` or ``updated``."""
@@ -57,3 +70,46 @@ class Merge:
         else:
             kept = self.table.read().join(rows, self._key, "left_anti")
             self.table.replace(kept.unionByName(rows, allowMissingColumns=True))
+
+
+def merge_lines(
+    staged_lines: DataFrame, workspace: Workspace, data_dir: str, layouts: Sequence[Layout] = BASE_TABLES
+) -> DataFrame:
+    """Merge a delivery into the working tables in the order of ``layouts``, quarantine its rejects, and report on it.
+
+    The report is stored before any table changes, so a repeat of the same delivery returns the same one.
+    """
+
+    def prepared(layout: Layout) -> Merge:
+        return Merge(staged_lines, layout, workspace.working_copy(data_dir, layout))
+
+    report = workspace.table(f"merge_reports/{delivery_id(staged_lines)}")
+    merges = in_parallel(workspace.spark, prepared, layouts)
+    if not report.exists():
+        report.replace(reduce(DataFrame.union, (merge.report() for merge in merges)))
+    rejects = reduce(DataFrame.union, (merge.rejects for merge in merges))
+    quarantine_anew(workspace, rejects, staged_lines.select("file_name").distinct())
+    for merge in merges:
+        merge.apply()
+    return report.read()
+
+
+def merge_landed(landing: Landing, workspace: Workspace, data_dir: str, layouts: Sequence[Layout] = BASE_TABLES) -> int:
+    """`merge_lines` for the files that have landed since the last call. Returns how many have been merged in all.
+
+    Where a file lands after others of its table whose names sort later, those are merged again with it. So the last
+    record by file name wins whatever the order of arrival, and files that arrive in order are read only once.
+    """
+    merged = workspace.table("merged_files")
+    if not merged.exists():
+        merged.replace(small_table(workspace.spark, [], "table_name string, path string"))
+    tables = F.array_compact(F.array(*(F.when(feeds(layout), layout.name) for layout in layouts)))
+    landed = checkpoint(landing.files().withColumn("table_name", F.explode(tables)))
+    new = checkpoint(landed.join(merged.read(), ["table_name", "path"], "left_anti"))
+    first_new = new.groupBy("table_name").agg(F.min("file_name").alias("first_new"))
+    due = landed.join(first_new, "table_name").where(F.col("file_name") >= F.col("first_new")).collect()
+    if due:
+        fed = [layout for layout in layouts if layout.name in {row.table_name for row in due}]
+        merge_lines(landing.numbered_lines(sorted({row.path for row in due})), workspace, data_dir, fed)
+        merged.append(new)
+    return merged.read().where(F.col("table_name").isin([layout.name for layout in layouts])).count()

@@ -12,5 +12,6 @@ MONITORING_START = CLOSING_DAY.replace(day=1)  # what was logged earlier is the
 
 HOURLY_RUNS = tuple(datetime.combine(NEXT_DAY, time(hour)) for hour in range(1, 24))
 MORNING_RUN = datetime.combine(NEXT_DAY, time(6))
+NIGHTLY_RUN = MORNING_RUN + timedelta(1)  # after the delivery with the next day's sales
 EVENING_RUN = datetime.combine(CLOSING_DAY, time(23))
 WEEKLY_RUN = datetime(2026, 10, 4)

@@ -48,7 +48,7 @@ def daily_forecast_from_features(
         version, lambda: TrainingSet(stored, STANDARD_INPUTS).fit(settings)
     )
     week = forecasts.forecast_horizon(features.newest_rows(stored, every_category), forecaster, now)
-    return _publish_forecast(week, mart, workspace, now, baseline_before)
+    return publish_forecast(week, mart, workspace, now, baseline_before)
 
 
 def daily_forecast_from_sales(
@@ -70,7 +70,7 @@ def daily_forecast_from_sales(
 
     forecaster = ModelStore(workspace, STANDARD_MODEL).load_or_train(version, train_model)
     week = forecasts.forecast_horizon(features.serving_features(mart, now.date()), forecaster, now)
-    return _publish_forecast(week, mart, workspace, now, baseline_before)
+    return publish_forecast(week, mart, workspace, now, baseline_before)
 
 
 def backtest_forecast(
@@ -97,7 +97,7 @@ def _appended_once(table: Table, rows: DataFrame, run: str) -> DataFrame:
     return table.read(since=before)
 
 
-def _publish_forecast(
+def publish_forecast(
     week: DataFrame, mart: Mart, workspace: Workspace, now: datetime, baseline_before: date
 ) -> DataFrame:
     """Append the run's forecasts and then its drift status, each once, and return the appended forecasts."""

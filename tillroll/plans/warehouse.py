@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import Mart, Workspace
 from tillroll.operators import loading, maintenance, quality
-from tillroll.operators.merging import Merge, delivery_id
+from tillroll.operators.merging import merge_lines
 from tillroll.plans.calendar import CLOSING_DAY, HOURLY_RUNS
-from tillroll.session import in_parallel
-from tillroll.sources.landing import open_landing
-from tillroll.sources.schemas import BASE_TABLES, INVENTORY, LINES, PRODUCTS, STAGED_LINES
+from tillroll.sources.landing import Landing, open_landing
+from tillroll.sources.schemas import INVENTORY, LINES, PRODUCTS, STAGED_LINES
 from tillroll.streaming.ingest import ingest_files
 
 
@@ -60,21 +58,15 @@ def load_rejects(
     return loading.quarantine_anew(workspace, loading.find_rejects(landing), landing.files())
 
 
-def merge_delivery(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Merge the staged lines into the five working tables by primary key, masters first, and report on each key.
+def merge_delivery(
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Merge a delivery into the five working tables by primary key, masters first, and report on each key.
 
-    The report is stored before any table changes, so a repeat of the same delivery returns the same one.
+    The delivery is the files in ``landing_dir``, or else the staged lines. Repeating it gives the same report.
     """
-    workspace, staged = Workspace(spark, work_dir), Mart(spark, data_dir).table(STAGED_LINES)
-    report = workspace.table(f"merge_reports/{delivery_id(staged)}")
-    merges = in_parallel(spark, lambda each: Merge(staged, each, workspace.working_copy(data_dir, each)), BASE_TABLES)
-    if not report.exists():
-        report.replace(reduce(DataFrame.union, (merge.report() for merge in merges)))
-    rejects = reduce(DataFrame.union, (merge.rejects for merge in merges))
-    loading.quarantine_anew(workspace, rejects, staged.select("file_name").distinct())
-    for merge in merges:
-        merge.apply()
-    return report.read()
+    staged = Landing(spark, landing_dir).numbered_lines() if landing_dir else Mart(spark, data_dir).table(STAGED_LINES)
+    return merge_lines(staged, Workspace(spark, work_dir), data_dir)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
