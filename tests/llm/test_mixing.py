@@ -100,7 +100,8 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
 
 
 def test_a_given_block_size_is_kept_unless_more_seats_are_asked_for(spark):
-    docs = frame(spark, [(1, "word " * 200_000, None, "long"), *((n, "two words", None, "short") for n in range(2, 500))])
+    short = [(n, "two words", None, "short") for n in range(2, 500)]
+    docs = frame(spark, [(1, "word " * 200_000, None, "long"), *short])
     kept, fitted = (mix_sources(docs, [1], 0.004, block_words=100, min_seats=seats) for seats in (0, 200))
     assert (kept.block_words, fitted.block_words) == (100, 2)
     assert [row.seats for row in kept.sources.collect()] == [4, 4]

@@ -66,7 +66,8 @@ def test_slopes_are_those_of_the_risk_and_lead_back_where_it_is_negative(shift):
     objective = (lambda at: -risks(at)[1]) if shift else (lambda at: sum(risks(at)))
     assert (risks(margins)[1] < 0) == bool(shift)
     numeric = [(objective(margins + step) - objective(margins - step)) / 2e-6 for step in 1e-6 * np.eye(12)]
-    assert np.concatenate(quality.non_negative_risk(prior, margins[:5], margins[5:])) == pytest.approx(numeric, abs=1e-6)
+    slopes = quality.non_negative_risk(prior, margins[:5], margins[5:])
+    assert np.concatenate(slopes) == pytest.approx(numeric, abs=1e-6)
 
 
 def test_the_correction_keeps_a_flexible_model_from_learning_the_trusted_texts_by_heart():

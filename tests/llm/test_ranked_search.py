@@ -28,7 +28,8 @@ def plain_ranking(docs, items, k, k1=20, b=50) -> list[tuple]:
 
     def score(wanted: set, bag: Counter) -> int:
         m = 100 - b + b * bag.total() * len(bags) // length
-        weights = {t: math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holders[t] + 1))) for t in wanted & set(bag)}
+        shared = wanted & set(bag)
+        weights = {t: math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holders[t] + 1))) for t in shared}
         return sum(weight * (10**9 * bag[t] // (1000 * bag[t] + k1 * m)) for t, weight in weights.items())
 
     for item_id, wanted in asked.items():
@@ -61,7 +62,8 @@ def test_the_ranking_is_exact_however_the_work_is_divided(spark, division):
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     docs = [*enumerate(AWKWARD_TEXTS), (None, "one"), (3, "one"), (99, "filler " * 300_000 + "One needle")]
-    items = [*enumerate(AWKWARD_TEXTS), (None, "needle"), (50, "two"), (50, "three"), (50, "two"), (51, "filler " * 9999)]
+    items = [*enumerate(AWKWARD_TEXTS), (None, "needle"), (50, "two"), (50, "three"), (50, "two")]
+    items.append((51, "filler " * 9999))
     found = ranking(spark, docs, items)
     assert found == plain_ranking(docs, items, 50)
     assert [doc_id for item_id, _, doc_id, _ in found if item_id == 3][:6] == [3, 3, 4, 5, 6, None]

@@ -1,8 +1,8 @@
 """The steps from raw documents to packed training sequences.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-rows of their input unchanged, whatever columns those have; an empty input gives an empty result. Texts of any length are
-judged whole.
+rows of their input unchanged, whatever columns those have; an empty input gives an empty result. Texts of any length
+are judged whole.
 """
 
 from __future__ import annotations
