@@ -24,7 +24,7 @@ TINY = Boosting(2, 2, 0.3)
 
 def land(folder: Path, name: str, *records: str) -> None:
     folder.mkdir(exist_ok=True)
-    (folder / name).write_text("\r\n".join(["﻿header", *records]), encoding="utf-8")
+    (folder / name).write_text("\r\n".join(["\ufeffheader", *records]), encoding="utf-8")
 
 
 def till_record(transaction_id: str, days_ago: int, amount: int) -> str:
@@ -56,7 +56,7 @@ def test_files_get_the_line_numbers_they_were_staged_with(spark, tmp_path, monke
     rows = staged("a b%.csv", *texts) + staged("short.csv", "header")
     files = Landing(spark, tmp_path).stage(frame(spark, "staged_lines", rows))
     land(tmp_path, "plain+.csv", *texts)
-    expected = frame(spark, "staged_lines", rows + staged("plain+.csv", "﻿header", *texts)).where("line_number > 1")
+    expected = frame(spark, "staged_lines", rows + staged("plain+.csv", "\ufeffheader", *texts)).where("line_number > 1")
     assert unordered(files.numbered_lines().where("line_number > 1")) == unordered(expected)
 
 
@@ -76,7 +76,8 @@ def test_the_nightly_run_survives_stops_and_takes_in_later_files(spark, tmp_path
         options = {"landing_dir": str(folder), "settings": TINY, "work_dir": workspace.root}
         return delivery_to_forecast(spark, data_dir, now=datetime(2026, 10, day, 6), **options)
 
-    land(folder, "pos_transactions_2.csv", till_record("T1", 0, 1), till_record("T1", 0, 7), till_record("T2", 1, 10), "?")
+    records = [till_record("T1", 0, 1), till_record("T1", 0, 7), till_record("T2", 1, 10), "not a record"]
+    land(folder, "pos_transactions_2.csv", *records)
     for table in ("merged_files", "forecast_results"):
         stop_before_publishing(table, after=1)
         with pytest.raises(OSError, match="on purpose"):
@@ -125,7 +126,8 @@ def test_a_stopped_writer_is_sent_no_answered_prompt_again(spark, tmp_path, monk
 
 def test_delivered_products_are_described_once_and_found(spark, tmp_path, stop_before_publishing):
     listed = [product("P1", product_name="rye", unit_price=1), product("P2", product_name="oat", unit_price=2)]
-    data_dir, folder, work = write_tables(tmp_path / "data", product_master=listed), tmp_path / "landing", tmp_path / "work"
+    data_dir = write_tables(tmp_path / "data", product_master=listed)
+    folder, work = tmp_path / "landing", tmp_path / "work"
     writer, answered = counting_writer(tmp_path / "writer")
 
     def run() -> list:

@@ -10,18 +10,15 @@ from tillroll import Mart
 from tillroll.operators.distinct_counts import Tally, merged_counts, stored_bitmaps
 
 # Ids that a careless coding would mix up, and numbers at the edges of words and pages.
-AWKWARD_IDS = [None, "", "B", "5", "B5", "b5", "C5", "B05", "B+5", "B 5", "B5 ", "B5\n", "B-5", "B5.0", "BB5", "Ｂ5", "B５"]
-AWKWARD_IDS += ["B0", "B00", "z" + "9" * 15, "z" + "9" * 16, "z" + "9" * 30]
+AWKWARD_IDS = [None, "", "B", "5", "B5", "b5", "C5", "B05", "B+5", "B 5", "B5 ", "B5\n", "B-5", "B5.0", "BB5"]
+AWKWARD_IDS += ["Ｂ5", "B５", "B0", "B00", "z" + "9" * 15, "z" + "9" * 16, "z" + "9" * 30]
 AWKWARD_IDS += [f"B{number:09d}" for number in (0, 1, 63, 64, 65, 32767, 32768, 32769, 65536)]
 
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    chance = random.Random(0)
-    records = [
-        (chance.choice(["x", "y", None]), chance.randrange(4), *chance.choices(AWKWARD_IDS, k=2), chance.choice([None, 3]))
-        for _ in range(600)
-    ]
+    chance, choices = random.Random(0), [["x", "y", None], range(4), AWKWARD_IDS, AWKWARD_IDS, [None, 3]]
+    records = [tuple(map(chance.choice, choices)) for _ in range(600)]
     records.append(("nothing known", 0, None, None, None))
     return records, spark.createDataFrame(records, "shelf string, day int, one string, other string, amount bigint")
 

@@ -79,7 +79,8 @@ def test_a_stopped_refresh_is_made_good_even_if_the_change_is_undone(
 
 
 def test_plain_files_are_followed_continuously_as_they_come_change_and_go(spark, tmp_path, monkeypatch):
-    folder, daily = tmp_path / "pos_transactions.parquet", Workspace(spark, tmp_path).table(streams.FOLLOWED_DAILY_TABLE)
+    folder = tmp_path / "pos_transactions.parquet"
+    daily = Workspace(spark, tmp_path).table(streams.FOLLOWED_DAILY_TABLE)
     write_table(tmp_path / "product_master.parquet", "product_master", CATALOGUE)
     write_table(folder / "a b.parquet", "pos_transactions", sold(0, 1))
     changes = [

@@ -88,7 +88,8 @@ def test_files_without_statistics_are_read_instead(spark, tmp_path):
 
 
 def test_a_stored_tables_dates_follow_its_changes(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "data", pos_transactions=[line(transaction_date=day) for day in (JANUARY, MARCH)])
+    history = [line(transaction_date=day) for day in (JANUARY, MARCH)]
+    data_dir = write_tables(tmp_path / "data", pos_transactions=history)
     sales = Workspace(spark, tmp_path).working_copy(data_dir, LINES)
     assert Mart(spark, str(tmp_path)).sales_dates == (JANUARY, MARCH)
     sales.replace_partitions(sales.read().limit(0), [str(MARCH)])

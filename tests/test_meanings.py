@@ -68,7 +68,8 @@ def test_tiles_find_what_comparing_everything_finds(spark, monkeypatch):
 def test_needs_that_name_no_product_are_met(spark, catalogue, needs, least):
     products, meanings = catalogue
     known = {row["product_id"]: row for row in products.toArrow().to_pylist()}
-    asked = frame(spark, "search_requests", [{"request_id": n, "query_text": need.text} for n, need in enumerate(needs)])
+    requests = [{"request_id": n, "query_text": need.text} for n, need in enumerate(needs)]
+    asked = frame(spark, "search_requests", requests)
     hits = values(semantic.semantic_search(asked, products, meanings=meanings), "request_id", "product_id")
     assert sum(needs[n].is_met_by(known[hit]) for n, hit in hits) / (10 * len(needs)) > least
 
