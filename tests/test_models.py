@@ -313,7 +313,7 @@ def test_retraining_adds_versions_and_leaves_the_earlier_ones_alone(spark, data_
         retrain(3, version="live")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         publish = Folder.publish
-        patch.setattr(Folder, "publish", lambda *names: 1 / 0 if names[-1].endswith("card.json") else publish(*names))
+        patch.setattr(Folder, "publish", lambda *names: 1 / 0 if "/card-" in names[-1] else publish(*names))
         retrain(10)
     assert store.versions() == ["live"]
 

@@ -147,8 +147,8 @@ class ModelStore:
     """The versions of one named model in a workspace.
 
     A version exists once its JSON card, with the inputs, category codes, settings, metrics and last training date, is
-    published after its trees, and it never changes. Where no version is named, the default is meant: the one last
-    chosen, or else the first.
+    published after its trees. It changes only if a save asks to ``overwrite`` it, which adds a newer card. Where no
+    version is named, the default is meant: the one last chosen, or else the first.
     """
 
     def __init__(self, workspace: Workspace, name: str):
@@ -166,19 +166,23 @@ class ModelStore:
     def versions(self) -> list[str]:
         return [name for name in self._folder.names() if self._cards(name)]
 
+    def next_version(self) -> str:
+        numbers = [int(name[1:]) for name in self.versions() if name.startswith("v") and name[1:].isdigit()]
+        return f"v{max(numbers, default=0) + 1}"
+
     def unused_version(self, version: str | None = None) -> str:
         """The next free name of v1, v2, ..., or else ``version``, which is refused if it is taken."""
         if version is None:
-            numbers = [int(name[1:]) for name in self.versions() if name.startswith("v") and name[1:].isdigit()]
-            return f"v{max(numbers, default=0) + 1}"
+            return self.next_version()
         if not re.fullmatch(r"[^\W_][\w.-]*", version):
             raise ValueError(f"{version!r} cannot name a version; use letters, digits, dots, dashes and underscores")
         if self._cards(version):
             raise FileExistsError(f"model {self.name} already has a version {version}")
         return version
 
-    def save(self, version: str, forecaster: Forecaster) -> None:
-        trees = f"{self.unused_version(version)}/trees-{uuid.uuid4().hex}"
+    def save(self, version: str, forecaster: Forecaster, overwrite: bool = False) -> None:
+        earlier = self._cards(version) if overwrite else []
+        trees = f"{version if earlier else self.unused_version(version)}/trees-{uuid.uuid4().hex}"
         forecaster.model.save(f"{self._folder.path}/{trees}")
         card = {
             "trees": trees,
@@ -188,7 +192,7 @@ class ModelStore:
             "metrics": forecaster.metrics,
             "trained_through": forecaster.trained_through and forecaster.trained_through.isoformat(),
         }
-        self._folder.publish_text(f"{version}/card.json", json.dumps(card))
+        self._folder.publish_text(f"{version}/card-{len(earlier) + 1:06d}.json", json.dumps(card))
 
     def default_version(self) -> str:
         choices = self._folder.names(_DEFAULTS)

@@ -1,6 +1,7 @@
 """Training, comparing and explaining the sales models.
 
-A saved version never changes. Training saves the next of v1, v2, ..., or the named ``version`` if that is free.
+A saved version of the standard or the next-day model never changes: training saves the next of v1, v2, ..., or the
+named ``version`` if that is free. Only the extended model is retrained in place.
 """
 
 from __future__ import annotations
@@ -64,16 +65,17 @@ def train_extended_forecaster(
     data_dir: str,
     *,
     settings: Boosting = training.EXTENDED,
-    version: str | None = None,
+    version: str = "v1",
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Train and save the extended 21-input model, and return its accuracy per category on the last 30 days."""
+    """Train the extended 21-input model in the place of ``version``, and return its accuracy per category.
+
+    That is measured on the last 30 days.
+    """
     workspace = Workspace(spark, work_dir)
-    store = ModelStore(workspace, EXTENDED_MODEL)
-    version = store.unused_version(version)
     train, test = features.time_split(features.usable_rows(stored_extended_features(Mart(spark, data_dir), workspace)))
     forecaster = training.fit_and_test(TrainingSet(train, EXTENDED_INPUTS), test, settings)
-    store.save(version, forecaster)
+    ModelStore(workspace, EXTENDED_MODEL).save(version, forecaster, overwrite=True)
     scored = workspace.store("test_predictions", forecaster.predict(test).select(*SERIES_KEY, TARGET, PREDICTED))
     return category_accuracy(scored, TARGET)
 
@@ -87,7 +89,7 @@ def tune_forecaster(
     train, test = features.time_split(rows)
     leaderboard, best = training.tune(TrainingSet(train, STANDARD_INPUTS), test, grid)
     store = ModelStore(workspace, STANDARD_MODEL)
-    version = store.unused_version()
+    version = store.next_version()
     store.save(version, best)
     return workspace.store(f"leaderboards/{STANDARD_MODEL}/{version}", leaderboard)
 
