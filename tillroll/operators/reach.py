@@ -74,5 +74,10 @@ def approx_reach(summaries: DataFrame, groups: list[str]) -> DataFrame:
     )
 
 
+def reach_between(summaries: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The estimated reach of every category `in_periods`."""
+    return approx_reach(*in_periods(summaries, start, end))
+
+
 def exact_reach(bitmaps: DataFrame, groups: list[str]) -> DataFrame:
     return merged_counts(bitmaps, groups, ["customer_count", "basket_count"], ["total_sales"])
