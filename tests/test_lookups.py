@@ -109,12 +109,11 @@ def indexed(spark, data_root, tmp_path_factory) -> tuple[Mart, SearchIndex]:
 
 
 @pytest.mark.parametrize("pruned", [False, True])
-def test_the_stored_index_gives_the_hits_of_the_full_search(indexed, monkeypatch, pruned):
-    monkeypatch.setattr(search_index, "PRUNING_PAYS_FROM", 0 if pruned else 10**12)
+def test_the_stored_index_gives_the_hits_of_the_full_search(indexed, pruned):
     mart, index = indexed
     requests = mart.table(SEARCH_REQUESTS)
     expected = search.ranked_search(requests, mart.products, 7).toArrow()
-    assert_same_table(index.search(requests, 7).select(expected.column_names).toArrow(), expected)
+    assert_same_table(index.search(requests, 7, pruned).select(expected.column_names).toArrow(), expected)
 
 
 def test_one_search_reads_its_own_terms_and_scores_few_products(spark, indexed):

@@ -1,8 +1,7 @@
 """The stored search index of the products, which follows their changes and the updates of their descriptions.
 
 Beside the entries it keeps each term's rarity and the most that the term adds to any score. So a search reads only
-its own terms, and large searches skip the products that cannot make their best ``k`` (MaxScore; Turtle and Flood,
-1995).
+its own terms, and can skip the products that cannot make its best ``k`` (MaxScore; Turtle and Flood, 1995).
 """
 
 from __future__ import annotations
@@ -21,18 +20,17 @@ from tillroll.sources.workspace import Workspace, checkpoint
 INDEX_PARTITION = "pmod(xxhash64(product_id), 8)"
 BY_TOKEN = Keyed(["token"], page_rows=256)
 
-PRUNING_PAYS_FROM = 20_000_000  # entries to add up; for fewer, its extra stages cost more. The hits are the same.
 TIE = 2e-6  # scores that agree to six places tie, so a product this close to the cut is still scored
 
 _APPLIED = "struct<updated_at: timestamp_ntz, update_id: bigint>"
 
 
 def term_statistics(entries: DataFrame) -> DataFrame:
-    """Per ``token`` its ``holders``, ``rarity``, the ``bound`` on what it adds, and the index's ``mean_length``."""
+    """Per ``token`` its ``rarity``, the ``bound`` on what it adds to a score, and the index's ``mean_length``."""
     documents, mean_length = search.index_size(entries)
     rarity = search.rarity(M.rows(), documents)
     bound = rarity * F.max(search.saturation(mean_length))
-    terms = entries.groupBy("token").agg(M.rows().alias("holders"), rarity.alias("rarity"), bound.alias("bound"))
+    terms = entries.groupBy("token").agg(rarity.alias("rarity"), bound.alias("bound"))
     return terms.withColumn("mean_length", F.lit(mean_length))
 
 
@@ -143,18 +141,22 @@ class SearchIndex:
         weight = (F.col("rarity") * search.saturation(F.col("mean_length"))).alias("weight")
         return terms, self.entries.read().where(wanted).join(terms, "token").select("token", "product_id", weight)
 
-    def search(self, requests: DataFrame, k: int = 10) -> DataFrame:
-        """The hits of `ranked_search` from the stored index, with each one's name and the ``update_id`` of its text."""
+    def search(self, requests: DataFrame, k: int = 10, prune: bool = False) -> DataFrame:
+        """The hits of `ranked_search` from the stored index, with each one's name and the ``update_id`` of its text.
+
+        With ``prune`` only the `contenders` are scored. The hits are the same, but its extra stages have cost more
+        than they saved on catalogues of up to 120,000 products.
+        """
         asked, indexed = search.term_requests(requests), self.indexed.read()
         searches = spread(checkpoint(search.distinct_searches(asked)), "search_id")
         own = searches.select("search_id", "wanted", F.explode("terms").alias("token"))
         terms, postings = self.postings(own)
         place = search.catalog_placement(indexed.select("product_id", "product_description", *EQUALITY_FILTERS))
         own, products = own.join(place(terms), "token"), place(indexed.select("product_id", *EQUALITY_FILTERS))
-        if (own.agg(F.sum("holders")).first()[0] or 0) < PRUNING_PAYS_FROM:
-            scores = _scores(search.within_filters(own.join(place(postings), "token").join(products, "product_id")))
-        else:
+        if prune:
             scores = contenders(own, place(checkpoint(postings)), products, k)
+        else:
+            scores = _scores(search.within_filters(own.join(place(postings), "token").join(products, "product_id")))
         hits = search.best_hits(scores, k)
         named = hits.join(place(indexed.select("product_id", "product_name", "applied.update_id")), "product_id")
         shown = ["request_id", "hit_rank", "product_id", "product_name", "update_id", "score"]
