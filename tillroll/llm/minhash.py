@@ -137,8 +137,9 @@ def _within_reach(
     best = rooms.where(able).groupBy("head").agg(F.min("size").alias("smallest"), F.max("room").alias("roomiest"))
     reaches = able & (F.col("room") >= F.col("smallest")) & (F.col("size") <= F.col("roomiest"))
     hopeless = lookup(rooms, scratch.store(best), "head", "left").where(~reaches.eqNullSafe(True))
-    hopeless = scratch.store(hopeless.select(F.struct("head", "text_key").alias("member"), F.lit(True).alias("leaves")))
-    keyed = members.withColumn("member", F.struct("head", key))
+    member = F.concat_ws(" ", "head", "text_key").alias("member")
+    hopeless = scratch.store(hopeless.select(member, F.lit(True).alias("leaves")))
+    keyed = members.select("*", key).select("*", member)
     return lookup(keyed, hopeless, "member", "left").where(F.col("leaves").isNull()).select(members.columns)
 
 
