@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,20 +16,45 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may be megabytes wide, so the writer has to watch its buffers from the first row on.
 _PARQUET = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
 
+_lock = Lock()
+_writers: Counter[SparkSession] = Counter()
+_own_choice: dict[SparkSession, str] = {}
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove a query's shuffle files as soon as it ends, which never changes a result.
+
+    The setting belongs to the whole session, so of jobs that overlap the first turns it on and the last puts it back.
+    """
+    with _lock:
+        if not _writers[spark]:
+            _own_choice[spark] = spark.conf.get(_FREE_SHUFFLES)
+            spark.conf.set(_FREE_SHUFFLES, "true")
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(_FREE_SHUFFLES, _own_choice.pop(spark))
+
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/table-{uuid.uuid4().hex}"
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(spark):
         rows.write.options(**_PARQUET).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table, and let Spark free the shuffle files that led to them."""
+    """Compute ``rows`` once into a Parquet table, and let Spark free the shuffle files that led to them.
+
+    The result reads that table, so the library cannot know when it is done with. Whoever owns the checkpoint folder
+    removes its ``table-*`` folders once the application has ended, for example by the storage's lifecycle rule.
+    """
     return _written(rows, shared_folder(rows.sparkSession))
 
 
