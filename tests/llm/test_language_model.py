@@ -44,12 +44,13 @@ def chained_text(chance: random.Random) -> str:
     return " ".join(f"w{number}" for number in numbers)
 
 
-def test_scores_equal_a_plain_model_however_the_corpus_is_cut(spark):
+@pytest.mark.parametrize("fan_out", [1024, 5])
+def test_scores_equal_a_plain_model_however_the_corpus_is_cut(spark, fan_out):
     chance = random.Random(0)
     rows = [*enumerate([*AWKWARD_TEXTS, *AWKWARD_TEXTS, *(chained_text(chance) for _ in range(300))])]
     rows += [rows[-1], (None, "w1 w2 never seen")]
     docs = with_clashing_columns(frame(spark, rows))
-    scored = score_documents(docs, F.col("doc_id") % 5 != 0, block_bytes=4000, shard_tokens=1000)
+    scored = score_documents(docs, F.col("doc_id") % 5 != 0, block_bytes=4000, shard_tokens=1000, fan_out=fan_out)
 
     model = PlainModel([text for doc_id, text in rows if doc_id is not None and doc_id % 5], scored.weights)
     found, texts = scored.scores.collect(), dict(rows)
@@ -63,6 +64,19 @@ def test_scores_equal_a_plain_model_however_the_corpus_is_cut(spark):
     assert scored.weights[3, 8, 3] > 0.8
 
 
+def test_a_text_far_longer_than_a_block_is_counted_and_scored_whole(spark):
+    chance = random.Random(1)
+    long = " ".join(chained_text(chance) for _ in range(2000)) + " last"
+    rows = [(1, long), (2, "w1 last"), (3, f"{long} unseen")]
+    scored = score_documents(frame(spark, rows), F.col("doc_id") < 3, block_bytes=4000, shard_tokens=50_000)
+
+    model = PlainModel([long, "w1 last"], scored.weights)
+    for row, (_, text) in zip(scored.scores.sort("doc_id").collect(), rows, strict=True):
+        trigrams = Counter(model.trigrams(text))
+        assert (row["n_tokens"], row["n_known"]) == (trigrams.total(), trigrams.total() - text.count("unseen"))
+        assert row["score"] == pytest.approx(sum(n * math.log10(model.probability(t)) for t, n in trigrams.items()))
+
+
 def test_the_job_has_the_unigram_scores_of_sql_and_beats_them_on_held_out_texts(spark, corpus_dir, tmp_path):
     docs = run_sql("FROM documents", corpus_dir)
     held_out = table([(doc_id,) for doc_id in docs["doc_id"].to_pylist() if fold(doc_id, 10) == 0], "doc_id bigint")

@@ -96,11 +96,13 @@ def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: s
     return map_batches(docs, lambda batches: (work(rows[run]) for rows in batches for run in runs(rows["text"])), ddl)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
-    """The rows that ``work`` makes of each group. The caller bounds the size of the groups.
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], ddl: str, tasks: int | None = None
+) -> DataFrame:
+    """The rows that ``work`` makes of each group. The caller bounds their size, and may set the number of ``tasks``.
 
     They are dealt by all keys on purpose: left to itself, Spark would keep a partitioning by some of them.
     """
     schema = arrow_schema(ddl)
-    groups = spread(rows, *keys).groupBy(*keys)
+    groups = (rows.repartition(tasks, *keys) if tasks else spread(rows, *keys)).groupBy(*keys)
     return groups.applyInArrow(lambda group: pa.Table.from_pydict(work(group), schema), ddl)

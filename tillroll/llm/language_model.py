@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import run_offsets, segment_sums
 from tillroll.llm.batches import Columns, text_of
+from tillroll.llm.count_exchange import FAN_OUT
 from tillroll.llm.ngram_counts import BLOCK_BYTES, SHARD_TOKENS, Block, CountedCorpus, Vocabulary
 from tillroll.llm.storage import Scratch, store
 
@@ -118,19 +119,21 @@ def score_documents(
     delete_one_in: int = 10,
     block_bytes: int = BLOCK_BYTES,
     shard_tokens: int = SHARD_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> ScoredCorpus:
     """Learn a model from the documents for which ``training`` is true, and score every whole ``text`` with it.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark. No n-gram is pruned.
     One training document in ``delete_one_in``, drawn by ``doc_id``, is deleted to learn the weights. The two sizes
-    bound a task's memory and leave the result alone.
+    bound a task's memory and ``fan_out`` the rows that a block sends; they leave the result alone.
 
     ``scores`` has a row per input row: ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``score`` (the text's log10 probability), its ``perplexity``, and ``base_score``, the log10 probability under a
     unigram model with `ADDED_COUNT` added to every count. Training texts have been seen, so they score higher.
 
-    A null or empty text is the end mark alone. Null for ``training`` means no. Repeated rows are counted and scored
-    each time. Without training documents there is one outcome and all scores are 0. Other columns are ignored.
+    A null or empty text is the end mark alone, and one longer than a block stays whole. Null for ``training`` means no.
+    Repeated rows are counted and scored each time. Without training documents there is one outcome and all scores
+    are 0. Other columns are ignored.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
@@ -140,7 +143,7 @@ def score_documents(
         F.col("doc_id").cast("bigint"), training.alias("training"), deleted.alias("deleted"), text_of().alias("text")
     )
     with Scratch(docs.sparkSession) as scratch:
-        corpus = CountedCorpus(flagged, order, scratch, block_bytes, shard_tokens)
+        corpus = CountedCorpus(flagged, order, scratch, block_bytes, shard_tokens, fan_out)
         weights = _learn_weights(corpus)
         scores = store(corpus.map_blocks(partial(_scores, corpus.training, weights), _SCORES))
     scores = scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))

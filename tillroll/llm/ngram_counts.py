@@ -1,9 +1,9 @@
 """Corpus-wide n-gram counts, delivered to the documents that need them.
 
 A table of all n-grams is as large as the corpus, so it can be neither broadcast nor joined token by token at a bearable
-price. Instead the corpus is stored in blocks. A block sends each of its distinct n-grams once, with its own count, to
-the shard that the n-gram's hash names; the shard adds up and answers with the totals, in the order asked. The most
-frequent word thus weighs one entry per block, and answers need no keys. N-grams are told apart by 64-bit hashes.
+price. Instead the corpus is stored in blocks. A block asks `count_exchange` about each of its distinct n-grams once,
+adding its own count, and is told the totals. The most frequent word thus weighs one entry per block. N-grams are told
+apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -18,19 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import from_binary, offsets_of, run_offsets, scramble, to_binary
-from tillroll.llm.batches import Columns, arrow_schema, map_batches, map_groups, runs
+from tillroll.llm.arrays import offsets_of, scramble
+from tillroll.llm.batches import Columns, arrow_schema, map_batches, runs
+from tillroll.llm.count_exchange import FAN_OUT, QUESTIONS, SUMS, Route, exchange_counts, in_order_asked, task_count
 from tillroll.llm.storage import Scratch
 from tillroll.llm.words import Words, extended
 
 BLOCK_BYTES = 4 << 20
-SHARD_TOKENS = 1 << 18
+SHARD_TOKENS = 1 << 19
 
 _START, _END = 1, 2  # stand in for the hashes of the marks around a document
-_TOTALS = -1  # the block to which the shards address their sums
-_QUESTIONS = "block bigint, deleted boolean, shard bigint, keys binary, counts binary"
-_ANSWERS = """block bigint, order int, shard bigint, deleted boolean, counts binary, retained binary,
-    totals array<bigint>"""
+_ROW_BITS = 33  # Spark's increasing ids hold the partition above these bits, and the row within it below
 
 
 @dataclass(frozen=True)
@@ -84,42 +82,13 @@ def _blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
     yield from (_packed(parts, deleted) for deleted, parts in waiting.items() if parts)
 
 
-def _questions(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _questions(order: int, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for number, deleted, packed in zip(batch["block"].to_pylist(), batch["deleted"].to_pylist(), batch["docs"]):
             block = Block(packed)
             keys, ending = block.ngrams(order)
             counted = np.repeat(block.docs["training"].to_numpy(), np.diff(block.offsets))
-            shard = ((keys >> 32) * shards >> 32).astype(np.int64)
-            offsets = run_offsets(shard)
-            yield {
-                "block": np.full(len(offsets) - 1, number),
-                "deleted": np.full(len(offsets) - 1, deleted),
-                "shard": shard[offsets[:-1]],
-                "keys": to_binary(keys, offsets),
-                "counts": to_binary(np.bincount(ending[counted], minlength=len(keys)).astype(np.uint32), offsets),
-            }
-
-
-def _answers(order: int, questions: pa.Table) -> Columns:
-    """Each block's counts over all training documents; for a deleted block also those over the retained ones."""
-    keys, offsets = from_binary(questions["keys"], np.uint64)
-    own, _ = from_binary(questions["counts"], np.uint32)
-    _, entry = np.unique(keys, return_inverse=True)
-    deleted = questions["deleted"].to_numpy()
-    of_deleted = np.repeat(deleted, np.diff(offsets))
-    counts, retained = (np.bincount(entry, weights).astype(np.int64) for weights in (own, own * ~of_deleted))
-    totals = [int(figure(tally)) for tally in (counts, retained) for figure in (np.sum, np.count_nonzero)]
-    offsets, deleted = np.append(offsets, offsets[-1]), np.append(deleted, False)
-    return {
-        "block": np.append(questions["block"].to_numpy(), _TOTALS),
-        "order": np.full(len(deleted), order),
-        "shard": np.full(len(deleted), questions["shard"][0].as_py()),
-        "deleted": deleted,
-        "counts": to_binary(counts[entry], offsets),
-        "retained": to_binary(retained[entry[of_deleted]], offsets_of(np.diff(offsets) * deleted)),
-        "totals": [None] * len(questions) + [totals],
-    }
+            yield route.questions(number, deleted, keys, np.bincount(ending[counted], minlength=len(keys)))
 
 
 class CountedCorpus:
@@ -136,36 +105,41 @@ class CountedCorpus:
         scratch: Scratch,
         block_bytes: int = BLOCK_BYTES,
         shard_tokens: int = SHARD_TOKENS,
+        fan_out: int = FAN_OUT,
     ):
         blocks = map_batches(docs, partial(_blocks, block_bytes), "deleted boolean, tokens bigint, docs binary")
-        self._blocks = scratch.store(blocks.withColumn("block", F.monotonically_increasing_id()))
-        shards = (self._blocks.agg(F.sum("tokens")).first()[0] or 0) // shard_tokens + 1
-        answers = []
+        blocks = scratch.store(blocks.withColumn("id", F.monotonically_increasing_id()))
+        source, row = F.shiftright("id", _ROW_BITS), F.col("id") % (1 << _ROW_BITS)
+        figures = F.count("*"), F.sum("tokens"), F.max(source) + 1
+        n_blocks, tokens, sources = blocks.agg(*map(F.zeroifnull, figures)).first()
+        # Nearly consecutive numbers deal the blocks to tasks in turn; hashes would pile several onto some.
+        self._blocks = blocks.select((row * sources + source).cast("int").alias("block"), "deleted", "docs")
+        self._tasks = task_count(docs, n_blocks)
+
+        route, answers = Route.to(tokens // shard_tokens + 1, fan_out), []
         for n in range(1, order + 1):  # one after the other, so that only one order's shuffle is on disk
-            questions = map_batches(self._blocks, partial(_questions, n, shards), _QUESTIONS)
-            answers.append(scratch.store(map_groups(questions, ["shard"], partial(_answers, n), _ANSWERS)))
-        self._answers = reduce(DataFrame.union, answers).where(F.col("block") != _TOTALS)
-        sums = answers[0].agg(*(F.zeroifnull(F.sum(F.col("totals")[place])) for place in range(4))).first()
+            questions = map_batches(self._blocks, partial(_questions, n, route), QUESTIONS)
+            answers.append(exchange_counts(questions, route, scratch).withColumn("order", F.lit(n)))
+        self._answers = reduce(DataFrame.union, answers).where(F.col("sender") != SUMS)
+        sums = answers[0].agg(*(F.zeroifnull(F.sum(F.col("sums")[place])) for place in range(4))).first()
         self.order, self.training, self.retained = order, Vocabulary(*sums[:2]), Vocabulary(*sums[2:])
 
     def map_blocks(self, work: Callable[[Block, list[np.ndarray]], Columns], ddl: str) -> DataFrame:
         """The rows that ``work`` makes of each block and, per order, the counts of the n-grams ending at its tokens."""
-        return _joined(self._blocks, self._answers, "counts", self.order, work, ddl)
+        return self._joined(self._blocks, self._answers, "counts", work, ddl)
 
     def map_deleted_blocks(self, work: Callable[[Block, list[np.ndarray]], Columns], ddl: str) -> DataFrame:
         """The same for the deleted documents alone, with the counts of the retained ones."""
-        return _joined(self._blocks.where("deleted"), self._answers.where("deleted"), "retained", self.order, work, ddl)
+        return self._joined(self._blocks.where("deleted"), self._answers.where("deleted"), "retained", work, ddl)
 
+    def _joined(self, blocks: DataFrame, answers: DataFrame, column: str, work: Callable, ddl: str) -> DataFrame:
+        schema, orders = arrow_schema(ddl), range(1, self.order + 1)
 
-def _joined(blocks: DataFrame, answers: DataFrame, column: str, order: int, work: Callable, ddl: str) -> DataFrame:
-    schema = arrow_schema(ddl)
+        def with_counts(stored: pa.Table, received: pa.Table) -> pa.Table:
+            block = Block(stored["docs"][0])
+            totals = (in_order_asked(received.filter(pc.equal(received["order"], n)), column) for n in orders)
+            return pa.Table.from_pydict(work(block, [of[block.ngrams(n)[1]] for n, of in zip(orders, totals)]), schema)
 
-    def with_counts(stored: pa.Table, received: pa.Table) -> pa.Table:
-        block, counts = Block(stored["docs"][0]), []
-        for n in range(1, order + 1):
-            in_order = received.filter(pc.equal(received["order"], n)).sort_by("shard")
-            counts.append(from_binary(in_order[column], np.int64)[0][block.ngrams(n)[1]])
-        return pa.Table.from_pydict(work(block, counts), schema)
-
-    received = answers.select("block", "order", "shard", column).groupBy("block")
-    return blocks.select("block", "docs").groupBy("block").cogroup(received).applyInArrow(with_counts, ddl)
+        sides = blocks, answers.select(F.col("sender").cast("int").alias("block"), "order", "shard", column)
+        stored, received = (rows.repartitionById(self._tasks, "block").groupBy("block") for rows in sides)
+        return stored.cogroup(received).applyInArrow(with_counts, ddl)
