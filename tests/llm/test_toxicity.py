@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import run_sql
 from tests.llm.corpus import fold, frame, prose, table, with_clashing_columns, write
-from tillroll.llm import jobs
+from tillroll.llm import jobs, stages
 from tillroll.llm.label_model import LabelModel
 from tillroll.llm.toxicity import THRESHOLD, ToxicityClassifier
 from tillroll.llm.voters import STANDARD_VOTERS, Reading, mine_lexicons
@@ -117,6 +117,15 @@ def test_more_mined_terms_than_allowed_are_refused_and_not_left_out(spark):
         ToxicityClassifier.fit(docs, docs, max_terms=4)
 
 
+def test_the_job_and_the_stage_pass_on_their_bound_on_mined_terms(spark, tmp_path):
+    rows = [(number, f"w{number} {NEW_ABUSE[number % 3]}") for number in range(48)]
+    data_dir = write(tmp_path, documents=table(rows), labels=table([(number, 1) for number, _ in rows], LABELS))
+    with pytest.raises(ValueError, match="more than 4 words and stems"):
+        jobs.toxicity_scores(spark, data_dir, max_terms=4)
+    with pytest.raises(ValueError, match="more than 4 words and stems"):
+        stages.drop_toxic(spark, frame(spark, rows), data_dir, max_terms=4)
+
+
 def test_without_labels_the_classifier_learns_from_voters_and_beyond_them(spark):
     chance = random.Random(0)
     known = ["idiot", "moron", "stupid", "trash", "bullshit"]

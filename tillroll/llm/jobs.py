@@ -28,6 +28,7 @@ from tillroll.llm.signatures import MinHash
 from tillroll.llm.tokenizing import cut_into_pieces
 from tillroll.llm.toxicity import THRESHOLD, ToxicityClassifier
 from tillroll.llm.url_filters import ALLOW, BLOCK, Rule, filter_urls, rule_table
+from tillroll.llm.voters import MAX_MINED_TERMS
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
@@ -155,10 +156,13 @@ def source_mix(
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", used)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, max_terms: int = MAX_MINED_TERMS
+) -> DataFrame:
     """Each document's toxicity, learned from voters and from the labels of three quarters of the documents."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(2, 4)
-    scored = ToxicityClassifier.fit(docs, read(spark, data_dir, "labels").where(~held_out)).score(docs)
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    scored = ToxicityClassifier.fit(docs, labels, max_terms=max_terms).score(docs)
     score = F.col("toxicity")
     predicted = (score >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted)

@@ -18,6 +18,7 @@ from tillroll.llm.minhash import drop_near_duplicates
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.storage import Scratch, store
 from tillroll.llm.toxicity import THRESHOLD, ToxicityClassifier
+from tillroll.llm.voters import MAX_MINED_TERMS
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -27,12 +28,13 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.struct("*").alias("row"))
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str, max_terms: int = MAX_MINED_TERMS) -> DataFrame:
     """Keep the documents whose toxicity is below `THRESHOLD`, learning from them and the folder's ``labels``.
 
-    Null and empty texts stay, and repeated rows share one fate.
+    Null and empty texts stay, and repeated rows share one fate. Labels that yield more than ``max_terms`` abusive words
+    and stems are refused.
     """
-    classifier = ToxicityClassifier.fit(docs, read(spark, data_dir, "labels"))
+    classifier = ToxicityClassifier.fit(docs, read(spark, data_dir, "labels"), max_terms=max_terms)
     return classifier.score(_wrapped(docs)).where(F.col("toxicity") < THRESHOLD).select("row.*")
 
 
