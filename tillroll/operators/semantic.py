@@ -6,8 +6,11 @@ Deerwester and others, 1990), in which terms of the same products and products o
 A request is the sum of its terms' vectors, and its nearest products are the answer, also if they share no word with it.
 
 A kanji means something alone, while two kana in a row are mostly grammar or chance. So the terms are words, kanji,
-pairs of kanji and runs of three characters; two kana count only where they are a whole word of the catalogue. What the
-catalogue cannot teach, such as another language, can be passed in as synonyms.
+pairs of kanji and runs of three characters; two kana count only where they are a whole word of the catalogue.
+
+What the catalogue cannot teach, such as another language or the words for a need, comes from two optional sources. A
+thesaurus rewords the requests. And a log of which product was chosen after which request lends the shoppers' words to
+those products before the decomposition, which carries them on to similar products that nobody has chosen yet.
 """
 
 from __future__ import annotations
@@ -20,14 +23,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
-from tillroll.operators import search, vectors
+from tillroll.operators import search, thesaurus, vectors
 from tillroll.operators.joins import spread
 from tillroll.operators.sales import CATEGORY_LEVELS
 from tillroll.operators.vectors import TermSpace
+from tillroll.session import small_table
 from tillroll.sources.workspace import Workspace, checkpoint
 
 SHELF_WEIGHT = 2.0  # of a term in a product's categories, against one in its name or description
 CONFIDENT_SHARE = 0.5  # of a request's terms that the catalogue has to know
+MIN_CHOICES = 2  # of a product after requests with a term, before the term is lent to it
+MAX_LENT_TERMS = 64  # per product, so that a best seller's own description still counts
+
+Synonyms = Mapping[str, str] | DataFrame | None
 
 _TABLES = ("vocabulary", "term_vectors", "product_vectors")
 _CATEGORY_MARK, _SHORT_WORD_MARK = "#", "="  # never part of a word
@@ -83,6 +91,34 @@ def _postings(products: DataFrame) -> DataFrame:
     )
 
 
+def lent_terms(choices: DataFrame, min_choices: int = MIN_CHOICES, max_terms: int = MAX_LENT_TERMS) -> DataFrame:
+    """``(product_id, token)`` from a log with a row for each ``product_id`` that was chosen after a ``query_text``.
+
+    A product gets the ``max_terms`` terms that led to it most often, ties by term, and none that did so fewer than
+    ``min_choices`` times. Rows with a null teach nothing. Equal rows are counted first, so a text is split once.
+    """
+    counted = choices.select("product_id", "query_text").dropna().groupBy("product_id", "query_text").count()
+    terms = counted.withColumn("text", _normalized(F.col("query_text"))).select(
+        "product_id", "count", F.explode(F.array_distinct(_terms("text", _SHORT_WORD))).alias("token")
+    )
+    support = terms.groupBy("product_id", "token").agg(F.sum("count").alias("choices"))
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("choices"), "token"))
+    ranked = support.where(F.col("choices") >= min_choices).withColumn("place", place)
+    return checkpoint(ranked.where(F.col("place") <= max_terms).select("product_id", "token"))
+
+
+def _with_lent(postings: DataFrame, lent: DataFrame, products: DataFrame) -> DataFrame:
+    """The postings, with the ``lent`` terms of known products counting as part of their descriptions."""
+    both = postings.unionByName(lent.join(products, "product_id", "left_semi"), allowMissingColumns=True)
+    flags = (F.bool_or(F.col(flag).eqNullSafe(True)).alias(flag) for flag in ("on_shelf", "in_title"))
+    return both.groupBy("product_id", "token").agg(*flags)
+
+
+def _digest(rows: DataFrame, *columns: str) -> str:
+    size, digest = rows.agg(M.rows(), F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct(*columns)))))).first()
+    return f"{size}-{digest or 0}"
+
+
 def _sparse_rows(entries: DataFrame, weight: Column, *keys: str) -> DataFrame:
     held = F.sort_array(F.collect_list(F.struct(F.xxhash64("token").alias("term"), weight.alias("weight"))))
     rows = entries.groupBy(*keys).agg(held.alias("held"))
@@ -99,10 +135,14 @@ class Meanings:
 
     @classmethod
     def learn(
-        cls, products: DataFrame, keep: Callable[[str, DataFrame], DataFrame] = lambda _, rows: checkpoint(rows)
+        cls,
+        products: DataFrame,
+        keep: Callable[[str, DataFrame], DataFrame] = lambda _, rows: checkpoint(rows),
+        lent: DataFrame | None = None,
     ) -> Meanings:
-        """Learn from all products. ``keep`` stores a table under its name; the product vectors come last."""
-        size, postings = products.count(), checkpoint(_postings(products))
+        """Learn from all products and any `lent_terms`. ``keep`` stores a named table; the product vectors come last."""
+        postings = _postings(products) if lent is None else _with_lent(_postings(products), lent, products)
+        size, postings = products.count(), checkpoint(postings)
         words = postings.groupBy("token").agg(M.rows().alias("holders"), F.bool_or("in_title").alias("names_a_product"))
         vocabulary = keep("vocabulary", words.withColumn("rarity", search.rarity(F.col("holders"), size)))
         weight = F.col("rarity") * F.when(F.col("on_shelf"), SHELF_WEIGHT).otherwise(1)
@@ -120,25 +160,35 @@ class Meanings:
         )
 
     @classmethod
-    def stored(cls, workspace: Workspace, products: DataFrame) -> Meanings:
-        """The workspace's meanings of exactly this catalogue, which are learned if it has none yet."""
-        read = F.to_json(F.struct("product_id", "product_description", *search.EQUALITY_FILTERS))
-        size, digest = products.agg(M.rows(), F.hex(F.bit_xor(F.xxhash64(read)))).first()
-        folder = Workspace(workspace.spark, workspace.path("meanings", f"{size}-{digest or 0}"))
+    def stored(cls, workspace: Workspace, products: DataFrame, lent: DataFrame | None = None) -> Meanings:
+        """The workspace's meanings of exactly this catalogue and these terms, which are learned if it has none yet."""
+        name = _digest(products, "product_id", "product_description", *search.EQUALITY_FILTERS)
+        if lent is not None:
+            name += f"-{_digest(lent, 'product_id', 'token')}"
+        folder = Workspace(workspace.spark, workspace.path("meanings", name))
         if not folder.table(_TABLES[-1]).exists():
-            return cls.learn(products, folder.store)
+            return cls.learn(products, folder.store, lent)
         return cls(*(folder.table(name).read() for name in _TABLES))
 
 
-def _own_terms(searches: DataFrame, vocabulary: DataFrame, synonyms: Mapping[str, str]) -> DataFrame:
+def _with_text(searches: DataFrame, synonyms: Synonyms) -> DataFrame:
+    """The searches with their normalised ``text``, reworded by the synonyms."""
+    searches = searches.withColumn("text", _normalized(F.col("query_text")))
+    if synonyms is None:
+        return searches
+    if not isinstance(synonyms, DataFrame):
+        entries = [{"said": said, "means": means} for said, means in synonyms.items()]
+        synonyms = small_table(searches.sparkSession, entries, thesaurus.COLUMNS)
+    normal = synonyms.select(*(_normalized(F.col(name)).alias(name) for name in ("said", "means")))
+    return thesaurus.reworded(checkpoint(searches), normal)
+
+
+def _own_terms(searches: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every term of each search that the catalogue knows, with its ``emphasis`` and the share ``understood``.
 
     Terms that no title holds describe an occasion rather than a product. They are damped by their number, so that a
     wordy occasion does not outweigh a short product name.
     """
-    text = _normalized(F.col("query_text"))
-    for said in sorted(synonyms, key=len, reverse=True):
-        text = F.replace(text, F.lit(said.lower()), F.lit(f" {synonyms[said].lower()} "))
     single = F.transform(_all("text", _KANJI), lambda kanji: F.concat(F.lit(_SHORT_WORD_MARK), kanji))
     terms = F.array_distinct(F.concat(_terms("text", f"{_JAPANESE}{{2}}"), single))
 
@@ -148,8 +198,7 @@ def _own_terms(searches: DataFrame, vocabulary: DataFrame, synonyms: Mapping[str
     of_occasion = ~F.col("names_a_product")
     damping = F.when(of_occasion, F.sqrt(F.count_if(of_occasion).over(per_search))).otherwise(1)
     return (
-        searches.withColumn("text", text)
-        .select("search_id", "wanted", F.explode(terms).alias("token"))
+        searches.select("search_id", "wanted", F.explode(terms).alias("token"))
         .join(vocabulary, "token", "left")
         .where(telling)
         .withColumn("understood", F.avg(known.cast("int")).over(per_search))
@@ -162,18 +211,18 @@ def semantic_search(
     requests: DataFrame,
     products: DataFrame,
     k: int = 10,
-    synonyms: Mapping[str, str] | None = None,
+    synonyms: Synonyms = None,
     meanings: Meanings | None = None,
 ) -> DataFrame:
     """The ``k`` products that best fit each request within its filters; ``meanings`` are learned unless given.
 
     ``shares_word`` marks the literal matches, and ``is_confident`` the hits of requests that the catalogue mostly
     understands. A request of which it knows nothing gets no hits rather than arbitrary ones. ``synonyms`` maps what
-    shoppers say to the catalogue's own words.
+    shoppers say to the catalogue's own words, as a mapping or as a table of ``said`` and ``means``.
     """
     meanings, place = meanings or Meanings.learn(products), search.catalog_placement(products)
     asked = search.with_filters(requests, query_text=F.col("query_text"))
-    known = _own_terms(search.distinct_searches(asked), place(meanings.vocabulary), synonyms or {})
+    known = _own_terms(_with_text(search.distinct_searches(asked), synonyms), place(meanings.vocabulary))
     probes = _sparse_rows(known, F.col("emphasis"), "search_id", "wanted", "understood")
     probes = checkpoint(probes.withColumn("vector", TermSpace.read(meanings.term_vectors).request_vector()))
 

@@ -82,16 +82,21 @@ def semantic_product_search(
     *,
     text: str | None = None,
     filters: dict | None = None,
-    synonyms: dict | None = None,
+    synonyms: dict | str | None = None,
+    choices: str | None = None,
     limit: int = 10,
     work_dir: str | None = None,
 ) -> DataFrame:
     """The products that best fit what each request means, also without a word in common.
 
-    The vectors of terms and products are stored, and are learned again only when the catalogue has changed.
+    ``synonyms`` is a mapping, or the path of a Parquet thesaurus (said, means). ``choices`` is the path of a Parquet
+    log (query_text, product_id) of what was chosen after a search, from which the shoppers' own words are learned.
+    The vectors of terms and products are stored, and are learned again only when the catalogue or those words change.
     """
     mart = Mart(spark, data_dir)
-    meanings = semantic.Meanings.stored(Workspace(spark, work_dir), mart.products)
+    synonyms = spark.read.parquet(synonyms) if isinstance(synonyms, str) else synonyms
+    lent = semantic.lent_terms(spark.read.parquet(choices)) if choices else None
+    meanings = semantic.Meanings.stored(Workspace(spark, work_dir), mart.products, lent)
     return semantic.semantic_search(_requests(mart, text, filters), mart.products, limit, synonyms, meanings)
 
 
