@@ -9,6 +9,8 @@
    is kept and no node waits for another. A subtree's figures are differences of running sums over the interval.
 4. A search that runs off its block goes on in a second sparse table, of the blocks' minima. So a node with any number
    of members is measured in pieces, one per block, which Spark adds up.
+
+A very long conversation takes part with its unbranched stretches folded; see `tillroll.llm.long_conversations`.
 """
 
 from __future__ import annotations
@@ -22,12 +24,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.ratios import quotient
 from tillroll.llm.arrays import from_binary, from_lists, offsets_of, owners, ranges, to_lists
 from tillroll.llm.batches import RUN_ROWS, Columns, map_batches, map_groups, text_of
+from tillroll.llm.long_conversations import STRETCH_TURNS, Folding, with_depth
 from tillroll.llm.range_minimum import SparseTable
 from tillroll.llm.storage import Scratch, store
 from tillroll.operators.joins import spread
@@ -39,7 +42,7 @@ IDS_PER_PART = 4096
 NODE = ["conv_id", "depth"]
 
 _DIGEST = np.dtype("V16")
-_NEIGHBOURS = "block bigint, place int, conv_id bigint, lcp bigint, is_fork boolean, words array<int>"
+_NEIGHBOURS = "block bigint, place int, conv_id bigint, lcp bigint, is_fork boolean, words array<bigint>"
 _PIECES = """block bigint, depth bigint, is_new boolean, home bigint, parent_home bigint, first_rank bigint,
     last_rank bigint, conv_id bigint, parent_conv_id bigint, n_children bigint, forks bigint, saved_tokens bigint,
     n_tokens bigint, ends array<bigint>"""
@@ -60,11 +63,10 @@ class PrefixTrie:
     nodes: DataFrame
     members: DataFrame
 
-    def with_turns(self, turns: DataFrame) -> DataFrame:
+    def with_turns(self, turns: DataFrame, stretch_turns: int = STRETCH_TURNS) -> DataFrame:
         """The nodes with the ``role`` and ``text`` of their last turn, from the table that the trie was built on."""
-        depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", _digest())).cast("bigint")
-        said = _turns(turns).select("conv_id", depth.alias("depth"), "role", "text")
-        return self.nodes.join(said, NODE, "left")
+        said = with_depth(_turns(turns).withColumn("digest", _digest()), ["turn", "digest"], stretch_turns)
+        return self.nodes.join(said.select(*NODE, "role", "text"), NODE, "left")
 
     def with_end_checksums(self, ids_per_part: int = IDS_PER_PART) -> DataFrame:
         """The nodes with ``ends_sha256``, the hash of the ascending, comma-joined ids of the members that end there.
@@ -102,16 +104,21 @@ def _digest() -> Column:
     return F.md5(F.concat_ws(":", F.octet_length("role"), "role", "text"))
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Per conversation its ``path`` and the ``words`` of each turn. Texts go no further than this scan."""
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    steps = _turns(turns).select("conv_id", F.struct("turn", _digest().alias("digest"), words.alias("n")).alias("step"))
+def _digested(turns: DataFrame) -> DataFrame:
+    """Each turn's ``digest`` and number of ``words``. Texts go no further than this scan."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
+    return _turns(turns).select("conv_id", "turn", _digest().alias("digest"), words.alias("words"))
+
+
+def _paths(steps: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Per conversation its ``path`` and the ``words`` of each step."""
+    steps = steps.select("conv_id", F.struct("turn", "step", "digest", "words").alias("step"))
     if conversations is not None:
         listed = conversations.select(F.col("conv_id").cast("bigint")).dropna()
         steps = steps.unionByName(listed, allowMissingColumns=True)
     ordered = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
     return ordered.select(
-        "conv_id", F.unhex(F.array_join("steps.digest", "")).alias("path"), F.col("steps.n").alias("words")
+        "conv_id", F.unhex(F.array_join("steps.digest", "")).alias("path"), F.col("steps.words").alias("words")
     )
 
 
@@ -262,7 +269,10 @@ def _assembled(pieces: DataFrame) -> PrefixTrie:
 
 
 def build_prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, block_turns: int = BLOCK_TURNS
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    block_turns: int = BLOCK_TURNS,
+    stretch_turns: int = STRETCH_TURNS,
 ) -> PrefixTrie:
     """The trie over ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), from a root without text at depth 0.
 
@@ -271,9 +281,12 @@ def build_prefix_trie(
     own. A null role or text is the empty one, and texts of any length are compared whole. Rows without a ``conv_id``
     belong to no conversation, and without conversations there are no nodes. Other columns are ignored.
 
-    A conversation is held in one row, at 20 bytes a turn. ``block_turns`` changes only how the work is divided.
+    One conversation may hold any share of the turns: beyond ``stretch_turns`` it is spread over tasks and folded. That
+    setting and ``block_turns`` change how the work is divided and the order of ranks, but no node or member.
     """
     with Scratch(turns.sparkSession) as scratch:
-        blocks = _blocks(scratch.store(_paths(turns, conversations)), block_turns)
+        folding = Folding.of(scratch.store(_digested(turns)), stretch_turns, scratch)
+        blocks = _blocks(scratch.store(_paths(folding.steps, conversations)), block_turns)
         neighbours = scratch.store(map_groups(blocks, ["block"], _neighbours, _NEIGHBOURS))
-        return _assembled(store(map_groups(neighbours, ["block"], partial(_pieces, _Outline.of(neighbours)), _PIECES)))
+        trie = _assembled(store(map_groups(neighbours, ["block"], partial(_pieces, _Outline.of(neighbours)), _PIECES)))
+    return PrefixTrie(folding.unfolded_nodes(trie.nodes), folding.unfolded_members(trie.members))
