@@ -4,7 +4,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from tests.plans import rows_read
 from tests.rows import TODAY, basket, customer, line, logged, product, stock, unordered, values, write_tables
+from tillroll import Mart
+from tillroll.operators.launches import lines_near_launches
 from tillroll.plans import baskets, customers, forecasts, inventory, launches, monitoring, sales, search, warehouse
 
 LAUNCH = date(2026, 6, 1)
@@ -49,6 +52,23 @@ def test_overlap_and_switching_count_known_buyers(spark, launch):
     ]
 
 
+def test_a_launch_study_reads_only_the_weeks_around_its_launches(spark, tmp_path):
+    lines = [sold(name, day) for day in range(-300, 100) for name in ("NEW", "OLD", "OTHER", "UNKNOWN")]
+    products = [product(name) for name in ("NEW", "OLD", "OTHER")]
+    folder = write_tables(tmp_path, pos_transactions=lines, product_master=products)
+    by_day = str(tmp_path / "by_day")
+    Mart(spark, folder).lines.coalesce(1).write.option("parquet.block.row.count.limit", 40).parquet(by_day)
+    mart = Mart(spark, folder, pos_transactions=spark.read.parquet(by_day))
+
+    studied = [("NEW", LAUNCH), ("OLD", LAUNCH), ("OLD", LAUNCH + timedelta(10)), ("UNKNOWN", LAUNCH)]
+    watched = spark.createDataFrame(studied, "product_id string, launch_date date")
+    near = lines_near_launches(mart, watched, 7)
+    found = sorted((row.product_id, (row.transaction_date - LAUNCH).days) for row in near.collect())
+    assert found == [("NEW", day) for day in range(-7, 7)] + [("OLD", day) for day in range(-7, 17)]
+    assert rows_read(near) < len(lines) / 5
+    assert lines_near_launches(mart, watched.limit(0), 7).isEmpty()
+
+
 def test_penetration_counts_first_purchases_from_the_launch_day(spark, launch):
     weeks = launches.launch_penetration(spark, launch).drop("product_id")
     assert sorted(values(weeks)) == [(0, 2, 2, 40.0), (3, 1, 3, 60.0), (4, 1, 4, 80.0)]

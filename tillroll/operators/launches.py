@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
 from tillroll.functions.ratios import percent
+from tillroll.operators.joins import lookup, spread
 from tillroll.operators.sales import PRODUCT_LABELS
 from tillroll.operators.scope import EVERYTHING, Scope, product_lines
 from tillroll.session import small_table
@@ -134,26 +135,55 @@ def _lines_of(mart: Mart, pairs: DataFrame) -> DataFrame:
     return mart.lines.join(mart.products.join(involved, "product_id", "left_semi"), "product_id", "left_semi")
 
 
+def _dated(mart: Mart, pairs: DataFrame) -> DataFrame:
+    """The pairs whose new product has a ``launch_date``, with that date."""
+    launches = mart.products.select(F.col("product_id").alias("new_product_id"), "launch_date").dropna()
+    return pairs.join(launches, "new_product_id")
+
+
+def lines_near_launches(mart: Mart, watched: DataFrame, days: int) -> DataFrame:
+    """The lines of each known product of ``watched`` (``product_id``, ``launch_date``) that its launches can concern.
+
+    Those lie from ``days`` before its first launch date to as many from its last. The outermost two dates reach the
+    scan, so a study of one launch reads a few weeks of the history.
+    """
+    spans = watched.join(mart.products, "product_id", "left_semi").groupBy("product_id")
+    spans = checkpoint(
+        spans.agg(
+            F.date_sub(F.min("launch_date"), days).alias("first_day"),
+            F.date_add(F.max("launch_date"), days - 1).alias("last_day"),
+        )
+    )
+    day, outermost = F.col("transaction_date"), spans.agg(F.min("first_day"), F.max("last_day")).first()
+    near = lookup(mart.lines.where(day.between(*outermost)), spans, "product_id")
+    return near.where(day.between(F.col("first_day"), F.col("last_day"))).select(mart.lines.columns)
+
+
+def _watched(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array(*_PAIR)).alias("product_id"), "launch_date").distinct()
+
+
 def cannibalization(mart: Mart, pairs: DataFrame | None = None, days: int = LAUNCH_DAYS) -> DataFrame:
     """An incumbent's sales in the ``days`` before and after a new product's launch. It describes; it proves no cause.
 
     ``pairs`` defaults to `brand_extensions`.
     """
-    launches = mart.products.select(F.col("product_id").alias("new_product_id"), "launch_date").dropna()
-    pairs = checkpoint((brand_extensions(mart) if pairs is None else pairs).join(launches, "new_product_id"))
-    daily = (
-        _lines_of(mart, pairs)
-        .where(_since_first_launch(pairs, days))
-        .groupBy("product_id", "transaction_date")
-        .agg(M.sales().alias("sales"))
-    )
-    watched = pairs.select(F.explode(F.array(*_PAIR)).alias("product_id"), "launch_date").distinct()
+    pairs = checkpoint(_dated(mart, brand_extensions(mart) if pairs is None else pairs))
+    return _sales_around(pairs, _lines_of(mart, pairs).where(_since_first_launch(pairs, days)), days)
+
+
+def _sales_around(pairs: DataFrame, lines: DataFrame, days: int) -> DataFrame:
+    daily = lines.groupBy("product_id", "transaction_date").agg(M.sales().alias("sales"))
+    watched = _watched(pairs)
 
     def sales_from(first_day: int) -> Column:
         return F.sum(F.when(days_after_launch().between(first_day, first_day + days - 1), F.col("sales")))
 
     around_launch = checkpoint(
-        daily.join(watched, "product_id").groupBy(watched.columns).agg(sales_from(-days), sales_from(0))
+        spread(daily, "product_id")
+        .join(watched, "product_id")
+        .groupBy(watched.columns)
+        .agg(sales_from(-days), sales_from(0))
     )
     incumbents = around_launch.toDF("incumbent_id", "launch_date", "sales_before", "sales_after")
     newcomers = around_launch.toDF("new_product_id", "launch_date", "early_sales", "new_product_sales")
@@ -181,10 +211,9 @@ def buyer_overlap(mart: Mart, pairs: DataFrame | None = None) -> DataFrame:
     after buying both of its sides.
     """
     pairs = brand_extensions(mart) if pairs is None else pairs
+    purchases = _lines_of(mart, pairs).select("customer_id", "product_id").distinct()
     customers = checkpoint(
-        _lines_of(mart, pairs)
-        .select("customer_id", "product_id")
-        .distinct()
+        spread(purchases, "customer_id")
         .groupBy("customer_id")
         .agg(F.collect_list("product_id").alias("bought"))
         .join(mart.customers, "customer_id", "left_semi")
@@ -213,38 +242,39 @@ def buyer_overlap(mart: Mart, pairs: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _switched_buyers(mart: Mart, pairs: DataFrame, days: int) -> DataFrame:
+def _switched_buyers(mart: Mart, pairs: DataFrame, lines: DataFrame, days: int) -> DataFrame:
     """Per pair, the incumbent's known buyers before the launch who afterwards bought the new product and not it."""
     adopters = (
-        product_lines(mart)
+        lines.join(mart.products.select("product_id", "launch_date"), "product_id")
         .where(days_after_launch().between(0, days - 1))
-        .select("customer_id", F.col("product_id").alias("new_product_id"), "launch_date")
+        .select("customer_id", F.col("product_id").alias("new_product_id"))
         .distinct()
         .join(mart.customers, "customer_id", "left_semi")
     )
-    histories = (
-        _lines_of(mart, pairs)
-        .groupBy("customer_id", F.col("product_id").alias("incumbent_id"))
-        .agg(F.collect_set("transaction_date").alias("bought_on"))
-    )
+    by_buyer = lines.groupBy("customer_id", F.col("product_id").alias("incumbent_id"))
+    histories = by_buyer.agg(F.collect_set("transaction_date").alias("bought_on"))
 
     def bought_from(first_day: int) -> Column:
         return F.exists("bought_on", lambda on: F.datediff(on, "launch_date").between(first_day, first_day + days - 1))
 
-    met = adopters.join(pairs, "new_product_id").join(histories, ["customer_id", "incumbent_id"])
+    rivals = spread(adopters, "customer_id", "new_product_id").join(pairs, "new_product_id")
+    met = rivals.join(histories, ["customer_id", "incumbent_id"])
     return met.where(bought_from(-days) & ~bought_from(0)).groupBy(_PAIR).agg(M.rows().alias("switched"))
 
 
 def compare_pairs(mart: Mart, pairs: DataFrame | None = None, days: int = LAUNCH_DAYS) -> DataFrame:
     """Each product against its rival: their buyers, sales in the ``days`` around the product's launch, and switchers.
 
-    ``pairs`` defaults to `shelf_rivals`. The launch figures are null for a product without a launch date.
+    ``pairs`` defaults to `shelf_rivals`. The launch figures are null for a product without a launch date. Only the
+    shared buyers need the whole history; the rest comes from `lines_near_launches`.
     """
     pairs = checkpoint(shelf_rivals(mart) if pairs is None else pairs)
+    dated = _dated(mart, pairs)
+    lines = lines_near_launches(mart, _watched(dated), days)
     return (
         buyer_overlap(mart, pairs)
-        .join(cannibalization(mart, pairs, days), _PAIR, "left")
-        .join(_switched_buyers(mart, pairs, days), _PAIR, "left")
+        .join(_sales_around(dated, lines, days), _PAIR, "left")
+        .join(_switched_buyers(mart, dated, lines, days), _PAIR, "left")
         .select(
             F.col("new_product_id").alias("product_id"),
             F.col("incumbent_id").alias("rival_id"),
