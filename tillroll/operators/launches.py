@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
 from tillroll.functions.ratios import percent
-from tillroll.operators.joins import lookup, spread
+from tillroll.operators.joins import fits_broadcast, lookup, spread
 from tillroll.operators.sales import PRODUCT_LABELS
 from tillroll.operators.scope import EVERYTHING, Scope, product_lines
 from tillroll.session import small_table
@@ -219,9 +219,10 @@ def buyer_overlap(mart: Mart, pairs: DataFrame | None = None) -> DataFrame:
         .join(mart.customers, "customer_id", "left_semi")
     )
     buyers = customers.select(F.explode("bought").alias("product_id")).groupBy("product_id").count()
+    rivals = pairs.groupBy("new_product_id").agg(F.collect_set("incumbent_id").alias("rivals"))
     shared = (
         customers.withColumn("new_product_id", F.explode("bought"))
-        .join(pairs.groupBy("new_product_id").agg(F.collect_set("incumbent_id").alias("rivals")), "new_product_id")
+        .join(F.broadcast(rivals) if fits_broadcast(pairs) else rivals, "new_product_id")
         .withColumn("incumbent_id", F.explode(F.array_intersect("bought", "rivals")))
         .groupBy(_PAIR)
         .agg(M.rows().alias("both_buyers"))
