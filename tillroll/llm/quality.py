@@ -162,6 +162,12 @@ def _estimated_prior(texts: DataFrame, max_positives: int) -> Prior:
     return Prior.from_best_bin(histograms["positives"].to_numpy(), histograms["unlabelled"].to_numpy())
 
 
+def _scores(weights: np.ndarray, texts: pa.Array) -> Columns:
+    """Not a method: tasks would carry the whole class, and with it training code that cannot leave the driver."""
+    inputs = _inputs(_styles(texts)["style"])
+    return {"quality_score": sigmoid(_margins(inputs, weights)) * inputs[:, :-1].any(axis=1)}
+
+
 @dataclass(frozen=True)
 class QualityClassifier:
     """A linear model over `style_vectors`, and the `Prior` that it was trained with."""
@@ -196,14 +202,10 @@ class QualityClassifier:
             weights = _trained(partial(non_negative_risk, estimate.cautious()), texts, max_positives)
         return cls(np.zeros(STYLE_WIDTH + 1) if weights is None else weights, estimate)
 
-    def _scores(self, texts: pa.Array) -> Columns:
-        inputs = _inputs(_styles(texts)["style"])
-        return {"quality_score": sigmoid(_margins(inputs, self.weights)) * inputs[:, :-1].any(axis=1)}
-
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``quality_score`` from 0 to 1, which replaces a column of that name.
 
         It depends on the whole ``text`` alone, however long, so equal texts tie. A null or wordless text scores 0.
         Nothing is shuffled, and an empty table stays empty.
         """
-        return annotate(docs, self._scores, "quality_score double")
+        return annotate(docs, partial(_scores, self.weights), "quality_score double")
