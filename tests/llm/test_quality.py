@@ -137,3 +137,9 @@ def test_the_job_is_accurate_on_held_out_labels_and_never_reads_them(spark, data
     flipped = [{**row, "quality": row["quality"] ^ result[row["doc_id"]].held_out} for row in labels]
     write(tmp_path, documents=run_sql("FROM documents", folder), labels=pa.Table.from_pylist(flipped))
     assert {row.doc_id: row for row in jobs.quality_scores(spark, str(tmp_path)).collect()} == result
+
+
+def test_scoring_sends_the_weights_to_tasks_without_the_training_code(spark):
+    docs = spark.createDataFrame([(1, "a few plain words"), (2, None)], "doc_id bigint, text string")
+    scored = QualityClassifier(np.zeros(STYLE_WIDTH + 1), Prior(0.5)).score(docs)
+    assert {row.doc_id: row.quality_score for row in scored.collect()} == {1: 0.5, 2: 0.0}
