@@ -6,11 +6,13 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import frame, line, logged, product, unordered, values, write_table, write_tables
 from tillroll import Mart, Workspace
 from tillroll.operators import accuracy, drift, features, sketches
 from tillroll.plans import monitoring, sales, streams
+from tillroll.sources.changes import Source
 from tillroll.sources.schemas import LINES, PREDICTION_LOG, PRODUCTS
 from tillroll.streaming import daily_sales, inbox
 from tillroll.streaming.inbox import SourceChanged
@@ -212,3 +214,13 @@ def test_sketches_follow_the_log_and_give_the_exact_bins_of_a_small_one(spark, t
     stored = Workspace(spark, tmp_path).table("log_sketches")
     exact = drift.baseline_bins(accuracy.logged_between(log.read(), date(2026, 8, 1)), ["sales_lag_1"])
     assert unordered(sketches.period_bins(stored.read(), (date(2026, 8, 1), None))) == unordered(exact)
+
+
+def test_the_days_of_each_part_are_those_of_its_rows(spark, tmp_path, stored):
+    stored[0].append(frame(spark, LINES.name, sold(1, 3, 3)))
+    source = Source(spark, str(tmp_path), LINES)
+    found = source.days(source.parts, F.col("transaction_date")).collect()
+    rows = source.read(source.parts).collect()
+    assert {(part, day) for part, days in found for day in days} == {(row.part, row.transaction_date) for row in rows}
+    assert {part for part, _ in found} <= source.parts
+    assert {day for _, days in found for day in days} == set(DAYS)

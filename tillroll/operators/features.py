@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
 from tillroll.functions.calendar import calendar_columns, weekday_number, weekend_flag
+from tillroll.operators.portions import in_portions
 from tillroll.operators.ranking import highest, latest
 from tillroll.operators.scope import EVERYTHING, Scope, product_lines
 from tillroll.sources.mart import Mart
@@ -75,14 +76,14 @@ def _dated_lines(mart: Mart, scope: Scope) -> DataFrame:
     return product_lines(mart, scope).withColumnRenamed("transaction_date", "sales_date")
 
 
+def _per_day(lines: DataFrame, *figures: Column) -> DataFrame:
+    return in_portions(lines, SERIES_KEY, lambda portion: portion.groupBy(SERIES_KEY).agg(*figures))
+
+
 def daily_category_sales(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:
     """Sales, distinct line ids and units per day and named medium category."""
-    return (
-        _dated_lines(mart, scope)
-        .dropna(subset="category_medium")
-        .groupBy(SERIES_KEY)
-        .agg(M.sales().alias(TARGET), M.line_ids().alias("txn_count"), M.units().alias("total_qty"))
-    )
+    lines = _dated_lines(mart, scope).dropna(subset="category_medium")
+    return _per_day(lines, M.sales().alias(TARGET), M.line_ids().alias("txn_count"), M.units().alias("total_qty"))
 
 
 def daily_category_detail(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:

@@ -24,6 +24,12 @@ def _file_part() -> Column:
     return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", written)
 
 
+def _named(rows: DataFrame) -> DataFrame:
+    """Turn the ``part`` of rows from a stored table's folders, so far the path of their file, into its name."""
+    folder = F.regexp_extract("part", r"/(write=w\w+(/[^/]+)?)/[^/]+$", 1)
+    return rows.withColumn("part", F.when(F.col("in_folder"), folder).otherwise(F.col("part"))).drop("in_folder")
+
+
 class Source:
     """An input table as it is now: its ``rows``, and the names of its ``parts``, which keep their rows for ever.
 
@@ -59,19 +65,30 @@ class Source:
 
     def read(self, parts: Collection[str]) -> DataFrame:
         """The rows that some ``parts`` add or take away, each with the name of its ``part``."""
+        return _named(self._located(parts))
+
+    def days(self, parts: Collection[str], day: Column) -> DataFrame:
+        """The ``days`` of the rows of each ``part``. A part's name is worked out per file and day, not per row."""
+        found = self._located(parts).select("part", "in_folder", day.alias("day")).distinct()
+        return _named(found).groupBy("part").agg(F.collect_set("day").alias("days"))
+
+    def _located(self, parts: Collection[str]) -> DataFrame:
         folders = [f"{self._table.path}/{folder}" for folder in self._folders if folder in parts]
         dropped = [part.removeprefix(_WITHOUT) for part in parts if part.startswith(_WITHOUT)]
         files = [part for part in parts if not part.startswith((_WITHOUT, "write="))]
-        found = [self.rows.limit(0).withColumn("part", F.lit(""))]
+
+        def marked(rows: DataFrame, part: Column, in_folder: bool = False) -> DataFrame:
+            return rows.select(*self.layout.columns, part.alias("part"), F.lit(in_folder).alias("in_folder"))
+
+        found = [marked(self.rows.limit(0), F.lit(""))]
         if folders:
-            folder = F.regexp_extract("_metadata.file_path", r"/(write=w\w+(/[^/]+)?)/[^/]+$", 1)
-            found.append(self._scan(*folders, basePath=self._table.path).withColumn("part", folder))
+            found.append(marked(self._scan(*folders, basePath=self._table.path), F.col("_metadata.file_path"), True))
         if dropped:
             rows = self._scan(self._outside).where(self._table.partition().isin(dropped))
-            found.append(rows.withColumn("part", F.concat(F.lit(_WITHOUT), self._table.partition())))
+            found.append(marked(rows, F.concat(F.lit(_WITHOUT), self._table.partition())))
         if files:
-            found.append(self._scan(self._outside).where(_file_part().isin(files)).withColumn("part", _file_part()))
-        return reduce(DataFrame.union, (rows.select(*self.layout.columns, "part") for rows in found))
+            found.append(marked(self._scan(self._outside).where(_file_part().isin(files)), _file_part()))
+        return reduce(DataFrame.union, found)
 
 
 @contextmanager
@@ -85,7 +102,7 @@ def changed_days(seen: Table, source: Source, day: Column, also: Collection[date
     came, went = source.parts - before.keys(), before.keys() - source.parts
     now = {part: before.get(part, []) for part in source.parts}
     if came:
-        now.update(map(tuple, source.read(came).groupBy("part").agg(F.collect_set(day)).collect()))
+        now.update(map(tuple, source.days(came, day).collect()))
     days = {*also, *(each for part in came for each in now[part]), *(each for part in went for each in before[part])}
 
     def note(parts: dict[str, list[date]]) -> None:
