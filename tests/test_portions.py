@@ -64,3 +64,7 @@ def test_a_large_group_stays_whole_beside_the_portioned_ones(spark, small_tasks,
 
 def test_daily_sales_take_more_tasks_instead_of_larger_ones(shop, small_tasks):
     assert_portioned(lambda: features.daily_category_sales(shop), small_tasks)
+
+
+def test_daily_detail_takes_more_tasks_instead_of_larger_ones(shop, small_tasks):
+    assert_portioned(lambda: features.daily_category_detail(shop), small_tasks)

@@ -88,24 +88,20 @@ def daily_category_sales(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:
 
 def daily_category_detail(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:
     """The wider daily series of the extended model. Products without a medium category form a series too."""
-    return (
-        _dated_lines(mart, scope)
-        .groupBy(SERIES_KEY)
-        .agg(
-            M.sales().alias(TARGET),
-            M.rows().alias("transaction_count"),
-            M.buyers().alias("unique_customers"),
-            M.units().alias("total_quantity"),
-            F.avg("unit_selling_price").alias("avg_unit_price"),
-        )
-        .withColumns(
-            {
-                "day_of_week": weekday_number("sales_date"),
-                "day_of_month": F.dayofmonth("sales_date"),
-                "month": F.month("sales_date"),
-                "is_weekend": weekend_flag("sales_date"),
-            }
-        )
+    return _per_day(
+        _dated_lines(mart, scope),
+        M.sales().alias(TARGET),
+        M.rows().alias("transaction_count"),
+        M.buyers().alias("unique_customers"),
+        M.units().alias("total_quantity"),
+        F.avg("unit_selling_price").alias("avg_unit_price"),
+    ).withColumns(
+        {
+            "day_of_week": weekday_number("sales_date"),
+            "day_of_month": F.dayofmonth("sales_date"),
+            "month": F.month("sales_date"),
+            "is_weekend": weekend_flag("sales_date"),
+        }
     )
 
 
