@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.plans import largest_task_share
-from tests.rows import line, mart_of, product, unordered
+from tests.rows import customer, frame, line, mart_of, product, store, unordered
 from tillroll import Mart
-from tillroll.operators import features, portions
+from tillroll.operators import features, portions, reports
 
 CATALOGUE = [product(f"P{number}", category_medium=f"shelf {number}" if number else None) for number in range(12)]
 
@@ -68,3 +68,16 @@ def test_daily_sales_take_more_tasks_instead_of_larger_ones(shop, small_tasks):
 
 def test_daily_detail_takes_more_tasks_instead_of_larger_ones(shop, small_tasks):
     assert_portioned(lambda: features.daily_category_detail(shop), small_tasks)
+
+
+def test_a_report_takes_more_tasks_instead_of_larger_ones(spark, shop, small_tasks):
+    customers = [customer("house card"), *(customer(f"C{number}") for number in range(17))]
+    mart = Mart(
+        spark,
+        pos_transactions=shop.lines,
+        product_master=shop.products,
+        customer_master=frame(spark, "customer_master", customers),
+        store_master=frame(spark, "store_master", [store("S1")]),
+    )
+    report = reports.Report(["year_month", "category_medium", "has_children"], list(reports.MEASURES))
+    assert_portioned(lambda: reports.custom_report(mart, report), small_tasks)

@@ -2,7 +2,8 @@
 
 For several distinct counts Spark shuffles one wide row per group and id. Here an id becomes a number, the ids of a
 group that lie close together become the bits of one bitmap, and only bitmaps are shuffled. They are keyed by their
-page of ids as well as by the group, so a group with most of the rows is still spread over the cluster.
+page of ids as well as by the group, so a group with most of the rows is still spread over the cluster. Small groups
+share few bitmaps, so in a large input `Tally` deals their rows to tasks of bounded size first.
 
 Ids such as ``B000000007`` are numbered in sequence, so they are their own dictionary: the letter, the width and the
 number make a code that is unique and dense, without a join to a table as large as the sales. Any other id keeps its
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures as M
+from tillroll.operators.portions import in_portions
 
 _NUMBERED = r"^[A-Za-z][0-9]{1,15}\z"
 _BITMAP_KEY = ["id_kind", "spelling", "page"]
@@ -67,12 +69,16 @@ class Tally:
         sums = {f"sum_{number}": value for number, value in enumerate(tally._sums.values())}
         ids = {f"id_{kind}": F.col(name) for kind, name in enumerate(tally._ids)}
         parts = rows.select(*groups, *(value.alias(name) for name, value in (sums | ids).items()))
-        if ids:
+        if not ids:
+            return parts.groupBy(*names).agg(*results)
+
+        def counted(portion: DataFrame) -> DataFrame:
             once = [F.sum(F.when(F.col("id_kind") == 0, F.col(name))).alias(name) for name in sums]
             bitmap = F.expr("bit_or(shiftleft(1L, int(code & 63))) AS bitmap")
-            paged = _coded(parts, list(ids)).withColumn("page", F.shiftright("code", 6))
-            parts = paged.groupBy(*names, *_BITMAP_KEY).agg(bitmap, *once)
-        return parts.groupBy(*names).agg(*results)
+            paged = _coded(portion, list(ids)).withColumn("page", F.shiftright("code", 6))
+            return paged.groupBy(*names, *_BITMAP_KEY).agg(bitmap, *once).groupBy(*names).agg(*results)
+
+        return in_portions(parts, names, counted)
 
 
 def stored_bitmaps(rows: DataFrame, groups: Sequence[str], ids: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
