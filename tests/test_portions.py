@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.plans import largest_task_share
 from tests.rows import customer, frame, line, mart_of, product, store, unordered
 from tillroll import Mart
-from tillroll.operators import features, portions, reports
+from tillroll.operators import features, portions, reports, sales
 
 CATALOGUE = [product(f"P{number}", category_medium=f"shelf {number}" if number else None) for number in range(12)]
 
@@ -81,3 +81,7 @@ def test_a_report_takes_more_tasks_instead_of_larger_ones(spark, shop, small_tas
     )
     report = reports.Report(["year_month", "category_medium", "has_children"], list(reports.MEASURES))
     assert_portioned(lambda: reports.custom_report(mart, report), small_tasks)
+
+
+def test_the_monthly_trend_takes_more_tasks_instead_of_larger_ones(shop, small_tasks):
+    assert_portioned(lambda: sales.category_monthly_trend(shop), small_tasks)

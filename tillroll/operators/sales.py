@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import measures as M
 from tillroll.functions.calendar import hour_of_day, sales_month
 from tillroll.functions.ratios import percent, rounded_percent, rounded_ratio, widened
+from tillroll.operators.distinct_counts import Tally
 from tillroll.operators.scope import EVERYTHING, Scope, product_lines
 from tillroll.sources.mart import Mart
 
@@ -99,17 +100,17 @@ def product_monthly_sales(mart: Mart) -> DataFrame:
 
 def category_monthly_trend(mart: Mart) -> DataFrame:
     """Sales, baskets and buyers per month and medium category."""
-    return (
-        product_lines(mart)
-        .groupBy(sales_month(), "category_large", "category_medium")
-        .agg(
-            M.baskets().alias("basket_count"),
-            M.units().alias("total_quantity"),
-            M.sales().alias("total_sales"),
-            M.buyers().alias("unique_customers"),
-        )
-        .withColumn("avg_basket_value", rounded_ratio("total_sales", "basket_count"))
+    monthly = Tally.by(
+        product_lines(mart),
+        [sales_month(), F.col("category_large"), F.col("category_medium")],
+        {
+            "basket_count": lambda of: of.distinct("basket_id"),
+            "total_quantity": lambda of: of.sum("quantity"),
+            "total_sales": lambda of: of.sum("sales_amount"),
+            "unique_customers": lambda of: of.distinct("customer_id"),
+        },
     )
+    return monthly.withColumn("avg_basket_value", rounded_ratio("total_sales", "basket_count"))
 
 
 def _product_months(mart: Mart) -> DataFrame:
