@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.plans import largest_task_share
 from tests.rows import customer, frame, line, mart_of, product, store, unordered
-from tillroll import Mart
+from tillroll import Mart, Workspace
 from tillroll.operators import features, portions, reports, sales
+from tillroll.streaming import daily_sales
 
 CATALOGUE = [product(f"P{number}", category_medium=f"shelf {number}" if number else None) for number in range(12)]
 
@@ -85,3 +86,19 @@ def test_a_report_takes_more_tasks_instead_of_larger_ones(spark, shop, small_tas
 
 def test_the_monthly_trend_takes_more_tasks_instead_of_larger_ones(shop, small_tasks):
     assert_portioned(lambda: sales.category_monthly_trend(shop), small_tasks)
+
+
+def test_large_batches_are_absorbed_in_portions_and_repeated_lines_count_once(
+    spark, tmp_path, shop, small_tasks, monkeypatch
+):
+    small_tasks()
+    monkeypatch.setattr(daily_sales, "BROADCAST_ROWS", 10)
+    workspace = Workspace(spark, tmp_path)
+    daily = workspace.table("daily", daily_sales.DAILY_PARTITION)
+    totals = daily_sales.DailyTotals.with_ledgers(daily, workspace, "daily", shop.products)
+    again = shop.lines.where("customer_id <> 'C3'")
+    totals.absorb(shop.lines, "stream/0")
+    assert len(totals.bulk_ledger.read().inputFiles()) >= 25
+    totals.absorb(again, "stream/1")
+    both = Mart(spark, pos_transactions=shop.lines.union(again), product_master=shop.products)
+    assert unordered(daily.read()) == unordered(features.daily_category_sales(both))

@@ -21,6 +21,7 @@ from tillroll.functions import measures as M
 from tillroll.functions.calendar import on_days
 from tillroll.operators.features import SERIES_KEY, TARGET, VOLUMES
 from tillroll.operators.joins import BROADCAST_ROWS
+from tillroll.operators.portions import portioned
 from tillroll.sources.keyed_files import Keyed
 from tillroll.sources.table import Table
 from tillroll.sources.workspace import Workspace
@@ -42,12 +43,17 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _within_id_ranges(days: Sequence[Row]) -> Column:
-    """Whether a line may be one of a batch. The two newest days have ranges of their own, apart from late lines."""
+def _within_id_ranges(lines: DataFrame, days: Sequence[Row]) -> Column:
+    """Whether a line may be one of ``lines``. The two newest days have ranges of their own, apart from late lines.
+
+    The ranges are found without grouping, as Spark sorts all rows for the least or greatest text of each group.
+    """
+    groups = filter(None, (days[:-2], days[-2:-1], days[-1:]))
+    periods = [on_days("transaction_date", [day.sales_date for day in group]) for group in groups]
+    ids = [F.when(period, F.col("transaction_id")) for period in periods]
     possible = F.lit(False)
-    for group in filter(None, (days[:-2], days[-2:-1], days[-1:])):
-        ids = F.col("transaction_id").between(min(day.first_id for day in group), max(day.last_id for day in group))
-        possible |= on_days("transaction_date", [day.sales_date for day in group]) & ids
+    for period, ends in zip(periods, lines.agg(*(F.array(F.min(each), F.max(each)) for each in ids)).first()):
+        possible |= period & F.col("transaction_id").between(*ends)
     return possible
 
 
@@ -80,41 +86,41 @@ class DailyTotals:
         days = sorted(
             lines.withColumn("sales_date", F.col("transaction_date"))
             .groupBy("sales_date", self.daily.partition().alias("in_daily"), self.ledger.partition().alias("in_ledger"))
-            .agg(
-                M.rows().alias("size"),
-                F.min("transaction_id").alias("first_id"),
-                F.max("transaction_id").alias("last_id"),
-            )
+            .agg(M.rows().alias("size"))
             .collect()
         )
         if run not in self.daily.runs():
             self._add_to_totals(lines, days, run)
         if self.bulk_ledger is not None and len(days) > BULK_DAYS:
-            self.bulk_ledger.append_once(lines.select(_LINE_KEY), run)
+            size = sum(day.size for day in days)
+            self.bulk_ledger.append_once(portioned(lines.select(_LINE_KEY), size, "transaction_id", ranged=True), run)
             return
         # An existing ledger, which may be the sales table itself, picks its own columns; a new one needs only keys.
         entries = lines if self.ledger.exists() else lines.select(_LINE_KEY)
         append_merging(self.ledger, entries, {day.in_ledger for day in days}, run)
 
     def _add_to_totals(self, lines: DataFrame, days: Sequence[Row], run: str) -> None:
-        months = {day.in_daily for day in days}
+        months, size = {day.in_daily for day in days}, sum(day.size for day in days)
         sightings = lines.select(*_LINE_KEY, "sales_amount", "quantity", F.lit(True).alias("is_new"))
         counted = [self.ledger.read({day.in_ledger for day in days})] if self.ledger.exists() else []
         if self.bulk_ledger is not None and self.bulk_ledger.exists():
             counted.append(self.bulk_ledger.read())
         if days and counted:
-            ids, size = lines.select("transaction_id"), sum(day.size for day in days)
-            repeated = (
-                reduce(DataFrame.union, (entries.select(_LINE_KEY) for entries in counted))
-                .where(_within_id_ranges(days))
-                .join(F.broadcast(ids) if size <= BROADCAST_ROWS else ids, "transaction_id", "left_semi")
-                .select(*_LINE_KEY, F.lit(False).alias("is_new"))
-            )
+            ids = lines.select("transaction_id")
+            candidates = reduce(DataFrame.union, (entries.select(_LINE_KEY) for entries in counted))
+            candidates = candidates.where(_within_id_ranges(lines, days))
+            if size <= BROADCAST_ROWS:
+                ids = F.broadcast(ids)
+            else:
+                joined = size + candidates.count()
+                ids, candidates = (portioned(side, joined, "transaction_id") for side in (ids, candidates))
+            repeated = candidates.join(ids, "transaction_id", "left_semi").withColumn("is_new", F.lit(False))
             sightings = sightings.unionByName(repeated, allowMissingColumns=True)
 
+        categorised = sightings.join(self.products.dropna(subset="category_medium"), "product_id")
         changes = (
-            sightings.withColumnRenamed("transaction_date", "sales_date")
-            .join(self.products.dropna(subset="category_medium"), "product_id")
+            portioned(categorised, size, "transaction_id")
+            .withColumnRenamed("transaction_date", "sales_date")
             .groupBy(*SERIES_KEY, "transaction_id")
             .agg(
                 M.sales().alias(TARGET),
